@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from datetime import date
-from typing import Literal
+from typing import Any, Literal, get_args
 
 FillScope = Literal["global", "airport"]
 CodeRule = Literal["strip_k", "drop_first"]
 SplitRule = Literal["position", "time"]
 
+# The largest depth that is not the missing-value code, which decodes to 999.9 mm.
+TRUE_PRECIP_CAP_MM = 999.0
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -33,7 +37,7 @@ class ScoreScale:
 
 @dataclass(frozen=True)
 class Settings:
-    """Everything about a run that is not a path.
+    """Everything about a run other than its input and output folders.
 
     Attributes:
         carrier: The carrier whose flights make up the disruption index.
@@ -47,6 +51,8 @@ class Settings:
             code order; "airport" never crosses airports.
         code_rule: How weather's ICAO codes become the flights' three-letter codes.
             "strip_k" drops all leading K's; "drop_first" also matches KKxx and Pxxx airports.
+        align_clocks: Whether training pairs a local flight hour with the weather of the same
+            real moment, rather than with the UTC hour that is written the same.
         interactions: Whether the three interaction products are model inputs.
         split_by: "position" holds out the last airports, "time" the latest hours.
         train_fraction: The share of rows that a model is fitted on.
@@ -54,6 +60,8 @@ class Settings:
         boosting: The settings of the production model.
         study_rounds: The number of trees in studies that compare or inspect several fits.
         scale: The fixed 0-100 scale of what-if scores.
+        trained_model: The folder of a model that training has saved, to score with in place
+            of the `model_features` and `model_nodes` tables.
     """
 
     carrier: str = "WN"
@@ -63,6 +71,7 @@ class Settings:
     precip_cap_mm: float = 1000.0
     fill_scope: FillScope = "global"
     code_rule: CodeRule = "strip_k"
+    align_clocks: bool = False
     interactions: bool = False
     split_by: SplitRule = "position"
     train_fraction: float = 0.8
@@ -70,6 +79,37 @@ class Settings:
     boosting: Boosting = Boosting()
     study_rounds: int = 30
     scale: ScoreScale = ScoreScale()
+    trained_model: str | None = None
+
+    def __post_init__(self) -> None:
+        choices = {"fill_scope": FillScope, "code_rule": CodeRule, "split_by": SplitRule}
+        for name, allowed in choices.items():
+            if getattr(self, name) not in get_args(allowed):
+                raise ValueError(f"{name} must be one of {get_args(allowed)}.")
+
+    @classmethod
+    def from_mapping(cls, values: Mapping[str, Any]) -> Settings:
+        """Settings from parsed TOML, in which `boosting` and `scale` are tables."""
+        convert = {
+            "airports": tuple,
+            "years": tuple,
+            "boosting": lambda table: Boosting(**table),
+            "scale": lambda table: ScoreScale(**table),
+        }
+        converted = {name: convert[name](values[name]) for name in convert.keys() & values.keys()}
+        return cls(**{**values, **converted})
+
+    def corrected(self) -> Settings:
+        """These settings with every known distortion of the standard method switched off."""
+        return replace(
+            self,
+            precip_cap_mm=TRUE_PRECIP_CAP_MM,
+            fill_scope="airport",
+            code_rule="drop_first",
+            align_clocks=True,
+            interactions=True,
+            split_by="time",
+        )
 
     @property
     def study_boosting(self) -> Boosting:

@@ -25,12 +25,12 @@ def packed_field(cell: Column | str, index: int) -> Column:
     return F.substring_index(F.substring_index(padded, ",", index + 1), ",", -1)
 
 
-def lenient_number(text: Column | str) -> Column:
+def lenient_number(text: Column) -> Column:
     """ASCII decimal text as a double, else null. Sign, exponent and outer spaces are allowed.
 
     A huge exponent overflows to infinity, so pass the result through `finite`.
     """
-    return F.regexp_substr(text, F.lit(_DECIMAL)).try_cast("double")
+    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
 
 
 def whole_number(value: Column) -> Column:

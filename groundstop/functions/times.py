@@ -17,6 +17,7 @@ _YEAR = r"(?!0000)\d{4}"
 _ISO_DATE = rf"{_YEAR}-\d\d-\d\d"
 _US_DATE = rf"(\d\d?)/(\d\d?)/({_YEAR}) \d\d?:\d\d:\d\d [AP]M"
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
+_UNIX_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def time_literal(moment: date) -> Column:
@@ -54,7 +55,8 @@ def minute_of_day(clock: Column) -> Column:
 
 def at_minute(day: Column, minute: Column) -> Column:
     """The time that lies `minute` minutes into a date."""
-    return day.cast("timestamp_ntz") + minute.cast("interval minute")
+    minutes = F.unix_date(day).cast("bigint") * 1440 + minute
+    return F.expr(_UNIX_EPOCH) + minutes.cast("interval minute")
 
 
 def schedule_timestamp(date_text: Column, clock: Column) -> Column:

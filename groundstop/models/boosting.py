@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from groundstop.columns import AIRPORT_HOUR, LABEL
 from groundstop.config import DEFAULTS, Boosting
 from groundstop.errors import MissingInputError
+from groundstop.models.base import Model
 from groundstop.operators.training import ModelInputs
 from groundstop.session import shared_folder
 from groundstop.sources import storage
@@ -66,7 +67,7 @@ def assemble(rows: DataFrame, inputs: ModelInputs) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class DisruptionModel:
+class DisruptionModel(Model):
     """Fitted trees and what is needed to apply them. There are no trees if there were no rows."""
 
     inputs: ModelInputs

@@ -15,7 +15,6 @@ from groundstop.columns import AIRPORT_HOUR, LABEL
 from groundstop.config import DEFAULTS, Boosting
 from groundstop.models.boosting import min_leaf_rows
 from groundstop.operators.ordering import share_of
-from groundstop.operators.training import TrainingSet
 
 _BINS = 32
 _PREDICTIONS = (
@@ -62,10 +61,12 @@ def boosted_predictions(values: np.ndarray, labels: np.ndarray, boosting: Boosti
 
 
 def predict_per_airport(
-    training: TrainingSet, boosting: Boosting, train_fraction: float = DEFAULTS.train_fraction
+    rows: DataFrame,
+    features: list[str],
+    boosting: Boosting,
+    train_fraction: float = DEFAULTS.train_fraction,
 ) -> DataFrame:
     """Predict each airport's latest hours with a model of its own earlier ones."""
-    features = list(training.inputs.features)
 
     def fit_and_predict(hours: pd.DataFrame) -> pd.DataFrame:
         hours = hours.sort_values("hour_ts")
@@ -79,7 +80,7 @@ def predict_per_airport(
 
     n_rows = F.count("*").over(Window.partitionBy("airport_code"))
     return (
-        training.rows.select(*AIRPORT_HOUR, *features, LABEL)
+        rows.select(*AIRPORT_HOUR, *features, LABEL)
         .withColumn("n_train", share_of(n_rows, train_fraction))
         .groupBy("airport_code")
         .applyInPandas(fit_and_predict, _PREDICTIONS)

@@ -8,7 +8,8 @@ from functools import partial, reduce
 from itertools import product
 from math import inf, sqrt
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import numpy as np
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from groundstop.columns import AIRPORT_HOUR, CALENDAR, LABEL, WEATHER
@@ -106,22 +107,31 @@ def tune(
     )
 
 
-def feature_importance(spark: SparkSession, model: DisruptionModel) -> DataFrame:
-    """Each input's share of the error reduction of the trees' tests, and its rank."""
-    names = model.inputs.names
-    shares = model.trees.featureImportances.toArray().tolist() if model.trees else [0] * len(names)
-    ranking = sorted(range(len(names)), key=lambda position: -shares[position])
-    rows = [(names[i], i, shares[i], rank) for rank, i in enumerate(ranking, 1)]
-    return small_frame(
-        spark, rows, "feature_name string, feature_pos int, importance double, importance_rank int"
-    )
-
-
 def _staged_errors(model: DisruptionModel, rows: DataFrame) -> list[float]:
     squared = model.trees.evaluateEachIteration(assemble(rows, model.inputs), "squared")
     return [sqrt(error) for error in squared]
 
 
+def feature_importance(training: TrainingSet, model: DisruptionModel) -> DataFrame:
+    """Each input's share of the train error that the trees remove, and its rank.
+
+    MLlib's own importances ignore the learning rate, which overrates the noise that late trees
+    chase. Here each tree counts by how much it really lowers the error.
+    """
+    names, credit = model.inputs.names, np.zeros(len(model.inputs.names))
+    if model.trees is not None:
+        (start,) = training.train.agg(F.stddev_pop(LABEL)).first()
+        gains = -np.diff(np.square([start, *_staged_errors(model, training.train)]))
+        credit = gains.clip(0) @ [tree.featureImportances.toArray() for tree in model.trees.trees]
+    shares = (credit / (credit.sum() or 1.0)).tolist()
+    ranking = sorted(range(len(names)), key=lambda position: -shares[position])
+    return small_frame(
+        training.rows.sparkSession,
+        [(names[i], i, shares[i], rank) for rank, i in enumerate(ranking, 1)],
+        "feature_name string, feature_pos int, importance double, importance_rank int",
+    )
+
+
 def boosting_curve(training: TrainingSet, model: DisruptionModel) -> DataFrame:
     """The train and test error after each tree, from one pass over either split."""
     rows = []

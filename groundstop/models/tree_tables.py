@@ -12,9 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from groundstop.config import DEFAULTS, ScoreScale
 from groundstop.errors import MissingInputError
-from groundstop.operators.scenarios import ALL_FEATURES, model_input, with_score
+from groundstop.models.base import Model
+from groundstop.operators.scenarios import ALL_FEATURES, model_input
 from groundstop.session import collect_bounded
 from groundstop.sources.schemas import MODEL_FEATURES, MODEL_NODES
 from groundstop.sources.tables import read_table
@@ -41,7 +41,7 @@ def _balanced_sum(terms: Sequence[str]) -> str:
 
 
 @dataclass(frozen=True)
-class SavedModel:
+class SavedModel(Model):
     """The ordered input names of a saved model, and its nodes by id."""
 
     input_names: Sequence[str]
@@ -71,10 +71,6 @@ class SavedModel:
         inputs = {slots[name]: model_input(name, supplied) for name in sorted(tested - supplied)}
         return rows.withColumns(inputs).select(*rows.columns, prediction.alias("raw_prediction"))
 
-    def score(self, rows: DataFrame, scale: ScoreScale = DEFAULTS.scale) -> DataFrame:
-        """Add `raw_prediction`, `score` and `band`."""
-        return with_score(self.predict(rows), scale)
-
     def _subtree(self, node_id: int, slots: Mapping[str, str]) -> str:
         node = self.nodes[node_id]
         if node.is_leaf:

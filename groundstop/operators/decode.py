@@ -69,10 +69,9 @@ def identify_reports(raw: DataFrame) -> DataFrame:
 
 
 def with_raw_numbers(reports: DataFrame) -> DataFrame:
-    """Parse each cell for `raw_number`, in a projection of its own so that it is parsed once."""
-    return reports.withColumns(
-        {f"_{name}": lenient_number(packed_field(name, cell.field)) for name, cell in CELLS.items()}
-    )
+    """Parse the cells for `raw_number`. Each step has its own projection, so that it runs once."""
+    fields = {f"_{name}": packed_field(name, cell.field) for name, cell in CELLS.items()}
+    return reports.withColumns(fields).withColumns({f: lenient_number(F.col(f)) for f in fields})
 
 
 def raw_number(cell: str) -> Column:

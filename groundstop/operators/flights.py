@@ -63,15 +63,14 @@ def with_schedule(flights: DataFrame) -> DataFrame:
     )
 
 
-def timed_flights(filtered: DataFrame) -> DataFrame:
-    """The flights that have a valid scheduled time, keyed by airport and hour."""
-    scheduled = with_schedule(filtered).where(F.isnotnull("hour_ts"))
-    return scheduled.withColumnRenamed("origin", "airport_code")
+def with_airport_hour(filtered: DataFrame) -> DataFrame:
+    """Key flights by `airport_code` and `hour_ts`, which is null if the schedule is invalid."""
+    return with_schedule(filtered).withColumnRenamed("origin", "airport_code")
 
 
 def hourly_flight_metrics(filtered: DataFrame, *within: str) -> DataFrame:
     """Mean arrival delay and the cancelled and diverted fractions per airport and hour."""
-    return FLIGHT_ROLLUP.average(timed_flights(filtered), *within)
+    return FLIGHT_ROLLUP.average(with_airport_hour(filtered), *within)
 
 
 def flight_month() -> Column:

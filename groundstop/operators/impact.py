@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from groundstop.columns import AIRPORT_HOUR, FLAGS, LABEL, LAGGED, METRICS, STATION_HOUR, WEATHER
+from groundstop.columns import AIRPORT_HOUR, FLAGS, LABEL, LAGGED, METRICS, STATION_HOUR
 from groundstop.functions.codes import icao_to_iata
 from groundstop.functions.numbers import comparable
 from groundstop.functions.statistics import correlation, deviation
@@ -52,12 +52,8 @@ def with_utc_hour(flight_hours: DataFrame, targets: DataFrame) -> DataFrame:
 
 def local_time_join(weather: DataFrame, disruption: DataFrame, targets: DataFrame) -> DataFrame:
     """Each local flight hour beside the weather of the same real moment."""
-    by_utc_hour = weather.select("icao", F.col("hour_ts").alias("utc_hour"), *WEATHER)
-    return (
-        with_utc_hour(disruption, targets)
-        .join(by_utc_hour, ["icao", "utc_hour"])
-        .select(*AIRPORT_HOUR, "icao", "utc_hour", *WEATHER, LABEL)
-    )
+    by_utc_hour = weather.drop("airport_code").withColumnRenamed("hour_ts", "utc_hour")
+    return with_utc_hour(disruption, targets).join(by_utc_hour, ["icao", "utc_hour"])
 
 
 def worst_hours(joined: DataFrame, count: int = WORST_HOURS) -> DataFrame:

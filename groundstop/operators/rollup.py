@@ -6,7 +6,7 @@ first. After it, a hub has no more rows than any other airport: at most 8,784 a
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -51,18 +51,21 @@ class Rollup:
             **{f"{name}_n": "bigint" for name in self.means},
         }
 
-    def average(self, rows: DataFrame, *within: str) -> DataFrame:
-        """The row count and the means, each skipping its own nulls."""
+    def averages(self) -> list[Column]:
+        """Aggregates: the row count and the means, each skipping its own nulls."""
         means = (snap_to_zero(F.avg(source)).alias(name) for name, source in self.means.items())
-        return rows.groupBy(*within, *self.keys).agg(F.count("*").alias(self.count), *means)
+        return [F.count("*").alias(self.count), *means]
+
+    def average(self, rows: DataFrame, *within: str) -> DataFrame:
+        """The `averages` of each hour. Rows without an hour are left out."""
+        return self._per_hour(rows, within, self.averages())
 
     def totals(self, rows: DataFrame) -> DataFrame:
-        """The row count, and the sum and count of values behind each mean."""
-        return rows.groupBy(*self.keys).agg(
-            F.count("*").alias(self.count),
-            *(F.sum(source).alias(f"{name}_sum") for name, source in self._doubles().items()),
-            *(F.count(source).alias(f"{name}_n") for name, source in self.means.items()),
-        )
+        """Like `average`, but with the sum and the count of values in place of each mean."""
+        sources = self.means.items()
+        sums = (F.sum(source).cast("double").alias(f"{name}_sum") for name, source in sources)
+        counts = (F.count(source).alias(f"{name}_n") for name, source in sources)
+        return self._per_hour(rows, (), [F.count("*").alias(self.count), *sums, *counts])
 
     def combine(self, totals: DataFrame) -> DataFrame:
         """Add up the totals that belong to the same hour."""
@@ -72,5 +75,8 @@ class Rollup:
         """The means as expressions over the columns of `totals`."""
         return {name: snap_to_zero(F.try_divide(f"{name}_sum", f"{name}_n")) for name in self.means}
 
-    def _doubles(self) -> dict[str, Column]:
-        return {name: F.col(source).cast("double") for name, source in self.means.items()}
+    def _per_hour(self, rows: DataFrame, within: Sequence[str], values: list[Column]) -> DataFrame:
+        # A filter on the hour itself would be pushed down to the scan and parse every time twice.
+        is_timed = (F.count(self.keys[1]) > 0).alias("_is_timed")
+        groups = rows.groupBy(*within, *self.keys).agg(is_timed, *values)
+        return groups.where("_is_timed").drop("_is_timed")

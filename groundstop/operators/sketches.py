@@ -53,9 +53,10 @@ def hour_coverage(flights: DataFrame) -> DataFrame:
     sketch = F.theta_sketch_agg(F.xxhash64("origin", "hour_ts"), DISTINCT_SKETCH_BITS)
     yearly = (
         with_schedule(flights)
-        .dropna(subset=["op_unique_carrier", "origin", "hour_ts"])
+        .where(F.isnotnull("op_unique_carrier") & F.isnotnull("origin"))
         .groupBy("op_unique_carrier", F.year("hour_ts").alias("year"))
-        .agg(F.count("*").alias("n_flights"), sketch.alias("sketch"))
+        .agg(F.count("hour_ts").alias("n_flights"), sketch.alias("sketch"))
+        .where(F.col("n_flights") > 0)
     )
     periods = F.array(F.col("year").cast("string"), F.lit("all"))
     merged = F.theta_union_agg("sketch", DISTINCT_SKETCH_BITS)

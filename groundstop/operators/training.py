@@ -52,11 +52,8 @@ def join_weather_disruption(weather: DataFrame, disruption: DataFrame) -> DataFr
     return weather.join(disruption, list(AIRPORT_HOUR))
 
 
-def labelled_hours(
-    weather: DataFrame, disruption: DataFrame, features: Sequence[str] = FEATURES
-) -> DataFrame:
-    """The joined features, metrics and label, checkpointed for the passes that follow."""
-    joined = join_weather_disruption(weather, disruption)
+def labelled_hours(joined: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """The keys, features, metrics and label, checkpointed for the passes that follow."""
     return checkpoint(joined.select(*AIRPORT_HOUR, *features, *METRICS, LABEL))
 
 

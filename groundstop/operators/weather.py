@@ -40,7 +40,7 @@ def timed_reports(decoded: DataFrame) -> DataFrame:
 
 def hourly_weather(decoded: DataFrame) -> DataFrame:
     """The means per airport-hour. Flags become fractions, and precipitation is not summed."""
-    return WEATHER_ROLLUP.average(timed_reports(decoded))
+    return WEATHER_ROLLUP.average(with_report_hour(decoded))
 
 
 def carried_measures(hourly: DataFrame, scope: FillScope) -> DataFrame | None:

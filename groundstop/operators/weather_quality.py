@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from groundstop.columns import MEASURES, STATION_HOUR
+from groundstop.config import TRUE_PRECIP_CAP_MM
 from groundstop.functions.numbers import snap_to_zero
 from groundstop.operators.decode import (
     CELLS,
@@ -19,9 +20,6 @@ from groundstop.operators.weather import timed_reports
 
 _VERDICTS = ("n_absent", "n_malformed", "n_missing_code", "n_over_cap", "n_usable")
 
-# The largest depth that is not the missing-value code, which decodes to 999.9 mm.
-TRUE_PRECIP_CAP_MM = 999.0
-
 
 def _verdict(name: str, cell: PackedCell) -> Column:
     """The place in `_VERDICTS` of the first one that applies to a cell."""

@@ -5,8 +5,10 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from groundstop.config import DEFAULTS, Settings
+from groundstop.operators.deliveries import duplicate_files
 from groundstop.plans.flights import filter_flights
 from groundstop.plans.inputs import Inputs
 from groundstop.plans.weather import clean_weather
@@ -47,3 +49,11 @@ def load_flights(
 ) -> DataFrame:
     """Store one carrier's departures from the target airports, straight from zipped reports."""
     return filter_flights(spark, data_dir, out_dir, replace(settings, from_files=True))
+
+
+def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find files that were delivered again under a new name, whose rows therefore count twice."""
+    inputs = Inputs(spark, data_dir)
+    weather = inputs.weather_files().withColumn("kind", F.lit("weather"))
+    flights = inputs.flight_archives().withColumn("kind", F.lit("flights"))
+    return duplicate_files(weather.unionByName(flights))

@@ -7,7 +7,7 @@ _FATES = ("other_carrier", "other_origin", "bad_date", "bad_time", "used")
 
 SCHEDULED_FLIGHTS = f"""
 WITH parsed AS (
-    SELECT source_file, fl_date, op_unique_carrier, origin, crs_dep_time,
+    SELECT source_file, fl_date, op_unique_carrier, origin, crs_dep_time, received_at,
            {each("if(isfinite(@), @, NULL) AS @", ("arr_delay", "cancelled", "diverted"))},
            coalesce(origin IN (SELECT substr(icao, 2) FROM target_airports), false) AS is_target,
            CASE WHEN regexp_full_match(fl_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')

@@ -6,30 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from groundstop.config import DEFAULTS, Settings
 from groundstop.operators import history
-from groundstop.sources.schemas import SCORE_HISTORY
-from groundstop.sources.tables import read_table
+from groundstop.plans.inputs import Inputs
 
 
 def history_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the mean stored score per airport, ranked, and per hour of day."""
-    return history.history_report(read_table(spark, data_dir, SCORE_HISTORY))
+    return history.history_report(Inputs(spark, data_dir).history())
 
 
 def history_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the airports in the stored predictions, sorted, with the period that each covers."""
-    return history.history_airports(read_table(spark, data_dir, SCORE_HISTORY))
+    return history.history_airports(Inputs(spark, data_dir).history())
 
 
 def history_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first 1,000 stored predictions in file order."""
-    return history.preview(read_table(spark, data_dir, SCORE_HISTORY))
+    return history.preview(Inputs(spark, data_dir).history())
 
 
 def severity_bands(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Put stored predictions on the scale and bands of what-if scores, so that the two compare."""
-    return history.severity_bands(read_table(spark, data_dir, SCORE_HISTORY), settings.scale)
+    return history.severity_bands(Inputs(spark, data_dir).history(), settings.scale)
 
 
 def airport_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each airport's mean stored score by hour of day, and rank its riskiest hours."""
-    return history.airport_hour_profile(read_table(spark, data_dir, SCORE_HISTORY))
+    return history.airport_hour_profile(Inputs(spark, data_dir).history())

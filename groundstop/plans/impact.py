@@ -44,7 +44,8 @@ def local_time_join(spark: SparkSession, data_dir: str, settings: Settings = DEF
     """Join the index to the weather of the same real moment, converting local hours to UTC."""
     inputs = Inputs(spark, data_dir, settings)
     filled = weather.fill_weather(inputs.hourly_weather(), "airport")
-    return impact.local_time_join(filled, inputs.disruption(), inputs.table(TARGET_AIRPORTS))
+    joined = impact.local_time_join(filled, inputs.disruption(), inputs.table(TARGET_AIRPORTS))
+    return joined.select(*AIRPORT_HOUR, "icao", "utc_hour", *WEATHER, LABEL)
 
 
 def worst_hours_weather(

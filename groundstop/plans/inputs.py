@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 
 from groundstop.columns import FEATURES, INTERACTIONS, STATION_HOUR, WEATHER
 from groundstop.config import DEFAULTS, Settings, SplitRule
+from groundstop.functions.times import calendar_features
+from groundstop.models.base import Model
+from groundstop.models.boosting import DisruptionModel
 from groundstop.models.tree_tables import SavedModel
-from groundstop.operators import flights, index, training, weather
+from groundstop.operators import flights, impact, index, training, weather
 from groundstop.operators.decode import decode_observations
 from groundstop.session import checkpoint, concurrently, small_frame
 from groundstop.sources import folders, schemas
 from groundstop.sources.flight_archives import FLIGHT_ARCHIVE, scan_flight_archives
-from groundstop.sources.tables import read_table
+from groundstop.sources.tables import has_table, read_table
 from groundstop.sources.weather_files import WEATHER_FILE, scan_weather_files
 
 
@@ -54,7 +57,15 @@ class Inputs:
             return scan_flight_archives(FLIGHT_ARCHIVE.require(self.flight_archives())).records
         return self.table(schemas.FLIGHTS)
 
-    def saved_model(self) -> SavedModel:
+    def history(self) -> DataFrame:
+        """The stored scores: `score_history`, or else the predictions that training has written."""
+        tables = (schemas.SCORE_HISTORY, schemas.PREDICTIONS)
+        present = (table for table in tables if has_table(self.spark, self.data_dir, table))
+        return self.table(next(present, schemas.SCORE_HISTORY))
+
+    def saved_model(self) -> Model:
+        if self.settings.trained_model:
+            return DisruptionModel.load(self.spark, self.settings.trained_model)
         return SavedModel.load(self.spark, self.data_dir)
 
     def decoded(self) -> DataFrame:
@@ -86,16 +97,20 @@ class Inputs:
         hours, disruption = concurrently(self.spark, [build_weather, self.disruption])
         return [weather.with_airport_code(hours, self.settings.code_rule), disruption]
 
+    def label(self, cleaned: DataFrame, disruption: DataFrame) -> DataFrame:
+        """The features that the settings ask for, for the hours that have a disruption row."""
+        hours = weather.with_interactions(weather.with_features(cleaned, self.settings.code_rule))
+        if self.settings.align_clocks:
+            joined = impact.local_time_join(hours, disruption, self.table(schemas.TARGET_AIRPORTS))
+            joined = joined.withColumns(calendar_features("hour_ts"))
+        else:
+            joined = training.join_weather_disruption(hours, disruption)
+        names = (*FEATURES, *INTERACTIONS) if self.settings.interactions else FEATURES
+        return training.labelled_hours(joined, names)
+
     def labelled_hours(self) -> DataFrame:
-        return label_weather(*self.beside_disruption(self.cleaned_weather), self.settings)
+        return self.label(*self.beside_disruption(self.cleaned_weather))
 
     def training_set(self, split_by: SplitRule | None = None) -> training.TrainingSet:
         split_by = split_by or self.settings.split_by
         return training.training_set(self.labelled_hours(), split_by, self.settings.train_fraction)
-
-
-def label_weather(cleaned: DataFrame, disruption: DataFrame, settings: Settings) -> DataFrame:
-    """The features that the settings ask for, for the hours that have a disruption row."""
-    features = weather.with_interactions(weather.with_features(cleaned, settings.code_rule))
-    names = (*FEATURES, *INTERACTIONS) if settings.interactions else FEATURES
-    return training.labelled_hours(features, disruption, names)

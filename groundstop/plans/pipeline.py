@@ -13,10 +13,16 @@ from groundstop.config import DEFAULTS, Settings
 from groundstop.errors import MissingInputError
 from groundstop.operators.training import ModelInputs, TrainingSet, training_set
 from groundstop.plans import disruption, flights, ingestion, training, weather
-from groundstop.plans.inputs import label_weather
+from groundstop.plans.inputs import Inputs
 from groundstop.session import output_folder, small_frame
 from groundstop.sources import storage
-from groundstop.sources.schemas import CLEAN_WEATHER, DISRUPTION, FILTERED_FLIGHTS, STATION_LIST
+from groundstop.sources.schemas import (
+    CLEAN_WEATHER,
+    DISRUPTION,
+    FILTERED_FLIGHTS,
+    PREDICTIONS,
+    STATION_LIST,
+)
 from groundstop.sources.tables import parquet_path, read_table, write_table
 
 log = logging.getLogger(__name__)
@@ -52,7 +58,7 @@ def _inputs_path(out_dir: str) -> str:
 
 def _join(spark: SparkSession, data_dir: str, out_dir: str, settings: Settings) -> DataFrame:
     cleaned, index = (read_table(spark, out_dir, table) for table in (CLEAN_WEATHER, DISRUPTION))
-    labelled = label_weather(cleaned, index, settings)
+    labelled = Inputs(spark, data_dir, settings).label(cleaned, index)
     data = training_set(labelled, settings.split_by, settings.train_fraction)
     stored = write_table(data.rows, out_dir, _TRAINING_TABLE)
     storage.write_json(spark, _inputs_path(out_dir), asdict(data.inputs))
@@ -72,7 +78,7 @@ STEPS = (
     Step("filter_flights", flights.filter_flights, FILTERED_FLIGHTS.name),
     Step("build_disruption", _index, DISRUPTION.name, (FILTERED_FLIGHTS.name,)),
     Step("training_table", _join, _TRAINING_TABLE, (CLEAN_WEATHER.name, DISRUPTION.name)),
-    Step("train_and_score", _train, training.PREDICTIONS, (_TRAINING_TABLE,)),
+    Step("train_and_score", _train, PREDICTIONS.name, (_TRAINING_TABLE,)),
 )
 STEP_NAMES = tuple(step.name for step in STEPS)
 PREPARATION_STEPS = STEP_NAMES[:5]

@@ -15,9 +15,8 @@ from groundstop.operators.history import distinct_airports
 from groundstop.operators.training import complete_cases
 from groundstop.operators.weather import with_interactions
 from groundstop.plans.inputs import Inputs
-from groundstop.plans.training import PREDICTIONS
 from groundstop.session import output_folder
-from groundstop.sources.schemas import SCENARIOS, SCORE_HISTORY
+from groundstop.sources.schemas import PREDICTIONS, SCENARIOS
 from groundstop.sources.tables import write_table
 
 
@@ -34,7 +33,7 @@ def _scored_training_rows(inputs: Inputs) -> DataFrame:
 def validate_scenarios(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check requests against the allowed ranges and airports, and quarantine the bad ones."""
     inputs = Inputs(spark, data_dir)
-    known = distinct_airports(inputs.table(SCORE_HISTORY))
+    known = distinct_airports(inputs.history())
     checked = scenarios.validate_scenarios(inputs.table(SCENARIOS), known)
     invalid = checked.where(~F.col("is_valid")).drop("is_valid")
     write_table(invalid, output_folder(spark, out_dir), "scenario_quarantine")
@@ -64,7 +63,7 @@ def score_scenarios(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def scenario_grid(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Score every known airport by hour of day, wind and weather kind, as a risk lookup table."""
     inputs = Inputs(spark, data_dir, settings)
-    grid = scenarios.scenario_grid(distinct_airports(inputs.table(SCORE_HISTORY)))
+    grid = scenarios.scenario_grid(distinct_airports(inputs.history()))
     scored = inputs.saved_model().score(scenarios.with_scenario_features(grid), settings.scale)
     wind = F.col("wind_speed_ms").cast("int")
     return scored.select("airport_code", "hour_of_day", wind, "weather_kind", *SCORE)
@@ -88,7 +87,7 @@ def saved_model_predictions(
     model, data = inputs.saved_model(), inputs.training_set()
     predicted = model.predict(with_interactions(data.test)).select(*AIRPORT_HOUR, "raw_prediction")
     scaled = evaluation.with_final_score(predicted, LabelSummary.of(data.train))
-    return write_table(scaled, output_folder(spark, out_dir), PREDICTIONS)
+    return write_table(scaled, output_folder(spark, out_dir), PREDICTIONS.name)
 
 
 def saved_model_metrics(

@@ -14,11 +14,9 @@ from groundstop.operators import scenarios, training
 from groundstop.plans.inputs import Inputs
 from groundstop.session import output_folder
 from groundstop.sources import storage
-from groundstop.sources.schemas import SCENARIOS
+from groundstop.sources.schemas import PREDICTIONS, SCENARIOS
 from groundstop.sources.tables import write_table
 
-PREDICTIONS = "predictions"
-
 
 def _model_folder(out_dir: str) -> str:
     return f"{out_dir}/model"
@@ -37,6 +35,17 @@ def training_table(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return Inputs(spark, data_dir, settings).training_set().rows
 
 
+def corrected_training_table(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Build the training table without the known distortions of the standard method.
+
+    No value is borrowed from another airport, 999.9 mm is not rain, every target airport can
+    match, flights meet the weather of the same real moment, and the test rows are the future.
+    """
+    return training_table(spark, data_dir, settings.corrected())
+
+
 def airport_vocabulary(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -73,7 +82,8 @@ def train_and_score(
     model.save(spark, _model_folder(folder))
 
     predicted = model.predict(data.test).select(*AIRPORT_HOUR, LABEL, "raw_prediction")
-    stored = write_table(evaluation.with_final_score(predicted, model.labels), folder, PREDICTIONS)
+    scaled = evaluation.with_final_score(predicted, model.labels)
+    stored = write_table(scaled, folder, PREDICTIONS.name)
     quality = evaluation.report_test_quality(stored, model.labels)
     storage.write_json(spark, f"{_model_folder(folder)}/test_quality.json", quality)
     return stored
@@ -144,8 +154,9 @@ def train_per_airport(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Train one model per airport and predict that airport's latest hours."""
-    data = Inputs(spark, data_dir, settings).training_set()
-    return predict_per_airport(data, settings.study_boosting, settings.train_fraction)
+    labelled = Inputs(spark, data_dir, settings).labelled_hours()
+    rows, features = training.complete_cases(labelled), training.select_features(labelled.columns)
+    return predict_per_airport(rows, features, settings.study_boosting, settings.train_fraction)
 
 
 def feature_importance(
@@ -154,7 +165,7 @@ def feature_importance(
     """Rank the model's inputs by how much they reduce its error."""
     data = Inputs(spark, data_dir, settings).training_set()
     model = fit_model(data.train, data.inputs, settings.study_boosting)
-    return studies.feature_importance(spark, model)
+    return studies.feature_importance(data, model)
 
 
 def weather_ablation(

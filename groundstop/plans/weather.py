@@ -36,7 +36,7 @@ def clean_weather(
     """Decode the reports, average them per airport-hour, fill forward and store the result."""
     reports = weather.with_report_hour(Inputs(spark, data_dir, settings).decoded())
     # Reports without a time form one group per airport, which saves a second scan to count them.
-    groups = checkpoint(weather.WEATHER_ROLLUP.average(reports))
+    groups = checkpoint(reports.groupBy(*STATION_HOUR).agg(*weather.WEATHER_ROLLUP.averages()))
     (n_untimed,) = groups.where(F.isnull("hour_ts")).agg(F.sum("n_reports")).first()
     level = logging.WARNING if n_untimed else logging.INFO
     log.log(level, "Left out %d weather reports without a valid time.", n_untimed or 0)

@@ -153,19 +153,22 @@ def rejected(verdicts: DataFrame) -> DataFrame:
     return verdicts.where(F.isnotnull("reason")).select("file_name", "reason", "missing_columns")
 
 
-def scan_files(files: DataFrame, kind: FileFormat) -> Scan:
-    """Read the files once, report the broken ones, and leave out all of their records."""
-    rows = stage(_scan(files, kind, list(kind.cells)))
+def scan_files(
+    files: DataFrame, kind: FileFormat, convert: Callable[[DataFrame], DataFrame] | None = None
+) -> Scan:
+    """Read the files once, report the broken ones, and leave out all of their records.
+
+    Empty cells are null. `convert` gives cells their types before the records are stored.
+    """
+    rows = _scan(files, kind, list(kind.cells)).replace("", None, list(kind.cells.values()))
+    rows = stage(convert(rows) if convert else rows)
     verdicts = rows.where(F.isnull("record_no")).select("file_name", "verdict.*")
-    rejects = rejected(verdicts)
+    records = rows.where(F.isnotnull("record_no")).drop("verdict")
 
-    by_reason = dict(sorted(rejects.groupBy("reason").count().collect()))
-    records = rows.where(F.isnotnull("record_no"))
-    if by_reason:
+    rejects = rejected(verdicts)
+    if by_reason := dict(sorted(rejects.groupBy("reason").count().collect())):
         log.warning("Skipped broken %s, by reason: %s.", kind.label, by_reason)
         names = rejects.select("file_name")
         fits = sum(by_reason.values()) <= MAX_BROADCAST_ROWS
         records = records.join(F.broadcast(names) if fits else names, "file_name", "left_anti")
-
-    cells = [F.nullif(F.col(name), F.lit("")).alias(name) for name in kind.cells.values()]
-    return Scan(records.select("file_name", "record_no", *cells), verdicts)
+    return Scan(records, verdicts)

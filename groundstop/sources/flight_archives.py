@@ -63,14 +63,15 @@ FLIGHT_ARCHIVE = FileFormat(
 )
 
 
+def _with_numbers(cells: DataFrame) -> DataFrame:
+    parsed = {name: lenient_number(F.col(name)) for name in ("crs_dep_time", *OUTCOMES)}
+    clock = whole_number(F.col("crs_dep_time"))
+    checked = {"crs_dep_time": clock, **{name: finite(name) for name in OUTCOMES}}
+    return cells.withColumns(parsed).withColumns(checked)
+
+
 def scan_flight_archives(archives: DataFrame) -> Scan:
     """The typed flights, of all carriers, in the archives that load."""
-    scan = scan_files(archives, FLIGHT_ARCHIVE)
-    numbers = {name: lenient_number(name) for name in ("crs_dep_time", *OUTCOMES)}
-    checked = {
-        "source_file": F.col("file_name"),
-        "crs_dep_time": whole_number(F.col("crs_dep_time")),
-        **{name: finite(name) for name in OUTCOMES},
-    }
-    flights = scan.records.withColumns(numbers).withColumns(checked).select(*FLIGHT_COLUMNS)
+    scan = scan_files(archives, FLIGHT_ARCHIVE, _with_numbers)
+    flights = scan.records.withColumnRenamed("file_name", "source_file").select(*FLIGHT_COLUMNS)
     return Scan(flights, scan.verdicts)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql.types import StructType
 
@@ -124,3 +124,4 @@ DISRUPTION = Table(
     "disruption",
     {"airport_code": "string", "hour_ts": "timestamp_ntz", **_typed("double", *METRICS, LABEL)},
 )
+PREDICTIONS = replace(SCORE_HISTORY, name="predictions")

@@ -32,6 +32,10 @@ def csv_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.csv"
 
 
+def has_table(spark: SparkSession, folder: str, table: Table) -> bool:
+    return any(storage.exists(spark, path(folder, table.name)) for path in (parquet_path, csv_path))
+
+
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """A table from its Parquet or CSV form, with exactly the declared columns and types."""
     as_parquet, as_csv = parquet_path(folder, table.name), csv_path(folder, table.name)

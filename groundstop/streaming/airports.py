@@ -13,7 +13,7 @@ from groundstop.columns import MEASURES
 from groundstop.config import DEFAULTS, Settings
 from groundstop.incremental.features import LOOKBACK_ROWS
 from groundstop.incremental.table import PartitionedTable
-from groundstop.models.tree_tables import SavedModel
+from groundstop.models.base import Model
 from groundstop.operators import weather
 from groundstop.operators.decode import decode_observations
 from groundstop.operators.weather import WEATHER_ROLLUP, timed_reports
@@ -101,7 +101,7 @@ class NowcastStream(StreamJob):
     """Keeps the saved model's score of each airport's latest hour."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, model: SavedModel, settings: Settings = DEFAULTS
+        self, spark: SparkSession, folder: str, model: Model, settings: Settings = DEFAULTS
     ):
         super().__init__(spark, folder, settings)
         self._model = model
@@ -112,7 +112,7 @@ class NowcastStream(StreamJob):
         return self._scores.read()
 
     def _writer(self, raw: DataFrame) -> DataStreamWriter:
-        reports = timed_reports(decode_observations(raw, self.settings.precip_cap_mm))
+        reports = weather.with_report_hour(decode_observations(raw, self.settings.precip_cap_mm))
         return reports.writeStream.foreachBatch(self._update)
 
     def _update(self, reports: DataFrame, batch: int) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from groundstop.columns import SCORE
 from groundstop.config import DEFAULTS, Settings
-from groundstop.models.tree_tables import SavedModel
+from groundstop.models.base import Model
 from groundstop.operators.decode import decode_observations
 from groundstop.operators.scenarios import with_scenario_features
 from groundstop.sources import folders
@@ -58,7 +58,7 @@ class ScenarioStream(StreamJob):
     """Appends the saved model's answer to each what-if request."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, model: SavedModel, settings: Settings = DEFAULTS
+        self, spark: SparkSession, folder: str, model: Model, settings: Settings = DEFAULTS
     ):
         super().__init__(spark, folder, settings)
         self._model = model

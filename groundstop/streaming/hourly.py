@@ -18,9 +18,9 @@ from groundstop.columns import AIRPORT_HOUR, LABEL
 from groundstop.config import DEFAULTS, Settings
 from groundstop.incremental.hourly import HourlyTotals, monthly_table
 from groundstop.operators.decode import decode_observations
-from groundstop.operators.flights import FLIGHT_ROLLUP, filter_flights, timed_flights
+from groundstop.operators.flights import FLIGHT_ROLLUP, filter_flights, with_airport_hour
 from groundstop.operators.index import IndexState, apply_index
-from groundstop.operators.weather import WEATHER_ROLLUP, timed_reports, with_airport_code
+from groundstop.operators.weather import WEATHER_ROLLUP, with_airport_code, with_report_hour
 from groundstop.session import checkpoint
 from groundstop.streaming.base import StreamJob
 
@@ -36,7 +36,7 @@ class HourlyWeatherStream(StreamJob):
         return self._hours.table.read().select(*WEATHER_ROLLUP.columns)
 
     def _writer(self, raw: DataFrame) -> DataStreamWriter:
-        reports = timed_reports(decode_observations(raw, self.settings.precip_cap_mm))
+        reports = with_report_hour(decode_observations(raw, self.settings.precip_cap_mm))
         return reports.writeStream.foreachBatch(self._add)
 
     def _add(self, reports: DataFrame, batch: int) -> None:
@@ -64,7 +64,7 @@ class DisruptionIndexStream(StreamJob):
         return self._hours.table.read().select(*FLIGHT_ROLLUP.columns, LABEL)
 
     def _writer(self, flights: DataFrame) -> DataStreamWriter:
-        timed = timed_flights(filter_flights(flights, self._targets, self.settings.carrier))
+        timed = with_airport_hour(filter_flights(flights, self._targets, self.settings.carrier))
         return timed.select(*FLIGHT_ROLLUP.inputs).writeStream.foreachBatch(self._add)
 
     def _add(self, flights: DataFrame, batch: int) -> None:
@@ -94,8 +94,8 @@ class WeatherFlightJoinStream(StreamJob):
     def _writer(self, raw: DataFrame, flights: DataFrame) -> DataStreamWriter:
         decoded = decode_observations(raw, self.settings.precip_cap_mm)
         timed = (
-            with_airport_code(timed_reports(decoded), self.settings.code_rule),
-            timed_flights(filter_flights(flights, self._targets, self.settings.carrier)),
+            with_airport_code(with_report_hour(decoded), self.settings.code_rule),
+            with_airport_hour(filter_flights(flights, self._targets, self.settings.carrier)),
         )
         first, second = (
             rows.select(*rollup.inputs, F.lit(side).alias("side"))

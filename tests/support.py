@@ -1,12 +1,16 @@
 """Helpers for building small inputs and for comparing tables."""
 
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from math import isclose
+from random import Random
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from groundstop.session import small_frame
+from groundstop.sources import storage
 from groundstop.sources.schemas import OBSERVATIONS, Table, schema_of
 
 # The day on which the test session's zone skips the hour from 02:00.
@@ -37,6 +41,51 @@ def reports(spark, rows: list[dict]) -> DataFrame:
     return frame(spark, OBSERVATIONS, rows)
 
 
+def patchy_reports(chance: Random) -> list[dict]:
+    """Reports of three airports in shuffled order, with gaps, repeats and silent sensors."""
+    moments = [(icao, chance.randrange(160) / 2) for icao in ("KAAA", "KBBB", "KCCC") * 60]
+    rows = []
+    for order, (icao, hours) in enumerate(moments):
+        cells = {
+            "wnd": (0.7 if hours > 9 else 0, f"0,0,0,{chance.randrange(300)}"),
+            "vis": (0.1, f"{chance.randrange(16000)}"),
+            "tmp": (0.5 if icao != "KBBB" and hours < 50 else 0, f"{chance.randrange(-99, 300)}"),
+            "aw1": (0.4, f"{chance.randrange(100)}"),
+        }
+        present = {name: cell for name, (odds, cell) in cells.items() if chance.random() < odds}
+        rows.append(report(icao, hours, received=100 + order, **present))
+    # One airport begins with every measure, and so never borrows from another.
+    return [report("KCCC", -1, tmp="1", dew="1", wnd="0,0,0,1", vis="1", cig="1"), *rows]
+
+
+@contextmanager
+def stopped_before_writing(document: str):
+    """Expect the block to be cut off just as it comes to write a bookkeeping document."""
+    write_json = storage.write_json
+
+    def write_or_stop(spark, path, content):
+        if path.endswith(document):
+            raise RuntimeError("stopped by the test")
+        write_json(spark, path, content)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the"):
+        patch.setattr(storage, "write_json", write_or_stop)
+        yield
+
+
+@contextmanager
+def session_options(spark, options: dict[str, str]):
+    """Change SQL options for the length of a block."""
+    before = {name: spark.conf.get(name) for name in options}
+    for name, value in options.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def as_arrow(table: DataFrame | pa.Table) -> pa.Table:
     return table.toArrow() if isinstance(table, DataFrame) else table
 
