@@ -12,6 +12,7 @@ from groundstop.incremental.hourly import HourlyTotals
 from groundstop.operators.rollup import Rollup
 from groundstop.sources import storage
 from groundstop.sources.delimited import Scan
+from groundstop.sources.folders import new_files
 from groundstop.sources.tables import parquet_path, write_table
 
 _BASE = "base"
@@ -52,7 +53,7 @@ class LateFileTable:
         if recorded:
             self._apply(recorded[-1])
             ledgers = [parquet_path(self._delivery(number), "files") for number in recorded]
-            files = files.join(self._spark.read.parquet(*ledgers), "file_name", "left_anti")
+            files = new_files(files, self._spark.read.parquet(*ledgers))
         if not files.isEmpty():
             self._record(len(recorded), files)
             self._apply(len(recorded))

@@ -8,13 +8,19 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundstop.columns import AIRPORT_HOUR, LABEL
 from groundstop.config import DEFAULTS, Boosting
-from groundstop.models.boosting import min_leaf_rows
-from groundstop.operators.ordering import share_of
+from groundstop.models.boosting import fit_model, min_leaf_rows
+from groundstop.models.studies import predict_with_baseline
+from groundstop.operators.ordering import exact_fraction, ordered_split
+from groundstop.operators.training import MAX_AIRPORTS, ModelInputs, TrainingSet
+from groundstop.session import collect_bounded
+
+# Over fifty years of hours. An airport with more rows than this gets a distributed fit.
+MAX_TASK_ROWS = 500_000
 
 _BINS = 32
 _PREDICTIONS = (
@@ -60,28 +66,46 @@ def boosted_predictions(values: np.ndarray, labels: np.ndarray, boosting: Boosti
     return predicted[n_train:]
 
 
+def _fit_in_task(
+    features: list[str], boosting: Boosting, train_fraction: float, hours: pd.DataFrame
+) -> pd.DataFrame:
+    hours = hours.sort_values("hour_ts")
+    n_train = int(len(hours) * exact_fraction(train_fraction))
+    latest = hours.iloc[n_train:][[*AIRPORT_HOUR, LABEL]].assign(n_train=n_train)
+    if n_train == 0:
+        return latest.assign(baseline_prediction=None, raw_prediction=None)
+    labels = hours[LABEL].to_numpy()[:n_train]
+    predicted = boosted_predictions(hours[features].to_numpy(float), labels, boosting)
+    return latest.assign(baseline_prediction=labels.mean(), raw_prediction=predicted)
+
+
+def _fit_on_cluster(
+    features: list[str], boosting: Boosting, train_fraction: float, rows: DataFrame, airport: str
+) -> DataFrame:
+    hours = ordered_split(rows.where(F.col("airport_code") == airport), ["hour_ts"], train_fraction)
+    data = TrainingSet(hours, ModelInputs(features, [airport]))
+    model = fit_model(data.train, data.inputs, boosting)
+    return predict_with_baseline(model, data.test).withColumn("n_train", F.lit(model.labels.n_rows))
+
+
 def predict_per_airport(
     rows: DataFrame,
     features: list[str],
     boosting: Boosting,
     train_fraction: float = DEFAULTS.train_fraction,
+    max_task_rows: int = MAX_TASK_ROWS,
 ) -> DataFrame:
     """Predict each airport's latest hours with a model of its own earlier ones."""
-
-    def fit_and_predict(hours: pd.DataFrame) -> pd.DataFrame:
-        hours = hours.sort_values("hour_ts")
-        n_train = int(hours["n_train"].iloc[0])
-        latest = hours.iloc[n_train:][[*AIRPORT_HOUR, "n_train", LABEL]]
-        if n_train == 0:
-            return latest.assign(baseline_prediction=None, raw_prediction=None)
-        labels = hours[LABEL].to_numpy()[:n_train]
-        predicted = boosted_predictions(hours[features].to_numpy(float), labels, boosting)
-        return latest.assign(baseline_prediction=labels.mean(), raw_prediction=predicted)
-
-    n_rows = F.count("*").over(Window.partitionBy("airport_code"))
-    return (
-        rows.select(*AIRPORT_HOUR, *features, LABEL)
-        .withColumn("n_train", share_of(n_rows, train_fraction))
-        .groupBy("airport_code")
-        .applyInPandas(fit_and_predict, _PREDICTIONS)
-    )
+    rows = rows.select(*AIRPORT_HOUR, *features, LABEL)
+    method = (features, boosting, train_fraction)
+    too_long = rows.groupBy("airport_code").count().where(F.col("count") > max_task_rows)
+    airports = [row.airport_code for row in collect_bounded(too_long, MAX_AIRPORTS, "airports")]
+
+    def fit(hours: pd.DataFrame) -> pd.DataFrame:
+        return _fit_in_task(*method, hours)
+
+    others = rows.where(~F.col("airport_code").isin(airports))
+    predicted = others.groupBy("airport_code").applyInPandas(fit, _PREDICTIONS)
+    for airport in airports:
+        predicted = predicted.unionByName(_fit_on_cluster(*method, rows, airport))
+    return predicted

@@ -22,7 +22,8 @@ from groundstop.functions.times import (
 from groundstop.operators.rollup import Rollup
 
 OUTCOMES = ("arr_delay", "cancelled", "diverted")
-FLIGHT_COLUMNS = ("source_file", "fl_date", "op_unique_carrier", "origin", "crs_dep_time", *OUTCOMES)
+REPORTED_COLUMNS = ("fl_date", "op_unique_carrier", "origin", "crs_dep_time", *OUTCOMES)
+FLIGHT_COLUMNS = ("source_file", *REPORTED_COLUMNS)
 FLIGHT_ROLLUP = Rollup(AIRPORT_HOUR, "n_flights", dict(zip(METRICS, OUTCOMES)))
 
 

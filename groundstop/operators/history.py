@@ -93,7 +93,8 @@ def history_airports(history: DataFrame) -> DataFrame:
 
 def preview(history: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
     """The first rows in file order. Each task keeps only its own first `count`."""
-    return typed_history(history.orderBy("line_no").limit(count)).select(
+    first = typed_history(history).orderBy("line_no").limit(count)
+    return first.select(
         "line_no",
         F.row_number().over(Window.orderBy("line_no")).alias("row_no"),
         "hour_ts",

@@ -6,6 +6,7 @@ Every input has one row per airport and hour, and weather comes with its `airpor
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from groundstop.functions.numbers import comparable
 from groundstop.functions.statistics import correlation, deviation
 from groundstop.functions.times import floor_hour, hour_number, is_zone_name, to_utc
 from groundstop.operators.series import run_id
+from groundstop.session import small_frame
 
 HIGH_WIND_MS = 15.0
 CONDITION_COLUMNS = ("wind_speed_ms", *FLAGS)
@@ -122,7 +124,7 @@ def feature_correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame:
             correlation("value", LABEL).alias("correlation"),
         )
     )
-    names = rows.sparkSession.range(1).select(F.explode(F.lit(list(features))).alias("feature_name"))
+    names = small_frame(rows.sparkSession, zip(features), "feature_name string")
     return names.join(summary, "feature_name", "left").fillna({"n_rows": 0})
 
 
@@ -154,8 +156,6 @@ def lead_lag(
         .groupBy("measure", "offset_hours")
         .agg(F.count("*").alias("n_pairs"), correlation("value", LABEL).alias("correlation"))
     )
-    every_cell = weather.sparkSession.range(-reach, reach + 1).select(
-        F.explode(F.lit(list(measures))).alias("measure"),
-        F.col("id").cast("int").alias("offset_hours"),
-    )
+    cells = product(measures, range(-reach, reach + 1))
+    every_cell = small_frame(weather.sparkSession, cells, "measure string, offset_hours int")
     return every_cell.join(summary, ["measure", "offset_hours"], "left").fillna({"n_pairs": 0})

@@ -40,10 +40,11 @@ def number_rows(df: DataFrame, order: Sequence[Column | str], name: str) -> Data
     return number_runs(df.orderBy(*order), [F.spark_partition_id()], name)
 
 
-def share_of(count: Column, fraction: float) -> Column:
-    """floor(count * fraction), free of binary rounding."""
-    exact = Fraction(str(fraction))
-    return F.call_function("div", count * exact.numerator, F.lit(exact.denominator))
+def exact_fraction(fraction: float) -> Fraction:
+    """A train fraction as written, so that binary rounding cannot move a row across the split."""
+    if not 0 <= fraction < 1:
+        raise ValueError(f"The train fraction must be at least 0 and below 1, not {fraction}.")
+    return Fraction(fraction).limit_denominator()
 
 
 def ordered_split(df: DataFrame, order: Sequence[str], fraction: float) -> DataFrame:
@@ -53,11 +54,9 @@ def ordered_split(df: DataFrame, order: Sequence[str], fraction: float) -> DataF
     must be non-null and have few values, as airports and calendar hours do; the table itself
     is neither sorted nor shuffled.
     """
-    if not 0 <= fraction < 1:
-        raise ValueError(f"The train fraction must be at least 0 and below 1, not {fraction}.")
-
+    share, n_rows = exact_fraction(fraction), F.sum("count").over(Window.partitionBy())
+    to_skip = F.call_function("div", n_rows * share.numerator, F.lit(share.denominator))
     candidates, cut = df, []
-    to_skip = share_of(F.sum("count").over(Window.partitionBy()), fraction)
     for column in order:
         rows_before = F.sum("count").over(Window.orderBy(column)) - F.col("count")
         found = (

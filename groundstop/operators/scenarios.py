@@ -65,10 +65,9 @@ def validate_scenarios(scenarios: DataFrame, airports: DataFrame) -> DataFrame:
             for name, allowed in ALLOWED_RANGES.items()
         },
     }
-    return (
-        scenarios.join(known, "airport_code", "left")
-        .withColumn("failed_columns", names_where({name: failures[name] for name in sorted(failures)}))
-        .select(*scenarios.columns, (F.col("failed_columns") == "").alias("is_valid"), "failed_columns")
+    failed = names_where({name: failures[name] for name in sorted(failures)})
+    return scenarios.join(known, "airport_code", "left").select(
+        *scenarios.columns, (failed == "").alias("is_valid"), failed.alias("failed_columns")
     )
 
 

@@ -75,7 +75,7 @@ def index_per_carrier(
 def index_with_imputed_delay(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Estimate missing metrics from the index, so that fully cancelled hours rank as they should."""
+    """Estimate missing metrics from the index, so as not to understate cancelled hours."""
     imputed = index.imputed_index(_standardized(Inputs(spark, data_dir, settings)))
     return imputed.select(*AIRPORT_HOUR, "n_imputed", LABEL)
 

@@ -6,7 +6,6 @@ from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from groundstop.columns import FEATURES, INTERACTIONS, STATION_HOUR, WEATHER
 from groundstop.config import DEFAULTS, Settings, SplitRule

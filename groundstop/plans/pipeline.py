@@ -5,13 +5,13 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from groundstop.config import DEFAULTS, Settings
 from groundstop.errors import MissingInputError
-from groundstop.operators.training import ModelInputs, TrainingSet, training_set
+from groundstop.operators.training import training_set
 from groundstop.plans import disruption, flights, ingestion, training, weather
 from groundstop.plans.inputs import Inputs
 from groundstop.session import output_folder, small_frame
@@ -24,11 +24,11 @@ from groundstop.sources.schemas import (
     STATION_LIST,
 )
 from groundstop.sources.tables import parquet_path, read_table, write_table
+from groundstop.sources.training_sets import TRAINING_TABLE, read_training_set, write_training_set
 
 log = logging.getLogger(__name__)
 
 _INGESTION_PLAN = "ingestion_plan"
-_TRAINING_TABLE = "training_table"
 
 
 @dataclass(frozen=True)
@@ -52,22 +52,15 @@ def _index(spark: SparkSession, data_dir: str, out_dir: str, settings: Settings)
     return disruption.build_disruption(spark, data_dir, out_dir, settings, filtered)
 
 
-def _inputs_path(out_dir: str) -> str:
-    return f"{parquet_path(out_dir, _TRAINING_TABLE)}/_model_inputs.json"
-
-
 def _join(spark: SparkSession, data_dir: str, out_dir: str, settings: Settings) -> DataFrame:
     cleaned, index = (read_table(spark, out_dir, table) for table in (CLEAN_WEATHER, DISRUPTION))
     labelled = Inputs(spark, data_dir, settings).label(cleaned, index)
     data = training_set(labelled, settings.split_by, settings.train_fraction)
-    stored = write_table(data.rows, out_dir, _TRAINING_TABLE)
-    storage.write_json(spark, _inputs_path(out_dir), asdict(data.inputs))
-    return stored
+    return write_training_set(data, out_dir)
 
 
 def _train(spark: SparkSession, data_dir: str, out_dir: str, settings: Settings) -> DataFrame:
-    rows = spark.read.parquet(parquet_path(out_dir, _TRAINING_TABLE))
-    data = TrainingSet(rows, ModelInputs(**storage.read_json(spark, _inputs_path(out_dir))))
+    data = read_training_set(spark, out_dir)
     return training.train_and_score(spark, data_dir, out_dir, settings, data)
 
 
@@ -77,8 +70,8 @@ STEPS = (
     Step("clean_weather", weather.clean_weather, CLEAN_WEATHER.name),
     Step("filter_flights", flights.filter_flights, FILTERED_FLIGHTS.name),
     Step("build_disruption", _index, DISRUPTION.name, (FILTERED_FLIGHTS.name,)),
-    Step("training_table", _join, _TRAINING_TABLE, (CLEAN_WEATHER.name, DISRUPTION.name)),
-    Step("train_and_score", _train, PREDICTIONS.name, (_TRAINING_TABLE,)),
+    Step("training_table", _join, TRAINING_TABLE, (CLEAN_WEATHER.name, DISRUPTION.name)),
+    Step("train_and_score", _train, PREDICTIONS.name, (TRAINING_TABLE,)),
 )
 STEP_NAMES = tuple(step.name for step in STEPS)
 PREPARATION_STEPS = STEP_NAMES[:5]

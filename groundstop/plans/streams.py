@@ -12,7 +12,8 @@ from groundstop.models.index_state import has_index, load_index, save_index
 from groundstop.operators import index
 from groundstop.plans.inputs import Inputs
 from groundstop.session import output_folder
-from groundstop.sources.schemas import FLIGHTS, OBSERVATIONS, SCENARIOS
+from groundstop.sources import storage
+from groundstop.sources.schemas import FLIGHTS, OBSERVATIONS, SCENARIOS, WEATHER_FILES
 from groundstop.streaming.airports import LatestConditionsStream, NowcastStream
 from groundstop.streaming.appends import ScenarioStream, WeatherFileStream
 from groundstop.streaming.closed_hours import ClosedHoursStream
@@ -31,9 +32,12 @@ def _stream_folder(spark: SparkSession, out_dir: str | None, name: str) -> str:
 def stream_weather_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Append the decoded reports of each arriving weather file exactly once."""
+    """Append the reports of each new file in the landing folder, or in its table, exactly once."""
     job = WeatherFileStream(spark, _stream_folder(spark, out_dir, "weather_files"), settings)
-    replay(job, Inputs(spark, data_dir).weather_files())
+    if storage.exists(spark, landing := f"{data_dir}/{WEATHER_FILES.name}"):
+        job.watch(landing).awaitTermination()
+    else:
+        replay(job, Inputs(spark, data_dir).weather_files())
     return job.read()
 
 

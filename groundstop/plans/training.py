@@ -16,6 +16,7 @@ from groundstop.session import output_folder
 from groundstop.sources import storage
 from groundstop.sources.schemas import PREDICTIONS, SCENARIOS
 from groundstop.sources.tables import write_table
+from groundstop.sources.training_sets import write_training_set
 
 
 def _model_folder(out_dir: str) -> str:
@@ -30,20 +31,23 @@ def _through_storage(
     return DisruptionModel.load(spark, folder)
 
 
-def training_table(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Join features and index, drop incomplete rows, and split 80/20 without shuffling."""
-    return Inputs(spark, data_dir, settings).training_set().rows
+def training_table(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Join features and index, drop incomplete rows, split 80/20 in order, and store the result."""
+    data = Inputs(spark, data_dir, settings).training_set()
+    return write_training_set(data, output_folder(spark, out_dir))
 
 
 def corrected_training_table(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Build the training table without the known distortions of the standard method.
 
     No value is borrowed from another airport, 999.9 mm is not rain, every target airport can
     match, flights meet the weather of the same real moment, and the test rows are the future.
     """
-    return training_table(spark, data_dir, settings.corrected())
+    return training_table(spark, data_dir, out_dir, settings.corrected())
 
 
 def airport_vocabulary(
@@ -121,8 +125,7 @@ def retrain_and_score_scenarios(
     inputs = Inputs(spark, data_dir, settings)
     requests, data = inputs.table(SCENARIOS), inputs.training_set()
     model = _through_storage(spark, fit_model(data.train, data.inputs, settings.boosting), out_dir)
-    predicted = model.predict(scenarios.with_scenario_features(requests))
-    return scenarios.with_score(predicted, settings.scale).select(
+    return model.score(scenarios.with_scenario_features(requests), settings.scale).select(
         "scenario_id", "airport_code", F.isnotnull("raw_prediction").alias("is_scored"), *SCORE
     )
 

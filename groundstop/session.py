@@ -26,6 +26,7 @@ _SESSION_OPTIONS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -72,14 +73,19 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stage(df: DataFrame) -> DataFrame:
-    """Like `checkpoint`, for row-level data: as Parquet, so that readers prune and push down."""
-    folder = new_folder(df.sparkSession, "stage")
-    df.write.parquet(folder)
+def stage(df: DataFrame, slot: uuid.UUID | None = None) -> DataFrame:
+    """Like `checkpoint`, for row-level data: as Parquet, so that readers prune and push down.
+
+    Calls with the same `slot` reuse one folder, so that a long stream does not pile them up.
+    """
+    folder = f"{shared_folder(df.sparkSession)}/stage-{(slot or uuid.uuid4()).hex}"
+    df.write.parquet(folder, mode="overwrite")
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType):
+def small_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
+) -> DataFrame:
     """A frame of a few local rows that Spark reads without starting Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row)) for row in rows]

@@ -17,6 +17,7 @@ from functools import partial
 from itertools import islice
 from operator import itemgetter
 from typing import BinaryIO
+from uuid import UUID
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,6 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from groundstop.errors import MissingInputError
 from groundstop.session import MAX_BROADCAST_ROWS, stage
+from groundstop.sources.folders import spread
 
 log = logging.getLogger(__name__)
 
@@ -140,7 +142,8 @@ def _scan(files: DataFrame, kind: FileFormat, wanted: list[str]) -> DataFrame:
         }
     )
     task = partial(_scan_batches, kind=kind, wanted=wanted, schema=schema)
-    return files.select("file_name", "file_bytes").mapInArrow(task, from_arrow_schema(schema))
+    contents = spread(files.select("file_name", "file_bytes"))
+    return contents.mapInArrow(task, from_arrow_schema(schema))
 
 
 def inspect_files(files: DataFrame, kind: FileFormat) -> DataFrame:
@@ -154,14 +157,17 @@ def rejected(verdicts: DataFrame) -> DataFrame:
 
 
 def scan_files(
-    files: DataFrame, kind: FileFormat, convert: Callable[[DataFrame], DataFrame] | None = None
+    files: DataFrame,
+    kind: FileFormat,
+    convert: Callable[[DataFrame], DataFrame] | None = None,
+    slot: UUID | None = None,
 ) -> Scan:
     """Read the files once, report the broken ones, and leave out all of their records.
 
-    Empty cells are null. `convert` gives cells their types before the records are stored.
+    Empty cells are null. `convert` gives cells their types before they are staged in `slot`.
     """
     rows = _scan(files, kind, list(kind.cells)).replace("", None, list(kind.cells.values()))
-    rows = stage(convert(rows) if convert else rows)
+    rows = stage(convert(rows) if convert else rows, slot)
     verdicts = rows.where(F.isnull("record_no")).select("file_name", "verdict.*")
     records = rows.where(F.isnotnull("record_no")).drop("verdict")
 

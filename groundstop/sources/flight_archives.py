@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundstop.functions.numbers import finite, lenient_number, whole_number
-from groundstop.operators.flights import FLIGHT_COLUMNS, OUTCOMES
+from groundstop.operators.flights import FLIGHT_COLUMNS, OUTCOMES, REPORTED_COLUMNS
 from groundstop.sources.delimited import FileFormat, Rejected, Scan, csv_records, scan_files
 
-_CELLS = {name.upper(): name for name in FLIGHT_COLUMNS if name != "source_file"}
+_CELLS = {name.upper(): name for name in REPORTED_COLUMNS}
 
 
 def _member_records(archive: zipfile.ZipFile) -> Iterator[list[str]]:

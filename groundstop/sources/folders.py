@@ -11,12 +11,13 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groundstop.session import small_frame
+from groundstop.session import broadcast_if_small, small_frame
 from groundstop.sources import storage
 from groundstop.sources.schemas import Table
 from groundstop.sources.tables import read_table
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING = "file_name string, received_at timestamp_ntz, size_bytes bigint"
 
 
 class Folder:
@@ -61,6 +62,18 @@ def name_matches(pattern: str) -> Column:
     return F.col("file_name").like(like)
 
 
+def new_files(files: DataFrame, known: DataFrame) -> DataFrame:
+    """The files whose `file_name` is not known yet. Names are compared apart from the content."""
+    names = files.select("file_name").join(known.select("file_name"), "file_name", "left_anti")
+    return files.join(broadcast_if_small(names), "file_name", "left_semi")
+
+
+def spread(files: DataFrame) -> DataFrame:
+    """Deal files out over all cores if they come packed into fewer Parquet files than that."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(cores, "file_name") if 0 < len(files.inputFiles()) < cores else files
+
+
 def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """The name, arrival time and size of the files as they are now; no content is read."""
     rows = [
@@ -68,7 +81,7 @@ def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
         for entry in Folder(storage.qualified(spark, folder)).listing()
         if fnmatchcase(entry.base_name, pattern)
     ]
-    return small_frame(spark, rows, "file_name string, received_at timestamp_ntz, size_bytes bigint")
+    return small_frame(spark, rows, _LISTING)
 
 
 def empty_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:

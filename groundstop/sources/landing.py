@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from groundstop.session import checkpoint
 from groundstop.sources import storage
-from groundstop.sources.folders import Folder, list_files
+from groundstop.sources.folders import Folder, list_files, new_files, spread
 
 DOWNLOAD_CONNECTIONS = 8
 DOWNLOAD_TIMEOUT_SECONDS = 60
@@ -57,7 +57,7 @@ def land_files(deliveries: DataFrame, folder: str) -> DataFrame:
     """Write the deliveries that the folder lacks, and return their `file_name`s."""
     spark = deliveries.sparkSession
     task = partial(_write_files, uri=_landing_uri(spark, folder))
-    new = deliveries.join(list_files(spark, folder), "file_name", "left_anti")
+    new = spread(new_files(deliveries, list_files(spark, folder)))
     return checkpoint(new.select("file_name", "file_bytes").mapInArrow(task, "file_name string"))
 
 

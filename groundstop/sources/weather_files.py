@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 from collections.abc import Iterator
+from uuid import UUID
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,9 +45,9 @@ WEATHER_FILE = FileFormat(
 )
 
 
-def scan_weather_files(files: DataFrame) -> Scan:
+def scan_weather_files(files: DataFrame, slot: UUID | None = None) -> Scan:
     """The raw reports of the files that load, tagged with their `icao`."""
-    scan = scan_files(files, WEATHER_FILE)
+    scan = scan_files(files, WEATHER_FILE, slot=slot)
     records = scan.records.select(
         "file_name",
         "record_no",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -19,7 +21,10 @@ from groundstop.streaming.base import StreamJob
 class WeatherFileStream(StreamJob):
     """Appends the decoded reports of each new weather file, and the broken files to a list."""
 
-    _landing: str | None = None
+    def __init__(self, spark: SparkSession, folder: str, settings: Settings = DEFAULTS):
+        super().__init__(spark, folder, settings)
+        self._landing: str | None = None
+        self._slot = uuid.uuid4()
 
     def watch(self, landing: str, every: str | None = None) -> StreamingQuery:
         """Start on the files of a landing folder."""
@@ -40,7 +45,7 @@ class WeatherFileStream(StreamJob):
     def _process(self, files: DataFrame, batch: int) -> None:
         if self._landing:
             files = files.unionByName(self._new_empty_files(batch))
-        scan = scan_weather_files(files)
+        scan = scan_weather_files(files, self._slot)
         keep = ("file_name", "record_no")
         reports = decode_observations(scan.records, self.settings.precip_cap_mm, keep)
         self._append("reports", batch, reports)

@@ -12,7 +12,6 @@ from groundstop.errors import GroundstopError
 from groundstop.functions.times import hours, time_literal
 from groundstop.operators.decode import decode_observations
 from groundstop.operators.weather import WEATHER_ROLLUP, timed_reports
-from groundstop.session import stage
 from groundstop.sources import storage
 from groundstop.streaming.base import StreamJob
 
@@ -52,7 +51,12 @@ class ClosedHoursStream(StreamJob):
     def _process(self, reports: DataFrame, batch: int) -> None:
         if storage.exists(self.spark, self._end_marker):
             raise GroundstopError(f"The stream in {self.folder} has been finished.")
-        reports = stage(reports)
+        try:
+            self._advance(reports.persist(), batch)
+        finally:
+            reports.unpersist()
+
+    def _advance(self, reports: DataFrame, batch: int) -> None:
         clock_before = self._clock(batch - 1) if batch else datetime.min
         (latest,) = reports.agg(F.max("received_at")).first()
         clock = max(clock_before, latest or clock_before)

@@ -25,6 +25,7 @@ from tests.support import assert_rows, assert_same_table, rows_of
 HEADER = b"DATE,TMP,WND,VIS\n"
 FLIGHT_HEADER = ",".join(raw_files.FLIGHT_COLUMNS).encode() + b"\n"
 FLIGHT = b"2022-01-05,WN,AAA,0630,-4.00,0.00,0.00\n"
+CSV_PIECES = [b'"', b",", b"\n", b"\r\n", b"a", b" ", b"\xef\xbb\xbf", b"\xff"]
 ONE_AIRPORT = Settings(airports=("KAAA",))
 
 
@@ -36,7 +37,7 @@ def folder_with(tmp_path, name: str, contents: dict[str, bytes]) -> str:
 
 
 @settings(max_examples=2000, database=None, derandomize=True)
-@given(st.lists(st.sampled_from([b'"', b",", b"\n", b"\r\n", b"a", b" ", b"\xef\xbb\xbf", b"\xff"])))
+@given(st.lists(st.sampled_from(CSV_PIECES)))
 def test_records_agree_with_a_separate_reader(pieces):
     content = b"".join(pieces)
     try:
@@ -165,8 +166,8 @@ class TestSampleWeatherFiles:
         assert_same_table(files.read_weather_files(spark, data_dir), records)
 
     def test_header_drift(self, spark, data_dir, sql, read):
-        layouts = {}
-        for name, rows in read_slowly(sql, "weather_files", "*.csv", raw_files.split_records).items():
+        layouts, cells = {}, read_slowly(sql, "weather_files", "*.csv", raw_files.split_records)
+        for name, rows in cells.items():
             if not read[name][0]:
                 layouts.setdefault(tuple(rows[0]), {})[name] = len(rows) - 1
         expected = [

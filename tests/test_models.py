@@ -183,12 +183,13 @@ def test_airport_models_beat_their_means(spark, data_dir):
     assert error(predicted) < error(predicted, "baseline_prediction")
 
 
-def test_each_airport_learns_from_its_own_earlier_hours(spark):
+@pytest.mark.parametrize("max_task_rows", [10, 9], ids=["in a task", "on the cluster"])
+def test_each_airport_learns_from_its_own_earlier_hours(spark, max_task_rows):
     rows = [("A", at(i), 0.0, 1.0 if i < 8 else 50.0) for i in range(10)] + [("B", at(0), 0.0, 7.0)]
     table = small_frame(
         spark, rows[::-1], f"airport_code string, hour_ts timestamp_ntz, x double, {LABEL} double"
     )
-    assert rows_of(predict_per_airport(table, ["x"], SHORT.boosting)) == [
+    assert rows_of(predict_per_airport(table, ["x"], SHORT.boosting, 0.8, max_task_rows)) == [
         ("A", at(8), 8, 50.0, 1.0, 1.0),
         ("A", at(9), 8, 50.0, 1.0, 1.0),
         ("B", at(0), 0, 7.0, None, None),

@@ -29,7 +29,8 @@ def test_all_steps_hand_over_through_storage(spark, small_dir, tmp_path):
 
     with_own_model = replace(SHORT, trained_model=f"{out}/model")
     predicted = spark.read.parquet(f"{out}/predictions.parquet").drop("disruption_index")
-    assert_same_table(scoring.saved_model_predictions(spark, small_dir, None, with_own_model), predicted)
+    again = scoring.saved_model_predictions(spark, small_dir, settings=with_own_model)
+    assert_same_table(again, predicted)
     scores = history.history_report(spark, out).groupBy("section").sum("n_scores")
     assert rows_of(scores) == [("airport", first[-1][2]), ("hour", first[-1][2])]
 
