@@ -30,7 +30,7 @@ def file_name_key(file_name: Column | str) -> Column:
 def icao_to_iata(icao: Column | str, rule: CodeRule) -> Column:
     """The code that flights use for an airport. The rules differ for KKxx and Pxxx airports."""
     if rule == "strip_k":
-        return F.ltrim(icao, F.lit("K"))
+        return F.regexp_replace(icao, "^K+", "")
     if rule == "drop_first":
         return F.substr(icao, F.lit(2))
     raise ValueError(f"Unknown airport code rule {rule!r}.")

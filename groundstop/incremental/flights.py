@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from groundstop.incremental.table import PartitionedTable
 from groundstop.operators.flights import flight_month
-from groundstop.session import broadcast_if_small
+from groundstop.session import broadcast_if_small, checkpoint
 from groundstop.sources.schemas import FILTERED_FLIGHTS, schema_of
 
 
@@ -31,7 +31,7 @@ class MonthlyFlights:
         """
         table = self._table
         table.recover()
-        names = broadcast_if_small(archives.select("source_file").distinct())
+        names = broadcast_if_small(checkpoint(archives.select("source_file").distinct()))
         incoming = filtered.join(names, "source_file", "left_semi")
         new_months = set(table.partitions_of(incoming))
         old_months = set(table.partitions_of(table.scan().join(names, "source_file", "left_semi")))

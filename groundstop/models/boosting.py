@@ -6,7 +6,6 @@ import logging
 from dataclasses import asdict, dataclass
 from math import ceil
 
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +14,8 @@ from groundstop.columns import AIRPORT_HOUR, LABEL
 from groundstop.config import DEFAULTS, Boosting
 from groundstop.errors import MissingInputError
 from groundstop.models.base import Model
-from groundstop.operators.training import ModelInputs
+from groundstop.models.encoding import assemble
+from groundstop.operators.training import ModelInputs, airports_of
 from groundstop.session import shared_folder
 from groundstop.sources import storage
 
@@ -25,9 +25,12 @@ log = logging.getLogger(__name__)
 # extreme hours would get leaves of their own.
 MIN_LEAF_ROWS = 30
 
+# With more airports than this, their indicators are bundled.
+MAX_INDICATORS = 256
+
 # A fit runs one job per tree level, so tasks smaller than this cost more than they save.
 _MIN_TASK_ROWS = 10_000
-_MAX_TASK_CELLS = 100_000_000
+_MAX_TASK_ROWS = 250_000
 
 
 @dataclass(frozen=True)
@@ -49,23 +52,6 @@ def min_leaf_rows(n_rows: int) -> int:
     return max(1, min(MIN_LEAF_ROWS, n_rows // 50))
 
 
-def one_hot(rows: DataFrame, airports: list[str], name: str) -> DataFrame:
-    """Add a sparse vector of airport indicators, all 0 for an unknown or null airport."""
-    indexer = StringIndexerModel.from_labels(airports, "airport_code", "_place", "keep")
-    indexed = indexer.transform(rows)
-    # The last category, which gets no indicator, is the one that "keep" adds for unknown codes.
-    encoder = OneHotEncoder(inputCol="_place", outputCol=name, dropLast=True)
-    return encoder.fit(indexed).transform(indexed).drop("_place")
-
-
-def assemble(rows: DataFrame, inputs: ModelInputs) -> DataFrame:
-    """Add the `features` vector in the order of `inputs.names`."""
-    assembler = VectorAssembler(
-        inputCols=[*inputs.features, "_airport"], outputCol="features", handleInvalid="keep"
-    )
-    return assembler.transform(one_hot(rows, list(inputs.airports), "_airport")).drop("_airport")
-
-
 @dataclass(frozen=True)
 class DisruptionModel(Model):
     """Fitted trees and what is needed to apply them. There are no trees if there were no rows."""
@@ -73,6 +59,11 @@ class DisruptionModel(Model):
     inputs: ModelInputs
     labels: LabelSummary
     trees: GBTRegressionModel | None
+    is_bundled: bool = False
+
+    def with_vectors(self, rows: DataFrame) -> DataFrame:
+        """Add the `features` vector that the trees take."""
+        return assemble(rows, self.inputs, self.is_bundled)
 
     def predict(self, rows: DataFrame, name: str = "raw_prediction") -> DataFrame:
         """Add the prediction, which is null for a row that lacks a feature."""
@@ -80,7 +71,7 @@ class DisruptionModel(Model):
             return rows.withColumn(name, F.lit(None).cast("double"))
         n_present = F.size(F.array_compact(F.array(*self.inputs.features)))
         prediction = F.when(n_present == len(self.inputs.features), F.col("prediction"))
-        predicted = self.trees.transform(assemble(rows, self.inputs))
+        predicted = self.trees.transform(self.with_vectors(rows))
         return predicted.select(*rows.columns, prediction.alias(name))
 
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -88,7 +79,12 @@ class DisruptionModel(Model):
         storage.write_json(spark, f"{folder}/model.json", None)
         if self.trees is not None:
             self.trees.write().overwrite().save(f"{folder}/trees")
-        description = {"inputs": asdict(self.inputs), "labels": asdict(self.labels)}
+        description = {
+            "inputs": asdict(self.inputs),
+            "input_names": self.inputs.names,
+            "is_bundled": self.is_bundled,
+            "labels": asdict(self.labels),
+        }
         storage.write_json(spark, f"{folder}/model.json", description)
 
     @classmethod
@@ -98,17 +94,20 @@ class DisruptionModel(Model):
             raise MissingInputError(f"There is no trained model in {folder}.")
         labels = LabelSummary(**description["labels"])
         trees = GBTRegressionModel.load(f"{folder}/trees") if labels.n_rows else None
-        return cls(ModelInputs(**description["inputs"]), labels, trees)
+        return cls(ModelInputs(**description["inputs"]), labels, trees, description["is_bundled"])
 
 
-def _task_count(spark: SparkSession, n_rows: int, n_inputs: int) -> int:
+def _task_count(spark: SparkSession, n_rows: int) -> int:
     to_use_cores = min(ceil(n_rows / _MIN_TASK_ROWS), spark.sparkContext.defaultParallelism)
-    to_fit_memory = ceil(n_rows * n_inputs / _MAX_TASK_CELLS)
+    to_fit_memory = ceil(n_rows / _MAX_TASK_ROWS)
     return max(2, to_use_cores, to_fit_memory)
 
 
 def fit_model(
-    train: DataFrame, inputs: ModelInputs, boosting: Boosting = DEFAULTS.boosting
+    train: DataFrame,
+    inputs: ModelInputs,
+    boosting: Boosting = DEFAULTS.boosting,
+    max_indicators: int = MAX_INDICATORS,
 ) -> DisruptionModel:
     """Fit boosted trees to the disruption index under squared error."""
     spark, labels = train.sparkSession, LabelSummary.of(train)
@@ -117,12 +116,15 @@ def fit_model(
         return DisruptionModel(inputs, labels, None)
     log.info("Fitting %d trees on %d train rows.", boosting.rounds, labels.n_rows)
 
+    if is_bundled := len(inputs.airports) > max_indicators:
+        # MLlib sends a category without rows to the side of higher values; leave it unknown.
+        inputs = ModelInputs(inputs.features, airports_of(train))
+
     # MLlib cuts the lineage of its residuals only if a checkpoint folder is in place.
     shared_folder(spark)
     # A fixed layout makes the sampled bin edges, and so the model, repeatable.
-    laid_out = train.repartition(
-        _task_count(spark, labels.n_rows, len(inputs.names)), *AIRPORT_HOUR
-    ).sortWithinPartitions(*AIRPORT_HOUR)
+    n_tasks = _task_count(spark, labels.n_rows)
+    laid_out = train.repartition(n_tasks, *AIRPORT_HOUR).sortWithinPartitions(*AIRPORT_HOUR)
     regressor = GBTRegressor(
         labelCol=LABEL,
         lossType="squared",
@@ -133,4 +135,5 @@ def fit_model(
         minInstancesPerNode=min_leaf_rows(labels.n_rows),
         seed=boosting.seed,
     )
-    return DisruptionModel(inputs, labels, regressor.fit(assemble(laid_out, inputs)))
+    trees = regressor.fit(assemble(laid_out, inputs, is_bundled))
+    return DisruptionModel(inputs, labels, trees, is_bundled)

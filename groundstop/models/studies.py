@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from groundstop.columns import AIRPORT_HOUR, CALENDAR, LABEL, WEATHER
 from groundstop.config import Boosting
-from groundstop.models.boosting import DisruptionModel, assemble, fit_model
+from groundstop.models.boosting import DisruptionModel, fit_model
 from groundstop.models.evaluation import error_summary
-from groundstop.operators.training import ModelInputs, TrainingSet
+from groundstop.operators.training import MAX_AIRPORTS, ModelInputs, TrainingSet
 from groundstop.session import concurrently, small_frame
 
 TUNED_DEPTHS = (3, 6)
@@ -108,16 +108,17 @@ def tune(
 
 
 def _staged_errors(model: DisruptionModel, rows: DataFrame) -> list[float]:
-    squared = model.trees.evaluateEachIteration(assemble(rows, model.inputs), "squared")
+    squared = model.trees.evaluateEachIteration(model.with_vectors(rows), "squared")
     return [sqrt(error) for error in squared]
 
 
-def feature_importance(training: TrainingSet, model: DisruptionModel) -> DataFrame:
+def feature_importance(training: TrainingSet, boosting: Boosting) -> DataFrame:
     """Each input's share of the train error that the trees remove, and its rank.
 
     MLlib's own importances ignore the learning rate, which overrates the noise that late trees
     chase. Here each tree counts by how much it really lowers the error.
     """
+    model = fit_model(training.train, training.inputs, boosting, max_indicators=MAX_AIRPORTS)
     names, credit = model.inputs.names, np.zeros(len(model.inputs.names))
     if model.trees is not None:
         (start,) = training.train.agg(F.stddev_pop(LABEL)).first()

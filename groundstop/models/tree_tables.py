@@ -20,7 +20,7 @@ from groundstop.sources.schemas import MODEL_FEATURES, MODEL_NODES
 from groundstop.sources.tables import read_table
 
 MAX_INPUTS = 100_000
-MAX_NODES = 250_000
+MAX_NODES = 100_000
 
 
 def load_input_names(spark: SparkSession, folder: str) -> list[str]:

@@ -32,7 +32,7 @@ def duplicate_files(files: DataFrame) -> DataFrame:
         .where(F.col("n") > 1)
     )
     return (
-        digests.join(broadcast_if_small(originals), ["kind", "digest"])
+        digests.join(broadcast_if_small(checkpoint(originals)), ["kind", "digest"])
         .where(F.col("file_name") != F.col("original.file_name"))
         .select(
             "kind",

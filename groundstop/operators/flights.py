@@ -1,8 +1,4 @@
-"""From flight records to hourly flight metrics.
-
-The list of target airports is a file of known size, so Spark broadcasts it by itself while it is
-small and the flights are never shuffled for it.
-"""
+"""From flight records to hourly flight metrics."""
 
 from __future__ import annotations
 
@@ -20,6 +16,7 @@ from groundstop.functions.times import (
     schedule_timestamp,
 )
 from groundstop.operators.rollup import Rollup
+from groundstop.session import broadcast_if_small
 
 OUTCOMES = ("arr_delay", "cancelled", "diverted")
 REPORTED_COLUMNS = ("fl_date", "op_unique_carrier", "origin", "crs_dep_time", *OUTCOMES)
@@ -39,8 +36,8 @@ def filter_carrier(flights: DataFrame, carrier: str | None) -> DataFrame:
 
 
 def filter_origins(flights: DataFrame, targets: DataFrame) -> DataFrame:
-    """The departures from the target airports."""
-    return flights.join(target_origins(targets), "origin", "left_semi")
+    """The departures from the target airports, found without shuffling a hub's flights."""
+    return flights.join(broadcast_if_small(target_origins(targets)), "origin", "left_semi")
 
 
 def filter_flights(flights: DataFrame, targets: DataFrame, carrier: str | None) -> DataFrame:
@@ -104,7 +101,7 @@ def row_accounting(flights: DataFrame, targets: DataFrame, carrier: str) -> Data
     fates = ("other_carrier", "other_origin", "bad_date", "bad_time", "used")
     lacks_delay = (F.col("fate") == "used") & finite("arr_delay").isNull()
     return (
-        with_schedule(flights.join(origins, "origin", "left"))
+        with_schedule(flights.join(broadcast_if_small(origins), "origin", "left"))
         .withColumn("fate", fate)
         .groupBy("source_file")
         .agg(

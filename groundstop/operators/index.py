@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from groundstop.columns import LABEL, METRICS, Z_SCORES
 from groundstop.functions.statistics import correlation, deviation
 from groundstop.functions.times import time_literal
-from groundstop.session import broadcast_if_small, small_frame
+from groundstop.session import broadcast_if_small, checkpoint, small_frame
 
 IMPUTATION_PASSES = 10
 
@@ -146,7 +146,7 @@ def _loadings_of(correlations: pd.Series) -> pd.Series:
 def index_per_group(metrics: DataFrame, group: str) -> DataFrame:
     """Fit and apply a separate index for each value of a column. Reads `metrics` twice."""
     loadings = F.pandas_udf(_loadings_of, "array<double>")("correlations").alias("loadings")
-    states = _moments(metrics, group).select(group, "means", "deviations", loadings)
+    states = checkpoint(_moments(metrics, group).select(group, "means", "deviations", loadings))
     scores = _z_scores(_elements(F.col("means")), _elements(F.col("deviations")))
     index = _dot(scores, _elements(F.col("loadings"))).alias(LABEL)
     return metrics.join(broadcast_if_small(states), group, "left").select(*metrics.columns, index)

@@ -13,7 +13,7 @@ from groundstop.functions.codes import names_where
 from groundstop.functions.numbers import finite
 from groundstop.functions.scores import clipped_score, severity_band
 from groundstop.operators.weather import with_interactions
-from groundstop.session import broadcast_if_small
+from groundstop.session import broadcast_if_small, checkpoint
 
 # The inclusive range that a what-if request allows for each setting.
 ALLOWED_RANGES = {
@@ -56,7 +56,7 @@ def _indicator(condition: Column) -> Column:
 
 def validate_scenarios(scenarios: DataFrame, airports: DataFrame) -> DataFrame:
     """Add `is_valid` and the `failed_columns`, given the distinct known airport codes."""
-    known = broadcast_if_small(airports.select("airport_code", F.lit(True).alias("is_known")))
+    known = checkpoint(airports.select("airport_code", F.lit(True).alias("is_known")))
     failures = {
         "airport_code": F.isnull("is_known"),
         **{name: F.isnull(name) for name in SWITCHES},
@@ -66,7 +66,7 @@ def validate_scenarios(scenarios: DataFrame, airports: DataFrame) -> DataFrame:
         },
     }
     failed = names_where({name: failures[name] for name in sorted(failures)})
-    return scenarios.join(known, "airport_code", "left").select(
+    return scenarios.join(broadcast_if_small(known), "airport_code", "left").select(
         *scenarios.columns, (failed == "").alias("is_valid"), failed.alias("failed_columns")
     )
 

@@ -69,10 +69,15 @@ def complete_cases(labelled: DataFrame) -> DataFrame:
     return labelled.where(" AND ".join(f"`{name}` IS NOT NULL" for name in labelled.columns))
 
 
+def airports_of(rows: DataFrame) -> list[str]:
+    """The distinct airport codes, sorted."""
+    codes = collect_bounded(rows.select("airport_code").distinct(), MAX_AIRPORTS, "airports")
+    return sorted(code for (code,) in codes)
+
+
 def model_inputs(labelled: DataFrame) -> ModelInputs:
-    """The features and the sorted airports, including those that have no complete row."""
-    codes = collect_bounded(labelled.select("airport_code").distinct(), MAX_AIRPORTS, "airports")
-    return ModelInputs(select_features(labelled.columns), sorted(code for (code,) in codes))
+    """The features and the airports, including those that have no complete row."""
+    return ModelInputs(select_features(labelled.columns), airports_of(labelled))
 
 
 def with_airport_index(rows: DataFrame, inputs: ModelInputs) -> DataFrame:

@@ -90,18 +90,26 @@ def corrected_precipitation(decoded: DataFrame) -> DataFrame:
 
 def cross_airport_fill_audit(hourly: DataFrame) -> DataFrame:
     """Per airport and measure, the leading hours that a global fill borrows, and from where."""
-    series = Window.partitionBy("icao", "measure").orderBy("hour_ts")
-    leading_hour = F.when(F.count("value").over(series) == 0, F.col("hour_ts"))
-    per_airport = (
-        hourly.unpivot(list(STATION_HOUR), list(MEASURES), "measure", "value")
-        .withColumn("leading_hour", leading_hour)
-        .groupBy("icao", "measure")
-        .agg(
-            F.count("leading_hour").alias("n_hours"),
-            F.min("leading_hour").alias("first_hour"),
-            F.max("leading_hour").alias("last_hour"),
-            latest_value("value", "hour_ts").alias("latest"),
+    so_far = Window.partitionBy("icao").orderBy("hour_ts").rowsBetween(Window.unboundedPreceding, 0)
+    leading = {
+        f"{name}_leading": F.when(F.count(name).over(so_far) == 0, F.col("hour_ts"))
+        for name in MEASURES
+    }
+    summaries = [
+        F.struct(
+            F.lit(name).alias("measure"),
+            F.count(leading_hour).alias("n_hours"),
+            F.min(leading_hour).alias("first_hour"),
+            F.max(leading_hour).alias("last_hour"),
+            latest_value(name, "hour_ts").alias("latest"),
         )
+        for name, leading_hour in zip(MEASURES, leading)
+    ]
+    per_airport = (
+        hourly.withColumns(leading)
+        .groupBy("icao")
+        .agg(F.array(*summaries).alias("summaries"))
+        .select("icao", F.inline("summaries"))
     )
     earlier = (
         Window.partitionBy("measure").orderBy("icao").rowsBetween(Window.unboundedPreceding, -1)

@@ -26,7 +26,10 @@ def build_disruption(
     settings: Settings = DEFAULTS,
     filtered: DataFrame | None = None,
 ) -> DataFrame:
-    """Roll flights up to airport-hours, and store their disruption index and its state."""
+    """Roll flights up to airport-hours, and store their disruption index and its state.
+
+    `filtered` takes flights that `filter_flights` has stored, in place of the input folder's.
+    """
     if filtered is None:
         filtered = Inputs(spark, data_dir, settings).filtered_flights()
     metrics = checkpoint(flights.hourly_flight_metrics(filtered).drop("n_flights"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from groundstop.columns import (
@@ -17,6 +19,7 @@ from groundstop.columns import (
 from groundstop.config import DEFAULTS, Settings
 from groundstop.operators import impact, series, training, weather
 from groundstop.plans.inputs import Inputs
+from groundstop.session import checkpoint
 from groundstop.sources.schemas import TARGET_AIRPORTS
 
 
@@ -28,9 +31,8 @@ def join_weather_disruption(
     Hours are compared as written, although weather is in UTC and schedules are local;
     `local_time_join` converts them.
     """
-    inputs = Inputs(spark, data_dir, settings)
-    joined = training.join_weather_disruption(*inputs.beside_disruption(inputs.cleaned_weather))
-    return joined.select(*AIRPORT_HOUR, *WEATHER, *METRICS, LABEL)
+    sides = Inputs(spark, data_dir, settings).weather_and_disruption()
+    return training.join_weather_disruption(*sides).select(*AIRPORT_HOUR, *WEATHER, *METRICS, LABEL)
 
 
 def join_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -42,9 +44,8 @@ def join_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 def local_time_join(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Join the index to the weather of the same real moment, converting local hours to UTC."""
-    inputs = Inputs(spark, data_dir, settings)
-    filled = weather.fill_weather(inputs.hourly_weather(), "airport")
-    joined = impact.local_time_join(filled, inputs.disruption(), inputs.table(TARGET_AIRPORTS))
+    inputs = Inputs(spark, data_dir, replace(settings, fill_scope="airport"))
+    joined = impact.local_time_join(*inputs.weather_and_disruption(), inputs.table(TARGET_AIRPORTS))
     return joined.select(*AIRPORT_HOUR, "icao", "utc_hour", *WEATHER, LABEL)
 
 
@@ -53,9 +54,11 @@ def worst_hours_weather(
 ) -> DataFrame:
     """Show each airport's ten hours with the worst delays, and the weather leading up to them."""
     inputs = Inputs(spark, data_dir, settings)
+    hours, metrics = inputs.both_sides(
+        lambda: inputs.cleaned_weather(LAGGED), lambda: checkpoint(inputs.flight_metrics())
+    )
     rolling = series.rolling_means(*STATION_HOUR, ROLLED, ROLL_SIZES)
-    hours = weather.with_airport_code(inputs.cleaned_weather(LAGGED), settings.code_rule)
-    joined = training.join_weather_disruption(hours.withColumns(rolling), inputs.flight_metrics())
+    joined = training.join_weather_disruption(hours.withColumns(rolling), metrics)
     current = ("wind_speed_ms", "visibility_m", "precip_depth_mm")
     return impact.worst_hours(joined).select(
         *AIRPORT_HOUR, "delay_rank", "n_flights", *METRICS, *current, *rolling
@@ -66,8 +69,7 @@ def disruption_by_condition(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Compare disruption between hours of fog, rain, snow, thunder, high wind and none of these."""
-    inputs = Inputs(spark, data_dir, settings)
-    sides = inputs.beside_disruption(lambda: inputs.cleaned_weather(impact.CONDITION_COLUMNS))
+    sides = Inputs(spark, data_dir, settings).weather_and_disruption(impact.CONDITION_COLUMNS)
     return impact.disruption_by_condition(training.join_weather_disruption(*sides))
 
 
@@ -76,7 +78,7 @@ def weather_spell_impact(
 ) -> DataFrame:
     """Find each airport's unbroken spells of bad weather, and the disruption during each."""
     inputs = Inputs(spark, data_dir, settings)
-    return impact.spell_impact(*inputs.beside_disruption(inputs.hourly_weather))
+    return impact.spell_impact(*inputs.both_sides(inputs.hourly_weather, inputs.disruption))
 
 
 def feature_correlations(
@@ -92,5 +94,4 @@ def weather_lead_lag(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Correlate the index with earlier and later weather, to choose lags and spot clock offsets."""
-    inputs = Inputs(spark, data_dir, settings)
-    return impact.lead_lag(*inputs.beside_disruption(lambda: inputs.cleaned_weather(LAGGED)))
+    return impact.lead_lag(*Inputs(spark, data_dir, settings).weather_and_disruption(LAGGED))

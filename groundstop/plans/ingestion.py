@@ -61,6 +61,7 @@ def plan_ingestion(
     """Decide which airport-years still have to be fetched, and from which station.
 
     What has landed is told by the report table, or with `from_files` by the landing folder.
+    `station_list` takes the list that `prepare_stations` has stored, in place of the catalogue.
     """
     inputs = Inputs(spark, data_dir, settings)
     pending = stations.pending_files(_manifest(inputs, station_list), _landed(inputs))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -91,10 +91,17 @@ class Inputs:
         metrics = checkpoint(self.flight_metrics())
         return index.apply_index(metrics, index.fit_index(metrics))
 
-    def beside_disruption(self, build_weather: Callable[[], DataFrame]) -> list[DataFrame]:
-        """A weather table, given its `airport_code`, and the disruption, built side by side."""
-        hours, disruption = concurrently(self.spark, [build_weather, self.disruption])
-        return [weather.with_airport_code(hours, self.settings.code_rule), disruption]
+    def both_sides(
+        self, weather_side: Callable[[], DataFrame], flight_side: Callable[[], DataFrame]
+    ) -> tuple[DataFrame, DataFrame]:
+        """Two hourly tables built at the same time, the weather given its `airport_code`."""
+        hours, flight_hours = concurrently(self.spark, [weather_side, flight_side])
+        return weather.with_airport_code(hours, self.settings.code_rule), flight_hours
+
+    def weather_and_disruption(
+        self, columns: Sequence[str] = WEATHER
+    ) -> tuple[DataFrame, DataFrame]:
+        return self.both_sides(partial(self.cleaned_weather, columns), self.disruption)
 
     def label(self, cleaned: DataFrame, disruption: DataFrame) -> DataFrame:
         """The features that the settings ask for, for the hours that have a disruption row."""
@@ -108,7 +115,7 @@ class Inputs:
         return training.labelled_hours(joined, names)
 
     def labelled_hours(self) -> DataFrame:
-        return self.label(*self.beside_disruption(self.cleaned_weather))
+        return self.label(*self.weather_and_disruption())
 
     def training_set(self, split_by: SplitRule | None = None) -> training.TrainingSet:
         split_by = split_by or self.settings.split_by

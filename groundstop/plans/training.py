@@ -79,7 +79,10 @@ def train_and_score(
     settings: Settings = DEFAULTS,
     data: training.TrainingSet | None = None,
 ) -> DataFrame:
-    """Train the model, and store it with its test errors and its test predictions on 0-100."""
+    """Train the model, and store it with its test errors and its test predictions on 0-100.
+
+    `data` takes a stored training table, in place of building one from the input folder.
+    """
     data = data or Inputs(spark, data_dir, settings).training_set()
     folder = output_folder(spark, out_dir)
     model = fit_model(data.train, data.inputs, settings.boosting)
@@ -167,8 +170,7 @@ def feature_importance(
 ) -> DataFrame:
     """Rank the model's inputs by how much they reduce its error."""
     data = Inputs(spark, data_dir, settings).training_set()
-    model = fit_model(data.train, data.inputs, settings.study_boosting)
-    return studies.feature_importance(data, model)
+    return studies.feature_importance(data, settings.study_boosting)
 
 
 def weather_ablation(

@@ -26,6 +26,8 @@ _SESSION_OPTIONS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Hourly rows compress well but are costly to window, so small shuffles keep their parallelism.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -101,11 +103,10 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
 
 
 def broadcast_if_small(df: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Count a derived join side and mark it for broadcast if it fits.
+    """Count a join side and mark it for broadcast if it fits. Checkpoint a costly one first.
 
     A larger one is joined by shuffle, where adaptive execution splits the hot keys.
     """
-    df = checkpoint(df)
     return F.broadcast(df) if df.count() <= limit else df
 
 

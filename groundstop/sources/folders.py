@@ -11,7 +11,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groundstop.session import broadcast_if_small, small_frame
+from groundstop.session import broadcast_if_small, checkpoint, small_frame
 from groundstop.sources import storage
 from groundstop.sources.schemas import Table
 from groundstop.sources.tables import read_table
@@ -65,7 +65,7 @@ def name_matches(pattern: str) -> Column:
 def new_files(files: DataFrame, known: DataFrame) -> DataFrame:
     """The files whose `file_name` is not known yet. Names are compared apart from the content."""
     names = files.select("file_name").join(known.select("file_name"), "file_name", "left_anti")
-    return files.join(broadcast_if_small(names), "file_name", "left_semi")
+    return files.join(broadcast_if_small(checkpoint(names)), "file_name", "left_semi")
 
 
 def spread(files: DataFrame) -> DataFrame:

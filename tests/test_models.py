@@ -14,7 +14,8 @@ from groundstop.config import DEFAULTS, Boosting, Settings
 from groundstop.errors import MissingInputError
 from groundstop.functions.statistics import rmse
 from groundstop.models import studies
-from groundstop.models.boosting import DisruptionModel, assemble, fit_model
+from groundstop.models.boosting import DisruptionModel, fit_model
+from groundstop.models.encoding import assemble
 from groundstop.models.per_airport import boosted_predictions, predict_per_airport
 from groundstop.models.tree_tables import SavedModel
 from groundstop.operators.training import ModelInputs
@@ -88,6 +89,18 @@ def test_unknown_airports_set_no_indicator(spark):
     assert rows_of(vectors) == [([0, 1, 0],), ([1, 0, 1],), ([2, 0, 0],), ([3, 0, 0],)]
 
 
+def test_bundled_indicators_still_single_out_an_airport(spark, tmp_path):
+    codes = [f"A{number:03d}" for number in range(300)]
+    rows = [(code, at(i), 0.0, 9.0 * (code == "A290")) for code in codes for i in range(30)]
+    schema = f"airport_code string, hour_ts timestamp_ntz, x double, {LABEL} double"
+    table = small_frame(spark, rows, schema)
+    train = table.where("airport_code < 'A295'")
+    fit_model(train, ModelInputs(["x"], codes), Boosting(rounds=2)).save(spark, str(tmp_path))
+    loaded = DisruptionModel.load(spark, str(tmp_path))
+    assert loaded.trees.numFeatures == 11
+    assert error(loaded.predict(table)) == pytest.approx(0)
+
+
 def test_saved_trees_follow_three_different_branches(spark):
     def node(node_id, feature="", children=None, value=0.0):
         below, other, missing = children or [node_id] * 3
