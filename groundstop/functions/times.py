@@ -92,7 +92,8 @@ def is_zone_name(name: Column) -> Column:
     """Whether the text is the name of a time zone, not an offset, that Spark can convert from."""
     names = F.split(F.lit(",".join(sorted(zoneinfo.available_timezones()))), ",")
     resolved = F.try_reflect(F.lit("java.time.ZoneId"), F.lit("of"), name)
-    return F.array_contains(names, name) & resolved.isNotNull()
+    # The JVM knows these three only as abbreviations, which Spark accepts.
+    return F.array_contains(names, name) & (resolved.isNotNull() | name.isin("EST", "MST", "HST"))
 
 
 def to_utc(local_time: Column, zone: Column) -> Column:

@@ -16,7 +16,7 @@ from groundstop.errors import MissingInputError
 from groundstop.models.base import Model
 from groundstop.models.encoding import assemble
 from groundstop.operators.training import ModelInputs, airports_of
-from groundstop.session import shared_folder
+from groundstop.session import checkpoint
 from groundstop.sources import storage
 
 log = logging.getLogger(__name__)
@@ -120,11 +120,11 @@ def fit_model(
         # MLlib sends a category without rows to the side of higher values; leave it unknown.
         inputs = ModelInputs(inputs.features, airports_of(train))
 
-    # MLlib cuts the lineage of its residuals only if a checkpoint folder is in place.
-    shared_folder(spark)
     # A fixed layout makes the sampled bin edges, and so the model, repeatable.
     n_tasks = _task_count(spark, labels.n_rows)
     laid_out = train.repartition(n_tasks, *AIRPORT_HOUR).sortWithinPartitions(*AIRPORT_HOUR)
+    # Every one of the fit's thousands of jobs would otherwise ship the plan behind the vectors.
+    vectors = checkpoint(assemble(laid_out, inputs, is_bundled).select("features", LABEL))
     regressor = GBTRegressor(
         labelCol=LABEL,
         lossType="squared",
@@ -135,5 +135,4 @@ def fit_model(
         minInstancesPerNode=min_leaf_rows(labels.n_rows),
         seed=boosting.seed,
     )
-    trees = regressor.fit(assemble(laid_out, inputs, is_bundled))
-    return DisruptionModel(inputs, labels, trees, is_bundled)
+    return DisruptionModel(inputs, labels, regressor.fit(vectors), is_bundled)

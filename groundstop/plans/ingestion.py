@@ -99,7 +99,7 @@ def land_weather_files(
     out_dir: str | None = None,
     backlog_end: date = date(2024, 1, 1),
 ) -> DataFrame:
-    """Unpack the delivered weather files into `<out_dir>/weather_files`, and list that folder.
+    """Unpack the delivered weather files into `<out_dir>/weather_files`, and read them back.
 
     The backlog received before `backlog_end` goes first, and a second transfer then takes all
     deliveries. `outcome` says whether that one 'landed' a file or 'skipped' it as already there.
@@ -107,10 +107,4 @@ def land_weather_files(
     deliveries = Inputs(spark, data_dir).weather_files()
     folder = _landing_folder(output_folder(spark, out_dir))
     landing.land_files(deliveries.where(F.col("received_at") < time_literal(backlog_end)), folder)
-    landed = landing.land_files(deliveries, folder).withColumn("outcome", F.lit("landed"))
-    return (
-        landing.inventory(spark, folder)
-        .join(landed, "file_name", "left")
-        .fillna({"outcome": "skipped"})
-        .select("file_name", "outcome", "size_bytes", "sha256")
-    )
+    return landing.read_back(landing.land_files(deliveries, folder), folder)

@@ -6,6 +6,7 @@ import re
 import uuid
 from datetime import UTC
 from fnmatch import fnmatchcase
+from math import inf
 
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +18,6 @@ from groundstop.sources.schemas import Table
 from groundstop.sources.tables import read_table
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-_LISTING = "file_name string, received_at timestamp_ntz, size_bytes bigint"
 
 
 class Folder:
@@ -74,20 +74,21 @@ def spread(files: DataFrame) -> DataFrame:
     return files.repartition(cores, "file_name") if 0 < len(files.inputFiles()) < cores else files
 
 
-def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The name, arrival time and size of the files as they are now; no content is read."""
+def list_files(
+    spark: SparkSession, folder: str, pattern: str = "*", max_bytes: float = inf
+) -> DataFrame:
+    """The name and arrival time of the files as they are now; no content is read."""
     rows = [
-        (entry.base_name, entry.mtime.astimezone(UTC).replace(tzinfo=None), entry.size)
+        (entry.base_name, entry.mtime.astimezone(UTC).replace(tzinfo=None))
         for entry in Folder(storage.qualified(spark, folder)).listing()
-        if fnmatchcase(entry.base_name, pattern)
+        if entry.size <= max_bytes and fnmatchcase(entry.base_name, pattern)
     ]
-    return small_frame(spark, rows, _LISTING)
+    return small_frame(spark, rows, "file_name string, received_at timestamp_ntz")
 
 
 def empty_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """The files without any bytes, which Spark's file sources pass over."""
-    listed = list_files(spark, folder, pattern).where(F.col("size_bytes") == 0)
-    return listed.select("file_name", "received_at", F.lit(b"").alias("file_bytes"))
+    return list_files(spark, folder, pattern, max_bytes=0).withColumn("file_bytes", F.lit(b""))
 
 
 def _as_deliveries(binary_files: DataFrame) -> DataFrame:

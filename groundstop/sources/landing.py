@@ -19,10 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from groundstop.session import checkpoint
 from groundstop.sources import storage
-from groundstop.sources.folders import Folder, list_files, new_files, spread
+from groundstop.sources.folders import Folder, spread
 
 DOWNLOAD_CONNECTIONS = 8
 DOWNLOAD_TIMEOUT_SECONDS = 60
@@ -45,6 +46,14 @@ def _landing_uri(spark: SparkSession, folder: str) -> str:
     return storage.qualified(spark, folder)
 
 
+def _look_for_files(batches: Iterable[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+    folder = Folder(uri)
+    for batch in batches:
+        names = batch["file_name"].to_pylist()
+        outcomes = ["skipped" if folder.has(name) else "landed" for name in names]
+        yield batch.append_column("outcome", pa.array(outcomes, pa.string()))
+
+
 def _write_files(batches: Iterable[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
     folder = Folder(uri)
     for batch in batches:
@@ -54,26 +63,32 @@ def _write_files(batches: Iterable[pa.RecordBatch], uri: str) -> Iterator[pa.Rec
 
 
 def land_files(deliveries: DataFrame, folder: str) -> DataFrame:
-    """Write the deliveries that the folder lacks, and return their `file_name`s."""
-    spark = deliveries.sparkSession
-    task = partial(_write_files, uri=_landing_uri(spark, folder))
-    new = spread(new_files(deliveries, list_files(spark, folder)))
-    return checkpoint(new.select("file_name", "file_bytes").mapInArrow(task, "file_name string"))
+    """Write the deliveries that the folder lacks; each `outcome` is 'landed' or 'skipped'."""
+    uri = _landing_uri(deliveries.sparkSession, folder)
+    look, write = partial(_look_for_files, uri=uri), partial(_write_files, uri=uri)
+    names, contents = deliveries.select("file_name"), deliveries.select("file_name", "file_bytes")
+    # Settled beforehand, or a repeated task would take its own files for an earlier run's.
+    outcomes = checkpoint(names.mapInArrow(look, "file_name string, outcome string"))
+    spread(contents).mapInArrow(write, "file_name string").count()
+    return outcomes
 
 
-def _digest_files(batches: Iterable[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+def _read_files(batches: Iterable[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
     folder = Folder(uri)
     for batch in batches:
-        names = batch["file_name"].to_pylist()
-        digests = [hashlib.sha256(folder.read(name)).hexdigest() for name in names]
-        yield batch.append_column("sha256", pa.array(digests, pa.string()))
-
-
-def inventory(spark: SparkSession, folder: str) -> DataFrame:
-    """The `file_name`, `size_bytes` and `sha256` of every file, read back from the folder."""
-    task = partial(_digest_files, uri=storage.qualified(spark, folder))
-    listed = list_files(spark, folder).select("file_name", "size_bytes")
-    return listed.mapInArrow(task, "file_name string, size_bytes bigint, sha256 string")
+        sizes, digests = [], []
+        for content in map(folder.read, batch["file_name"].to_pylist()):
+            sizes.append(len(content))
+            digests.append(hashlib.sha256(content).hexdigest())
+        with_sizes = batch.append_column("size_bytes", pa.array(sizes, pa.int64()))
+        yield with_sizes.append_column("sha256", pa.array(digests, pa.string()))
+
+
+def read_back(files: DataFrame, folder: str) -> DataFrame:
+    """Add the `size_bytes` and `sha256` that each `file_name` has in the folder."""
+    task = partial(_read_files, uri=storage.qualified(files.sparkSession, folder))
+    added = StructType.fromDDL("size_bytes bigint, sha256 string")
+    return files.mapInArrow(task, StructType([*files.schema, *added]))
 
 
 def _is_transient(error: Exception) -> bool:

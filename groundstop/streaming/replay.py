@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundstop.functions.times import time_literal
+from groundstop.functions.times import floor_hour, time_literal
 from groundstop.session import concurrently
 from groundstop.sources import storage
 from groundstop.streaming.base import StreamJob
@@ -18,7 +19,7 @@ REPLAY_BATCHES = 3
 class Inbox:
     """A folder that a stream watches, into which a table is delivered slice by slice.
 
-    The slices are consecutive ranges of `received_at`, each in as many files as it needs.
+    The slices are consecutive hours of `received_at`, each in as many files as it needs.
     """
 
     def __init__(self, rows: DataFrame, folder: str, n_slices: int):
@@ -40,12 +41,13 @@ class Inbox:
 
     def _cut(self, rows: DataFrame, n_slices: int) -> None:
         quantiles = [k / n_slices for k in range(1, n_slices + 1)]
-        arrivals = rows.select("received_at").distinct()
-        (ends,) = arrivals.agg(F.percentile_approx("received_at", quantiles)).first()
+        hours = rows.select(floor_hour(F.col("received_at")).alias("hour")).distinct()
+        (ends,) = hours.agg(F.percentile_approx("hour", quantiles)).first()
         if ends is None:
             rows.write.parquet(f"{self._waiting}/slice=0", mode="overwrite")
             return
-        passed = [F.when(F.col("received_at") > time_literal(end), 1).otherwise(0) for end in ends]
+        starts = [time_literal(end + timedelta(hours=1)) for end in ends]
+        passed = [F.when(F.col("received_at") >= start, 1).otherwise(0) for start in starts]
         sliced = rows.withColumn("slice", sum(passed))
         sliced.write.parquet(self._waiting, mode="overwrite", partitionBy="slice")
 

@@ -95,7 +95,7 @@ def test_repeated_and_skipped_local_times_take_the_earlier_offset(spark):
 
 
 def test_only_names_of_zones_count(spark):
-    names = ["America/Chicago", "UTC", "america/chicago", "+05:00", "PST", "Factory", "", None]
+    names = ["America/Chicago", "MST", "america/chicago", "+05:00", "PST", "Factory", "", None]
     found = apply(spark, times.is_zone_name, "string", names)
     assert [name for name, is_zone in zip(names, found) if is_zone] == names[:2]
 

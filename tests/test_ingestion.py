@@ -10,6 +10,7 @@ from groundstop.config import Settings
 from groundstop.plans import ingestion
 from groundstop.session import small_frame
 from groundstop.sources import landing
+from groundstop.sources.folders import Folder
 from tests.support import rows_of
 
 CATALOGUE = """USAF,WBAN,STATION NAME,CTRY,ICAO
@@ -82,13 +83,20 @@ def test_only_passing_failures_are_tried_again(monkeypatch):
 def test_landed_files_are_never_rewritten(spark, tmp_path):
     def land(contents):
         deliveries = small_frame(spark, contents.items(), "file_name string, file_bytes binary")
-        return rows_of(landing.land_files(deliveries, str(tmp_path)))
-
-    first = {"KAAA_1.csv": b"first", "KAAA_a:b [1]*.csv": b""}
-    (tmp_path / ".left-by-a-lost-task.part").write_bytes(b"ha")
-    assert len(land(first)) == 2
-    assert land({"KAAA_1.csv": b"second", "KAAA_3.csv": b"new"}) == [("KAAA_3.csv",)]
-    assert rows_of(landing.inventory(spark, str(tmp_path))) == sorted(
-        (name, len(content), sha256(content).hexdigest())
-        for name, content in {**first, "KAAA_3.csv": b"new"}.items()
+        return landing.land_files(deliveries, str(tmp_path))
+
+    first, new = {"KAAA_1.csv": b"first", "KAAA_a:b [1]*.csv": b""}, {"KAAA_3.csv": b"new"}
+    assert rows_of(land(first), "outcome") == [("landed",)] * 2
+    second = land({**first, "KAAA_1.csv": b"changed", **new})
+    assert {path.name: path.read_bytes() for path in tmp_path.iterdir()} == first | new
+    assert rows_of(landing.read_back(second, str(tmp_path))) == sorted(
+        (name, "landed" if name in new else "skipped", len(content), sha256(content).hexdigest())
+        for name, content in (first | new).items()
     )
+
+
+def test_a_failed_write_leaves_nothing_under_the_final_name(tmp_path):
+    folder = Folder(f"file:{tmp_path}")
+    with pytest.raises(TypeError):
+        folder.add("KAAA_1.csv", None)
+    assert not folder.has("KAAA_1.csv") and folder.listing() == []
