@@ -60,12 +60,12 @@ class Rollup:
         """The `averages` of each hour. Rows without an hour are left out."""
         return self._per_hour(rows, within, self.averages())
 
-    def totals(self, rows: DataFrame) -> DataFrame:
+    def totals(self, rows: DataFrame, *within: str) -> DataFrame:
         """Like `average`, but with the sum and the count of values in place of each mean."""
         sources = self.means.items()
         sums = (F.sum(source).cast("double").alias(f"{name}_sum") for name, source in sources)
         counts = (F.count(source).alias(f"{name}_n") for name, source in sources)
-        return self._per_hour(rows, (), [F.count("*").alias(self.count), *sums, *counts])
+        return self._per_hour(rows, within, [F.count("*").alias(self.count), *sums, *counts])
 
     def combine(self, totals: DataFrame) -> DataFrame:
         """Add up the totals that belong to the same hour."""

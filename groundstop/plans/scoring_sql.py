@@ -63,21 +63,25 @@ FROM numbered JOIN sums USING (row_id)
 """
 
 
-SCENARIO_VERDICTS = """
+def _if_outside(column: str, low: int, high: int) -> str:
+    # Parquet statistics leave out NaN, so DuckDB may conclude from them that BETWEEN holds.
+    inside = f"isfinite({column}::DOUBLE) AND {column} BETWEEN {low} AND {high}"
+    return f"if({inside}, NULL, '{column}')"
+
+
+SCENARIO_VERDICTS = f"""
 SELECT scenario_id, failed_columns = '' AS is_valid, failed_columns
 FROM (
     SELECT scenario_id, concat_ws(',',
         if(airport_code IN (SELECT airport_code FROM score_history), NULL, 'airport_code'),
-        if(day_of_week BETWEEN 0 AND 6, NULL, 'day_of_week'),
-        if(hour_of_day BETWEEN 0 AND 23, NULL, 'hour_of_day'),
-        if(is_fog IS NULL, 'is_fog', NULL),
-        if(is_snow IS NULL, 'is_snow', NULL),
-        if(is_thunder IS NULL, 'is_thunder', NULL),
-        if(month_of_year BETWEEN 1 AND 12, NULL, 'month_of_year'),
-        if(precip_depth_mm BETWEEN 0 AND 50, NULL, 'precip_depth_mm'),
-        if(temp_c BETWEEN -20 AND 45, NULL, 'temp_c'),
-        if(visibility_m BETWEEN 0 AND 16000, NULL, 'visibility_m'),
-        if(wind_speed_ms BETWEEN 0 AND 35, NULL, 'wind_speed_ms')) AS failed_columns
+        {_if_outside("day_of_week", 0, 6)},
+        {_if_outside("hour_of_day", 0, 23)},
+        {each("if(@ IS NULL, '@', NULL)", ("is_fog", "is_snow", "is_thunder"))},
+        {_if_outside("month_of_year", 1, 12)},
+        {_if_outside("precip_depth_mm", 0, 50)},
+        {_if_outside("temp_c", -20, 45)},
+        {_if_outside("visibility_m", 0, 16000)},
+        {_if_outside("wind_speed_ms", 0, 35)}) AS failed_columns
     FROM scenarios
 )
 """

@@ -107,7 +107,9 @@ def broadcast_if_small(df: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFr
 
     A larger one is joined by shuffle, where adaptive execution splits the hot keys.
     """
-    return F.broadcast(df) if df.count() <= limit else df
+    # A checkpoint shares column ids with its origin, which Spark cannot always join it back to.
+    side = df.toDF(*df.columns)
+    return F.broadcast(side) if side.count() <= limit else side
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

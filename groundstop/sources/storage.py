@@ -18,6 +18,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def has_files(spark: SparkSession, folder: str) -> bool:
+    file_system, location = _resolve(spark, folder)
+    return file_system.exists(location) and file_system.listStatusIterator(location).hasNext()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme, which means the same on every executor."""
     file_system, location = _resolve(spark, path)

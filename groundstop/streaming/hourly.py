@@ -20,6 +20,7 @@ from groundstop.incremental.hourly import HourlyTotals, monthly_table
 from groundstop.operators.decode import decode_observations
 from groundstop.operators.flights import FLIGHT_ROLLUP, filter_flights, with_airport_hour
 from groundstop.operators.index import IndexState, apply_index
+from groundstop.operators.rollup import Rollup
 from groundstop.operators.weather import WEATHER_ROLLUP, with_airport_code, with_report_hour
 from groundstop.session import checkpoint
 from groundstop.streaming.base import StreamJob
@@ -105,11 +106,13 @@ class WeatherFlightJoinStream(StreamJob):
         return both.writeStream.foreachBatch(self._add)
 
     def _add(self, both: DataFrame, batch: int) -> None:
-        first, second = (
-            rollup.totals(both.where(F.col("side") == side))
+        weather, flights = self._SIDES
+        either = Rollup(AIRPORT_HOUR, "n_rows", {**weather.means, **flights.means})
+        counts = {
+            rollup.count: F.when(F.col("side") == side, F.col("n_rows"))
             for side, rollup in enumerate(self._SIDES)
-        )
-        totals = checkpoint(first.unionByName(second, allowMissingColumns=True))
+        }
+        totals = checkpoint(either.totals(both, "side").withColumns(counts))
         self._hours.add(batch, totals)
         touched = self._hours.table.read(self._hours.table.partitions_of(totals))
         self._pairs.replace(batch, self._paired(touched))

@@ -14,6 +14,8 @@ from groundstop.incremental.late_files import LateFileTable
 from groundstop.operators import weather
 from groundstop.operators.decode import decode_observations
 from groundstop.operators.weather import WEATHER_ROLLUP
+from groundstop.plans import upkeep
+from groundstop.plans.flights import filter_flights
 from groundstop.session import small_frame
 from groundstop.sources.schemas import FILTERED_FLIGHTS
 from groundstop.sources.weather_files import scan_weather_files
@@ -25,6 +27,7 @@ from tests.support import (
     report,
     reports,
     rows_of,
+    session_options,
     stopped_before_writing,
 )
 
@@ -51,12 +54,26 @@ def test_a_batch_that_was_cut_off_counts_once(spark, tmp_path, document):
     late = [report("KAAA", 0, tmp="200"), report("KAAA", 0), report("KAAA", 1)]
     with stopped_before_writing(document):
         add(1, *late)
+    if document == "batches/1.json":
+        # The worst moment for a stop: the old files are gone, and the new ones not yet there.
+        for path in (tmp_path / "data" / "hour_month=2022-03").iterdir():
+            path.unlink()
 
     expected = [(at(0), 3, 15.0), (at(1), 1, None), (at(NEXT_MONTH), 1, 5.0)]
     assert add(1, *late) == add(1, *late) == expected
     assert files_in(tmp_path / "data" / "hour_month=2022-04") == april
 
 
+def test_a_first_batch_that_was_cut_off_leaves_nothing_behind(spark, tmp_path):
+    hours = HourlyTotals(spark, str(tmp_path), [WEATHER_ROLLUP])
+    totals = WEATHER_ROLLUP.totals(to_rows(reports(spark, [report("KAAA", 0)])))
+    with stopped_before_writing("batches/0.json"):
+        hours.add(0, totals)
+    assert hours.table.read().isEmpty()
+    hours.add(0, totals)
+    assert rows_of(hours.table.read(), "n_reports") == [(1,)]
+
+
 @pytest.mark.parametrize("document", ["recorded.json", "staged/_batch.json", "batches/0.json"])
 def test_a_file_name_is_merged_once(spark, tmp_path, document):
     table = LateFileTable(spark, str(tmp_path), WEATHER_ROLLUP, scan_weather_files, to_rows)
@@ -107,3 +124,9 @@ def test_a_reloaded_archive_replaces_its_rows_and_nothing_else(spark, tmp_path):
         ("2022-04", "a", 1),
     ]
     assert files_in(tmp_path / "data" / "flight_month=2022-03") == march
+
+
+def test_reloading_works_without_adaptive_execution(spark, small_dir):
+    with session_options(spark, {"spark.sql.adaptive.enabled": "false"}):
+        months = upkeep.store_flights_by_month(spark, small_dir)
+    assert rows_of(months.agg(F.sum("n_flights"))) == [(filter_flights(spark, small_dir).count(),)]
