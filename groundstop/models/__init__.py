@@ -1 +1 @@
-"""Fitting, storing, applying and judging the models that predict the disruption index."""
+"""Fitting, storing, applying and evaluating the models that predict the disruption index."""

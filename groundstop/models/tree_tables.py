@@ -22,6 +22,11 @@ from groundstop.sources.tables import read_table
 MAX_INPUTS = 100_000
 MAX_NODES = 100_000
 
+# A zero that changes how Spark treats the long expression it is added to. As a higher-order
+# function, it has the trees compiled piecewise rather than into one method too long for the JIT
+# compiler. As a non-deterministic one, it keeps later filters on the score from copying the trees.
+_OPAQUE_ZERO = "aggregate(array(spark_partition_id()), 0D, (zero, ignored) -> zero)"
+
 
 def load_input_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of the saved model's inputs, in its order."""
@@ -65,9 +70,7 @@ class SavedModel(Model):
         }
         roots = sorted((n.tree_id, n.node_id) for n in self.nodes.values() if n.is_root)
         trees = _balanced_sum([self._subtree(node_id, slots) for _, node_id in roots])
-        # Whole-stage code generation would put all trees into one method, too long for the JIT
-        # compiler. A higher-order function, here an empty sum, makes Spark compile them piecewise.
-        prediction = F.expr(f"aggregate(array(0D), 0D, (a, b) -> a + b) + {trees}")
+        prediction = F.expr(f"{_OPAQUE_ZERO} + {trees}")
         inputs = {slots[name]: model_input(name, supplied) for name in sorted(tested - supplied)}
         return rows.withColumns(inputs).select(*rows.columns, prediction.alias("raw_prediction"))
 

@@ -110,3 +110,24 @@ def row_accounting(flights: DataFrame, targets: DataFrame, carrier: str) -> Data
             F.count_if(lacks_delay).alias("n_used_without_delay"),
         )
     )
+
+
+def repeated_flights(flights: DataFrame) -> DataFrame:
+    """The departures that are reported several times, and in how many archives and versions."""
+    identity = ["op_unique_carrier", "op_carrier_fl_num", "origin", "scheduled_at"]
+    outcome = F.struct(*(finite(name).alias(name) for name in OUTCOMES)).alias("outcome")
+    versions = (
+        with_schedule(flights)
+        .groupBy(*identity, "source_file", outcome)
+        .agg(F.count("scheduled_at").alias("copies"))
+        .where((F.col("copies") > 0) & F.isnotnull("op_carrier_fl_num"))
+    )
+    return (
+        versions.groupBy(*identity)
+        .agg(
+            F.sum("copies").alias("n_rows"),
+            F.count_distinct("source_file").alias("n_archives"),
+            F.count_distinct("outcome").alias("n_variants"),
+        )
+        .where(F.col("n_rows") > 1)
+    )

@@ -8,7 +8,7 @@ from groundstop.config import DEFAULTS, Settings
 from groundstop.operators import flights, sketches
 from groundstop.plans.inputs import Inputs
 from groundstop.session import output_folder
-from groundstop.sources.schemas import FILTERED_FLIGHTS
+from groundstop.sources.schemas import FILTERED_FLIGHTS, NUMBERED_FLIGHTS
 from groundstop.sources.tables import write_table
 
 
@@ -35,6 +35,15 @@ def flight_row_accounting(
     return flights.row_accounting(inputs.raw_flights(), inputs.targets, settings.carrier)
 
 
+def repeated_flights(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Find the departures that weigh on the index more than once, and whether the rows agree."""
+    inputs = Inputs(spark, data_dir, settings)
+    own = flights.filter_carrier(inputs.table(NUMBERED_FLIGHTS), settings.carrier)
+    return flights.repeated_flights(flights.filter_origins(own, inputs.targets))
+
+
 def hourly_flight_metrics(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

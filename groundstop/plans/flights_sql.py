@@ -7,7 +7,8 @@ _FATES = ("other_carrier", "other_origin", "bad_date", "bad_time", "used")
 
 SCHEDULED_FLIGHTS = f"""
 WITH parsed AS (
-    SELECT source_file, fl_date, op_unique_carrier, origin, crs_dep_time, received_at,
+    SELECT source_file, fl_date, op_unique_carrier, op_carrier_fl_num, origin, crs_dep_time,
+           received_at,
            {each("if(isfinite(@), @, NULL) AS @", ("arr_delay", "cancelled", "diverted"))},
            coalesce(origin IN (SELECT substr(icao, 2) FROM target_airports), false) AS is_target,
            CASE WHEN regexp_full_match(fl_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
@@ -47,6 +48,16 @@ FROM (
 ) GROUP BY source_file
 """
 
+REPEATED_FLIGHTS = f"""
+SELECT op_unique_carrier, op_carrier_fl_num, origin, scheduled_at, count(*) AS n_rows,
+       count(DISTINCT source_file) AS n_archives,
+       count(DISTINCT [arr_delay, cancelled, diverted]) AS n_variants
+FROM ({SCHEDULED_FLIGHTS})
+WHERE is_target AND op_unique_carrier = 'WN'
+      AND op_carrier_fl_num IS NOT NULL AND scheduled_at IS NOT NULL
+GROUP BY ALL HAVING count(*) > 1
+"""
+
 CARRIER_HOURS = f"""
 SELECT op_unique_carrier, origin AS airport_code, hour_ts, count(*) AS n_flights,
        avg(arr_delay) AS avg_arr_delay, avg(cancelled) AS percent_cancelled,

@@ -21,12 +21,13 @@ def history_airports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the first 1,000 stored predictions in file order."""
-    return history.preview(Inputs(spark, data_dir).history())
+    return history.preview(Inputs(spark, data_dir).history(with_line_no=True))
 
 
 def severity_bands(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Put stored predictions on the scale and bands of what-if scores, so that the two compare."""
-    return history.severity_bands(Inputs(spark, data_dir).history(), settings.scale)
+    stored = Inputs(spark, data_dir).history(with_line_no=True)
+    return history.severity_bands(stored, settings.scale)
 
 
 def airport_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:

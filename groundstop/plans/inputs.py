@@ -56,11 +56,11 @@ class Inputs:
             return scan_flight_archives(FLIGHT_ARCHIVE.require(self.flight_archives())).records
         return self.table(schemas.FLIGHTS)
 
-    def history(self) -> DataFrame:
+    def history(self, with_line_no: bool = False) -> DataFrame:
         """The stored scores: `score_history`, or else the predictions that training has written."""
         tables = (schemas.SCORE_HISTORY, schemas.PREDICTIONS)
-        present = (table for table in tables if has_table(self.spark, self.data_dir, table))
-        return self.table(next(present, schemas.SCORE_HISTORY))
+        table = next((t for t in tables if has_table(self.spark, self.data_dir, t)), tables[0])
+        return self.table(table if with_line_no else table.without("line_no"))
 
     def saved_model(self) -> Model:
         if self.settings.trained_model:

@@ -93,7 +93,7 @@ def saved_model_predictions(
 def saved_model_metrics(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Judge the saved model against the observed index, per airport and ('*') overall."""
+    """Evaluate the saved model against the observed index, per airport and ('*') overall."""
     return evaluation.airport_metrics(_scored_training_rows(Inputs(spark, data_dir, settings)))
 
 

@@ -1,4 +1,4 @@
-"""Jobs that build the training table, and train, judge and study the disruption model."""
+"""Jobs that build the training table, and train, evaluate and study the disruption model."""
 
 from __future__ import annotations
 

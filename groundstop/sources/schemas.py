@@ -28,6 +28,9 @@ class Table:
     aliases: Mapping[str, str] = field(default_factory=dict)
     has_free_text: bool = False
 
+    def without(self, column: str) -> Table:
+        return replace(self, types={k: v for k, v in self.types.items() if k != column})
+
 
 def schema_of(types: Mapping[str, str]) -> StructType:
     """The schema with the given columns and type names."""
@@ -51,6 +54,7 @@ FLIGHTS = Table(
     },
     defaults={"source_file": None, "received_at": None},
 )
+NUMBERED_FLIGHTS = replace(FLIGHTS, types={**FLIGHTS.types, "op_carrier_fl_num": "int"})
 OBSERVATIONS = Table(
     "observations",
     {
@@ -116,10 +120,7 @@ STATION_LIST = Table("station_list", {**STATIONS.types, "station_id": "string"})
 CLEAN_WEATHER = Table(
     "clean_weather", {"icao": "string", "hour_ts": "timestamp_ntz", **_typed("double", *WEATHER)}
 )
-FILTERED_FLIGHTS = Table(
-    "filtered_flights",
-    {name: data_type for name, data_type in FLIGHTS.types.items() if name not in _RECEIVED},
-)
+FILTERED_FLIGHTS = Table("filtered_flights", FLIGHTS.without("received_at").types)
 DISRUPTION = Table(
     "disruption",
     {"airport_code": "string", "hour_ts": "timestamp_ntz", **_typed("double", *METRICS, LABEL)},

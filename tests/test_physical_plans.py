@@ -63,6 +63,11 @@ def test_row_by_row_jobs_need_neither_a_shuffle_nor_python(spark, small_dir, exp
     assert shuffles(plan) == 0 and "Python" not in plan
 
 
+def test_a_filter_on_the_band_does_not_copy_the_trees(spark, small_dir, explain):
+    severe = scoring.score_scenarios(spark, small_dir).where("band = 'severe'")
+    assert explain(severe).count("aggregate(") == 1
+
+
 def test_the_split_does_not_sort_the_training_rows(spark, small_dir, explain):
     plan = explain(Inputs(spark, small_dir).training_set().rows)
     assert shuffles(plan) == 0 and "Window" not in plan
