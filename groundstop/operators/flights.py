@@ -113,21 +113,20 @@ def row_accounting(flights: DataFrame, targets: DataFrame, carrier: str) -> Data
 
 
 def repeated_flights(flights: DataFrame) -> DataFrame:
-    """The departures that are reported several times, and in how many archives and versions."""
-    identity = ["op_unique_carrier", "op_carrier_fl_num", "origin", "scheduled_at"]
-    outcome = F.struct(*(finite(name).alias(name) for name in OUTCOMES)).alias("outcome")
-    versions = (
-        with_schedule(flights)
-        .groupBy(*identity, "source_file", outcome)
-        .agg(F.count("scheduled_at").alias("copies"))
-        .where((F.col("copies") > 0) & F.isnotnull("op_carrier_fl_num"))
-    )
+    """The departures that are reported several times, and whether their outcomes differ."""
+    n_rows = F.count("scheduled_at")
+    differences = [
+        F.count(value).between(1, n_rows - 1) | ~F.min(value).eqNullSafe(F.max(value))
+        for value in map(finite, OUTCOMES)
+    ]
     return (
-        versions.groupBy(*identity)
+        with_schedule(flights.where(F.isnotnull("op_carrier_fl_num")))
+        .groupBy("op_unique_carrier", "op_carrier_fl_num", "origin", "scheduled_at")
         .agg(
-            F.sum("copies").alias("n_rows"),
-            F.count_distinct("source_file").alias("n_archives"),
-            F.count_distinct("outcome").alias("n_variants"),
+            n_rows.alias("n_rows"),
+            F.greatest(*differences).alias("is_conflicting"),
+            F.min("received_at").alias("first_received"),
+            F.max("received_at").alias("last_received"),
         )
         .where(F.col("n_rows") > 1)
     )

@@ -50,8 +50,8 @@ FROM (
 
 REPEATED_FLIGHTS = f"""
 SELECT op_unique_carrier, op_carrier_fl_num, origin, scheduled_at, count(*) AS n_rows,
-       count(DISTINCT source_file) AS n_archives,
-       count(DISTINCT [arr_delay, cancelled, diverted]) AS n_variants
+       count(DISTINCT [arr_delay, cancelled, diverted]) > 1 AS is_conflicting,
+       min(received_at) AS first_received, max(received_at) AS last_received
 FROM ({SCHEDULED_FLIGHTS})
 WHERE is_target AND op_unique_carrier = 'WN'
       AND op_carrier_fl_num IS NOT NULL AND scheduled_at IS NOT NULL
