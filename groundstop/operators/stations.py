@@ -32,20 +32,25 @@ def _per_year(airports: DataFrame, years: Sequence[int]) -> DataFrame:
     return yearly.withColumn("target_file", F.format_string("%s_%d.csv", "icao", "data_year"))
 
 
-def _candidates(stations: DataFrame, remote_files: DataFrame, years: Sequence[int]) -> DataFrame:
+def _with_availability(candidates: DataFrame, remote_files: DataFrame | None) -> DataFrame:
+    if remote_files is None:
+        return candidates.withColumn("is_available", F.lit(True))
     offered = remote_files.select("remote_path").distinct().withColumn("is_available", F.lit(True))
-    return (
-        _per_year(stations.where(F.isnotnull("station_id")), years)
-        .withColumn("remote_path", F.format_string("%d/%s.csv", "data_year", "station_id"))
-        .join(offered, "remote_path", "left")
-        .fillna({"is_available": False})
-    )
+    return candidates.join(offered, "remote_path", "left").fillna({"is_available": False})
 
 
-def fetch_manifest(stations: DataFrame, remote_files: DataFrame, years: Sequence[int]) -> DataFrame:
-    """Every station-year that could supply an airport-year, numbered in the order to try."""
+def fetch_manifest(
+    stations: DataFrame, remote_files: DataFrame | None, years: Sequence[int]
+) -> DataFrame:
+    """Every station-year that could supply an airport-year, numbered in the order to try.
+
+    Without a listing of the `remote_files`, each of them counts as available.
+    """
+    candidates = _per_year(stations.where(F.isnotnull("station_id")), years).withColumn(
+        "remote_path", F.format_string("%d/%s.csv", "data_year", "station_id")
+    )
     attempts = Window.partitionBy("target_file").orderBy("line_no")
-    return _candidates(stations, remote_files, years).select(
+    return _with_availability(candidates, remote_files).select(
         "line_no",
         "data_year",
         "icao",

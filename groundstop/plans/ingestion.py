@@ -14,7 +14,7 @@ from groundstop.plans.inputs import Inputs
 from groundstop.session import output_folder
 from groundstop.sources import landing, schemas
 from groundstop.sources.folders import list_files
-from groundstop.sources.tables import csv_path, write_csv, write_table
+from groundstop.sources.tables import csv_path, has_table, write_csv, write_table
 
 
 def _station_list(inputs: Inputs) -> DataFrame:
@@ -86,10 +86,14 @@ def download_station_files(
 ) -> DataFrame:
     """Fetch the missing airport-years into `<out_dir>/weather_files`; one log row for each.
 
-    If a station's file cannot be had, the airport's next station is tried.
+    If a station's file cannot be had, the airport's next station is tried. The `remote_files`
+    table is optional here: it only saves asking for files that the source does not have.
     """
     inputs, folder = Inputs(spark, data_dir, settings), output_folder(spark, out_dir)
-    pending = stations.pending_files(_manifest(inputs), _landed(inputs))
+    is_listed = has_table(spark, data_dir, schemas.REMOTE_FILES)
+    offered = inputs.table(schemas.REMOTE_FILES) if is_listed else None
+    manifest = stations.fetch_manifest(_station_list(inputs), offered, settings.years)
+    pending = stations.pending_files(manifest, _landed(inputs))
     return landing.download_files(pending, source_url, _landing_folder(folder))
 
 

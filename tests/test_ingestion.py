@@ -61,6 +61,13 @@ def test_download_falls_back_to_the_next_station_and_is_not_repeated(spark, fold
     assert rows_of(ingestion.plan_ingestion(spark, folder, SETTINGS), "icao") == [("KBBB",)]
 
 
+def test_without_a_listing_every_station_is_tried(spark, folder, tmp_path):
+    (tmp_path / "remote_files.csv").unlink()
+    source = (tmp_path / "nowhere").as_uri()
+    log = ingestion.download_station_files(spark, folder, source, folder, SETTINGS)
+    assert rows_of(log, "target_file", "n_attempts") == [("KAAA_2022.csv", 3), ("KBBB_2022.csv", 1)]
+
+
 def test_only_passing_failures_are_tried_again(monkeypatch):
     def status(code):
         return HTTPError("unused", code, "", None, None)

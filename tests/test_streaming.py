@@ -51,6 +51,22 @@ def test_hourly_weather_survives_a_stop_in_mid_batch(spark, raw, tmp_path):
     assert_same_table(restarted.read(), weather.hourly_weather(decode_observations(raw)))
 
 
+def test_a_live_stream_never_revises_a_published_hour(spark, tmp_path):
+    inbox, job = str(tmp_path / "inbox"), ClosedHoursStream(spark, str(tmp_path / "job"))
+    first = reports(spark, [report("KAAA", 0, tmp="100"), report("KAAA", 5)])
+    first.write.parquet(inbox)
+    query = job.start(spark.readStream.schema(first.schema).parquet(inbox), every="1 second")
+    try:
+        query.processAllAvailable()
+        overtaken = reports(spark, [report("KAAA", 0.5, tmp="300")])
+        overtaken.write.parquet(inbox, mode="append")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(job.read(), "hour_ts", "n_reports", "temp_c") == [(at(0), 1, 10.0)]
+    assert rows_of(job.late_reports(), "temp_c") == [(30.0,)]
+
+
 def test_hours_close_by_arrival_time(spark, tmp_path):
     rows = [
         report("KAAA", 0.5, tmp="100"),

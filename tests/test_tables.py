@@ -77,3 +77,11 @@ def test_too_large_a_summary_is_refused_rather_than_cut(spark):
     assert len(collect_bounded(spark.range(3), 3, "things")) == 3
     with pytest.raises(SizeLimitError, match="more than 3 things"):
         collect_bounded(spark.range(4), 3, "things")
+
+
+def test_invalid_scenarios_are_quarantined_with_their_settings(spark, small_dir, tmp_path):
+    verdicts = scoring.validate_scenarios(spark, small_dir, str(tmp_path))
+    quarantine = spark.read.parquet(f"{tmp_path}/scenario_quarantine.parquet")
+    invalid = verdicts.where("NOT is_valid").drop("is_valid")
+    assert "wind_speed_ms" in quarantine.columns and not invalid.isEmpty()
+    assert_same_table(quarantine.select(invalid.columns), invalid)
