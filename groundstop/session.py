@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from groundstop.errors import GroundstopError, SizeLimitError
+from groundstop.sources import storage
 
 T = TypeVar("T")
 
@@ -64,6 +66,18 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder for the length of a block. It is then removed, so no result may refer to it."""
+    folder = new_folder(spark, "scratch")
+    file_system, location = storage.resolve(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """The folder that a job writes to: the one given, or else a new one in the shared folder."""
     return out_dir or new_folder(spark, "output")

@@ -8,41 +8,42 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path as that file system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
 def has_files(spark: SparkSession, folder: str) -> bool:
-    file_system, location = _resolve(spark, folder)
+    file_system, location = resolve(spark, folder)
     return file_system.exists(location) and file_system.listStatusIterator(location).hasNext()
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme, which means the same on every executor."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     file_system.mkdirs(location)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that is still free."""
-    file_system, location = _resolve(spark, source)
-    if exists(spark, target) or not file_system.rename(location, _resolve(spark, target)[1]):
+    file_system, location = resolve(spark, source)
+    if exists(spark, target) or not file_system.rename(location, resolve(spark, target)[1]):
         raise OSError(f"Could not move {source} to {target}.")
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(json.dumps(document, indent=1).encode())
@@ -52,7 +53,7 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any | None:
     """A document, or None if it was never written or its writer was cut off."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     if not file_system.exists(location):
         return None
     stream = file_system.open(location)
