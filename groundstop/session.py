@@ -36,6 +36,8 @@ _SESSION_OPTIONS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_stage_folders: list[str] = []
+
 
 def build_session(
     master: str | None = None, options: Mapping[str, str] | None = None
@@ -94,11 +96,23 @@ def stage(df: DataFrame, slot: uuid.UUID | None = None) -> DataFrame:
 
     Calls with the same `slot` reuse one folder, so that a long stream does not pile them up.
     """
-    folder = f"{shared_folder(df.sparkSession)}/stage-{(slot or uuid.uuid4()).hex}"
+    parent = _stage_folders[-1] if _stage_folders else shared_folder(df.sparkSession)
+    folder = f"{parent}/stage-{(slot or uuid.uuid4()).hex}"
     df.write.parquet(folder, mode="overwrite")
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove what any thread stages during a block at its end. Results must be stored by then."""
+    with scratch_folder(spark) as folder:
+        _stage_folders.append(folder)
+        try:
+            yield
+        finally:
+            _stage_folders.remove(folder)
+
+
 def small_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
 ) -> DataFrame:
