@@ -6,7 +6,7 @@ A term that ends in `*` is a stem, and stands for every word that begins with it
 from __future__ import annotations
 
 import heapq
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row
@@ -28,9 +28,10 @@ INSULTS = tuple(
 )
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
-_STEM_LENGTHS = (4, 5, 6)
+_STEM_LENGTHS = (4, 5, 6, 7)
 _MAX_TERM_CHARS = 40
 _HITS_TO_EXPLAIN = 2
+_CONTEXTS_TO_ATTEST = 5
 
 
 def learn_terms(
@@ -44,19 +45,22 @@ def learn_terms(
 
     Candidates stand in at least `min_documents` toxic texts of `sample` (doc_id, text, label) and
     in hardly any others. They are taken greedily for as long as they explain toxic documents that
-    have too few hits yet. So the rare words of a much-copied toxic text are not learned with it.
+    have too few hits yet. A word is also taken if it is attested in several different contexts.
+    Neither holds for the rare words of a much-copied toxic text.
     """
     distinct = sample.groupBy("text", "label").agg(F.min("doc_id").alias("doc_id"))
-    words = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)).alias("word")
-    uses = distinct.select("doc_id", "label", words).select(
-        "doc_id", "label", F.explode(_forms(F.col("word"))).alias("term")
+    in_context = F.arrays_zip("word", F.array_prepend("word", "").alias("before"))
+    uses = (
+        distinct.withColumn("word", F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0))
+        .select("doc_id", "label", F.inline_outer(in_context))
+        .select("doc_id", "label", "before", F.explode(_forms(F.col("word"))).alias("term"))
     )
     in_toxic = materialize(
         uses.where("label = 1 AND term IS NOT NULL")
         .groupBy("term", "doc_id")
-        .agg(F.count("*").alias("n"))
+        .agg(F.count("*").alias("n"), F.min(F.xxhash64("before")).alias("context"))
         .groupBy("term")
-        .agg(F.collect_list(F.struct("doc_id", "n")).alias("uses"))
+        .agg(F.collect_list(F.struct("doc_id", "n", "context")).alias("uses"))
         .where(F.size("uses") >= min_documents)
     )
     in_clean = (
@@ -72,8 +76,17 @@ def learn_terms(
         .where((n_toxic >= min_precision * (n_toxic + F.col("n_clean"))) | F.col("term").isin(*known))
         .orderBy(n_toxic.desc(), "term")
         .limit(max_candidates)
+        .collect()
     )
-    return _cover(candidates.collect(), set(known), min_gain=min_documents + 1)
+    covering = _cover(candidates, set(known), min_gain=min_documents + 1)
+    attested = [candidate.term for candidate in candidates if _is_attested(candidate)]
+    return sorted({*covering, *attested} - set(known))
+
+
+def _is_attested(candidate: Row) -> bool:
+    contexts = Counter(use.context for use in candidate.uses)
+    is_varied = len(contexts) >= _CONTEXTS_TO_ATTEST and 2 * max(contexts.values()) <= contexts.total()
+    return is_varied and not candidate.term.endswith("*")
 
 
 def _forms(word: Column) -> Column:
@@ -88,7 +101,7 @@ def _cover(candidates: list[Row], known: set[str], min_gain: int) -> list[str]:
     lacking = defaultdict(lambda: _HITS_TO_EXPLAIN)
 
     def entry(candidate: Row) -> tuple:
-        gain = sum(min(n, lacking[doc_id]) for doc_id, n in candidate.uses)
+        gain = sum(min(n, lacking[doc_id]) for doc_id, n, _ in candidate.uses)
         gain -= _HITS_TO_EXPLAIN * candidate.n_clean
         # Known terms come first, and of equal gains the narrowest term.
         term = candidate.term
@@ -103,6 +116,6 @@ def _cover(candidates: list[Row], known: set[str], min_gain: int) -> list[str]:
             heapq.heappush(queue, best)
             continue
         learned += [candidate.term] * is_new
-        for doc_id, n in candidate.uses:
+        for doc_id, n, _ in candidate.uses:
             lacking[doc_id] = max(lacking[doc_id] - n, 0)
     return learned

@@ -24,13 +24,13 @@ QUOTED_WEIGHT = 0.2
 MISSPELLED_WEIGHT = 0.6
 MAX_HARMLESS_WORDS = 5000
 
-# Cue words near a term, in the same sentence: the factor on its weight, and whether they may also
-# follow it. Speaking to someone makes a term worse; reporting, naming or denying it, milder.
+# Cue words in a term's sentence: the factor on its weight, and how far before and after it they
+# count. Speaking to someone makes a term worse; reporting, naming or denying it, milder.
 _CUES = (
-    (1.5, True, "you your yours yourself dich dein deine toi vous eres usted"),
-    (0.4, False, "said says called calls calling wrote quoted sagte nannte dit traité dijo llamó"),
-    (0.3, False, "word words term terms insult insults slur phrase wort mot palabra insulto"),
-    (0.5, False, "not never isn aren wasn nobody kein keine jamais nunca"),
+    (1.5, 4, 4, "you your yours yourself dich dein deine toi vous eres usted"),
+    (0.4, 4, 0, "said says called calls calling wrote quoted sagte nannte dit traité dijo llamó"),
+    (0.3, 2, 0, "word words term terms insult insults slur phrase wort mot palabra insulto"),
+    (0.5, 2, 0, "not never hardly kein keine jamais nunca"),
 )
 
 _OTHER, _LETTER, _MASK, _SENTENCE_END, _QUOTE, _LINE_END = range(6)
@@ -193,8 +193,9 @@ class _Scanner:
         sentence = np.searchsorted(sentence_ends, starts[window])
         cues = np.where(sentence == sentence[:, [CONTEXT_WORDS]], self._cue_of[terms[window]], -1)
         factors = np.ones(len(hit))
-        for cue, (factor, may_follow, _) in enumerate(_CUES):
-            factors[((cues == cue) & (may_follow | (offsets < 0))).any(axis=1)] *= factor
+        for cue, (factor, before, after, _) in enumerate(_CUES):
+            in_reach = (-before <= offsets) & (offsets <= after)
+            factors[(cues[:, in_reach] == cue).any(axis=1)] *= factor
         return factors
 
 
