@@ -11,7 +11,7 @@ from groundstop.llm import arrays
 from groundstop.llm.words import Words
 
 _LANE_WORDS = 128
-_SLOTS_PER_BLOCK = 8
+_SLOTS_PER_BLOCK = 32
 _CANDIDATES_AT_ONCE = 1 << 15
 
 
