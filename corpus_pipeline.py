@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groundstop.llm.corpus import materialize, one_row_per_id, read_corpus_table, without
+from groundstop.llm.corpus import one_row_per_id, read_corpus_table, releasing_shuffles, without
 from groundstop.llm.decontamination import find_contamination
 from groundstop.llm.exact_dedup import exact_duplicates
 from groundstop.llm.jobs import PACKING_TOKENIZER, toxicity_report
 from groundstop.llm.near_dedup import near_duplicates
 from groundstop.llm.packing import pack_documents
+from groundstop.session import new_folder, temporary_stages
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,6 +58,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`. Each reads, as Parquet, what the one before it kept."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, step in STAGES:
-        docs = materialize(step(spark, docs, sf_dir))
+    for name, step in STAGES:
+        folder = new_folder(spark, name)
+        with temporary_stages(spark), releasing_shuffles(spark):
+            step(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
