@@ -22,10 +22,9 @@ def roll_name(column: str, size: int) -> str:
 
 
 # Each lag and rolling feature, and the weather column that it looks back on.
-HISTORY = {
-    **{lag_name(column, offset): column for column in LAGGED for offset in LAG_OFFSETS},
-    **{roll_name(column, size): column for column in ROLLED for size in ROLL_SIZES},
-}
+LAGS = {lag_name(column, offset): column for column in LAGGED for offset in LAG_OFFSETS}
+ROLLING_MEANS = {roll_name(column, size): column for column in ROLLED for size in ROLL_SIZES}
+HISTORY = LAGS | ROLLING_MEANS
 
 FEATURES = (*WEATHER, *CALENDAR, *HISTORY)
 

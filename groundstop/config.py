@@ -17,12 +17,17 @@ TRUE_PRECIP_CAP_MM = 999.0
 
 @dataclass(frozen=True)
 class Boosting:
-    """How the regression trees are grown."""
+    """How the regression trees are grown.
+
+    Leaf values are not shrunk, so without `min_leaf_rows` single extreme hours would get leaves of
+    their own.
+    """
 
     rounds: int = 500
     learning_rate: float = 0.05
     max_depth: int = 6
     seed: int = 42
+    min_leaf_rows: int = 30
 
 
 @dataclass(frozen=True)
@@ -43,6 +48,9 @@ class Settings:
         carrier: The carrier whose flights make up the disruption index.
         airports: ICAO codes of interest; None takes all of the `target_airports` table.
         years: The years for which weather is fetched.
+        source_url: The HTTP address or the folder under which `<year>/<station>.csv` files lie;
+            None takes the answers recorded in the `remote_responses` table.
+        download_connections: The most requests that the source at `source_url` sees at once.
         from_files: Whether reports and flights come from raw CSV files and ZIP archives
             rather than from the `observations` and `flights` tables.
         precip_cap_mm: Larger depths count as no precipitation. The default lets the
@@ -61,12 +69,17 @@ class Settings:
         study_rounds: The number of trees in studies that compare or inspect several fits.
         scale: The fixed 0-100 scale of what-if scores.
         trained_model: The folder of a model that training has saved, to score with in place
-            of the `model_features` and `model_nodes` tables.
+            of the input folder's `model_features` and `model_nodes` tables.
+        scale_from_model: Whether scores 0 and 100 stand for the smallest and largest label that
+            the `trained_model` was fitted on, rather than for the bounds of `scale`.
+        max_model_nodes: The most tree nodes that are loaded and sent to every task.
     """
 
     carrier: str = "WN"
     airports: tuple[str, ...] | None = None
     years: tuple[int, ...] = (2022, 2023, 2024)
+    source_url: str | None = None
+    download_connections: int = 8
     from_files: bool = False
     precip_cap_mm: float = 1000.0
     fill_scope: FillScope = "global"
@@ -80,12 +93,16 @@ class Settings:
     study_rounds: int = 30
     scale: ScoreScale = ScoreScale()
     trained_model: str | None = None
+    scale_from_model: bool = False
+    max_model_nodes: int = 2_000_000
 
     def __post_init__(self) -> None:
         choices = {"fill_scope": FillScope, "code_rule": CodeRule, "split_by": SplitRule}
         for name, allowed in choices.items():
             if getattr(self, name) not in get_args(allowed):
                 raise ValueError(f"{name} must be one of {get_args(allowed)}.")
+        if self.scale_from_model and not self.trained_model:
+            raise ValueError("scale_from_model needs a trained_model.")
 
     @classmethod
     def from_mapping(cls, values: Mapping[str, Any]) -> Settings:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import asdict, dataclass
-from math import ceil
+from math import ceil, sqrt
 
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -15,22 +15,19 @@ from groundstop.config import DEFAULTS, Boosting
 from groundstop.errors import MissingInputError
 from groundstop.models.base import Model
 from groundstop.models.encoding import assemble
-from groundstop.operators.training import ModelInputs, airports_of
+from groundstop.models.publishing import write_model_tables
+from groundstop.operators.training import ModelInputs
 from groundstop.session import checkpoint
 from groundstop.sources import storage
 
 log = logging.getLogger(__name__)
 
-# MLlib does not shrink the values of small leaves, so without a floor on their size single
-# extreme hours would get leaves of their own.
-MIN_LEAF_ROWS = 30
-
-# With more airports than this, their indicators are bundled.
-MAX_INDICATORS = 256
-
-# A fit runs one job per tree level, so tasks smaller than this cost more than they save.
-_MIN_TASK_ROWS = 10_000
-_MAX_TASK_ROWS = 250_000
+# MLlib keeps four bytes for every input of every row, zeros included, so tasks are sized in cells.
+# A fit runs one job per tree level, and for that reason small tables get few tasks.
+_MIN_TASK_CELLS = 200_000
+_MAX_TASK_CELLS = 16_000_000
+# Room for the split statistics of a whole tree level, even with thousands of indicators.
+_SPLIT_STATISTICS_MB = 512
 
 
 @dataclass(frozen=True)
@@ -47,11 +44,6 @@ class LabelSummary:
         return cls(*rows.agg(F.count(LABEL), F.avg(LABEL), F.min(LABEL), F.max(LABEL)).first())
 
 
-def min_leaf_rows(n_rows: int) -> int:
-    """`MIN_LEAF_ROWS`, or fewer if that would leave a small table hardly any splits."""
-    return max(1, min(MIN_LEAF_ROWS, n_rows // 50))
-
-
 @dataclass(frozen=True)
 class DisruptionModel(Model):
     """Fitted trees and what is needed to apply them. There are no trees if there were no rows."""
@@ -59,11 +51,10 @@ class DisruptionModel(Model):
     inputs: ModelInputs
     labels: LabelSummary
     trees: GBTRegressionModel | None
-    is_bundled: bool = False
 
     def with_vectors(self, rows: DataFrame) -> DataFrame:
         """Add the `features` vector that the trees take."""
-        return assemble(rows, self.inputs, self.is_bundled)
+        return assemble(rows, self.inputs)
 
     def predict(self, rows: DataFrame, name: str = "raw_prediction") -> DataFrame:
         """Add the prediction, which is null for a row that lacks a feature."""
@@ -75,56 +66,59 @@ class DisruptionModel(Model):
         return predicted.select(*rows.columns, prediction.alias(name))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Replace the model in a folder. If this is cut off, the folder counts as having none."""
+        """Replace the model in a folder: MLlib's trees, and the same as the tables for scoring.
+
+        If this is cut off, the folder counts as having no model.
+        """
         storage.write_json(spark, f"{folder}/model.json", None)
-        if self.trees is not None:
-            self.trees.write().overwrite().save(f"{folder}/trees")
+        saved_trees = None if self.trees is None else f"{folder}/trees"
+        if saved_trees:
+            self.trees.write().overwrite().save(saved_trees)
+        write_model_tables(spark, folder, self.inputs.names, saved_trees)
         description = {
             "inputs": asdict(self.inputs),
             "input_names": self.inputs.names,
-            "is_bundled": self.is_bundled,
             "labels": asdict(self.labels),
         }
         storage.write_json(spark, f"{folder}/model.json", description)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> DisruptionModel:
-        description = storage.read_json(spark, f"{folder}/model.json")
-        if description is None:
-            raise MissingInputError(f"There is no trained model in {folder}.")
+        description = read_description(spark, folder)
         labels = LabelSummary(**description["labels"])
         trees = GBTRegressionModel.load(f"{folder}/trees") if labels.n_rows else None
-        return cls(ModelInputs(**description["inputs"]), labels, trees, description["is_bundled"])
+        return cls(ModelInputs(**description["inputs"]), labels, trees)
+
 
+def read_description(spark: SparkSession, folder: str) -> dict:
+    """The inputs and labels of the model that training has saved, whole, in a folder."""
+    description = storage.read_json(spark, f"{folder}/model.json")
+    if description is None:
+        raise MissingInputError(f"There is no trained model in {folder}.")
+    return description
 
-def _task_count(spark: SparkSession, n_rows: int) -> int:
-    to_use_cores = min(ceil(n_rows / _MIN_TASK_ROWS), spark.sparkContext.defaultParallelism)
-    to_fit_memory = ceil(n_rows / _MAX_TASK_ROWS)
-    return max(2, to_use_cores, to_fit_memory)
+
+def task_count(n_rows: int, n_inputs: int) -> int:
+    """The partitions of a fit. The cluster has no say in them, as they affect the sampled bins."""
+    cells = n_rows * n_inputs
+    return max(2, ceil(sqrt(cells / _MIN_TASK_CELLS)), ceil(cells / _MAX_TASK_CELLS))
 
 
 def fit_model(
-    train: DataFrame,
-    inputs: ModelInputs,
-    boosting: Boosting = DEFAULTS.boosting,
-    max_indicators: int = MAX_INDICATORS,
+    train: DataFrame, inputs: ModelInputs, boosting: Boosting = DEFAULTS.boosting
 ) -> DisruptionModel:
     """Fit boosted trees to the disruption index under squared error."""
-    spark, labels = train.sparkSession, LabelSummary.of(train)
+    labels = LabelSummary.of(train)
     if labels.n_rows == 0:
         log.warning("There are no train rows; the model will predict null.")
         return DisruptionModel(inputs, labels, None)
     log.info("Fitting %d trees on %d train rows.", boosting.rounds, labels.n_rows)
 
-    if is_bundled := len(inputs.airports) > max_indicators:
-        # MLlib sends a category without rows to the side of higher values; leave it unknown.
-        inputs = ModelInputs(inputs.features, airports_of(train))
-
     # A fixed layout makes the sampled bin edges, and so the model, repeatable.
-    n_tasks = _task_count(spark, labels.n_rows)
+    n_tasks = task_count(labels.n_rows, len(inputs.names))
     laid_out = train.repartition(n_tasks, *AIRPORT_HOUR).sortWithinPartitions(*AIRPORT_HOUR)
     # Every one of the fit's thousands of jobs would otherwise ship the plan behind the vectors.
-    vectors = checkpoint(assemble(laid_out, inputs, is_bundled).select("features", LABEL))
+    vectors = checkpoint(assemble(laid_out, inputs).select("features", LABEL))
     regressor = GBTRegressor(
         labelCol=LABEL,
         lossType="squared",
@@ -132,7 +126,8 @@ def fit_model(
         # MLlib fits each tree to twice the residual, so half the step gives the stated rate.
         stepSize=boosting.learning_rate / 2,
         maxDepth=boosting.max_depth,
-        minInstancesPerNode=min_leaf_rows(labels.n_rows),
+        minInstancesPerNode=boosting.min_leaf_rows,
+        maxMemoryInMB=_SPLIT_STATISTICS_MB,
         seed=boosting.seed,
     )
-    return DisruptionModel(inputs, labels, regressor.fit(vectors), is_bundled)
+    return DisruptionModel(inputs, labels, regressor.fit(vectors))

@@ -6,47 +6,21 @@ from collections.abc import Sequence
 
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from groundstop.operators.training import ModelInputs
 
-# With one more category for "none of these", a bundle fills MLlib's 32 bins.
-BUNDLE_SIZE = 31
-
-
-def _with_place(rows: DataFrame, airports: Sequence[str]) -> DataFrame:
-    """Add each airport's place in a list; unknown and null ones come after the last."""
-    indexer = StringIndexerModel.from_labels(list(airports), "airport_code", "_place", "keep")
-    return indexer.transform(rows)
-
 
 def one_hot(rows: DataFrame, airports: Sequence[str]) -> DataFrame:
     """Add a sparse vector of airport indicators, all 0 for an unknown or null airport."""
-    placed = _with_place(rows, airports)
+    indexer = StringIndexerModel.from_labels(list(airports), "airport_code", "_place", "keep")
+    placed = indexer.transform(rows)
     encoder = OneHotEncoder(inputCol="_place", outputCol="_indicators", dropLast=True)
     return encoder.fit(placed).transform(placed).drop("_place")
 
 
-def bundled_indicators(rows: DataFrame, airports: Sequence[str]) -> DataFrame:
-    """Add the same facts as `one_hot` in far fewer, categorical columns.
-
-    MLlib keeps and scans every input of every row, zeros included. At most one indicator is 1,
-    so a column can stand for a bundle of them by saying which, or 0 for none.
-    """
-    place, columns = F.col("_place"), []
-    for first in range(0, len(airports), BUNDLE_SIZE):
-        size = min(BUNDLE_SIZE, len(airports) - first)
-        which = F.when(place.between(first, first + size - 1), place - first + 1).otherwise(0.0)
-        categorical = {"ml_attr": {"type": "nominal", "num_vals": size + 1}}
-        columns.append(which.alias(f"_bundle{first}", metadata=categorical))
-    return _with_place(rows, airports).select(*rows.columns, *columns)
-
-
-def assemble(rows: DataFrame, inputs: ModelInputs, is_bundled: bool = False) -> DataFrame:
-    """Add the `features` vector. Unless bundled, it is in the order of `inputs.names`."""
-    encoded = (bundled_indicators if is_bundled else one_hot)(rows, inputs.airports)
-    added = encoded.columns[len(rows.columns) :]
+def assemble(rows: DataFrame, inputs: ModelInputs) -> DataFrame:
+    """Add the `features` vector, in the order of `inputs.names`."""
     assembler = VectorAssembler(
-        inputCols=[*inputs.features, *added], outputCol="features", handleInvalid="keep"
+        inputCols=[*inputs.features, "_indicators"], outputCol="features", handleInvalid="keep"
     )
-    return assembler.transform(encoded).drop(*added)
+    return assembler.transform(one_hot(rows, inputs.airports)).drop("_indicators")

@@ -9,18 +9,10 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from groundstop.columns import AIRPORT_HOUR, LABEL
 from groundstop.config import DEFAULTS, Boosting
-from groundstop.models.boosting import fit_model, min_leaf_rows
-from groundstop.models.studies import predict_with_baseline
-from groundstop.operators.ordering import exact_fraction, ordered_split
-from groundstop.operators.training import MAX_AIRPORTS, ModelInputs, TrainingSet
-from groundstop.session import collect_bounded
-
-# Over fifty years of hours. An airport with more rows than this gets a distributed fit.
-MAX_TASK_ROWS = 500_000
+from groundstop.operators.ordering import exact_fraction
 
 _BINS = 32
 _PREDICTIONS = (
@@ -34,9 +26,9 @@ def _quantile_bins(values: np.ndarray, n_train: int) -> np.ndarray:
     return np.column_stack([np.searchsorted(*pair) for pair in zip(edges.T, values.T)])
 
 
-def _tree_outputs(bins: np.ndarray, residuals: np.ndarray, depth: int) -> np.ndarray:
+def _tree_outputs(bins: np.ndarray, residuals: np.ndarray, boosting: Boosting) -> np.ndarray:
     """Grow a tree on the leading rows, which have residuals, and evaluate it on all rows."""
-    n_train, width = len(residuals), bins.shape[1]
+    n_train, width, depth = len(residuals), bins.shape[1], boosting.max_depth
     node = np.zeros(len(bins), dtype=np.int64)
     for level in range(depth):
         shape = (2**level, width, _BINS)
@@ -46,7 +38,7 @@ def _tree_outputs(bins: np.ndarray, residuals: np.ndarray, depth: int) -> np.nda
         n_right, right = n_left[..., -1:] - n_left, left[..., -1:] - left
 
         fit = left**2 / n_left.clip(1) + right**2 / n_right.clip(1)
-        allowed = np.minimum(n_left, n_right) >= min_leaf_rows(n_train)
+        allowed = np.minimum(n_left, n_right) >= boosting.min_leaf_rows
         # A cut after the last bin leaves the node whole, which is always possible.
         allowed[..., -1] = True
         feature, cut = np.divmod(np.where(allowed, fit, -1).reshape(2**level, -1).argmax(1), _BINS)
@@ -62,7 +54,7 @@ def boosted_predictions(values: np.ndarray, labels: np.ndarray, boosting: Boosti
     bins, predicted = _quantile_bins(values, n_train), np.full(len(values), labels.mean())
     for _ in range(boosting.rounds):
         residuals = labels - predicted[:n_train]
-        predicted += boosting.learning_rate * _tree_outputs(bins, residuals, boosting.max_depth)
+        predicted += boosting.learning_rate * _tree_outputs(bins, residuals, boosting)
     return predicted[n_train:]
 
 
@@ -79,33 +71,16 @@ def _fit_in_task(
     return latest.assign(baseline_prediction=labels.mean(), raw_prediction=predicted)
 
 
-def _fit_on_cluster(
-    features: list[str], boosting: Boosting, train_fraction: float, rows: DataFrame, airport: str
-) -> DataFrame:
-    hours = ordered_split(rows.where(F.col("airport_code") == airport), ["hour_ts"], train_fraction)
-    data = TrainingSet(hours, ModelInputs(features, [airport]))
-    model = fit_model(data.train, data.inputs, boosting)
-    return predict_with_baseline(model, data.test).withColumn("n_train", F.lit(model.labels.n_rows))
-
-
 def predict_per_airport(
     rows: DataFrame,
     features: list[str],
     boosting: Boosting,
     train_fraction: float = DEFAULTS.train_fraction,
-    max_task_rows: int = MAX_TASK_ROWS,
 ) -> DataFrame:
     """Predict each airport's latest hours with a model of its own earlier ones."""
-    rows = rows.select(*AIRPORT_HOUR, *features, LABEL)
-    method = (features, boosting, train_fraction)
-    too_long = rows.groupBy("airport_code").count().where(F.col("count") > max_task_rows)
-    airports = [row.airport_code for row in collect_bounded(too_long, MAX_AIRPORTS, "airports")]
 
     def fit(hours: pd.DataFrame) -> pd.DataFrame:
-        return _fit_in_task(*method, hours)
+        return _fit_in_task(features, boosting, train_fraction, hours)
 
-    others = rows.where(~F.col("airport_code").isin(airports))
-    predicted = others.groupBy("airport_code").applyInPandas(fit, _PREDICTIONS)
-    for airport in airports:
-        predicted = predicted.unionByName(_fit_on_cluster(*method, rows, airport))
-    return predicted
+    airports = rows.select(*AIRPORT_HOUR, *features, LABEL).groupBy("airport_code")
+    return airports.applyInPandas(fit, _PREDICTIONS)

@@ -1,18 +1,22 @@
 """The saved model: regression trees kept as two tables, whatever tool has trained them.
 
-The trees become one SQL expression, so scoring is a projection that stays inside the JVM and
-works on streams as well.
+The nodes go to the tasks as arrays, where batches of rows descend all trees one level at a time.
+So scoring is a projection whose plan is the same for any model, and it works on streams as well.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groundstop.errors import MissingInputError
+from groundstop.columns import AIRPORT_PREFIX
+from groundstop.config import DEFAULTS
+from groundstop.errors import GroundstopError, MissingInputError, SizeLimitError
 from groundstop.models.base import Model
 from groundstop.operators.scenarios import ALL_FEATURES, model_input
 from groundstop.session import collect_bounded
@@ -20,12 +24,10 @@ from groundstop.sources.schemas import MODEL_FEATURES, MODEL_NODES
 from groundstop.sources.tables import read_table
 
 MAX_INPUTS = 100_000
-MAX_NODES = 100_000
 
-# A zero that changes how Spark treats the long expression it is added to. As a higher-order
-# function, it has the trees compiled piecewise rather than into one method too long for the JIT
-# compiler. As a non-deterministic one, it keeps later filters on the score from copying the trees.
-_OPAQUE_ZERO = "aggregate(array(spark_partition_id()), 0D, (zero, ignored) -> zero)"
+# Rows times trees that descend together: few enough for their arrays to stay in the CPU's cache.
+_WALKERS = 1 << 15
+_BELOW, _OTHER, _MISSING = range(3)
 
 
 def load_input_names(spark: SparkSession, folder: str) -> list[str]:
@@ -34,56 +36,94 @@ def load_input_names(spark: SparkSession, folder: str) -> list[str]:
     return [row.feature_name for row in sorted(rows, key=lambda row: row.feature_pos)]
 
 
-def _double(value: float) -> str:
-    return f"{value!r}D" if abs(value) < float("inf") else f"DOUBLE('{value}')"
+def readings(rows: DataFrame) -> Column:
+    """All that a model can ask of a row, as the struct that `SavedModel.paths` takes."""
+    features = (model_input(name, rows.columns).alias(name) for name in ALL_FEATURES)
+    return F.struct(*features, "airport_code")
 
 
-def _balanced_sum(terms: Sequence[str]) -> str:
-    if len(terms) == 1:
-        return terms[0]
-    half = len(terms) // 2
-    return f"({_balanced_sum(terms[:half])} + {_balanced_sum(terms[half:])})"
-
-
-@dataclass(frozen=True)
 class SavedModel(Model):
-    """The ordered input names of a saved model, and its nodes by id."""
-
-    input_names: Sequence[str]
-    nodes: Mapping[int, Row]
+    """Trees given as rows of `model_nodes`. Nodes are numbered in the order of their ids."""
+
+    def __init__(self, nodes: pa.Table) -> None:
+        nodes = nodes.sort_by("node_id")
+        self.tested_names: list[str] = nodes["feature_name"].to_pylist()
+        self.leaf_values = nodes["leaf_value"].to_numpy()
+        self.roots = np.flatnonzero(nodes["is_root"].to_numpy())
+        links = [nodes[name].to_numpy() for name in ("below_id", "other_id", "missing_id")]
+        children = np.searchsorted(nodes["node_id"].to_numpy(), np.column_stack(links))
+        is_leaf = nodes["is_leaf"].to_numpy()
+        children[is_leaf] = np.flatnonzero(is_leaf)[:, None]
+        self._depth = _depth(self.roots, children, is_leaf)
+
+        # Every test becomes low <= reading < high. All indicators read the airport's number, so
+        # thousands of them take one column; an input that nothing supplies is an unknown airport.
+        self._airports = sorted(
+            name.removeprefix(AIRPORT_PREFIX)
+            for name in set(self.tested_names)
+            if name and name.startswith(AIRPORT_PREFIX)
+        )
+        indicators = [AIRPORT_PREFIX + code for code in self._airports]
+        airport = _places(nodes["feature_name"], indicators, len(indicators))
+        self._column = _places(nodes["feature_name"], ALL_FEATURES, len(ALL_FEATURES))
+        is_feature, threshold = self._column < len(ALL_FEATURES), nodes["threshold"].to_numpy()
+        self._low = np.where(is_feature, -np.inf, airport)
+        self._high = np.where(is_feature, threshold, airport + 1)
+        if_set, if_unset = (
+            np.where(value < threshold, children[:, _BELOW], children[:, _OTHER]) for value in (1, 0)
+        )
+        by_airport = np.column_stack((if_set, if_unset, if_unset))
+        self._children = np.where(is_feature[:, None], children, by_airport).ravel()
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> SavedModel:
-        """Read the `model_features` and `model_nodes` tables of a folder."""
-        nodes = collect_bounded(read_table(spark, folder, MODEL_NODES), MAX_NODES, "tree nodes")
-        if not nodes:
+    def load(
+        cls, spark: SparkSession, folder: str, max_nodes: int = DEFAULTS.max_model_nodes
+    ) -> SavedModel:
+        """Read the `model_nodes` table of a folder."""
+        nodes = read_table(spark, folder, MODEL_NODES).limit(max_nodes + 1).toArrow()
+        if not len(nodes):
             raise MissingInputError(f"The saved model in {folder} has no trees.")
-        return cls(load_input_names(spark, folder), {node.node_id: node for node in nodes})
+        if len(nodes) > max_nodes:
+            raise SizeLimitError(f"The model has over {max_nodes:,} nodes; raise max_model_nodes.")
+        return cls(nodes)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `raw_prediction`, the sum of one leaf per tree. Null features are scored too."""
-        tested = {node.feature_name for node in self.nodes.values() if not node.is_leaf}
-        supplied = set(ALL_FEATURES) & set(rows.columns)
-        slots = {
-            name: name if name in supplied else f"_input{position}"
-            for position, name in enumerate(self.input_names)
-        }
-        roots = sorted((n.tree_id, n.node_id) for n in self.nodes.values() if n.is_root)
-        trees = _balanced_sum([self._subtree(node_id, slots) for _, node_id in roots])
-        prediction = F.expr(f"{_OPAQUE_ZERO} + {trees}")
-        inputs = {slots[name]: model_input(name, supplied) for name in sorted(tested - supplied)}
-        return rows.withColumns(inputs).select(*rows.columns, prediction.alias("raw_prediction"))
-
-    def _subtree(self, node_id: int, slots: Mapping[str, str]) -> str:
-        node = self.nodes[node_id]
-        if node.is_leaf:
-            return _double(node.leaf_value)
-        value, threshold = slots[node.feature_name], _double(node.threshold)
-        below, other = self._subtree(node.below_id, slots), self._subtree(node.other_id, slots)
-        # A null fails either comparison, so it takes the last branch.
-        if node.missing_id == node.below_id:
-            return f"IF({value} >= {threshold}, {other}, {below})"
-        test = f"IF({value} < {threshold}, {below}, {other})"
-        if node.missing_id == node.other_id:
-            return test
-        return f"IF({value} IS NULL, {self._subtree(node.missing_id, slots)}, {test})"
+
+        @F.arrow_udf("double")
+        def sum_of_leaves(batch: pa.Array) -> pa.Array:
+            sums = [self.leaf_values[path[-1]].sum(axis=1) for path in self.paths(batch)]
+            return pa.array(np.concatenate([[], *sums]))
+
+        # Otherwise a later filter on the score would be pushed below it, and walk the trees again.
+        return rows.withColumn("raw_prediction", sum_of_leaves.asNondeterministic()(readings(rows)))
+
+    def paths(self, batch: pa.StructArray) -> Iterator[list[np.ndarray]]:
+        """For a few `readings` at a time, the nodes reached: by level, then by row and tree."""
+        *features, codes = batch.flatten()
+        columns = [feature.to_numpy(zero_copy_only=False) for feature in features]
+        table = np.column_stack((*columns, _places(codes, self._airports, -1)))
+        step = _WALKERS // len(self.roots) + 1
+        for first in range(0, len(table), step):
+            some = table[first : first + step]
+            row_starts = np.arange(0, some.size, some.shape[1])[:, None]
+            path = [np.tile(self.roots, (len(some), 1))]
+            for _ in range(self._depth):
+                node = path[-1]
+                value = some.take(row_starts + self._column.take(node))
+                outside = (value < self._low.take(node)) | (value >= self._high.take(node))
+                path.append(self._children.take(3 * node + outside + _MISSING * np.isnan(value)))
+            yield path
+
+
+def _places(values: pa.Array, names: Sequence[str], if_absent: int) -> np.ndarray:
+    return pc.index_in(values, pa.array(names, values.type)).fill_null(if_absent).to_numpy()
+
+
+def _depth(roots: np.ndarray, children: np.ndarray, is_leaf: np.ndarray) -> int:
+    level = roots
+    for depth in range(len(children)):
+        if is_leaf[level].all():
+            return depth
+        level = np.unique(children[level[~is_leaf[level]]])
+    raise GroundstopError("The saved model has a path that never reaches a leaf.")

@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from groundstop.columns import AIRPORT_HOUR, SCORE, STATION_HOUR
 from groundstop.config import DEFAULTS, Settings
-from groundstop.models import evaluation
+from groundstop.models import evaluation, explanation
 from groundstop.models.boosting import LabelSummary
 from groundstop.models.tree_tables import load_input_names
-from groundstop.operators import scenarios
+from groundstop.operators import departures, scenarios
 from groundstop.operators.history import distinct_airports
-from groundstop.operators.training import complete_cases
+from groundstop.operators.training import TrainingSet, complete_cases
 from groundstop.operators.weather import with_interactions
 from groundstop.plans.inputs import Inputs
 from groundstop.session import output_folder
-from groundstop.sources.schemas import PREDICTIONS, SCENARIOS
+from groundstop.sources.schemas import PREDICTIONS, SCENARIOS, TARGET_AIRPORTS
 from groundstop.sources.tables import write_table
 
 
@@ -46,17 +46,18 @@ def scenario_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.select("scenario_id", "airport_code", *scenarios.ALL_FEATURES)
 
 
-def align_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def align_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Lay each scenario's features out in the order that the saved model expects."""
-    names = load_input_names(spark, data_dir)
-    aligned = scenarios.align_features(_requests(Inputs(spark, data_dir)), names)
+    inputs = Inputs(spark, data_dir, settings)
+    names = load_input_names(spark, inputs.model_folder())
+    aligned = scenarios.align_features(_requests(inputs), names)
     return aligned.select("scenario_id", "features", "airport_known")
 
 
 def score_scenarios(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each what-if scenario a 0-100 score and a severity band."""
     inputs = Inputs(spark, data_dir, settings)
-    scored = inputs.saved_model().score(_requests(inputs), settings.scale)
+    scored = inputs.saved_model().score(_requests(inputs), inputs.settings.scale)
     return scored.select("scenario_id", "airport_code", *SCORE)
 
 
@@ -64,7 +65,7 @@ def scenario_grid(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     """Score every known airport by hour of day, wind and weather kind, as a risk lookup table."""
     inputs = Inputs(spark, data_dir, settings)
     grid = scenarios.scenario_grid(distinct_airports(inputs.history()))
-    scored = inputs.saved_model().score(scenarios.with_scenario_features(grid), settings.scale)
+    scored = inputs.saved_model().score(scenarios.with_scenario_features(grid), inputs.settings.scale)
     wind = F.col("wind_speed_ms").cast("int")
     return scored.select("airport_code", "hour_of_day", wind, "weather_kind", *SCORE)
 
@@ -75,16 +76,42 @@ def score_weather_hours(
     """Score every airport-hour of observed weather, whether or not it had flights."""
     inputs = Inputs(spark, data_dir, settings)
     model = inputs.saved_model()
-    scored = model.score(with_interactions(inputs.weather_features()), settings.scale)
+    scored = model.score(with_interactions(inputs.weather_features()), inputs.settings.scale)
     return scored.select(*STATION_HOUR, "airport_code", *SCORE)
 
 
+def explain_weather_scores(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Split each airport-hour's prediction into the parts due to six kinds of input."""
+    inputs = Inputs(spark, data_dir, settings)
+    explained = explanation.explain(inputs.saved_model(), with_interactions(inputs.weather_features()))
+    return explained.select(*STATION_HOUR, "raw_prediction", "base_value", *explanation.PARTS)
+
+
+def score_departures(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Give each departure the score of its airport's last finished hour, and that hour's age."""
+    inputs = Inputs(spark, data_dir, settings)
+    flights, targets = inputs.filtered_flights(), inputs.table(TARGET_AIRPORTS)
+    scored_hours = score_weather_hours(spark, data_dir, settings)
+    return departures.score_departures(flights, targets, scored_hours)
+
+
 def saved_model_predictions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    data: TrainingSet | None = None,
 ) -> DataFrame:
-    """Store the saved model's test predictions, scaled by the range of the train labels."""
+    """Store the saved model's test predictions, scaled by the range of the train labels.
+
+    `data` takes a training table, in place of building one from the input folder.
+    """
     inputs = Inputs(spark, data_dir, settings)
-    model, data = inputs.saved_model(), inputs.training_set()
+    model, data = inputs.saved_model(), data or inputs.training_set()
     predicted = model.predict(with_interactions(data.test)).select(*AIRPORT_HOUR, "raw_prediction")
     scaled = evaluation.with_final_score(predicted, LabelSummary.of(data.train))
     return write_table(scaled, output_folder(spark, out_dir), PREDICTIONS.name)
@@ -99,5 +126,5 @@ def saved_model_metrics(
 
 def band_confusion(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Count how often the saved model's band agrees with the band of the observed index."""
-    scored = _scored_training_rows(Inputs(spark, data_dir, settings))
-    return evaluation.band_confusion(scored, settings.scale)
+    inputs = Inputs(spark, data_dir, settings)
+    return evaluation.band_confusion(_scored_training_rows(inputs), inputs.settings.scale)

@@ -1,5 +1,6 @@
 """The results of the scoring jobs in DuckDB SQL."""
 
+from groundstop.plans.flights_sql import SCHEDULED_FLIGHTS
 from groundstop.plans.training_sql import FIT_QUALITY, TRAINING_TABLE
 from groundstop.plans.weather_sql import FEATURES, LAGGED, PRODUCTS, ROLLED, WEATHER_FEATURES, each
 
@@ -125,6 +126,61 @@ SELECT icao, hour_ts, airport_code, raw_prediction, score, band
 FROM ({scored(f"SELECT *, {PRODUCTS} FROM ({WEATHER_FEATURES})")})
 """
 
+_KINDS = ("weather", "calendar", "lag", "rolling", "interaction", "airport")
+
+EXPLAINED_SCORES = f"""
+WITH RECURSIVE {_inputs_of(f"SELECT *, {PRODUCTS} FROM ({WEATHER_FEATURES})")},
+walk(row_id, node_id, from_id, tested) AS (
+    SELECT row_id, unnest((SELECT list(node_id) FROM model_nodes WHERE is_root)), NULL::BIGINT, ''
+    FROM numbered
+    UNION ALL
+    SELECT row_id, CASE WHEN reading IS NULL THEN missing_id
+                        WHEN reading < threshold THEN below_id ELSE other_id END,
+           node_id, feature_name
+    FROM walk JOIN model_nodes USING (node_id) JOIN inputs USING (row_id, feature_name)
+    WHERE NOT is_leaf
+),
+visits AS MATERIALIZED (
+    SELECT walk.*, leaf_value, sum(leaf_value) OVER (PARTITION BY row_id, tree_id) AS reached
+    FROM walk JOIN model_nodes USING (node_id)
+),
+means AS MATERIALIZED (SELECT node_id, avg(reached) AS mean FROM visits GROUP BY node_id),
+moves AS (
+    SELECT row_id, leaf_value, here.mean - there.mean AS credit,
+           CASE WHEN tested LIKE 'airport%' THEN 'airport' WHEN tested LIKE '%_lag_' THEN 'lag'
+                WHEN tested LIKE '%_roll%' THEN 'rolling'
+                WHEN contains(tested, '_x_') THEN 'interaction'
+                WHEN tested IN ('hour', 'month', 'day_of_week') THEN 'calendar'
+                ELSE 'weather' END AS kind
+    FROM visits JOIN means here USING (node_id) LEFT JOIN means there ON there.node_id = from_id
+)
+SELECT icao, hour_ts, sum(leaf_value) AS raw_prediction, avg(sum(leaf_value)) OVER () AS base_value,
+       {each("coalesce(sum(credit) FILTER (kind = '@'), 0) AS @_part", _KINDS)}
+FROM numbered JOIN moves USING (row_id) GROUP BY icao, hour_ts
+"""
+
+# A local time is tried with the offsets in force a day earlier and a day later, in that order.
+DEPARTURE_SCORES = f"""
+WITH candidates AS (
+    SELECT origin, scheduled_at, icao, tz_name,
+           timezone('UTC', timezone(tz_name, scheduled_at - INTERVAL 1 DAY)) + INTERVAL 1 DAY AS old,
+           timezone('UTC', timezone(tz_name, scheduled_at + INTERVAL 1 DAY)) - INTERVAL 1 DAY AS new
+    FROM ({SCHEDULED_FLIGHTS})
+    LEFT JOIN (FROM target_airports WHERE tz_name IN (SELECT name FROM pg_timezone_names()))
+        ON substr(icao, 2) = origin
+    WHERE is_target AND op_unique_carrier = 'WN' AND scheduled_at IS NOT NULL
+),
+departures AS (
+    SELECT *, if(timezone(tz_name, timezone('UTC', old)) <> scheduled_at
+                 AND timezone(tz_name, timezone('UTC', new)) = scheduled_at, new, old) AS departs_utc
+    FROM candidates
+)
+SELECT origin, scheduled_at, departs_utc, hour_ts AS weather_hour,
+       date_diff('minute', hour_ts, departs_utc) AS age_minutes, score, band
+FROM departures d ASOF LEFT JOIN ({WEATHER_HOUR_SCORES}) w
+    ON d.icao = w.icao AND departs_utc - INTERVAL 1 HOUR >= hour_ts
+"""
+
 _SCORED_TRAINING_ROWS = f"""
 SELECT airport_code, hour_ts, split, disruption_index, raw_prediction AS prediction, band
 FROM ({TRAINING_TABLE}) JOIN ({WEATHER_HOUR_SCORES}) USING (airport_code, hour_ts)

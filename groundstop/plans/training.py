@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from groundstop.columns import AIRPORT_HOUR, LABEL, SCORE
 from groundstop.config import DEFAULTS, Settings
 from groundstop.models import evaluation, studies
-from groundstop.models.boosting import DisruptionModel, fit_model
+from groundstop.models.boosting import DisruptionModel, fit_model, read_description
 from groundstop.models.per_airport import predict_per_airport
 from groundstop.operators import scenarios, training
 from groundstop.plans.inputs import Inputs
 from groundstop.session import output_folder
 from groundstop.sources import storage
-from groundstop.sources.schemas import PREDICTIONS, SCENARIOS
-from groundstop.sources.tables import write_table
+from groundstop.sources.schemas import MODEL_FEATURES, MODEL_NODES, PREDICTIONS, SCENARIOS
+from groundstop.sources.tables import read_table, write_table
 from groundstop.sources.training_sets import write_training_set
 
 
@@ -96,6 +96,27 @@ def train_and_score(
     return stored
 
 
+def publish_model_tables(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Train the model and publish it as the tables that scoring reads; one row per stored tree.
+
+    Scoring jobs take it through the setting `trained_model = "<out_dir>/model"`.
+    """
+    data = Inputs(spark, data_dir, settings).training_set()
+    folder = _model_folder(output_folder(spark, out_dir))
+    fit_model(data.train, data.inputs, settings.boosting).save(spark, folder)
+
+    labels = read_description(spark, folder)["labels"]
+    node = F.struct(*MODEL_NODES.without("tree_id").types)
+    return read_table(spark, folder, MODEL_NODES).groupBy("tree_id").agg(
+        F.lit(read_table(spark, folder, MODEL_FEATURES).count()).alias("n_inputs"),
+        F.lit(labels["low"]).cast("double").alias("label_min"),
+        F.lit(labels["high"]).cast("double").alias("label_max"),
+        F.sort_array(F.collect_list(node)).alias("nodes"),
+    )
+
+
 def model_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Train the model and report its RMSE and R-squared on the train and the test rows."""
     data = Inputs(spark, data_dir, settings).training_set()

@@ -9,6 +9,12 @@ import pytest
 from groundstop.session import build_session
 
 
+def samples_folder() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", 4)
+    return os.environ["TEST_DATA_DIR"]
+
+
 @pytest.fixture(scope="session")
 def spark():
     options = {
@@ -25,13 +31,13 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The sample tables; TEST_TABLES picks another subfolder of TEST_DATA_DIR."""
-    return f"{os.environ['TEST_DATA_DIR']}/{os.environ.get('TEST_TABLES', 'sf0.01')}"
+    return f"{samples_folder()}/{os.environ.get('TEST_TABLES', 'sf0.01')}"
 
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """The smallest sample tables, for tests that run a job several times."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return f"{samples_folder()}/sf0.001"
 
 
 @pytest.fixture(scope="session")

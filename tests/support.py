@@ -3,11 +3,14 @@
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from math import isclose
+from pathlib import Path
 from random import Random
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from groundstop.session import small_frame
 from groundstop.sources import storage
@@ -41,6 +44,28 @@ def reports(spark, rows: list[dict]) -> DataFrame:
     return frame(spark, OBSERVATIONS, rows)
 
 
+def departure(origin: str | None, clock: int, arr_delay: float | None = 0.0, **others) -> dict:
+    """A flight of the default carrier on the day of `START`, received a day later."""
+    usual = {"source_file": "a.zip", "fl_date": "2022-03-13", "op_unique_carrier": "WN"}
+    outcome = {"arr_delay": arr_delay, "cancelled": 0.0, "diverted": 0.0, "received_at": at(24)}
+    return {**usual, "origin": origin, "crs_dep_time": clock, **outcome, **others}
+
+
+def write_input(folder: Path, table: Table, rows: list[dict]) -> str:
+    """Store a table in an input folder, and give that folder."""
+    stored = pa.Table.from_pylist(rows, to_arrow_schema(schema_of(table.types)))
+    pq.write_table(stored, folder / f"{table.name}.parquet")
+    return str(folder)
+
+
+def tree_node(node_id: int, test: tuple = ("", 0.0), children: tuple = (), value: float = 0.0) -> dict:
+    """A row of `model_nodes`. The ids of tree `t` begin with its root, 1000 t."""
+    place = {"node_id": node_id, "tree_id": node_id // 1000, "is_root": node_id % 1000 == 0}
+    links = dict(zip(("below_id", "other_id", "missing_id"), children or [node_id] * 3))
+    tested = dict(zip(("feature_name", "threshold"), test))
+    return {**place, **links, **tested, "is_leaf": not children, "leaf_value": value}
+
+
 def patchy_reports(chance: Random) -> list[dict]:
     """Reports of three airports in shuffled order, with gaps, repeats and silent sensors."""
     moments = [(icao, chance.randrange(160) / 2) for icao in ("KAAA", "KBBB", "KCCC") * 60]

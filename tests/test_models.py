@@ -1,28 +1,29 @@
 """The trained models, by held-out accuracy and by what must hold for any number of trees."""
 
 from dataclasses import replace
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from groundstop.columns import AIRPORT_HOUR, CALENDAR, FEATURES, INTERACTIONS, LABEL, WEATHER
 from groundstop.config import DEFAULTS, Boosting, Settings
-from groundstop.errors import MissingInputError
+from groundstop.errors import GroundstopError, MissingInputError, SizeLimitError
 from groundstop.functions.statistics import rmse
 from groundstop.models import studies
 from groundstop.models.boosting import DisruptionModel, fit_model
 from groundstop.models.encoding import assemble
 from groundstop.models.per_airport import boosted_predictions, predict_per_airport
-from groundstop.models.tree_tables import SavedModel
-from groundstop.operators.training import ModelInputs
-from groundstop.plans import impact, training
+from groundstop.models.tree_tables import SavedModel, load_input_names
+from groundstop.operators.training import ModelInputs, TrainingSet
+from groundstop.plans import impact, scoring, training
 from groundstop.plans.inputs import Inputs
 from groundstop.session import small_frame
-from tests.support import assert_rows, assert_same_table, at, rows_of
+from tests.support import assert_rows, assert_same_table, at, rows_of, tree_node
 
 SHORT = Settings(boosting=Boosting(rounds=12))
 
@@ -71,7 +72,7 @@ def test_a_tree_removes_the_learning_rate_of_the_residual(spark):
     rows = [("A", at(i), i % 2, i // 2 % 2, 10 * (i % 2) + 2 * (i // 2 % 2)) for i in range(8)]
     schema = f"airport_code string, hour_ts timestamp_ntz, x double, y double, {LABEL} double"
     table = small_frame(spark, rows, schema)
-    two_stumps = Boosting(rounds=2, learning_rate=0.05, max_depth=1)
+    two_stumps = Boosting(rounds=2, learning_rate=0.05, max_depth=1, min_leaf_rows=1)
     fitted = fit_model(table, ModelInputs(["x", "y"], ["A"]), two_stumps)
     assert error(fitted.predict(table)) == pytest.approx(0.95)
 
@@ -89,31 +90,63 @@ def test_unknown_airports_set_no_indicator(spark):
     assert rows_of(vectors) == [([0, 1, 0],), ([1, 0, 1],), ([2, 0, 0],), ([3, 0, 0],)]
 
 
-def test_bundled_indicators_still_single_out_an_airport(spark, tmp_path):
+def test_every_airport_has_its_own_input_however_many_there_are(spark, tmp_path):
     codes = [f"A{number:03d}" for number in range(300)]
-    rows = [(code, at(i), 0.0, 9.0 * (code == "A290")) for code in codes for i in range(30)]
-    schema = f"airport_code string, hour_ts timestamp_ntz, x double, {LABEL} double"
-    table = small_frame(spark, rows, schema)
-    train = table.where("airport_code < 'A295'")
-    fit_model(train, ModelInputs(["x"], codes), Boosting(rounds=2)).save(spark, str(tmp_path))
-    loaded = DisruptionModel.load(spark, str(tmp_path))
-    assert loaded.trees.numFeatures == 11
-    assert error(loaded.predict(table)) == pytest.approx(0)
+    rows = [
+        (code, at(i), 9.0 * (code == "A290"), "train" if code < "A295" else "test")
+        for code in codes
+        for i in range(30)
+    ]
+    schema = f"airport_code string, hour_ts timestamp_ntz, {LABEL} double, split string"
+    table = small_frame(spark, rows, schema).withColumns(dict.fromkeys(FEATURES, F.lit(0.0)))
+    many, short = TrainingSet(table, ModelInputs(FEATURES, codes)), Boosting(rounds=2)
+    fit_model(many.train, many.inputs, short).save(spark, str(tmp_path))
+    loaded, names = DisruptionModel.load(spark, str(tmp_path)), load_input_names(spark, str(tmp_path))
+    assert loaded.trees.numFeatures == len(names) == 331 and names == loaded.inputs.names
+    assert ("all", 331) in rows_of(studies.weather_ablation(many, short), "feature_set", "n_features")
+    for stored in (loaded, SavedModel.load(spark, str(tmp_path))):
+        assert error(stored.predict(table)) == pytest.approx(0)
+
+
+def test_published_tables_predict_what_was_fitted(spark, data, model, tmp_path):
+    model.save(spark, str(tmp_path))
+    published = SavedModel.load(spark, str(tmp_path))
+    assert len(published.roots) == 500
+    assert_same_table(*(m.predict(data.rows)[[*AIRPORT_HOUR, "raw_prediction"]] for m in (published, model)))
+    with pytest.raises(SizeLimitError, match="max_model_nodes"):
+        SavedModel.load(spark, str(tmp_path), max_nodes=1000)
+
+
+def test_scoring_jobs_take_a_published_model_and_its_bounds(spark, small_dir, tmp_path):
+    trees = training.publish_model_tables(spark, small_dir, str(tmp_path), SHORT).collect()
+    assert sorted(tree.tree_id for tree in trees) == list(range(12))
+    for tree in trees:
+        assert [node.is_root for node in tree.nodes] == [True] + [False] * (len(tree.nodes) - 1)
+        assert all(node.missing_id in (node.below_id, node.other_id) for node in tree.nodes)
+        assert all(node.is_leaf == (node.below_id == node.node_id) for node in tree.nodes)
+
+    own = Settings(trained_model=f"{tmp_path}/model", scale_from_model=True)
+    _, n_inputs, low, high, _ = trees[0]
+    assert len(scoring.align_features(spark, small_dir, own).first().features) == n_inputs
+    for raw, score in rows_of(scoring.score_scenarios(spark, small_dir, own), "raw_prediction", "score"):
+        assert score == pytest.approx(np.clip((raw - low) / (high - low) * 100, 0, 100))
 
 
 def test_saved_trees_follow_three_different_branches(spark):
-    def node(node_id, feature="", children=None, value=0.0):
-        below, other, missing = children or [node_id] * 3
-        place = dict(node_id=node_id, tree_id=0, is_root=node_id == 0, is_leaf=not children)
-        links = dict(below_id=below, other_id=other, missing_id=missing)
-        return Row(**place, **links, feature_name=feature, threshold=1.0, leaf_value=value)
-
-    nodes = [node(0, "temp_c", (1, 2, 3)), node(1, "airport_O'X", (4, 5, 5))]
-    nodes += [node(2, "never supplied", (6, 3, 3)), *(node(i, value=-i / 10) for i in range(3, 7))]
-    saved = SavedModel(["never supplied", "airport_O'X", "temp_c"], dict(enumerate(nodes)))
+    nodes = [
+        tree_node(0, ("temp_c", 1.0), (1, 2, 3)),
+        tree_node(1, ("airport_O'X", 1.0), (4, 5, 5)),
+        tree_node(2, ("never supplied", 1.0), (6, 3, 3)),
+        *(tree_node(i, value=-i / 10) for i in range(3, 7)),
+    ]
     cases = [(None, "A", -0.3), (0.5, None, -0.4), (0.5, "O'X", -0.5), (1.0, "A", -0.6)]
     rows = small_frame(spark, cases, "temp_c double, airport_code string")
-    assert_rows(saved.predict(rows), cases)
+    assert_rows(SavedModel(pa.Table.from_pylist(nodes)).predict(rows), cases)
+
+
+def test_a_tree_with_a_loop_is_refused():
+    with pytest.raises(GroundstopError, match="never reaches a leaf"):
+        SavedModel(pa.Table.from_pylist([tree_node(0, ("hour", 1.0), (0, 1, 1)), tree_node(1)]))
 
 
 def test_predictions_are_scaled_by_the_train_labels(spark, data_dir, data, tmp_path):
@@ -191,18 +224,22 @@ def test_tuning_picks_the_lowest_error(spark, data_dir):
     assert best.rmse == min(row.rmse for row in grid) < best.baseline_rmse
 
 
-def test_airport_models_beat_their_means(spark, data_dir):
-    predicted = training.train_per_airport(spark, data_dir)
-    assert error(predicted) < error(predicted, "baseline_prediction")
+def test_airport_models_beat_their_means(spark, data_dir, data):
+    predicted, expected = training.train_per_airport(spark, data_dir), []
+    for code, hours in groupby(rows_of(data.rows, *AIRPORT_HOUR, LABEL), itemgetter(0)):
+        labels = [label for *_, label in hours]
+        expected.append((code, len(labels) * 4 // 5, np.mean(labels[: len(labels) * 4 // 5])))
+    assert_rows(predicted.select("airport_code", "n_train", "baseline_prediction").distinct(), expected)
+    for rows in (predicted, predicted.where("n_train >= 1500")):
+        assert error(rows) < error(rows, "baseline_prediction")
 
 
-@pytest.mark.parametrize("max_task_rows", [10, 9], ids=["in a task", "on the cluster"])
-def test_each_airport_learns_from_its_own_earlier_hours(spark, max_task_rows):
+def test_each_airport_learns_from_its_own_earlier_hours(spark):
     rows = [("A", at(i), 0.0, 1.0 if i < 8 else 50.0) for i in range(10)] + [("B", at(0), 0.0, 7.0)]
     table = small_frame(
         spark, rows[::-1], f"airport_code string, hour_ts timestamp_ntz, x double, {LABEL} double"
     )
-    assert rows_of(predict_per_airport(table, ["x"], SHORT.boosting, 0.8, max_task_rows)) == [
+    assert rows_of(predict_per_airport(table, ["x"], SHORT.boosting, 0.8)) == [
         ("A", at(8), 8, 50.0, 1.0, 1.0),
         ("A", at(9), 8, 50.0, 1.0, 1.0),
         ("B", at(0), 0, 7.0, None, None),

@@ -53,7 +53,6 @@ def test_fill_and_windows_share_one_shuffle(spark, small_dir, explain):
     [
         weather.decode_observations,
         flights.schedule_times,
-        scoring.score_scenarios,
         scoring.align_features,
         history.severity_bands,
     ],
@@ -63,9 +62,10 @@ def test_row_by_row_jobs_need_neither_a_shuffle_nor_python(spark, small_dir, exp
     assert shuffles(plan) == 0 and "Python" not in plan
 
 
-def test_a_filter_on_the_band_does_not_copy_the_trees(spark, small_dir, explain):
+def test_scoring_walks_the_trees_once_without_a_shuffle(spark, small_dir, explain):
     severe = scoring.score_scenarios(spark, small_dir).where("band = 'severe'")
-    assert explain(severe).count("aggregate(") == 1
+    plan = explain(severe)
+    assert plan.count("ArrowEvalPython") == plan.count("Python") == 1 and shuffles(plan) == 0
 
 
 def test_the_split_does_not_sort_the_training_rows(spark, small_dir, explain):
