@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,16 @@ from groundstop.config import DEFAULTS, Settings
 from groundstop.functions.times import time_literal
 from groundstop.operators import stations
 from groundstop.plans.inputs import Inputs
+from groundstop.plans.weather import clean_weather
 from groundstop.session import output_folder
-from groundstop.sources import landing, schemas
+from groundstop.sources import downloads, landing, schemas
 from groundstop.sources.folders import list_files
 from groundstop.sources.tables import csv_path, has_table, write_csv, write_table
+from groundstop.sources.weather_files import landing_folder
+
+log = logging.getLogger(__name__)
+
+DOWNLOAD_LOG = "download_log"
 
 
 def _station_list(inputs: Inputs) -> DataFrame:
@@ -29,14 +36,10 @@ def _manifest(inputs: Inputs, station_list: DataFrame | None = None) -> DataFram
 
 def _landed(inputs: Inputs) -> DataFrame:
     if inputs.settings.from_files:
-        return list_files(inputs.spark, _landing_folder(inputs.data_dir))
+        return list_files(inputs.spark, landing_folder(inputs.data_dir))
     return inputs.table(schemas.OBSERVATIONS).select(F.col("source_file").alias("file_name"))
 
 
-def _landing_folder(parent: str) -> str:
-    return f"{parent}/{schemas.WEATHER_FILES.name}"
-
-
 def prepare_stations(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -80,21 +83,41 @@ def ingestion_status(
 def download_station_files(
     spark: SparkSession,
     data_dir: str,
-    source_url: str,
     out_dir: str | None = None,
     settings: Settings = DEFAULTS,
+    station_list: DataFrame | None = None,
 ) -> DataFrame:
     """Fetch the missing airport-years into `<out_dir>/weather_files`; one log row for each.
 
-    If a station's file cannot be had, the airport's next station is tried. The `remote_files`
-    table is optional here: it only saves asking for files that the source does not have.
+    The source is the setting `source_url`, or else the answers recorded in `remote_responses`. If
+    a station's file cannot be had, the airport's next station is tried. The `remote_files` table
+    is optional here: it only saves asking for files that the source does not have.
     """
     inputs, folder = Inputs(spark, data_dir, settings), output_folder(spark, out_dir)
     is_listed = has_table(spark, data_dir, schemas.REMOTE_FILES)
     offered = inputs.table(schemas.REMOTE_FILES) if is_listed else None
-    manifest = stations.fetch_manifest(_station_list(inputs), offered, settings.years)
-    pending = stations.pending_files(manifest, _landed(inputs))
-    return landing.download_files(pending, source_url, _landing_folder(folder))
+    station_list = _station_list(inputs) if station_list is None else station_list
+    manifest = stations.fetch_manifest(station_list, offered, settings.years)
+    pending, target = stations.pending_files(manifest, _landed(inputs)), landing_folder(folder)
+    if settings.source_url is None:
+        fetched = downloads.from_recorded(pending, inputs.table(schemas.REMOTE_RESPONSES), target)
+    else:
+        connections = settings.download_connections
+        fetched = downloads.from_url(pending, settings.source_url, target, connections)
+    stored = write_table(fetched, folder, DOWNLOAD_LOG)
+    if n_failed := stored.where("outcome = 'failed'").count():
+        log.warning("No station answered for %d airport-years; see %s.", n_failed, DOWNLOAD_LOG)
+    return stored
+
+
+def backfill_weather(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Download the missing airport-years, and clean them together with what had landed before."""
+    folder = output_folder(spark, out_dir)
+    station_list = prepare_stations(spark, data_dir, folder, settings)
+    download_station_files(spark, data_dir, folder, settings, station_list)
+    return clean_weather(spark, data_dir, folder, settings, downloaded=landing_folder(folder))
 
 
 def land_weather_files(
@@ -109,6 +132,6 @@ def land_weather_files(
     deliveries. `outcome` says whether that one 'landed' a file or 'skipped' it as already there.
     """
     deliveries = Inputs(spark, data_dir).weather_files()
-    folder = _landing_folder(output_folder(spark, out_dir))
+    folder = landing_folder(output_folder(spark, out_dir))
     landing.land_files(deliveries.where(F.col("received_at") < time_literal(backlog_end)), folder)
     return landing.read_back(landing.land_files(deliveries, folder), folder)

@@ -43,6 +43,27 @@ SELECT icao, data_year, coalesce(n, 0) AS n_reports, n_stations, n_available,
 FROM supply LEFT JOIN landed ON source_file = icao || '_' || data_year || '.csv'
 """
 
+DOWNLOAD_LOG = f"""
+WITH requests AS (
+    SELECT target_file, remote_path,
+           row_number() OVER (PARTITION BY target_file ORDER BY min(attempt_no)) AS turn
+    FROM ({FETCH_MANIFEST})
+    WHERE is_available AND target_file NOT IN (SELECT source_file FROM observations)
+    GROUP BY target_file, remote_path
+),
+made AS (
+    SELECT *, http_status IS NOT DISTINCT FROM 200 AS is_ok
+    FROM requests LEFT JOIN remote_responses USING (remote_path)
+    QUALIFY turn <= coalesce(min(turn) FILTER (is_ok) OVER (PARTITION BY target_file), turn)
+)
+SELECT target_file, if(bool_or(is_ok), 'downloaded', 'failed') AS outcome,
+       count(*)::INT AS n_attempts, max(remote_path) FILTER (is_ok) AS remote_path,
+       max(octet_length(file_bytes)) FILTER (is_ok) AS size_bytes,
+       arg_max(remote_path || ': ' || coalesce('HTTP ' || http_status, 'no answer'), turn)
+           FILTER (NOT is_ok) AS last_error
+FROM made GROUP BY target_file
+"""
+
 LANDED_FILES = """
 SELECT file_name, if(received_at < TIMESTAMP '2024-01-01', 'skipped', 'landed') AS outcome,
        octet_length(file_bytes) AS size_bytes, sha256(file_bytes) AS sha256

@@ -3,29 +3,35 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from groundstop.columns import FEATURES, INTERACTIONS, STATION_HOUR, WEATHER
 from groundstop.config import DEFAULTS, Settings, SplitRule
 from groundstop.functions.times import calendar_features
-from groundstop.models.base import Model
-from groundstop.models.boosting import DisruptionModel
+from groundstop.models.boosting import LabelSummary, read_description
 from groundstop.models.tree_tables import SavedModel
 from groundstop.operators import flights, impact, index, training, weather
 from groundstop.operators.decode import decode_observations
 from groundstop.session import checkpoint, concurrently, small_frame
-from groundstop.sources import folders, schemas
+from groundstop.sources import folders, schemas, storage
+from groundstop.sources.delimited import Scan
 from groundstop.sources.flight_archives import FLIGHT_ARCHIVE, scan_flight_archives
 from groundstop.sources.tables import has_table, read_table
-from groundstop.sources.weather_files import WEATHER_FILE, scan_weather_files
+from groundstop.sources.weather_files import WEATHER_FILE, landing_folder, scan_weather_files
 
 
 class Inputs:
     """Reads the tables of `data_dir` and builds on them. Nothing is kept between jobs."""
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS):
+        if settings.scale_from_model:
+            labels = LabelSummary(**read_description(spark, settings.trained_model)["labels"])
+            scale = replace(settings.scale, low=labels.low, high=labels.high)
+            settings = replace(settings, scale=scale)
         self.spark, self.data_dir, self.settings = spark, data_dir, settings
 
     def table(self, table: schemas.Table) -> DataFrame:
@@ -56,20 +62,39 @@ class Inputs:
             return scan_flight_archives(FLIGHT_ARCHIVE.require(self.flight_archives())).records
         return self.table(schemas.FLIGHTS)
 
+    def scan_own_flights(self, archives: DataFrame) -> Scan:
+        """The carrier's departures from the target airports in raw archives."""
+        return scan_flight_archives(archives, self.targets, self.settings.carrier)
+
     def history(self, with_line_no: bool = False) -> DataFrame:
         """The stored scores: `score_history`, or else the predictions that training has written."""
         tables = (schemas.SCORE_HISTORY, schemas.PREDICTIONS)
         table = next((t for t in tables if has_table(self.spark, self.data_dir, t)), tables[0])
         return self.table(table if with_line_no else table.without("line_no"))
 
-    def saved_model(self) -> Model:
-        if self.settings.trained_model:
-            return DisruptionModel.load(self.spark, self.settings.trained_model)
-        return SavedModel.load(self.spark, self.data_dir)
+    def model_folder(self) -> str:
+        """The folder with the tables of the model to score with."""
+        if not self.settings.trained_model:
+            return self.data_dir
+        read_description(self.spark, self.settings.trained_model)
+        return self.settings.trained_model
+
+    def saved_model(self) -> SavedModel:
+        return SavedModel.load(self.spark, self.model_folder(), self.settings.max_model_nodes)
 
     def decoded(self) -> DataFrame:
         return decode_observations(self.raw_reports(), self.settings.precip_cap_mm)
 
+    def decoded_with(self, downloaded: str) -> DataFrame:
+        """The decoded reports and those of a further folder of files, which are `is_downloaded`."""
+        files = folders.read_folder(self.spark, downloaded, WEATHER_FILE.pattern)
+        added = decode_observations(scan_weather_files(files).records, self.settings.precip_cap_mm)
+        added = added.withColumn("is_downloaded", F.lit(True))
+        own, other = (storage.qualified(self.spark, f) for f in (landing_folder(self.data_dir), downloaded))
+        if self.settings.from_files and own == other:
+            return added
+        return added.unionByName(self.decoded(), allowMissingColumns=True)
+
     def hourly_weather(self) -> DataFrame:
         return weather.hourly_weather(self.decoded())
 
@@ -82,6 +107,8 @@ class Inputs:
         return weather.with_features(self.cleaned_weather(), self.settings.code_rule)
 
     def filtered_flights(self) -> DataFrame:
+        if self.settings.from_files:
+            return self.scan_own_flights(FLIGHT_ARCHIVE.require(self.flight_archives())).records
         return flights.filter_flights(self.raw_flights(), self.targets, self.settings.carrier)
 
     def flight_metrics(self) -> DataFrame:

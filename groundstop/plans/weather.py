@@ -31,18 +31,32 @@ def hourly_weather(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 
 def clean_weather(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    downloaded: str | None = None,
 ) -> DataFrame:
-    """Decode the reports, average them per airport-hour, fill forward and store the result."""
-    reports = weather.with_report_hour(Inputs(spark, data_dir, settings).decoded())
+    """Decode the reports, average them per airport-hour, fill forward and store the result.
+
+    `downloaded` names a folder of further raw files. The hours then also tell their `n_reports`,
+    and how many of those are from that folder, as `n_downloaded`.
+    """
+    inputs = Inputs(spark, data_dir, settings)
+    n_reports, *means = weather.WEATHER_ROLLUP.averages()
+    if downloaded:
+        decoded = inputs.decoded_with(downloaded)
+        means.insert(0, F.count_if("is_downloaded").alias("n_downloaded"))
+    else:
+        decoded = inputs.decoded()
     # Reports without a time form one group per airport, which saves a second scan to count them.
-    groups = checkpoint(reports.groupBy(*STATION_HOUR).agg(*weather.WEATHER_ROLLUP.averages()))
+    groups = checkpoint(weather.with_report_hour(decoded).groupBy(*STATION_HOUR).agg(n_reports, *means))
     (n_untimed,) = groups.where(F.isnull("hour_ts")).agg(F.sum("n_reports")).first()
     level = logging.WARNING if n_untimed else logging.INFO
     log.log(level, "Left out %d weather reports without a valid time.", n_untimed or 0)
 
-    hourly = groups.where(F.isnotnull("hour_ts")).drop("n_reports")
-    cleaned = weather.fill_weather(hourly, settings.fill_scope)
+    hourly = groups if downloaded else groups.drop("n_reports")
+    cleaned = weather.fill_weather(hourly.where(F.isnotnull("hour_ts")), settings.fill_scope)
     return tables.write_table(cleaned, output_folder(spark, out_dir), CLEAN_WEATHER.name)
 
 

@@ -11,10 +11,11 @@ import codecs
 import csv
 import io
 import logging
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
+from itertools import chain, islice, repeat
 from operator import itemgetter
 from typing import BinaryIO
 from uuid import UUID
@@ -31,6 +32,11 @@ from groundstop.sources.folders import spread
 log = logging.getLogger(__name__)
 
 _BYTE_ORDER_MARK = codecs.BOM_UTF8.decode()
+# Python's reader would end a line at a lone CR. Surrogates can stand in, as UTF-8 never has them.
+_LONE_RETURN = re.compile("\r(?!\n)")
+_RETURN_MASK, _END_MARK = "\ud800", "\ud801"
+_STRETCH_CHARS = 1 << 18
+_BLOCK_RECORDS = 500
 _ROWS_PER_BATCH = 10_000
 _MAX_CELL_CHARS = 2**31 - 1
 _VERDICT = {
@@ -40,6 +46,8 @@ _VERDICT = {
     "missing_columns": pa.string(),
 }
 
+Block = list[list[str]]
+
 
 class Rejected(Exception):
     """A file cannot be loaded. The argument is the reason."""
@@ -54,14 +62,14 @@ class FileFormat:
         pattern: The names of finished files.
         cells: The output column for each header name of interest.
         required: The header names without which a file is rejected.
-        read: Turns a file's bytes into its records, header first, or raises `Rejected`.
+        read: Turns a file's bytes into blocks of records, header first, or raises `Rejected`.
     """
 
     label: str
     pattern: str
     cells: Mapping[str, str]
     required: tuple[str, ...]
-    read: Callable[[bytes], Iterator[list[str]]]
+    read: Callable[[bytes], Iterator[Block]]
 
     def require(self, files: DataFrame) -> DataFrame:
         """The files, provided that there is at least one."""
@@ -78,58 +86,72 @@ class Scan:
     verdicts: DataFrame
 
 
-def csv_records(stream: BinaryIO) -> Iterator[list[str]]:
-    """The non-blank records of UTF-8 CSV. Raises `csv.Error` if it ends inside a quoted cell."""
+def csv_blocks(stream: BinaryIO) -> Iterator[Block]:
+    """The non-blank records of UTF-8 CSV, in non-empty blocks. Lines end in LF or CRLF.
+
+    Raises `csv.Error` if the text ends inside a quoted cell.
+    """
     csv.field_size_limit(_MAX_CELL_CHARS)
-    ran_out = False
-
-    def lines() -> Iterator[str]:
-        nonlocal ran_out
-        text = io.TextIOWrapper(stream, encoding="utf-8", newline="")
-        yield text.readline().removeprefix(_BYTE_ORDER_MARK)
-        yield from text
-        ran_out = True
-
-    for record in csv.reader(lines()):
-        # The reader asks for another line in mid-record only while a quote is open.
-        if ran_out:
+    has_lone_returns = False
+
+    def stretches() -> Iterator[Iterable[str]]:
+        nonlocal has_lone_returns
+        text, mark = io.TextIOWrapper(stream, encoding="utf-8", newline="\n"), _BYTE_ORDER_MARK
+        while stretch := text.read(_STRETCH_CHARS) + text.readline():
+            stretch, n_masked = _LONE_RETURN.subn(_RETURN_MASK, stretch.removeprefix(mark))
+            has_lone_returns, mark = has_lone_returns or n_masked > 0, ""
+            yield io.StringIO(stretch, newline="\n")
+        yield [f"{_END_MARK},{_END_MARK}"]
+
+    records = filter(None, csv.reader(chain.from_iterable(stretches())))
+    while block := list(islice(records, _BLOCK_RECORDS)):
+        # The end marks are a record of their own, unless an open quote has swallowed them.
+        if block[-1][-1].endswith(_END_MARK) and block.pop() != [_END_MARK, _END_MARK]:
             raise csv.Error("the text ends inside a quoted cell")
-        if record:
-            yield record
+        if has_lone_returns:
+            block = [[cell.replace(_RETURN_MASK, "\r") for cell in record] for record in block]
+        if block:
+            yield block
 
 
-def _file_rows(name: str, content: bytes, kind: FileFormat, wanted: list[str]) -> Iterator[tuple]:
-    """A row for each record of a file, if any cells are wanted, and then one for its verdict."""
-    verdict, record_no = {}, 0
+def _file_columns(content: bytes, kind: FileFormat, wanted: list[str]) -> Iterator[dict]:
+    """The wanted cells of each block of a file's records, by column, and then the file's verdict."""
+    verdict = {"n_records": 0}
     try:
-        records = kind.read(content)
-        header = verdict["header"] = next(records)
+        blocks = kind.read(content)
+        header, *first_block = next(blocks)
+        verdict["header"] = header
         missing = [column for column in kind.required if column not in header]
-        if missing or not wanted:
-            record_no = sum(1 for _ in records)
-        else:
-            padding = [None] * len(header)
-            pick = itemgetter(*(header.index(cell) if cell in header else -1 for cell in wanted))
-            for record_no, record in enumerate(records, 1):
-                yield (name, record_no, None, *pick(record + padding))
+        places = {kind.cells[cell]: header.index(cell) for cell in wanted if cell in header}
+        for block in filter(None, chain([first_block], blocks)):
+            before = verdict["n_records"]
+            verdict["n_records"] += len(block)
+            if places and not missing:
+                if min(map(len, block)) < len(header):
+                    block = [record + [""] * len(header) for record in block]
+                cells = {name: map(itemgetter(place), block) for name, place in places.items()}
+                yield {"record_no": range(before + 1, before + 1 + len(block)), **cells}
         if missing:
             verdict.update(reason="missing_column", missing_columns=",".join(missing))
     except Rejected as rejection:
         verdict["reason"] = str(rejection)
-    yield (name, None, {**verdict, "n_records": record_no}, *[None] * len(wanted))
+    yield {"record_no": [None], "verdict": [verdict]}
 
 
 def _scan_batches(
     batches: Iterable[pa.RecordBatch], kind: FileFormat, wanted: list[str], schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    rows = (
-        row
-        for batch in batches
-        for name, content in zip(*batch.columns)
-        for row in _file_rows(name.as_py(), content.as_py(), kind, wanted)
-    )
-    while chunk := list(islice(rows, _ROWS_PER_BATCH)):
-        yield pa.record_batch(list(zip(*chunk)), schema=schema)
+    pending = {column: [] for column in schema.names}
+    for name, content in (file for batch in batches for file in zip(*batch.columns)):
+        for columns in _file_columns(content.as_py(), kind, wanted):
+            n_rows = len(columns["record_no"])
+            columns["file_name"] = repeat(name.as_py(), n_rows)
+            for column, values in pending.items():
+                values.extend(columns.get(column, repeat(None, n_rows)))
+            if len(pending["file_name"]) >= _ROWS_PER_BATCH:
+                yield pa.record_batch(pending, schema=schema)
+                pending = {column: [] for column in schema.names}
+    yield pa.record_batch(pending, schema=schema)
 
 
 def _scan(files: DataFrame, kind: FileFormat, wanted: list[str]) -> DataFrame:
@@ -164,7 +186,8 @@ def scan_files(
 ) -> Scan:
     """Read the files once, report the broken ones, and leave out all of their records.
 
-    Empty cells are null. `convert` gives cells their types before they are staged in `slot`.
+    Empty cells are null. `convert` may type cells and drop records before they are staged in
+    `slot`; it has to keep the rows without a `record_no`, which hold the verdicts.
     """
     rows = _scan(files, kind, list(kind.cells)).replace("", None, list(kind.cells.values()))
     rows = stage(convert(rows) if convert else rows, slot)

@@ -11,23 +11,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundstop.functions.numbers import finite, lenient_number, whole_number
-from groundstop.operators.flights import FLIGHT_COLUMNS, OUTCOMES, REPORTED_COLUMNS
-from groundstop.sources.delimited import FileFormat, Rejected, Scan, csv_records, scan_files
+from groundstop.operators.flights import FLIGHT_COLUMNS, OUTCOMES, REPORTED_COLUMNS, target_origins
+from groundstop.session import broadcast_if_small
+from groundstop.sources.delimited import Block, FileFormat, Rejected, Scan, csv_blocks, scan_files
 
 _CELLS = {name.upper(): name for name in REPORTED_COLUMNS}
 
 
-def _member_records(archive: zipfile.ZipFile) -> Iterator[list[str]]:
+def _member_records(archive: zipfile.ZipFile) -> Iterator[Block]:
     members = archive.infolist()
     if len(members) != 1:
         raise Rejected("not_one_member")
     try:
-        records = csv_records(archive.open(members[0]))
-        header = next(records, None)
-        if header is None:
+        blocks = csv_blocks(archive.open(members[0]))
+        first = next(blocks, None)
+        if first is None:
             raise Rejected("bad_csv")
-        yield header
-        yield from records
+        yield first
+        yield from blocks
     except (UnicodeDecodeError, csv.Error) as error:
         raise Rejected("bad_csv") from error
 
@@ -42,7 +43,7 @@ def _is_sound(content: bytes) -> bool:
         return False
 
 
-def _records(content: bytes) -> Iterator[list[str]]:
+def _records(content: bytes) -> Iterator[Block]:
     if not content:
         raise Rejected("empty")
     try:
@@ -70,8 +71,24 @@ def _with_numbers(cells: DataFrame) -> DataFrame:
     return cells.withColumns(parsed).withColumns(checked)
 
 
-def scan_flight_archives(archives: DataFrame) -> Scan:
-    """The typed flights, of all carriers, in the archives that load."""
-    scan = scan_files(archives, FLIGHT_ARCHIVE, _with_numbers)
+def scan_flight_archives(
+    archives: DataFrame, targets: DataFrame | None = None, carrier: str | None = None
+) -> Scan:
+    """The typed flights in the archives that load.
+
+    Those of other airports than the `targets`, or of another `carrier`, are never stored.
+    """
+
+    def convert(cells: DataFrame) -> DataFrame:
+        is_verdict = F.isnull("record_no")
+        if carrier is not None:
+            cells = cells.where(is_verdict | (F.col("op_unique_carrier") == carrier))
+        if targets is not None:
+            origins = target_origins(targets).distinct().withColumn("is_target", F.lit(True))
+            marked = cells.join(broadcast_if_small(origins), "origin", "left")
+            cells = marked.where(is_verdict | F.col("is_target")).drop("is_target")
+        return _with_numbers(cells)
+
+    scan = scan_files(archives, FLIGHT_ARCHIVE, convert)
     flights = scan.records.withColumnRenamed("file_name", "source_file").select(*FLIGHT_COLUMNS)
     return Scan(flights, scan.verdicts)

@@ -4,20 +4,26 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
 from datetime import UTC
 from fnmatch import fnmatchcase
+from itertools import batched
 from math import inf
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from groundstop.session import broadcast_if_small, checkpoint, small_frame
+from groundstop.session import broadcast_if_small, checkpoint
 from groundstop.sources import storage
 from groundstop.sources.schemas import Table
 from groundstop.sources.tables import read_table
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING = pa.schema({"file_name": pa.string(), "received_at": pa.timestamp("us")})
+_LISTED_PER_BATCH = 10_000
 
 
 class Folder:
@@ -77,13 +83,23 @@ def spread(files: DataFrame) -> DataFrame:
 def list_files(
     spark: SparkSession, folder: str, pattern: str = "*", max_bytes: float = inf
 ) -> DataFrame:
-    """The name and arrival time of the files as they are now; no content is read."""
-    rows = [
-        (entry.base_name, entry.mtime.astimezone(UTC).replace(tzinfo=None))
-        for entry in Folder(storage.qualified(spark, folder)).listing()
-        if entry.size <= max_bytes and fnmatchcase(entry.base_name, pattern)
-    ]
-    return small_frame(spark, rows, "file_name string, received_at timestamp_ntz")
+    """The name and arrival time of the files as they are now; no content is read.
+
+    A flat folder can only be listed in one go. A task does that, and stores what it finds.
+    """
+    uri = storage.qualified(spark, folder)
+
+    def look(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (
+            (entry.base_name, entry.mtime.astimezone(UTC).replace(tzinfo=None))
+            for entry in Folder(uri).listing()
+            if entry.size <= max_bytes and fnmatchcase(entry.base_name, pattern)
+        )
+        for some in batched(rows, _LISTED_PER_BATCH):
+            yield pa.record_batch(list(zip(*some)), schema=_LISTING)
+
+    listed = from_arrow_schema(_LISTING, prefer_timestamp_ntz=True)
+    return checkpoint(spark.range(0, 1, 1, 1).mapInArrow(look, listed))
 
 
 def empty_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:

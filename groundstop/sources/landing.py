@@ -1,4 +1,4 @@
-"""Putting raw files into the landing folder, from deliveries or from the remote source.
+"""Putting delivered raw files into the landing folder.
 
 Tasks do the writing. A file appears under its name only when it is whole and is never written
 again, so a lost task or a stopped run can simply be repeated.
@@ -7,41 +7,20 @@ again, so a lost task or a stopped run can simply be repeated.
 from __future__ import annotations
 
 import hashlib
-import time
 from collections.abc import Iterable, Iterator
 from functools import partial
-from http.client import HTTPException
-from urllib.error import HTTPError
-from urllib.parse import quote
-from urllib.request import urlopen
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from groundstop.session import checkpoint
+from groundstop.session import broadcast_if_small, checkpoint
 from groundstop.sources import storage
 from groundstop.sources.folders import Folder, spread
 
-DOWNLOAD_CONNECTIONS = 8
-DOWNLOAD_TIMEOUT_SECONDS = 60
-RETRY_PAUSES_SECONDS = (1, 5)
 
-_DOWNLOAD_LOG = pa.schema(
-    {
-        "target_file": pa.string(),
-        "outcome": pa.string(),
-        "n_attempts": pa.int32(),
-        "remote_path": pa.string(),
-        "size_bytes": pa.int64(),
-        "last_error": pa.string(),
-    }
-)
-
-
-def _landing_uri(spark: SparkSession, folder: str) -> str:
+def landing_uri(spark: SparkSession, folder: str) -> str:
+    """Make the folder, and give the path by which tasks reach it."""
     storage.make_folder(spark, folder)
     return storage.qualified(spark, folder)
 
@@ -64,12 +43,13 @@ def _write_files(batches: Iterable[pa.RecordBatch], uri: str) -> Iterator[pa.Rec
 
 def land_files(deliveries: DataFrame, folder: str) -> DataFrame:
     """Write the deliveries that the folder lacks; each `outcome` is 'landed' or 'skipped'."""
-    uri = _landing_uri(deliveries.sparkSession, folder)
+    uri = landing_uri(deliveries.sparkSession, folder)
     look, write = partial(_look_for_files, uri=uri), partial(_write_files, uri=uri)
     names, contents = deliveries.select("file_name"), deliveries.select("file_name", "file_bytes")
     # Settled beforehand, or a repeated task would take its own files for an earlier run's.
     outcomes = checkpoint(names.mapInArrow(look, "file_name string, outcome string"))
-    spread(contents).mapInArrow(write, "file_name string").count()
+    lacking = broadcast_if_small(outcomes.where("outcome = 'landed'"))
+    spread(contents.join(lacking, "file_name", "left_semi")).mapInArrow(write, "file_name string").count()
     return outcomes
 
 
@@ -89,77 +69,3 @@ def read_back(files: DataFrame, folder: str) -> DataFrame:
     task = partial(_read_files, uri=storage.qualified(files.sparkSession, folder))
     added = StructType.fromDDL("size_bytes bigint, sha256 string")
     return files.mapInArrow(task, StructType([*files.schema, *added]))
-
-
-def _is_transient(error: Exception) -> bool:
-    if isinstance(error, HTTPError):
-        return error.code == 429 or error.code >= 500
-    cause = getattr(error, "reason", error)
-    return isinstance(cause, (ConnectionError, TimeoutError, HTTPException))
-
-
-def _describe(error: Exception) -> str:
-    if isinstance(error, HTTPError):
-        return f"HTTP {error.code}"
-    return type(getattr(error, "reason", error)).__name__
-
-
-def fetch(url: str) -> bytes:
-    """The bytes at a URL. Busy servers and broken connections are tried again after a pause."""
-    pauses = list(RETRY_PAUSES_SECONDS)
-    while True:
-        try:
-            with urlopen(url, timeout=DOWNLOAD_TIMEOUT_SECONDS) as response:
-                return response.read()
-        except (OSError, HTTPException) as error:
-            if not pauses or not _is_transient(error):
-                raise
-            time.sleep(pauses.pop(0))
-
-
-def _download(folder: Folder, base_url: str, target: str, candidates: list[str]) -> dict:
-    if folder.has(target):
-        return {"outcome": "skipped", "n_attempts": 0}
-    last_error = None
-    for attempt, path in enumerate(candidates, 1):
-        try:
-            content = fetch(f"{base_url.rstrip('/')}/{quote(path)}")
-        except (OSError, HTTPException) as error:
-            last_error = f"{path}: {_describe(error)}"
-            continue
-        folder.add(target, content)
-        found = {"remote_path": path, "size_bytes": len(content)}
-        return {"outcome": "downloaded", "n_attempts": attempt, "last_error": last_error, **found}
-    return {"outcome": "failed", "n_attempts": len(candidates), "last_error": last_error}
-
-
-def _download_files(
-    batches: Iterable[pa.RecordBatch], uri: str, base_url: str
-) -> Iterator[pa.RecordBatch]:
-    folder = Folder(uri)
-    for batch in batches:
-        entries = [
-            {"target_file": target, **_download(folder, base_url, target, candidates)}
-            for target, candidates in zip(*batch.to_pydict().values())
-        ]
-        yield pa.RecordBatch.from_pylist(entries, _DOWNLOAD_LOG)
-
-
-def download_files(
-    pending: DataFrame, base_url: str, folder: str, connections: int = DOWNLOAD_CONNECTIONS
-) -> DataFrame:
-    """Fetch each pending target from the first of its candidates that answers; returns a log.
-
-    `connections` is the number of tasks, and so the most requests that the source sees at once.
-    """
-    in_order = F.array_sort(F.collect_list(F.struct("attempt_no", "remote_path")))
-    targets = (
-        pending.groupBy("target_file", "remote_path")
-        .agg(F.min("attempt_no").alias("attempt_no"))
-        .repartition(connections, "target_file")
-        .groupBy("target_file")
-        .agg(in_order["remote_path"].alias("candidates"))
-    )
-    uri = _landing_uri(pending.sparkSession, folder)
-    task = partial(_download_files, uri=uri, base_url=base_url)
-    return checkpoint(targets.mapInArrow(task, from_arrow_schema(_DOWNLOAD_LOG)))

@@ -63,6 +63,7 @@ OBSERVATIONS = Table(
         **_RECEIVED,
     },
     defaults=dict.fromkeys(("dew", "cig", "aa1", "aw1", "received_at")),
+    has_free_text=True,
 )
 WEATHER_FILES = Table("weather_files", _PACKED_FILES)
 FLIGHT_ARCHIVES = Table("flight_archives", _PACKED_FILES)
@@ -102,6 +103,9 @@ STATIONS = Table(
     has_free_text=True,
 )
 REMOTE_FILES = Table("remote_files", {"remote_path": "string"})
+REMOTE_RESPONSES = Table(
+    "remote_responses", {"remote_path": "string", "http_status": "int", "file_bytes": "binary"}
+)
 MODEL_FEATURES = Table("model_features", {"feature_name": "string", "feature_pos": "bigint"})
 MODEL_NODES = Table(
     "model_nodes",

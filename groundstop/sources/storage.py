@@ -24,6 +24,12 @@ def has_files(spark: SparkSession, folder: str) -> bool:
     return file_system.exists(location) and file_system.listStatusIterator(location).hasNext()
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The entries of a bookkeeping folder, which has only a few."""
+    file_system, location = resolve(spark, folder)
+    return [status.getPath().getName() for status in file_system.listStatus(location)]
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme, which means the same on every executor."""
     file_system, location = resolve(spark, path)

@@ -76,9 +76,12 @@ def with_file_order(scan: DataFrame, name: str) -> DataFrame:
     return number_runs(scan, blocks, name)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, has_free_text: bool = False
+) -> DataFrame:
     """An export of `write_csv`, whose header has to match the schema."""
-    return spark.read.options(**_CSV_DIALECT).csv(path, schema, enforceSchema=False)
+    reader = spark.read.options(**_CSV_DIALECT)
+    return reader.csv(path, schema, enforceSchema=False, multiLine=has_free_text)
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -13,23 +13,25 @@ from pyspark.sql import functions as F
 from groundstop.functions.codes import file_name_key, names_where
 from groundstop.operators.decode import CELLS, OPTIONAL_CELLS
 from groundstop.sources.delimited import (
+    Block,
     FileFormat,
     Rejected,
     Scan,
-    csv_records,
+    csv_blocks,
     inspect_files,
     scan_files,
 )
+from groundstop.sources.schemas import WEATHER_FILES
 
 
-def _records(content: bytes) -> Iterator[list[str]]:
+def _records(content: bytes) -> Iterator[Block]:
     width = 0
     try:
-        for record in csv_records(io.BytesIO(content)):
-            width = width or len(record)
-            if len(record) > width:
+        for block in csv_blocks(io.BytesIO(content)):
+            width = width or len(block[0])
+            if max(map(len, block)) > width:
                 raise Rejected("unreadable")
-            yield record
+            yield block
     except (UnicodeDecodeError, csv.Error) as error:
         raise Rejected("unreadable") from error
     if not width:
@@ -45,6 +47,11 @@ WEATHER_FILE = FileFormat(
 )
 
 
+def landing_folder(parent: str) -> str:
+    """Where raw weather files lie in an input or output folder."""
+    return f"{parent}/{WEATHER_FILES.name}"
+
+
 def scan_weather_files(files: DataFrame, slot: UUID | None = None) -> Scan:
     """The raw reports of the files that load, tagged with their `icao`."""
     scan = scan_files(files, WEATHER_FILE, slot=slot)

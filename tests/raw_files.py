@@ -15,7 +15,7 @@ FLIGHT_COLUMNS = (
     "DIVERTED",
 )
 
-_CELL = re.compile(r'(?:"((?:[^"]|"")*+)"|(?!"))([^,\r\n]*)(,|\r\n|\r|\n)')
+_CELL = re.compile(r'(?:"((?:[^"]|"")*+)"|(?!"))([^,\n]*?)(,|\r\n|\n|\Z)')
 
 
 def zipped(*members: bytes, compression: int = zipfile.ZIP_DEFLATED) -> bytes:
@@ -29,11 +29,11 @@ def zipped(*members: bytes, compression: int = zipfile.ZIP_DEFLATED) -> bytes:
 def split_records(content: bytes) -> list[list[str]] | None:
     """The records of a CSV file, or None if it is not UTF-8 or ends inside quotes."""
     try:
-        text = content.decode().removeprefix("\N{BYTE ORDER MARK}") + "\n"
+        text = content.decode().removeprefix("\N{BYTE ORDER MARK}")
     except UnicodeDecodeError:
         return None
     records, cells, position = [], [], 0
-    while position < len(text):
+    while position < len(text) or cells:
         match = _CELL.match(text, position)
         if not match:
             return None

@@ -5,6 +5,7 @@ import io
 import zipfile
 from fnmatch import fnmatchcase
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,8 +16,9 @@ from groundstop.operators import flights, weather
 from groundstop.operators.decode import decode_observations
 from groundstop.plans import files, streams, upkeep
 from groundstop.plans.inputs import Inputs
-from groundstop.session import small_frame
-from groundstop.sources.delimited import csv_records
+from groundstop.session import small_frame, stage
+from groundstop.sources import delimited
+from groundstop.sources.delimited import csv_blocks
 from groundstop.sources.schemas import FILTERED_FLIGHTS, schema_of
 from tests import raw_files
 from tests.raw_files import zipped
@@ -25,7 +27,7 @@ from tests.support import assert_rows, assert_same_table, rows_of
 HEADER = b"DATE,TMP,WND,VIS\n"
 FLIGHT_HEADER = ",".join(raw_files.FLIGHT_COLUMNS).encode() + b"\n"
 FLIGHT = b"2022-01-05,WN,AAA,0630,-4.00,0.00,0.00\n"
-CSV_PIECES = [b'"', b",", b"\n", b"\r\n", b"a", b" ", b"\xef\xbb\xbf", b"\xff"]
+CSV_PIECES = [b'"', b",", b"\n", b"\r\n", b"\r", b"a", b" ", b"\xef\xbb\xbf", b"\xff"]
 ONE_AIRPORT = Settings(airports=("KAAA",))
 
 
@@ -41,7 +43,7 @@ def folder_with(tmp_path, name: str, contents: dict[str, bytes]) -> str:
 def test_records_agree_with_a_separate_reader(pieces):
     content = b"".join(pieces)
     try:
-        found = list(csv_records(io.BytesIO(content)))
+        found = [record for block in csv_blocks(io.BytesIO(content)) for record in block]
     except (csv.Error, UnicodeDecodeError):
         found = None
     assert found == raw_files.split_records(content)
@@ -64,6 +66,38 @@ def test_each_weather_file_is_read_by_its_own_header(spark, tmp_path):
     ]
 
 
+def test_a_lone_carriage_return_stays_in_its_cell(spark, tmp_path):
+    contents = {"KAAA_1.csv": HEADER + b'd,a\rb,"c\rd",v\r\ne,"t"\r,w,v\r'}
+    found = files.read_weather_files(spark, folder_with(tmp_path, "weather_files", contents))
+    assert rows_of(found, "record_no", "obs_date", "tmp", "wnd", "vis") == [
+        (1, "d", "a\rb", "c\rd", "v"),
+        (2, "e", "t\r", "w", "v\r"),
+    ]
+
+
+@pytest.mark.parametrize("n_records", [499, 500, 501, 100_000])
+def test_records_are_whole_across_blocks(n_records):
+    content = b'\xef\xbb\xbf' + b'\xef\xbb\xbf,"a\r\nb"\r\n' * n_records
+    found = [record for block in csv_blocks(io.BytesIO(content)) for record in block]
+    assert found == [["\N{BYTE ORDER MARK}", "a\r\nb"]] * n_records
+
+
+def test_observations_as_csv_keep_their_rows_despite_line_breaks(spark, small_dir, tmp_path):
+    stored = pq.read_table(f"{small_dir}/observations.parquet").to_pandas()
+    stored.loc[::7, "rem"] = 'first line\nKXXX_1.csv,"second" line'
+    stored.to_csv(tmp_path / "observations.csv", index=False)
+    assert_same_table(Inputs(spark, str(tmp_path)).decoded(), Inputs(spark, small_dir).decoded())
+
+
+def test_other_carriers_and_airports_are_never_staged(spark, tmp_path, monkeypatch):
+    staged = []
+    monkeypatch.setattr(delimited, "stage", lambda rows, slot: staged.append(rows) or stage(rows))
+    text = FLIGHT_HEADER + FLIGHT + FLIGHT.replace(b"WN", b"4Q") + FLIGHT.replace(b"AAA", b"BBB")
+    folder = folder_with(tmp_path, "flight_archives", {"T_ONTIME_REPORTING_1.zip": zipped(text)})
+    files.load_flights(spark, folder, settings=ONE_AIRPORT)
+    assert rows_of(*staged, "op_unique_carrier", "origin") == [(None, None), ("WN", "AAA")]
+
+
 def test_broken_weather_files_are_reported_and_add_nothing(spark, tmp_path, caplog):
     good_start = HEADER + b"d,t,w,v\n" * 25_000
     cases = {

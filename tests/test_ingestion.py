@@ -1,17 +1,21 @@
 """From a CSV catalogue to landed files. The stations and their files are made up."""
 
 import io
+from dataclasses import replace
 from hashlib import sha256
 from urllib.error import HTTPError, URLError
+from urllib.response import addinfourl
 
 import pytest
 
 from groundstop.config import Settings
-from groundstop.plans import ingestion
+from groundstop.errors import GroundstopError
+from groundstop.plans import ingestion, pipeline
 from groundstop.session import small_frame
-from groundstop.sources import landing
+from groundstop.sources import downloads, landing
 from groundstop.sources.folders import Folder
-from tests.support import rows_of
+from groundstop.sources.schemas import OBSERVATIONS, REMOTE_RESPONSES
+from tests.support import at, report, rows_of, write_input
 
 CATALOGUE = """USAF,WBAN,STATION NAME,CTRY,ICAO
 900000,1,"NO FILE, ""OLD""
@@ -26,6 +30,10 @@ REMOTE_FILES = "remote_path\n2022/01234503927.csv\n2022/00000299999.csv\n2022/00
 SETTINGS = Settings(airports=("KAAA", "KBBB"), years=(2022,), from_files=True)
 
 
+def from_source(url: str) -> Settings:
+    return replace(SETTINGS, source_url=url)
+
+
 @pytest.fixture
 def folder(tmp_path):
     (tmp_path / "stations.csv").write_text(CATALOGUE)
@@ -52,7 +60,7 @@ def test_download_falls_back_to_the_next_station_and_is_not_repeated(spark, fold
     plan = ingestion.plan_ingestion(spark, folder, SETTINGS)
     assert rows_of(plan, "icao", "station_id") == [("KAAA", "01234503927"), ("KBBB", "00000400004")]
 
-    log = ingestion.download_station_files(spark, folder, source.as_uri(), folder, SETTINGS)
+    log = ingestion.download_station_files(spark, folder, folder, from_source(source.as_uri()))
     assert rows_of(log, "target_file", "outcome", "n_attempts", "remote_path") == [
         ("KAAA_2022.csv", "downloaded", 2, "2022/00000299999.csv"),
         ("KBBB_2022.csv", "failed", 1, None),
@@ -63,8 +71,8 @@ def test_download_falls_back_to_the_next_station_and_is_not_repeated(spark, fold
 
 def test_without_a_listing_every_station_is_tried(spark, folder, tmp_path):
     (tmp_path / "remote_files.csv").unlink()
-    source = (tmp_path / "nowhere").as_uri()
-    log = ingestion.download_station_files(spark, folder, source, folder, SETTINGS)
+    log = ingestion.download_station_files(spark, folder, folder, from_source(folder))
+    assert all("No such file" in error for (error,) in rows_of(log, "last_error"))
     assert rows_of(log, "target_file", "n_attempts") == [("KAAA_2022.csv", 3), ("KBBB_2022.csv", 1)]
 
 
@@ -72,19 +80,52 @@ def test_only_passing_failures_are_tried_again(monkeypatch):
     def status(code):
         return HTTPError("unused", code, "", None, None)
 
-    answers = [status(503), URLError(TimeoutError()), b"reports", status(404), b"not asked for"]
+    answers = [status(503), URLError(TimeoutError()), b"reports", status(404), b"part", b"spare"]
 
     def answer(url, timeout):
         if isinstance(next_answer := answers.pop(0), Exception):
             raise next_answer
-        return io.BytesIO(next_answer)
+        return addinfourl(io.BytesIO(next_answer), {}, url, 206 if next_answer == b"part" else 200)
 
-    monkeypatch.setattr(landing, "urlopen", answer)
-    monkeypatch.setattr(landing, "RETRY_PAUSES_SECONDS", (0, 0))
-    assert landing.fetch("unused") == b"reports"
+    monkeypatch.setattr(downloads, "urlopen", answer)
+    monkeypatch.setattr(downloads, "RETRY_PAUSES_SECONDS", (0, 0))
+    assert downloads.fetch("unused") == b"reports"
     with pytest.raises(HTTPError):
-        landing.fetch("unused")
-    assert answers == [b"not asked for"]
+        downloads.fetch("unused")
+    with pytest.raises(OSError, match="HTTP 206"):
+        downloads.fetch("unused")
+    assert answers == [b"spare"]
+
+
+def test_a_source_that_cannot_work_stops_the_job(spark, folder, tmp_path):
+    for url, message in {"gopher://host/x": "the scheme must be", f"{folder}/absent": "no folder"}.items():
+        with pytest.raises(GroundstopError, match=message):
+            ingestion.download_station_files(spark, folder, folder, from_source(url))
+    assert not (tmp_path / "weather_files").exists()
+
+
+def test_a_backfill_cleans_downloads_together_with_what_had_landed(spark, folder, tmp_path):
+    header = b"DATE,TMP,WND,VIS\n"
+    answers = {
+        "2022/01234503927.csv": (206, header + b"2022-03-13T00:10:00,999\n"),
+        "2022/00000299999.csv": (200, header + b"2022-03-13T00:10:00,300\n2022-03-13T01:00:00,70\nx\n"),
+        "2022/00000400004.csv": (200, b"<html>Down for maintenance</html>"),
+    }
+    responses = [dict(zip(REMOTE_RESPONSES.types, (path, *answer))) for path, answer in answers.items()]
+    write_input(tmp_path, REMOTE_RESPONSES, responses)
+    landed = [report("KAAA", 0, tmp="100", source_file="KAAA_2021.csv"), report("KZZZ", 0)]
+    write_input(tmp_path, OBSERVATIONS, landed)
+
+    out, settings = f"{folder}/out", replace(SETTINGS, from_files=False)
+    columns = ("icao", "hour_ts", "n_reports", "n_downloaded", "temp_c")
+    expected = [("KAAA", at(0), 2, 1, 20.0), ("KAAA", at(1), 1, 1, 7.0), ("KZZZ", at(0), 1, 0, 7.0)]
+    for outcome in ("downloaded", "skipped"):
+        assert rows_of(ingestion.backfill_weather(spark, folder, out, settings), *columns) == expected
+        assert rows_of(spark.read.parquet(f"{out}/download_log.parquet"), "outcome") == [(outcome,)] * 2
+
+    steps = ["prepare_stations", "download", "clean_weather"]
+    pipeline.run_all_steps(spark, folder, f"{folder}/steps", settings, steps)
+    assert rows_of(spark.read.parquet(f"{folder}/steps/clean_weather.parquet"), *columns) == expected
 
 
 def test_landed_files_are_never_rewritten(spark, tmp_path):
