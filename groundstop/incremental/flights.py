@@ -30,7 +30,6 @@ class MonthlyFlights:
         Only the months in which those archives have or had rows are rewritten.
         """
         table = self._table
-        table.recover()
         names = broadcast_if_small(checkpoint(archives.select("source_file").distinct()))
         incoming = filtered.join(names, "source_file", "left_semi")
         new_months = set(table.partitions_of(incoming))
@@ -43,7 +42,7 @@ class MonthlyFlights:
         if emptied:
             emptied -= set(table.partitions_of(others_in(emptied)))
         rows = others_in(old_months | new_months).unionByName(incoming)
-        table.replace(uuid.uuid4().hex, rows, sorted(emptied))
+        table.replace(uuid.uuid4().hex, rows, (old_months | new_months) - emptied, emptied)
 
     def read(self) -> DataFrame:
         """The flights with their `flight_month`."""

@@ -97,7 +97,7 @@ def stream_airport_nowcast(
 ) -> DataFrame:
     """Keep a live disruption score per airport, from its latest hours of streamed weather."""
     inputs, folder = Inputs(spark, data_dir, settings), _stream_folder(spark, out_dir, "nowcast")
-    job = NowcastStream(spark, folder, inputs.saved_model(), settings)
+    job = NowcastStream(spark, folder, inputs.saved_model(), inputs.settings)
     replay(job, inputs.table(OBSERVATIONS))
     return job.read()
 
@@ -107,6 +107,6 @@ def stream_score_scenarios(
 ) -> DataFrame:
     """Score what-if requests as they stream in, writing each answer exactly once."""
     inputs, folder = Inputs(spark, data_dir, settings), _stream_folder(spark, out_dir, "scenarios")
-    job = ScenarioStream(spark, folder, inputs.saved_model(), settings)
+    job = ScenarioStream(spark, folder, inputs.saved_model(), inputs.settings)
     replay(job, inputs.table(SCENARIOS))
     return job.read()

@@ -19,7 +19,7 @@ SELECT coalesce(strftime(hour_ts, '%Y-%m'), 'invalid') AS flight_month, count(*)
 FROM ({SCHEDULED_FLIGHTS}) WHERE is_target AND op_unique_carrier = 'WN' GROUP BY ALL
 """
 
-ARRIVAL_COMPLETENESS = f"""
+COMPLETENESS_WITHOUT_LATE_FILES = f"""
 WITH arrivals AS (
     SELECT 'weather' AS feed, icao, date_trunc('hour', observed_at) AS hour_ts, received_at
     FROM ({RECEIVED_REPORTS})

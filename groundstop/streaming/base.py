@@ -26,6 +26,9 @@ class StreamJob(ABC):
         writer = self._writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint")
         return writer.trigger(**trigger).start()
 
+    def require_open(self) -> None:
+        """Raise an error if the job takes no more rows. Most jobs always do."""
+
     @abstractmethod
     def read(self) -> DataFrame:
         """The job's output table as it stands."""

@@ -37,6 +37,10 @@ class ClosedHoursStream(StreamJob):
         """The decoded reports that missed their hour's deadline."""
         return self._appended("late_reports")
 
+    def require_open(self) -> None:
+        if storage.exists(self.spark, self._end_marker):
+            raise GroundstopError(f"The stream in {self.folder} has been finished.")
+
     def finish(self) -> None:
         """End the stream for good, and publish the hours that are still open."""
         storage.write_json(self.spark, self._end_marker, {})
@@ -49,8 +53,7 @@ class ClosedHoursStream(StreamJob):
         return timed_reports(decoded).writeStream.foreachBatch(self._process)
 
     def _process(self, reports: DataFrame, batch: int) -> None:
-        if storage.exists(self.spark, self._end_marker):
-            raise GroundstopError(f"The stream in {self.folder} has been finished.")
+        self.require_open()
         try:
             self._advance(reports.persist(), batch)
         finally:

@@ -1,7 +1,7 @@
 """Hourly tables that every row revises, however late it comes.
 
 Without a limit on lateness, a streaming aggregation could never drop state. So these jobs hold
-none: a batch is reduced to hourly totals, which are added to the months of the stored table
+none: a batch is reduced to hourly totals, which are added to the days of the stored table
 that they touch.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from groundstop.columns import AIRPORT_HOUR, LABEL
 from groundstop.config import DEFAULTS, Settings
-from groundstop.incremental.hourly import HourlyTotals, monthly_table
+from groundstop.incremental.hourly import HourlyTotals, daily_table
 from groundstop.operators.decode import decode_observations
 from groundstop.operators.flights import FLIGHT_ROLLUP, filter_flights, with_airport_hour
 from groundstop.operators.index import IndexState, apply_index
@@ -87,7 +87,7 @@ class WeatherFlightJoinStream(StreamJob):
         self._targets = targets
         self._hours = HourlyTotals(spark, f"{folder}/hours", self._SIDES)
         schema = self._paired(self._hours.table.read()).schema
-        self._pairs = monthly_table(spark, f"{folder}/pairs", schema)
+        self._pairs = daily_table(spark, f"{folder}/pairs", schema)
 
     def read(self) -> DataFrame:
         return self._pairs.read()
@@ -113,9 +113,9 @@ class WeatherFlightJoinStream(StreamJob):
             for side, rollup in enumerate(self._SIDES)
         }
         totals = checkpoint(either.totals(both, "side").withColumns(counts))
-        self._hours.add(batch, totals)
-        touched = self._hours.table.read(self._hours.table.partitions_of(totals))
-        self._pairs.replace(batch, self._paired(touched))
+        days = self._hours.table.partitions_of(totals)
+        self._hours.add(batch, totals, days)
+        self._pairs.replace(batch, self._paired(self._hours.table.read(days)))
 
     def _paired(self, hours: DataFrame) -> DataFrame:
         columns = dict.fromkeys(name for rollup in self._SIDES for name in rollup.columns)

@@ -1,14 +1,16 @@
-"""Backfilling a streaming job from stored tables, in the order in which their rows arrived."""
+"""Feeding a streaming job from stored tables, in the order in which their rows arrived."""
 
 from __future__ import annotations
 
 from datetime import timedelta
 from functools import partial
+from itertools import zip_longest
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundstop.functions.times import floor_hour, time_literal
+from groundstop.incremental.intake import Intake
 from groundstop.session import concurrently
 from groundstop.sources import storage
 from groundstop.streaming.base import StreamJob
@@ -16,49 +18,34 @@ from groundstop.streaming.base import StreamJob
 REPLAY_BATCHES = 3
 
 
-class Inbox:
-    """A folder that a stream watches, into which a table is delivered slice by slice.
-
-    The slices are consecutive hours of `received_at`, each in as many files as it needs.
-    """
-
-    def __init__(self, rows: DataFrame, folder: str, n_slices: int):
-        self._spark, self._schema = rows.sparkSession, rows.schema
-        self._waiting, self._delivered = f"{folder}/waiting", f"{folder}/delivered"
-        if not storage.exists(self._spark, self._delivered):
-            self._cut(rows, n_slices)
-            storage.make_folder(self._spark, self._delivered)
-
-    def stream(self) -> DataFrame:
-        reader = self._spark.readStream.schema(self._schema)
-        return reader.option("recursiveFileLookup", True).parquet(self._delivered)
-
-    def deliver(self, number: int) -> None:
-        """Let the stream see a slice, unless it is empty or has been delivered before."""
-        waiting = f"{self._waiting}/slice={number}"
-        if storage.exists(self._spark, waiting):
-            storage.move(self._spark, waiting, f"{self._delivered}/{number}")
-
-    def _cut(self, rows: DataFrame, n_slices: int) -> None:
-        quantiles = [k / n_slices for k in range(1, n_slices + 1)]
-        hours = rows.select(floor_hour(F.col("received_at")).alias("hour")).distinct()
-        (ends,) = hours.agg(F.percentile_approx("hour", quantiles)).first()
-        if ends is None:
-            rows.write.parquet(f"{self._waiting}/slice=0", mode="overwrite")
-            return
-        starts = [time_literal(end + timedelta(hours=1)) for end in ends]
-        passed = [F.when(F.col("received_at") >= start, 1).otherwise(0) for start in starts]
-        sliced = rows.withColumn("slice", sum(passed))
-        sliced.write.parquet(self._waiting, mode="overwrite", partitionBy="slice")
+def _by_arrival(rows: DataFrame, n_slices: int) -> Column:
+    """Numbers slices of about equally many consecutive hours of `received_at`."""
+    quantiles = [k / n_slices for k in range(1, n_slices + 1)]
+    hours = rows.select(floor_hour(F.col("received_at")).alias("hour")).distinct()
+    (ends,) = hours.agg(F.percentile_approx("hour", quantiles)).first()
+    starts = [time_literal(end + timedelta(hours=1)) for end in ends or ()]
+    return sum((F.when(F.col("received_at") >= start, 1).otherwise(0) for start in starts), F.lit(0))
 
 
 def replay(job: StreamJob, *tables: DataFrame, n_batches: int = REPLAY_BATCHES) -> None:
-    """Feed tables to a job's streams. The job is stopped and restarted after every batch."""
-    cuts = [
-        partial(Inbox, rows, f"{job.folder}/inbox/{i}", n_batches) for i, rows in enumerate(tables)
-    ]
-    inboxes = concurrently(job.spark, cuts)
-    for number in range(n_batches):
-        for inbox in inboxes:
-            inbox.deliver(number)
-        job.start(*(inbox.stream() for inbox in inboxes)).awaitTermination()
+    """Feed a job's streams the rows that they have not had yet, restarting it for every batch."""
+    spark, slicing = job.spark, partial(_by_arrival, n_slices=n_batches)
+    intakes = [Intake(rows, f"{job.folder}/inbox/{i}") for i, rows in enumerate(tables)]
+    concurrently(spark, [partial(intake.take, slicing) for intake in intakes])
+    batches = list(zip_longest(*(intake.waiting() for intake in intakes)))
+    if batches:
+        job.require_open()
+    elif not storage.has_files(spark, intakes[0].delivered):
+        # A stream without any file runs no batch, and so would not even create its tables.
+        tables[0].limit(0).write.parquet(f"{intakes[0].delivered}/nothing")
+
+    # Without new rows, one start still completes a batch that a stop has cut off.
+    for slices in batches or [()]:
+        for intake, waiting in zip(intakes, slices):
+            if waiting:
+                intake.deliver(*waiting)
+        streams = [
+            spark.readStream.schema(rows.schema).parquet(intake.delivered, recursiveFileLookup=True)
+            for intake, rows in zip(intakes, tables)
+        ]
+        job.start(*streams).awaitTermination()

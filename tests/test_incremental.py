@@ -3,6 +3,7 @@
 import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,8 @@ from groundstop.incremental.late_files import LateFileTable
 from groundstop.operators import weather
 from groundstop.operators.decode import decode_observations
 from groundstop.operators.weather import WEATHER_ROLLUP
-from groundstop.plans import upkeep
+from groundstop.plans import streams, upkeep
+from groundstop.plans import weather as weather_jobs
 from groundstop.plans.flights import filter_flights
 from groundstop.session import small_frame
 from groundstop.sources.schemas import FILTERED_FLIGHTS
@@ -39,10 +41,10 @@ def to_rows(raw):
 
 
 def files_in(folder: Path) -> dict:
-    return {path: path.stat().st_mtime_ns for path in folder.iterdir()}
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
 
 
-@pytest.mark.parametrize("document", ["staged/_batch.json", "batches/1.json"])
+@pytest.mark.parametrize("document", ["batches/0.json", "manifest.json"])
 def test_a_batch_that_was_cut_off_counts_once(spark, tmp_path, document):
     def add(batch, *rows):
         hours = HourlyTotals(spark, str(tmp_path), [WEATHER_ROLLUP])
@@ -50,31 +52,42 @@ def test_a_batch_that_was_cut_off_counts_once(spark, tmp_path, document):
         return rows_of(hours.table.read(), "hour_ts", "n_reports", "temp_c")
 
     add(0, report("KAAA", 0, tmp="100"), report("KAAA", NEXT_MONTH, tmp="50"))
-    april = files_in(tmp_path / "data" / "hour_month=2022-04")
+    april = files_in(tmp_path / "data" / "shelf=2022-04")
     late = [report("KAAA", 0, tmp="200"), report("KAAA", 0), report("KAAA", 1)]
     with stopped_before_writing(document):
         add(1, *late)
-    if document == "batches/1.json":
-        # The worst moment for a stop: the old files are gone, and the new ones not yet there.
-        for path in (tmp_path / "data" / "hour_month=2022-03").iterdir():
-            path.unlink()
+    # The worst moment for a stop: the new manifest is half written.
+    (tmp_path / "even_manifest.json").write_text('{"number": 2, "bat')
 
     expected = [(at(0), 3, 15.0), (at(1), 1, None), (at(NEXT_MONTH), 1, 5.0)]
     assert add(1, *late) == add(1, *late) == expected
-    assert files_in(tmp_path / "data" / "hour_month=2022-04") == april
+    assert files_in(tmp_path / "data" / "shelf=2022-04") == april
+
+
+def test_a_late_report_rewrites_its_day_once_and_old_copies_are_reused(spark, tmp_path):
+    hours = HourlyTotals(spark, str(tmp_path), [WEATHER_ROLLUP])
+    month = [report(icao, hour) for icao in ("KAAA", "KBBB") for hour in range(NEXT_MONTH)]
+    hours.add(0, WEATHER_ROLLUP.totals(to_rows(reports(spark, month))))
+    for batch in range(1, 5):
+        before = files_in(tmp_path)
+        hours.add(batch, WEATHER_ROLLUP.totals(to_rows(reports(spark, [report("KAAA", 30)]))))
+        (written,) = files_in(tmp_path).keys() - before.keys()
+        assert pq.read_metadata(written).num_rows == 2 * 24
+    assert len(files_in(tmp_path / "data" / "shelf=2022-03")) == 3
+    assert rows_of(hours.table.read().groupBy("n_reports").count()) == [(1, len(month) - 1), (5, 1)]
 
 
 def test_a_first_batch_that_was_cut_off_leaves_nothing_behind(spark, tmp_path):
     hours = HourlyTotals(spark, str(tmp_path), [WEATHER_ROLLUP])
     totals = WEATHER_ROLLUP.totals(to_rows(reports(spark, [report("KAAA", 0)])))
-    with stopped_before_writing("batches/0.json"):
+    with stopped_before_writing("manifest.json"):
         hours.add(0, totals)
     assert hours.table.read().isEmpty()
     hours.add(0, totals)
     assert rows_of(hours.table.read(), "n_reports") == [(1,)]
 
 
-@pytest.mark.parametrize("document", ["recorded.json", "staged/_batch.json", "batches/0.json"])
+@pytest.mark.parametrize("document", ["recorded.json", "batches/base.json", "manifest.json"])
 def test_a_file_name_is_merged_once(spark, tmp_path, document):
     table = LateFileTable(spark, str(tmp_path), WEATHER_ROLLUP, scan_weather_files, to_rows)
 
@@ -106,6 +119,49 @@ def test_features_equal_a_full_rebuild_after_every_batch(spark, tmp_path, scope)
         assert_same_table(table.read().drop("first_batch"), rebuilt.select(*weather.FEATURE_TABLE))
 
 
+@pytest.mark.parametrize("scope", ["global", "airport"])
+def test_a_repair_follows_fills_and_lags_across_days_and_no_further(spark, tmp_path, scope):
+    def cells(icao: str, hour: int) -> dict:
+        has_temperature = icao == "KAAA" and hour % 480 == 0
+        return {"wnd": f"0,0,0,{hour % 97}", "tmp": str(hour // 10) if has_temperature else None}
+
+    first = [report(i, h, **cells(i, h)) for i in ("KAAA", "KBBB") for h in range(0, 1400, 6)]
+    late = [[report("KAAA", 601, wnd="0,0,0,500")], [report("KAAA", 100, tmp="-5")]]
+    late += [[report("KAAA", 1300, tmp="-70")], [report("KBBB", -30, vis="9")]]
+    table, so_far = FeatureTable(spark, str(tmp_path), Settings(fill_scope=scope)), []
+    for part, batch in enumerate([first, *late]):
+        before = files_in(tmp_path / "features")
+        table.load(2022, decode_observations(reports(spark, batch)), part)
+        so_far += batch
+        if part == 1:
+            (written,) = files_in(tmp_path / "features").keys() - before.keys()
+            # The new hour, and four days of two airports with four rows a day.
+            assert pq.read_metadata(written).num_rows == 1 + 4 * 2 * 4
+    hourly = weather.hourly_weather(decode_observations(reports(spark, so_far)))
+    rebuilt = weather.with_features(weather.fill_weather(hourly, scope))
+    assert_same_table(table.read().drop("first_batch"), rebuilt.select(*weather.FEATURE_TABLE))
+
+
+@pytest.mark.parametrize("mode", ["append", "overwrite"])
+@pytest.mark.parametrize(
+    ("job", "in_one_go"),
+    [
+        (streams.stream_hourly_weather, weather_jobs.hourly_weather),
+        (upkeep.refresh_weather_features, weather_jobs.weather_features),
+    ],
+)
+def test_a_second_run_takes_the_rows_that_the_table_gained(spark, tmp_path, job, in_one_go, mode):
+    rows, table = patchy_reports(random.Random(3)), f"{tmp_path}/observations.parquet"
+    first, gained = rows[::2], rows[1::2] + rows[:10]
+    reports(spark, first).write.parquet(table)
+    job(spark, str(tmp_path), f"{tmp_path}/out")
+
+    reports(spark, gained if mode == "append" else first + gained).write.parquet(table, mode)
+    expected = in_one_go(spark, str(tmp_path)).toArrow()
+    for _ in range(2):
+        assert_same_table(job(spark, str(tmp_path), f"{tmp_path}/out")[expected.column_names], expected)
+
+
 def test_a_reloaded_archive_replaces_its_rows_and_nothing_else(spark, tmp_path):
     def flights(*placed):
         rows = [{"source_file": name, "fl_date": day, "crs_dep_time": 900} for name, day in placed]
@@ -114,7 +170,7 @@ def test_a_reloaded_archive_replaces_its_rows_and_nothing_else(spark, tmp_path):
     table = MonthlyFlights(spark, str(tmp_path))
     others = [("b", "2022-01-02"), ("b", "2022-01-02"), ("b", "2022-03-01")]
     table.start_from(flights(("a", "2022-01-01"), ("a", "2022-02-01"), ("c", "bad"), *others))
-    march = files_in(tmp_path / "data" / "flight_month=2022-03")
+    march = files_in(tmp_path / "data" / "shelf=2022-03")
 
     archives = small_frame(spark, [("a",), ("c",)], "source_file string")
     table.reload(flights(("a", "2022-04-01"), *others), archives)
@@ -123,7 +179,7 @@ def test_a_reloaded_archive_replaces_its_rows_and_nothing_else(spark, tmp_path):
         ("2022-03", "b", 1),
         ("2022-04", "a", 1),
     ]
-    assert files_in(tmp_path / "data" / "flight_month=2022-03") == march
+    assert files_in(tmp_path / "data" / "shelf=2022-03") == march
 
 
 def test_reloading_works_without_adaptive_execution(spark, small_dir):

@@ -6,6 +6,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from groundstop.errors import GroundstopError
 from groundstop.models.tree_tables import SavedModel
 from groundstop.operators import weather
 from groundstop.operators.decode import decode_observations
@@ -88,6 +89,8 @@ def test_hours_close_by_arrival_time(spark, tmp_path):
         job.finish()
     still_open = [("KAAA", at(4), 1, 5.0), ("KBBB", at(900), 1, 1.0)]
     assert rows_of(job.read(), *columns) == closed + still_open
+    with pytest.raises(GroundstopError, match="has been finished"):
+        replay(job, reports(spark, [*rows, report("KAAA", 9)]))
 
 
 def test_latest_conditions_keep_each_measure_on_its_own(spark, tmp_path):
@@ -116,8 +119,8 @@ def test_nowcast_needs_only_a_few_hours_per_airport(spark, raw, small_dir, tmp_p
     latest = hourly.groupBy("icao").agg(F.max("hour_ts").alias("hour_ts"))
     expected = model.score(weather.with_interactions(features.join(latest, latest.columns)))
     assert_same_table(job.read(), expected.select(job.read().columns))
-    kept = spark.read.parquet(f"{tmp_path}/recent_hours/data").groupBy("icao").count()
-    assert max(count for _, count in rows_of(kept)) <= 17
+    kept = spark.read.parquet(f"{tmp_path}/recent_hours/data").groupBy("icao", "copy").count()
+    assert max(rows_of(kept, "count")) <= (17,)
 
 
 def test_either_side_of_the_join_may_come_first(spark, tmp_path):
@@ -129,7 +132,7 @@ def test_either_side_of_the_join_may_come_first(spark, tmp_path):
     flights = [flight(200, 1, 4.0), flight(100, 30, 10.0), flight(130, 9000, 20.0)]
     targets = small_frame(spark, [("KAAA",)], "icao string")
     job = WeatherFlightJoinStream(spark, str(tmp_path), targets)
-    with stopped_before_writing("pairs/staged/_batch.json"):
+    with stopped_before_writing("pairs/even_manifest.json"):
         replay(job, reports(spark, raw), frame(spark, FLIGHTS, flights))
     replay(job, reports(spark, raw), frame(spark, FLIGHTS, flights))
     found = rows_of(job.read(), "hour_ts", "n_reports", "n_flights", "avg_arr_delay")
