@@ -10,26 +10,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from groundstop.functions.times import time_literal
-from groundstop.session import MAX_BROADCAST_ROWS, checkpoint, collect_bounded, small_frame
+from groundstop.session import broadcast_if_small, checkpoint
 
 
 def number_runs(df: DataFrame, run: Sequence[Column], name: str) -> DataFrame:
     """Number rows from 1 that already lie in order within runs, such as the blocks of files.
 
     A run is a stretch of rows that one task reads, and `run` orders the runs. Only their
-    lengths are gathered; the rows themselves are not shuffled.
+    lengths are summed up; the rows themselves are not shuffled.
     """
     keys = {f"_run{i}": column for i, column in enumerate(run)}
     rows = checkpoint(df.withColumns({**keys, "_serial": F.monotonically_increasing_id()}))
-    lengths = rows.groupBy(*keys).agg(F.min("_serial"), F.count("*"))
-
-    shifts, position = [], 1
-    for *key, first_serial, length in sorted(collect_bounded(lengths, MAX_BROADCAST_ROWS, "runs")):
-        shifts.append((*key, position - first_serial))
-        position += length
-
-    schema = rows.select(*keys, F.col("_serial").alias("_shift")).schema
-    shifted = rows.join(F.broadcast(small_frame(df.sparkSession, shifts, schema)), list(keys))
+    lengths = rows.groupBy(*keys).agg(F.max("_serial").alias("last"), F.count("*").alias("n"))
+    shift = F.sum("n").over(Window.orderBy(*keys)) - F.col("last")
+    shifts = broadcast_if_small(checkpoint(lengths.select(*keys, shift.alias("_shift"))))
+    shifted = rows.join(shifts, list(keys))
     return shifted.withColumn(name, F.col("_serial") + F.col("_shift")).drop(
         *keys, "_serial", "_shift"
     )

@@ -56,7 +56,7 @@ def extend_index_frozen(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Fit the index on the base period and apply it unchanged, so that values stay comparable."""
-    folder = output_folder(spark, out_dir)
+    folder = f"{output_folder(spark, out_dir)}/frozen_index"
     metrics = checkpoint(Inputs(spark, data_dir, settings).flight_metrics())
     in_fit = index.in_base_period(settings.index_base_end)
     save_index(spark, folder, index.fit_index(metrics.where(in_fit)))

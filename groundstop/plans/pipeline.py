@@ -8,11 +8,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from groundstop.config import DEFAULTS, Settings
 from groundstop.errors import MissingInputError
 from groundstop.operators.training import training_set
-from groundstop.plans import disruption, flights, ingestion, training, weather
+from groundstop.plans import disruption, exports, flights, ingestion, training, weather
 from groundstop.plans.inputs import Inputs
 from groundstop.session import output_folder, small_frame
 from groundstop.sources import storage
@@ -25,20 +26,25 @@ from groundstop.sources.schemas import (
 )
 from groundstop.sources.tables import parquet_path, read_table, write_table
 from groundstop.sources.training_sets import TRAINING_TABLE, read_training_set, write_training_set
+from groundstop.sources.weather_files import landing_folder
 
 log = logging.getLogger(__name__)
 
 _INGESTION_PLAN = "ingestion_plan"
+_EXPORT_FIGURES = "export_figures"
+_RESULTS = (FILTERED_FLIGHTS.name, DISRUPTION.name, PREDICTIONS.name)
 
 
 @dataclass(frozen=True)
 class Step:
-    """A job, the table that it stores, and the stored tables that it reads."""
+    """A job, the table that it stores, and the stored tables that it needs or uses if finished."""
 
     name: str
     run: Callable[[SparkSession, str, str, Settings], DataFrame]
     output: str
     needs: tuple[str, ...] = ()
+    may_use: tuple[str, ...] = ()
+    is_optional: bool = False
 
 
 def _plan(spark: SparkSession, data_dir: str, out_dir: str, settings: Settings) -> DataFrame:
@@ -47,6 +53,17 @@ def _plan(spark: SparkSession, data_dir: str, out_dir: str, settings: Settings)
     return write_table(plan, out_dir, _INGESTION_PLAN)
 
 
+def _download(spark: SparkSession, data_dir: str, out_dir: str, settings: Settings) -> DataFrame:
+    station_list = read_table(spark, out_dir, STATION_LIST)
+    return ingestion.download_station_files(spark, data_dir, out_dir, settings, station_list)
+
+
+def _clean(spark: SparkSession, data_dir: str, out_dir: str, settings: Settings) -> DataFrame:
+    has_downloaded = _receipt(spark, out_dir, ingestion.DOWNLOAD_LOG) is not None
+    downloaded = landing_folder(out_dir) if has_downloaded else None
+    return weather.clean_weather(spark, data_dir, out_dir, settings, downloaded)
+
+
 def _index(spark: SparkSession, data_dir: str, out_dir: str, settings: Settings) -> DataFrame:
     filtered = read_table(spark, out_dir, FILTERED_FLIGHTS)
     return disruption.build_disruption(spark, data_dir, out_dir, settings, filtered)
@@ -64,16 +81,34 @@ def _train(spark: SparkSession, data_dir: str, out_dir: str, settings: Settings)
     return training.train_and_score(spark, data_dir, out_dir, settings, data)
 
 
+def _export(spark: SparkSession, data_dir: str, out_dir: str, settings: Settings) -> DataFrame:
+    stored = (spark.read.parquet(parquet_path(out_dir, table)) for table in _RESULTS)
+    results = dict(zip(exports.HEADERS, stored))
+    figures = exports.export_results_csv(spark, data_dir, out_dir, settings, results)
+    return write_table(figures, out_dir, _EXPORT_FIGURES)
+
+
+def _receipt_path(out_dir: str, table: str) -> str:
+    return f"{parquet_path(out_dir, table)}/_finished.json"
+
+
+def _receipt(spark: SparkSession, out_dir: str, table: str) -> dict | None:
+    return storage.read_json(spark, _receipt_path(out_dir, table))
+
+
 STEPS = (
     Step("prepare_stations", ingestion.prepare_stations, STATION_LIST.name),
     Step("plan_ingestion", _plan, _INGESTION_PLAN, (STATION_LIST.name,)),
-    Step("clean_weather", weather.clean_weather, CLEAN_WEATHER.name),
+    Step("download", _download, ingestion.DOWNLOAD_LOG, (STATION_LIST.name,), is_optional=True),
+    Step("clean_weather", _clean, CLEAN_WEATHER.name, may_use=(ingestion.DOWNLOAD_LOG,)),
     Step("filter_flights", flights.filter_flights, FILTERED_FLIGHTS.name),
     Step("build_disruption", _index, DISRUPTION.name, (FILTERED_FLIGHTS.name,)),
     Step("training_table", _join, TRAINING_TABLE, (CLEAN_WEATHER.name, DISRUPTION.name)),
     Step("train_and_score", _train, PREDICTIONS.name, (TRAINING_TABLE,)),
+    Step("export", _export, _EXPORT_FIGURES, _RESULTS, is_optional=True),
 )
-STEP_NAMES = tuple(step.name for step in STEPS)
+ALL_STEP_NAMES = tuple(step.name for step in STEPS)
+STEP_NAMES = tuple(step.name for step in STEPS if not step.is_optional)
 PREPARATION_STEPS = STEP_NAMES[:5]
 
 
@@ -93,13 +128,15 @@ class Pipeline:
         """Run the named steps in pipeline order; one row per step with its outcome and size.
 
         With `resume`, a step is skipped if it has finished with the same input folder and
-        settings, and no step that it builds on has run since.
+        settings, its table still has all its rows, and no step that it builds on has run since.
+        Optional steps have no number.
         """
-        if unknown := sorted(set(names) - set(STEP_NAMES)):
-            raise ValueError(f"Unknown steps {unknown}; the steps are {list(STEP_NAMES)}.")
+        if unknown := sorted(set(names) - set(ALL_STEP_NAMES)):
+            raise ValueError(f"Unknown steps {unknown}; the steps are {list(ALL_STEP_NAMES)}.")
+        numbers = {name: number for number, name in enumerate(STEP_NAMES, 1)}
         report = [
-            (number, step.name, *self._run_step(step, resume))
-            for number, step in enumerate(STEPS, 1)
+            (numbers.get(step.name), step.name, *self._run_step(step, resume))
+            for step in STEPS
             if step.name in names
         ]
         schema = "step_no int, step_name string, outcome string, n_rows bigint"
@@ -109,30 +146,34 @@ class Pipeline:
         built_from = {
             "data_dir": self.data_dir,
             "settings": repr(self.settings),
-            "tables": {name: self._version(name, step) for name in step.needs},
+            "tables": {name: self._version(name, step) for name in (*step.needs, *step.may_use)},
         }
-        receipt = storage.read_json(self.spark, self._receipt_path(step.output))
+        receipt = _receipt(self.spark, self.out_dir, step.output)
         if resume and receipt and receipt["built_from"] == built_from:
-            log.info("Skipping %s, which has finished before.", step.name)
-            return "skipped", receipt["n_rows"]
+            if self._count_stored(step.output) == receipt["n_rows"]:
+                log.info("Skipping %s, which has finished before.", step.name)
+                return "skipped", receipt["n_rows"]
+            log.warning("The table of %s is no longer as that step left it.", step.name)
 
         log.info("Running %s.", step.name)
         n_rows = step.run(self.spark, self.data_dir, self.out_dir, self.settings).count()
         receipt = {"version": uuid.uuid4().hex, "n_rows": n_rows, "built_from": built_from}
-        storage.write_json(self.spark, self._receipt_path(step.output), receipt)
+        storage.write_json(self.spark, _receipt_path(self.out_dir, step.output), receipt)
         return "ran", n_rows
 
-    def _receipt_path(self, table: str) -> str:
-        return f"{parquet_path(self.out_dir, table)}/_finished.json"
+    def _count_stored(self, table: str) -> int:
+        # Without columns, only the footers are read, and a table without any file has no rows.
+        reader = self.spark.read.schema(StructType())
+        return reader.parquet(parquet_path(self.out_dir, table)).count()
 
-    def _version(self, table: str, reader: Step) -> str:
-        receipt = storage.read_json(self.spark, self._receipt_path(table))
-        if receipt is None:
+    def _version(self, table: str, reader: Step) -> str | None:
+        receipt = _receipt(self.spark, self.out_dir, table)
+        if receipt is None and table in reader.needs:
             writer = next(step.name for step in STEPS if step.output == table)
             raise MissingInputError(
                 f"{reader.name} needs the table '{table}' in {self.out_dir}; run {writer} first."
             )
-        return receipt["version"]
+        return receipt and receipt["version"]
 
 
 def run_all_steps(

@@ -2,12 +2,16 @@
 
 from dataclasses import replace
 
+import pandas as pd
 import pytest
 
 from groundstop import cli
 from groundstop.config import Boosting, Settings
 from groundstop.errors import MissingInputError
+from groundstop.models.index_state import load_index
 from groundstop.plans import disruption, flights, history, pipeline, scoring, training
+from groundstop.session import stage, temporary_stages
+from groundstop.sources import storage
 from tests.support import assert_same_table, rows_of, session_options, stopped_before_writing
 
 SHORT = Settings(boosting=Boosting(rounds=3))
@@ -34,6 +38,11 @@ def test_all_steps_hand_over_through_storage(spark, small_dir, tmp_path):
     scores = history.history_report(spark, out).groupBy("section").sum("n_scores")
     assert rows_of(scores) == [("airport", first[-1][2]), ("hour", first[-1][2])]
 
+    assert rows_of(pipeline.run_all_steps(spark, small_dir, out, SHORT, ["export"])) == [(None, "export", 17)]
+    exported = pd.concat(map(pd.read_csv, (tmp_path / "exports" / "predictions.csv").glob("*.csv")))
+    assert list(exported) == ["timestamp", "airport_code", "Raw_Prediction", "Final_Score_0_100"]
+    assert sorted(exported.timestamp) == [str(hour) for (hour,) in rows_of(predicted, "hour_ts")]
+
 
 def test_resuming_redoes_the_step_that_was_cut_off(spark, small_dir, tmp_path):
     out = str(tmp_path)
@@ -56,6 +65,29 @@ def test_resuming_notices_newer_inputs_and_other_settings(spark, small_dir, tmp_
     assert outcomes(pipeline.resume_steps(spark, small_dir, out, other, steps)) == ["ran", "ran"]
 
 
+def test_resuming_notices_lost_files(spark, small_dir, tmp_path):
+    out, steps = str(tmp_path), ["filter_flights"]
+    ((*_, n_rows),) = rows_of(pipeline.run_all_steps(spark, small_dir, out, steps=steps))
+    for path in (tmp_path / "filtered_flights.parquet").glob("*.parquet"):
+        path.unlink()
+    resumed = pipeline.resume_steps(spark, small_dir, out, steps=steps)
+    assert rows_of(resumed, "outcome", "n_rows") == [("ran", n_rows)]
+
+
+def test_a_full_fit_leaves_the_frozen_index_alone(spark, small_dir, tmp_path):
+    disruption.extend_index_frozen(spark, small_dir, str(tmp_path))
+    frozen = load_index(spark, f"{tmp_path}/frozen_index")
+    disruption.build_disruption(spark, small_dir, str(tmp_path))
+    assert load_index(spark, f"{tmp_path}/frozen_index") == frozen != load_index(spark, str(tmp_path))
+
+
+def test_temporary_stages_go_and_others_stay(spark):
+    lasting = stage(spark.range(3))
+    with temporary_stages(spark):
+        (passing, *_) = stage(spark.range(3)).inputFiles()
+    assert lasting.count() == 3 and not storage.exists(spark, passing)
+
+
 def test_a_step_without_its_input_writes_nothing(spark, small_dir, tmp_path):
     with pytest.raises(MissingInputError, match="'filtered_flights'.*run filter_flights first"):
         pipeline.run_all_steps(spark, small_dir, str(tmp_path), steps=["build_disruption"])
