@@ -70,7 +70,9 @@ def _node_means(model: SavedModel, rows: DataFrame) -> np.ndarray:
         seen = np.flatnonzero(visits)
         yield pa.record_batch({"node": seen, "visits": visits[seen], "total": totals[seen]})
 
-    tallies = rows.select(readings(rows)).mapInArrow(tally, "node long, visits double, total double")
+    tallies = rows.select(readings(rows)).mapInArrow(
+        tally, "node long, visits double, total double"
+    )
     found = tallies.groupBy("node").agg((F.sum("total") / F.sum("visits")).alias("mean")).toArrow()
     means = np.zeros(n_nodes)
     means[found["node"].to_numpy()] = found["mean"].to_numpy()

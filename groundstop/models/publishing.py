@@ -41,6 +41,7 @@ def _nodes(spark: SparkSession, saved_trees: str, features: DataFrame) -> DataFr
     limit = F.get("split.leftCategoriesOrThreshold", 0)
     is_indicator = F.col("split.numCategories") > 0
     just_above = F.reflect(F.lit("java.lang.Math"), F.lit("nextUp"), limit).cast("double")
+    weighted = F.col("prediction") * F.col("weight")
     below_is_left = ~is_indicator | (limit == 0)
     return (
         saved.join(weights, "treeID")
@@ -57,6 +58,6 @@ def _nodes(spark: SparkSession, saved_trees: str, features: DataFrame) -> DataFr
             child(~below_is_left).alias("other_id"),
             # Training sees no nulls, so they follow the majority of its rows.
             child(2 * F.col("n_left") >= F.col("rawCount")).alias("missing_id"),
-            F.when(is_leaf, F.col("prediction") * F.col("weight")).otherwise(0.0).alias("leaf_value"),
+            F.when(is_leaf, weighted).otherwise(0.0).alias("leaf_value"),
         )
     )

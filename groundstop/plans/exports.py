@@ -20,7 +20,7 @@ from groundstop.session import concurrently, output_folder
 from groundstop.sources.schemas import schema_of
 from groundstop.sources.tables import csv_path, read_csv, write_csv
 
-# The header of each export. `timestamp` is `hour_ts`; the other names differ from ours only in case.
+# The header of each export. `timestamp` is `hour_ts`; the other names differ only in case.
 HEADERS = {
     "flights": tuple(name.upper() for name in REPORTED_COLUMNS),
     "disruption": ("airport_code", "timestamp", *METRICS, "Disruption_Index"),
@@ -50,13 +50,15 @@ def _build_results(inputs: Inputs) -> dict[str, DataFrame]:
     settings = inputs.settings
     job = (inputs.spark, inputs.data_dir, None, settings)
     flights = filter_flights(*job)
-    cleaned, index = inputs.both_sides(inputs.cleaned_weather, partial(build_disruption, *job, flights))
+    cleaned, index = inputs.both_sides(
+        inputs.cleaned_weather, partial(build_disruption, *job, flights)
+    )
     data = training_set(inputs.label(cleaned, index), settings.split_by, settings.train_fraction)
     return dict(zip(HEADERS, (flights, index, saved_model_predictions(*job, data))))
 
 
 def _export(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Replace an export, and give the figures of its columns from one pass over the written text."""
+    """Replace an export, and give the figures of its columns from one pass over its text."""
     header, path = HEADERS[name], csv_path(folder, name)
     table = rows.withColumnRenamed("hour_ts", "timestamp").select(*map(str.lower, header))
     write_csv(table.toDF(*header), path)
@@ -64,7 +66,8 @@ def _export(rows: DataFrame, folder: str, name: str) -> DataFrame:
 
     figures = []
     for position, (column, field) in enumerate(zip(header, table.schema), 1):
-        cell, is_number = F.nullif(column, F.lit("")), F.lit(isinstance(field.dataType, NumericType))
+        cell = F.nullif(column, F.lit(""))
+        is_number = F.lit(isinstance(field.dataType, NumericType))
         figures.append(
             F.struct(
                 F.lit(name).alias("export_name"),

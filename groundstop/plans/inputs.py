@@ -90,7 +90,9 @@ class Inputs:
         files = folders.read_folder(self.spark, downloaded, WEATHER_FILE.pattern)
         added = decode_observations(scan_weather_files(files).records, self.settings.precip_cap_mm)
         added = added.withColumn("is_downloaded", F.lit(True))
-        own, other = (storage.qualified(self.spark, f) for f in (landing_folder(self.data_dir), downloaded))
+        own, other = (
+            storage.qualified(self.spark, f) for f in (landing_folder(self.data_dir), downloaded)
+        )
         if self.settings.from_files and own == other:
             return added
         return added.unionByName(self.decoded(), allowMissingColumns=True)

@@ -65,7 +65,9 @@ def scenario_grid(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     """Score every known airport by hour of day, wind and weather kind, as a risk lookup table."""
     inputs = Inputs(spark, data_dir, settings)
     grid = scenarios.scenario_grid(distinct_airports(inputs.history()))
-    scored = inputs.saved_model().score(scenarios.with_scenario_features(grid), inputs.settings.scale)
+    scored = inputs.saved_model().score(
+        scenarios.with_scenario_features(grid), inputs.settings.scale
+    )
     wind = F.col("wind_speed_ms").cast("int")
     return scored.select("airport_code", "hour_of_day", wind, "weather_kind", *SCORE)
 
@@ -85,7 +87,9 @@ def explain_weather_scores(
 ) -> DataFrame:
     """Split each airport-hour's prediction into the parts due to six kinds of input."""
     inputs = Inputs(spark, data_dir, settings)
-    explained = explanation.explain(inputs.saved_model(), with_interactions(inputs.weather_features()))
+    explained = explanation.explain(
+        inputs.saved_model(), with_interactions(inputs.weather_features())
+    )
     return explained.select(*STATION_HOUR, "raw_prediction", "base_value", *explanation.PARTS)
 
 

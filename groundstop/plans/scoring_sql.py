@@ -163,8 +163,10 @@ FROM numbered JOIN moves USING (row_id) GROUP BY icao, hour_ts
 DEPARTURE_SCORES = f"""
 WITH candidates AS (
     SELECT origin, scheduled_at, icao, tz_name,
-           timezone('UTC', timezone(tz_name, scheduled_at - INTERVAL 1 DAY)) + INTERVAL 1 DAY AS old,
-           timezone('UTC', timezone(tz_name, scheduled_at + INTERVAL 1 DAY)) - INTERVAL 1 DAY AS new
+           timezone('UTC', timezone(tz_name, scheduled_at - INTERVAL 1 DAY))
+               + INTERVAL 1 DAY AS old,
+           timezone('UTC', timezone(tz_name, scheduled_at + INTERVAL 1 DAY))
+               - INTERVAL 1 DAY AS new
     FROM ({SCHEDULED_FLIGHTS})
     LEFT JOIN (FROM target_airports WHERE tz_name IN (SELECT name FROM pg_timezone_names()))
         ON substr(icao, 2) = origin
@@ -172,7 +174,8 @@ WITH candidates AS (
 ),
 departures AS (
     SELECT *, if(timezone(tz_name, timezone('UTC', old)) <> scheduled_at
-                 AND timezone(tz_name, timezone('UTC', new)) = scheduled_at, new, old) AS departs_utc
+                 AND timezone(tz_name, timezone('UTC', new)) = scheduled_at,
+                 new, old) AS departs_utc
     FROM candidates
 )
 SELECT origin, scheduled_at, departs_utc, hour_ts AS weather_hour,

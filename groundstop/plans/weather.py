@@ -50,7 +50,9 @@ def clean_weather(
     else:
         decoded = inputs.decoded()
     # Reports without a time form one group per airport, which saves a second scan to count them.
-    groups = checkpoint(weather.with_report_hour(decoded).groupBy(*STATION_HOUR).agg(n_reports, *means))
+    groups = checkpoint(
+        weather.with_report_hour(decoded).groupBy(*STATION_HOUR).agg(n_reports, *means)
+    )
     (n_untimed,) = groups.where(F.isnull("hour_ts")).agg(F.sum("n_reports")).first()
     level = logging.WARNING if n_untimed else logging.INFO
     log.log(level, "Left out %d weather reports without a valid time.", n_untimed or 0)

@@ -115,7 +115,7 @@ def csv_blocks(stream: BinaryIO) -> Iterator[Block]:
 
 
 def _file_columns(content: bytes, kind: FileFormat, wanted: list[str]) -> Iterator[dict]:
-    """The wanted cells of each block of a file's records, by column, and then the file's verdict."""
+    """The wanted cells of each block of a file's records, by column, and then its verdict."""
     verdict = {"n_records": 0}
     try:
         blocks = kind.read(content)

@@ -105,12 +105,16 @@ def _replay(request: dict) -> bytes:
 
 
 def _requests(pending: DataFrame) -> DataFrame:
-    return pending.groupBy("target_file", "remote_path").agg(F.min("attempt_no").alias("attempt_no"))
+    return pending.groupBy("target_file", "remote_path").agg(
+        F.min("attempt_no").alias("attempt_no")
+    )
 
 
 def _download(requests: DataFrame, source: Source, folder: str) -> DataFrame:
     request = F.struct("attempt_no", *requests.drop("target_file", "attempt_no").columns)
-    targets = requests.groupBy("target_file").agg(F.sort_array(F.collect_list(request)).alias("tries"))
+    targets = requests.groupBy("target_file").agg(
+        F.sort_array(F.collect_list(request)).alias("tries")
+    )
     uri = landing_uri(requests.sparkSession, folder)
 
     def fetch_targets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

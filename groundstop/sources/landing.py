@@ -49,7 +49,8 @@ def land_files(deliveries: DataFrame, folder: str) -> DataFrame:
     # Settled beforehand, or a repeated task would take its own files for an earlier run's.
     outcomes = checkpoint(names.mapInArrow(look, "file_name string, outcome string"))
     lacking = broadcast_if_small(outcomes.where("outcome = 'landed'"))
-    spread(contents.join(lacking, "file_name", "left_semi")).mapInArrow(write, "file_name string").count()
+    to_write = contents.join(lacking, "file_name", "left_semi")
+    spread(to_write).mapInArrow(write, "file_name string").count()
     return outcomes
 
 

@@ -24,7 +24,9 @@ def _by_arrival(rows: DataFrame, n_slices: int) -> Column:
     hours = rows.select(floor_hour(F.col("received_at")).alias("hour")).distinct()
     (ends,) = hours.agg(F.percentile_approx("hour", quantiles)).first()
     starts = [time_literal(end + timedelta(hours=1)) for end in ends or ()]
-    return sum((F.when(F.col("received_at") >= start, 1).otherwise(0) for start in starts), F.lit(0))
+    return sum(
+        (F.when(F.col("received_at") >= start, 1).otherwise(0) for start in starts), F.lit(0)
+    )
 
 
 def replay(job: StreamJob, *tables: DataFrame, n_batches: int = REPLAY_BATCHES) -> None:

@@ -58,7 +58,9 @@ def write_input(folder: Path, table: Table, rows: list[dict]) -> str:
     return str(folder)
 
 
-def tree_node(node_id: int, test: tuple = ("", 0.0), children: tuple = (), value: float = 0.0) -> dict:
+def tree_node(
+    node_id: int, test: tuple = ("", 0.0), children: tuple = (), value: float = 0.0
+) -> dict:
     """A row of `model_nodes`. The ids of tree `t` begin with its root, 1000 t."""
     place = {"node_id": node_id, "tree_id": node_id // 1000, "is_root": node_id % 1000 == 0}
     links = dict(zip(("below_id", "other_id", "missing_id"), children or [node_id] * 3))

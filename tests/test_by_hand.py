@@ -88,7 +88,9 @@ def test_equally_bad_hours_rank_by_time(spark, folder):
 
 def test_an_hour_counts_under_each_of_its_conditions(spark, folder):
     late = [(name, 1, 20.0, 0.0, 0.0, 1.0) for name in ("snow", "high_wind", "none")]
-    assert_rows(impact.disruption_by_condition(spark, folder), [("fog", 1, 0.0, 0.0, 0.0, -1.0), *late])
+    assert_rows(
+        impact.disruption_by_condition(spark, folder), [("fog", 1, 0.0, 0.0, 0.0, -1.0), *late]
+    )
 
 
 def test_a_borrowed_value_may_come_from_two_airports_back(spark, folder):
@@ -165,7 +167,9 @@ def test_a_late_file_makes_its_hour_incomplete(spark, folder, tmp_path):
     late_report = b"DATE,TMP,WND,VIS\n2022-03-13T01:30:00\n"
     late_flight = zipped(",".join(FLIGHT_COLUMNS).encode() + b"\n2022-03-13,WN,AAA,0310\n")
     write_input(tmp_path, *named(schemas.WEATHER_FILES, ("KAAA_2022_1.csv", at(49), late_report)))
-    write_input(tmp_path, *named(schemas.FLIGHT_ARCHIVES, ("T_ONTIME_REPORTING_1.zip", at(60), late_flight)))
+    write_input(
+        tmp_path, *named(schemas.FLIGHT_ARCHIVES, ("T_ONTIME_REPORTING_1.zip", at(60), late_flight))
+    )
     assert rows_of(upkeep.arrival_completeness(spark, folder).where("wait_hours IN (48, 72)")) == [
         ("flights", 48, 7, 6, 6, 5),
         ("flights", 72, 7, 7, 6, 6),
@@ -178,7 +182,9 @@ def test_the_original_of_a_delivery_is_the_earliest_of_its_kind(spark, tmp_path)
     delivered = [("c.csv", at(1), b"same"), ("b.csv", at(1), b"same"), ("a.csv", at(2), b"same")]
     others = [("d.csv.tmp", at(0), b"same"), ("e.csv", at(0), b""), ("f.csv", at(0), b"")]
     write_input(tmp_path, *named(schemas.WEATHER_FILES, *delivered, *others))
-    write_input(tmp_path, *named(schemas.FLIGHT_ARCHIVES, ("T_ONTIME_REPORTING_1.zip", at(0), b"same")))
+    write_input(
+        tmp_path, *named(schemas.FLIGHT_ARCHIVES, ("T_ONTIME_REPORTING_1.zip", at(0), b"same"))
+    )
     assert rows_of(files.duplicate_deliveries(spark, str(tmp_path))) == [
         ("weather", "a.csv", at(2), "b.csv", at(1), 4),
         ("weather", "c.csv", at(1), "b.csv", at(1), 4),
@@ -186,7 +192,8 @@ def test_the_original_of_a_delivery_is_the_earliest_of_its_kind(spark, tmp_path)
 
 
 def test_ingestion_status_counts_each_station_once(spark, folder, tmp_path):
-    catalogue = [(1, "7", "1", "KAAA"), (2, "7", "00001", "KAAA"), (3, "8", "2", "KAAA"), (4, None, "3", "PHNL")]
+    catalogue = [(1, "7", "1", "KAAA"), (2, "7", "00001", "KAAA")]
+    catalogue += [(3, "8", "2", "KAAA"), (4, None, "3", "PHNL")]
     write_input(tmp_path, *named(schemas.STATIONS, *catalogue))
     write_input(tmp_path, *named(schemas.REMOTE_FILES, ("2022/700001.csv",), ("2023/700001.csv",)))
     assert rows_of(ingestion.ingestion_status(spark, folder).where("icao != 'KKQZ'")) == [
@@ -201,7 +208,9 @@ def test_ingestion_status_counts_each_station_once(spark, folder, tmp_path):
 
 def test_the_hour_profile_averages_rows_and_not_means(spark, tmp_path):
     scores = [("08", "AAA", 10.0), ("08", "AAA", 30.0), ("07", "AAA", 20.0), ("09", "AAA", 60.0)]
-    scores += [("08", "aaa", 50.0), ("24", "AAA", 1.0), ("08", None, 1.0), ("08", "AAA", float("nan"))]
+    scores += [
+        ("08", "aaa", 50.0), ("24", "AAA", 1.0), ("08", None, 1.0), ("08", "AAA", float("nan"))
+    ]
     rows = [(n, f"2020-01-01 {hour}:00:00", code, 0.0, score) for n, (hour, code, score) in enumerate(scores)]
     folder = write_input(tmp_path, *named(schemas.SCORE_HISTORY, *rows))
     assert rows_of(history.airport_hour_profile(spark, folder)) == [

@@ -159,7 +159,9 @@ def test_a_second_run_takes_the_rows_that_the_table_gained(spark, tmp_path, job,
     reports(spark, gained if mode == "append" else first + gained).write.parquet(table, mode)
     expected = in_one_go(spark, str(tmp_path)).toArrow()
     for _ in range(2):
-        assert_same_table(job(spark, str(tmp_path), f"{tmp_path}/out")[expected.column_names], expected)
+        assert_same_table(
+            job(spark, str(tmp_path), f"{tmp_path}/out")[expected.column_names], expected
+        )
 
 
 def test_a_reloaded_archive_replaces_its_rows_and_nothing_else(spark, tmp_path):

@@ -98,7 +98,8 @@ def test_only_passing_failures_are_tried_again(monkeypatch):
 
 
 def test_a_source_that_cannot_work_stops_the_job(spark, folder, tmp_path):
-    for url, message in {"gopher://host/x": "the scheme must be", f"{folder}/absent": "no folder"}.items():
+    messages = {"gopher://host/x": "the scheme must be", f"{folder}/absent": "no folder"}
+    for url, message in messages.items():
         with pytest.raises(GroundstopError, match=message):
             ingestion.download_station_files(spark, folder, folder, from_source(url))
     assert not (tmp_path / "weather_files").exists()
@@ -108,10 +109,14 @@ def test_a_backfill_cleans_downloads_together_with_what_had_landed(spark, folder
     header = b"DATE,TMP,WND,VIS\n"
     answers = {
         "2022/01234503927.csv": (206, header + b"2022-03-13T00:10:00,999\n"),
-        "2022/00000299999.csv": (200, header + b"2022-03-13T00:10:00,300\n2022-03-13T01:00:00,70\nx\n"),
+        "2022/00000299999.csv": (
+            200, header + b"2022-03-13T00:10:00,300\n2022-03-13T01:00:00,70\nx\n"
+        ),
         "2022/00000400004.csv": (200, b"<html>Down for maintenance</html>"),
     }
-    responses = [dict(zip(REMOTE_RESPONSES.types, (path, *answer))) for path, answer in answers.items()]
+    responses = [
+        dict(zip(REMOTE_RESPONSES.types, (path, *answer))) for path, answer in answers.items()
+    ]
     write_input(tmp_path, REMOTE_RESPONSES, responses)
     landed = [report("KAAA", 0, tmp="100", source_file="KAAA_2021.csv"), report("KZZZ", 0)]
     write_input(tmp_path, OBSERVATIONS, landed)
@@ -120,12 +125,15 @@ def test_a_backfill_cleans_downloads_together_with_what_had_landed(spark, folder
     columns = ("icao", "hour_ts", "n_reports", "n_downloaded", "temp_c")
     expected = [("KAAA", at(0), 2, 1, 20.0), ("KAAA", at(1), 1, 1, 7.0), ("KZZZ", at(0), 1, 0, 7.0)]
     for outcome in ("downloaded", "skipped"):
-        assert rows_of(ingestion.backfill_weather(spark, folder, out, settings), *columns) == expected
-        assert rows_of(spark.read.parquet(f"{out}/download_log.parquet"), "outcome") == [(outcome,)] * 2
+        cleaned = ingestion.backfill_weather(spark, folder, out, settings)
+        log = spark.read.parquet(f"{out}/download_log.parquet")
+        assert rows_of(cleaned, *columns) == expected
+        assert rows_of(log, "outcome") == [(outcome,)] * 2
 
     steps = ["prepare_stations", "download", "clean_weather"]
     pipeline.run_all_steps(spark, folder, f"{folder}/steps", settings, steps)
-    assert rows_of(spark.read.parquet(f"{folder}/steps/clean_weather.parquet"), *columns) == expected
+    stored = spark.read.parquet(f"{folder}/steps/clean_weather.parquet")
+    assert rows_of(stored, *columns) == expected
 
 
 def test_landed_files_are_never_rewritten(spark, tmp_path):

@@ -101,9 +101,12 @@ def test_every_airport_has_its_own_input_however_many_there_are(spark, tmp_path)
     table = small_frame(spark, rows, schema).withColumns(dict.fromkeys(FEATURES, F.lit(0.0)))
     many, short = TrainingSet(table, ModelInputs(FEATURES, codes)), Boosting(rounds=2)
     fit_model(many.train, many.inputs, short).save(spark, str(tmp_path))
-    loaded, names = DisruptionModel.load(spark, str(tmp_path)), load_input_names(spark, str(tmp_path))
+    loaded = DisruptionModel.load(spark, str(tmp_path))
+    names = load_input_names(spark, str(tmp_path))
     assert loaded.trees.numFeatures == len(names) == 331 and names == loaded.inputs.names
-    assert ("all", 331) in rows_of(studies.weather_ablation(many, short), "feature_set", "n_features")
+    assert ("all", 331) in rows_of(
+        studies.weather_ablation(many, short), "feature_set", "n_features"
+    )
     for stored in (loaded, SavedModel.load(spark, str(tmp_path))):
         assert error(stored.predict(table)) == pytest.approx(0)
 
@@ -112,7 +115,9 @@ def test_published_tables_predict_what_was_fitted(spark, data, model, tmp_path):
     model.save(spark, str(tmp_path))
     published = SavedModel.load(spark, str(tmp_path))
     assert len(published.roots) == 500
-    assert_same_table(*(m.predict(data.rows)[[*AIRPORT_HOUR, "raw_prediction"]] for m in (published, model)))
+    assert_same_table(
+        *(m.predict(data.rows)[[*AIRPORT_HOUR, "raw_prediction"]] for m in (published, model))
+    )
     with pytest.raises(SizeLimitError, match="max_model_nodes"):
         SavedModel.load(spark, str(tmp_path), max_nodes=1000)
 
@@ -128,7 +133,9 @@ def test_scoring_jobs_take_a_published_model_and_its_bounds(spark, small_dir, tm
     own = Settings(trained_model=f"{tmp_path}/model", scale_from_model=True)
     _, n_inputs, low, high, _ = trees[0]
     assert len(scoring.align_features(spark, small_dir, own).first().features) == n_inputs
-    for raw, score in rows_of(scoring.score_scenarios(spark, small_dir, own), "raw_prediction", "score"):
+    for raw, score in rows_of(
+        scoring.score_scenarios(spark, small_dir, own), "raw_prediction", "score"
+    ):
         assert score == pytest.approx(np.clip((raw - low) / (high - low) * 100, 0, 100))
 
 
@@ -229,7 +236,9 @@ def test_airport_models_beat_their_means(spark, data_dir, data):
     for code, hours in groupby(rows_of(data.rows, *AIRPORT_HOUR, LABEL), itemgetter(0)):
         labels = [label for *_, label in hours]
         expected.append((code, len(labels) * 4 // 5, np.mean(labels[: len(labels) * 4 // 5])))
-    assert_rows(predicted.select("airport_code", "n_train", "baseline_prediction").distinct(), expected)
+    assert_rows(
+        predicted.select("airport_code", "n_train", "baseline_prediction").distinct(), expected
+    )
     for rows in (predicted, predicted.where("n_train >= 1500")):
         assert error(rows) < error(rows, "baseline_prediction")
 

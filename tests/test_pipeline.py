@@ -38,7 +38,8 @@ def test_all_steps_hand_over_through_storage(spark, small_dir, tmp_path):
     scores = history.history_report(spark, out).groupBy("section").sum("n_scores")
     assert rows_of(scores) == [("airport", first[-1][2]), ("hour", first[-1][2])]
 
-    assert rows_of(pipeline.run_all_steps(spark, small_dir, out, SHORT, ["export"])) == [(None, "export", 17)]
+    report = pipeline.run_all_steps(spark, small_dir, out, SHORT, ["export"])
+    assert rows_of(report) == [(None, "export", 17)]
     exported = pd.concat(map(pd.read_csv, (tmp_path / "exports" / "predictions.csv").glob("*.csv")))
     assert list(exported) == ["timestamp", "airport_code", "Raw_Prediction", "Final_Score_0_100"]
     assert sorted(exported.timestamp) == [str(hour) for (hour,) in rows_of(predicted, "hour_ts")]
@@ -78,7 +79,8 @@ def test_a_full_fit_leaves_the_frozen_index_alone(spark, small_dir, tmp_path):
     disruption.extend_index_frozen(spark, small_dir, str(tmp_path))
     frozen = load_index(spark, f"{tmp_path}/frozen_index")
     disruption.build_disruption(spark, small_dir, str(tmp_path))
-    assert load_index(spark, f"{tmp_path}/frozen_index") == frozen != load_index(spark, str(tmp_path))
+    assert load_index(spark, f"{tmp_path}/frozen_index") == frozen
+    assert load_index(spark, str(tmp_path)) != frozen
 
 
 def test_temporary_stages_go_and_others_stay(spark):
