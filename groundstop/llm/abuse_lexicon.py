@@ -19,8 +19,8 @@ from groundstop.session import broadcast_if_small
 INSULTS = tuple(
     """
     arsehole asshole bastard bitch bullshit clown cretin cunt dickhead dimwit disgusting douchebag
-    dumb dumbass fuck* halfwit idiot idiotic imbecile jackass loser moron moronic motherfucker nitwit
-    pathetic scum scumbag shithead slut stupid trash twat wanker whore worthless
+    dumb dumbass fuck* halfwit idiot idiotic imbecile jackass loser moron moronic motherfucker
+    nitwit pathetic scum scumbag shithead slut stupid trash twat wanker whore worthless
     abschaum arschloch drecksau dummkopf hurensohn miststück schlampe trottel vollidiot wichser
     abruti connard connasse crétin enculé imbécile salaud salope
     cabrón estúpido gilipollas idiota imbécil malparido pendejo
@@ -70,10 +70,11 @@ def learn_terms(
         .agg(F.count("*").alias("n_clean"))
     )
     n_toxic = F.size("uses")
+    is_precise = n_toxic >= min_precision * (n_toxic + F.col("n_clean"))
     candidates = (
         in_toxic.join(in_clean, "term", "left")
         .fillna({"n_clean": 0})
-        .where((n_toxic >= min_precision * (n_toxic + F.col("n_clean"))) | F.col("term").isin(*known))
+        .where(is_precise | F.col("term").isin(*known))
         .orderBy(n_toxic.desc(), "term")
         .limit(max_candidates)
         .collect()
@@ -85,14 +86,16 @@ def learn_terms(
 
 def _is_attested(candidate: Row) -> bool:
     contexts = Counter(use.context for use in candidate.uses)
-    is_varied = len(contexts) >= _CONTEXTS_TO_ATTEST and 2 * max(contexts.values()) <= contexts.total()
-    return is_varied and not candidate.term.endswith("*")
+    is_spread = 2 * max(contexts.values()) <= contexts.total()
+    return is_spread and len(contexts) >= _CONTEXTS_TO_ATTEST and not candidate.term.endswith("*")
 
 
 def _forms(word: Column) -> Column:
     """The terms that a word could be matched by, with nulls for those that it has no length for."""
     length = F.length(word)
-    stems = (F.when(length >= n, F.concat(F.left(word, F.lit(n)), F.lit("*"))) for n in _STEM_LENGTHS)
+    stems = (
+        F.when(length >= n, F.concat(F.left(word, F.lit(n)), F.lit("*"))) for n in _STEM_LENGTHS
+    )
     return F.array(F.when(length <= _MAX_TERM_CHARS, word), *stems)
 
 

@@ -76,7 +76,7 @@ def _search(documents: DataFrame, windows: _Windows) -> DataFrame:
 class _Windows:
     """The distinct windows of some items, with one matcher per length.
 
-    A matcher skips at most its patterns' length, so short items must not slow the search for others.
+    A matcher skips at most its patterns' length, so short items must not hold up the others.
     """
 
     def __init__(self, items: Sequence[tuple[str | None, str]], window_words: int) -> None:

@@ -1,6 +1,8 @@
 """What the corpus jobs return, stated in DuckDB SQL without any of their shortcuts."""
 
-_LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+from string import ascii_lowercase, ascii_uppercase
+
+_LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 _ALPHANUMERIC_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 
 EXACT_DUPLICATES = r"""
@@ -19,21 +21,26 @@ FROM texts
 
 CONTAMINATION = f"""
 WITH texts AS (SELECT doc_id, {_ALPHANUMERIC_WORDS} AS words FROM documents),
-items AS (SELECT item_id, {_ALPHANUMERIC_WORDS} AS words, least(len(words), 10) AS size FROM benchmark),
+items AS (
+    SELECT item_id, {_ALPHANUMERIC_WORDS} AS words, least(len(words), 10) AS size FROM benchmark
+),
 windows AS (
     SELECT item_id, size, words[start : start + size - 1] AS passage
     FROM items, range(1, len(words) - size + 2) AS starts(start) WHERE size > 0
 ),
 passages AS (
     SELECT doc_id, start, words[start : start + size - 1] AS passage
-    FROM texts, (SELECT DISTINCT size FROM windows), range(1, len(words) - size + 2) AS starts(start)
+    FROM texts, (SELECT DISTINCT size FROM windows),
+         range(1, len(words) - size + 2) AS starts(start)
 ),
 hits AS (
-    SELECT doc_id, count(DISTINCT place) AS n_places, list_sort(list(DISTINCT item_id::VARCHAR)) AS ids
+    SELECT doc_id, count(DISTINCT place) AS n_places,
+           list_sort(list(DISTINCT item_id::VARCHAR)) AS ids
     FROM passages JOIN windows USING (passage), range(start, start + size) AS places(place)
     GROUP BY doc_id
 )
-SELECT doc_id, len(words) AS n_words, coalesce(n_places, 0) AS n_hit, coalesce(len(ids), 0) AS n_items,
+SELECT doc_id, len(words) AS n_words, coalesce(n_places, 0) AS n_hit,
+       coalesce(len(ids), 0) AS n_items,
        sha256(coalesce(array_to_string(ids, ','), '')) AS items_sha256, n_hit > 0 AS contaminated
 FROM texts LEFT JOIN hits USING (doc_id)
 """
@@ -48,7 +55,8 @@ shingles AS (
 ),
 sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS n FROM shingles),
 links AS (
-    SELECT one.doc_id, other.doc_id AS other_id FROM sized AS one JOIN sized AS other USING (shingle)
+    SELECT one.doc_id, other.doc_id AS other_id
+    FROM sized AS one JOIN sized AS other USING (shingle)
     GROUP BY one.doc_id, other.doc_id, one.n, other.n
     HAVING 100 * count(*) >= 75 * (one.n + other.n - count(*))
 ),

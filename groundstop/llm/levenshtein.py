@@ -50,7 +50,7 @@ class FuzzyLexicon:
     def match(
         self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """For each non-empty word `codes[start:end]`, its term's number or `NO_TERM`, and the edits.
+        """For each non-empty word `codes[start:end]`, its term's number or `NO_TERM`, and edits.
 
         Of equally near terms, the first counts.
         """

@@ -60,7 +60,8 @@ def suppressions(found: Sequence[tuple[int, int, int]]) -> list[bool]:
     """For detections (priority, start, end) in rule order, whether another one overrides them."""
     suppressed = [False] * len(found)
     strongest, farthest = defaultdict(int), defaultdict(int)
-    for number in sorted(range(len(found)), key=lambda n: (-found[n][0], found[n][1] - found[n][2])):
+    rank = [(-priority, start - end) for priority, start, end in found]
+    for number in sorted(range(len(found)), key=rank.__getitem__):
         priority, start, end = found[number]
         places = range(start, end)
         suppressed[number] = farthest[start] >= end or any(strongest[p] > priority for p in places)
@@ -87,7 +88,8 @@ class _Scanner:
         bounds = np.searchsorted(places, words.bounds)
         detections = [[]] * len(batch)
         for row in np.flatnonzero(np.diff(bounds)):
-            if numbers := self._open_rules(set(hashes[places[bounds[row] : bounds[row + 1]]].tolist())):
+            present = set(hashes[places[bounds[row] : bounds[row + 1]]].tolist())
+            if numbers := self._open_rules(present):
                 detections[row] = self._detect(words.spelled(*words.bounds[row : row + 2]), numbers)
         return pa.record_batch({
             "doc_id": batch["doc_id"],

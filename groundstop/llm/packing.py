@@ -126,7 +126,9 @@ def choose_cuts(places: Sequence[int], penalties: Sequence[int], capacity: int)
 def _first_ids_of_shards(documents: DataFrame, shard_bytes: int) -> list[int]:
     """Divide the documents, in order, into at most `MAX_SHARDS` shards of equally many bytes."""
     sizes = documents.select("doc_id", (F.octet_length("text") + 1).alias("size"))
-    sizes = materialize(sizes.repartitionByRange("doc_id").withColumn("part", F.spark_partition_id()))
+    sizes = materialize(
+        sizes.repartitionByRange("doc_id").withColumn("part", F.spark_partition_id())
+    )
     total = sizes.agg(F.sum("size")).first()[0] or 0
     shard_bytes = max(shard_bytes, total // MAX_SHARDS + 1)
 

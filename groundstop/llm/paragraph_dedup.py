@@ -1,4 +1,4 @@
-"""Removing repeated passages: paragraphs are clustered by MinHash, and one of each cluster stays."""
+"""Removing repeated passages: paragraphs are clustered by MinHash, and one per cluster stays."""
 
 from __future__ import annotations
 

@@ -99,5 +99,5 @@ def path_rules(description: str) -> list[Rule]:
 
 
 def score_quality(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
-    """Each row's `doc_id`, statistics and `score` from 0 to 1. A null text scores as an empty one."""
+    """Each row's `doc_id`, statistics and `score` from 0 to 1. A null text counts as empty."""
     return text_statistics(docs).withColumn("score", model.probability())

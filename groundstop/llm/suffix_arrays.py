@@ -23,7 +23,7 @@ _HIGH_HALF = np.uint64(2**64 - 2**32)
 
 @dataclass(frozen=True)
 class Sampling:
-    """Windows have `window_bytes`; suffixes are stored and ordered by their first `prefix_bytes`."""
+    """Windows have `window_bytes`; suffixes are kept and ordered by their first `prefix_bytes`."""
 
     window_bytes: int = 100
     prefix_bytes: int = 32

@@ -38,7 +38,7 @@ STATISTICS = (
 
 
 def text_statistics(docs: DataFrame, *others: str) -> DataFrame:
-    """Each row's `doc_id`, its columns `others`, and the `STATISTICS`; 0 for a null or empty text."""
+    """Each row's `doc_id`, columns `others` and `STATISTICS`; 0 for a null or empty text."""
     texts = texts_of(docs, *others)
     schema = ", ".join([texts.drop("text").schema.toDDL(), *(f"{s} double" for s in STATISTICS)])
     return texts.mapInArrow(_measure_batches, schema)

@@ -70,7 +70,7 @@ def fit_toxicity(
     start: ToxicityModel = ToxicityModel(),
     max_rows: int = MAX_TRAINING_ROWS,
 ) -> ToxicityModel:
-    """Adapt a model to at most `max_rows` of the documents with `labels` (doc_id, label; 1 is toxic).
+    """Adapt a model to at most `max_rows` documents with `labels` (doc_id, label; 1 is toxic).
 
     Its lexicon gains the terms that explain the toxic ones. Near misses that stand mostly in clean
     ones become harmless. The weights move from `start` as far as the labels give reason to, so

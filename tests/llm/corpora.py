@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from groundstop.session import small_frame
 
-CLASHING_COLUMNS = ("id", "count", "score", "kept", "label", "start", "hits", "spans", "row", "tree")
+CLASHING_COLUMNS = (
+    "id", "count", "score", "kept", "label", "start", "hits", "spans", "row", "tree"
+)
 
 
 def prose(chance: Random, n_words: int, vocabulary: int = 5000) -> str:
@@ -53,7 +55,9 @@ def by_id(rows) -> dict[int, str]:
 
 
 def stored_rows(data_dir: str, table: str = "documents", *columns: str) -> list[tuple]:
-    stored = pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns or ("doc_id", "text")))
+    stored = pq.read_table(
+        f"{data_dir}/{table}.parquet", columns=list(columns or ("doc_id", "text"))
+    )
     return list(zip(*stored.to_pydict().values()))
 
 
@@ -83,7 +87,8 @@ def components_by_brute_force(sets: dict) -> dict:
 
 
 def held_out_rates(report: DataFrame, labels: list[tuple]) -> tuple[float, float]:
-    """The shares of the held-out documents with label 0 and with label 1 that are predicted right."""
+    """The shares of the held-out documents with label 0, and 1, that are predicted right."""
     predicted = dict(report.where("held_out").select("doc_id", "predicted").collect())
-    right = [[predicted[i] == label for i, label in labels if i in predicted and label == wanted] for wanted in (0, 1)]
+    pairs = [(label, predicted[doc_id]) for doc_id, label in labels if doc_id in predicted]
+    right = [[guess == label for label, guess in pairs if label == wanted] for wanted in (0, 1)]
     return tuple(sum(outcomes) / len(outcomes) for outcomes in right)

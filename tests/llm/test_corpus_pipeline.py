@@ -10,7 +10,8 @@ from tests.support import rows_of
 
 def write_inputs(spark, folder, rows, items) -> str:
     corpus(spark, rows).write.parquet(f"{folder}/documents.parquet")
-    small_frame(spark, items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = small_frame(spark, items, "item_id long, text string")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     small_frame(spark, [(0, 0)], "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
@@ -25,7 +26,9 @@ def test_each_stage_drops_its_own_cases_from_what_the_last_one_kept(spark, tmp_p
         11: mutated(chance, texts[2], 2),
         12: f"{prose(chance, 50)} {item[20:120]} {prose(chance, 50)}",
     }
-    folder = write_inputs(spark, tmp_path, [*enumerate(texts), *planted.items(), *ODD_ROWS], [(1, item)])
+    folder = write_inputs(
+        spark, tmp_path, [*enumerate(texts), *planted.items(), *ODD_ROWS], [(1, item)]
+    )
     docs, dropped = spark.read.parquet(f"{folder}/documents.parquet"), {}
     for name, step in corpus_pipeline.STAGES:
         kept = stage(step(spark, docs, folder))

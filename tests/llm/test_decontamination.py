@@ -11,7 +11,8 @@ from groundstop.session import small_frame
 from tests.llm.corpora import ODD_ROWS, alphanumeric_words, by_id, corpus, prose
 from tests.support import assert_rows, assert_same_table
 
-ODD_ITEMS = [(1, None), (2, "?!"), (None, "twice"), (9, "ONE-ID"), (10, "two texts"), (10, "ÀB"), (3, ODD_ROWS[0][1])]
+ODD_ITEMS = [(1, None), (2, "?!"), (None, "twice"), (9, "ONE-ID")]
+ODD_ITEMS += [(10, "two texts"), (10, "ÀB"), (3, ODD_ROWS[0][1])]
 
 
 def by_brute_force(rows, items, window: int) -> list[tuple]:

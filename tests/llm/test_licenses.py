@@ -43,7 +43,9 @@ def test_report_counts_every_base_phrase(spark, data_dir, tmp_path):
             if words[start : start + len(phrase)] == phrase
         }
         places = min(found, default=None), max(found, default=None)
-        expected.append((doc_id, len(words), len(found), *places, ",".join(sorted({*found.values()}))))
+        expected.append(
+            (doc_id, len(words), len(found), *places, ",".join(sorted({*found.values()})))
+        )
     report = jobs.license_report(spark, str(tmp_path)).toArrow()
     assert_rows(report.drop_columns(["labels", "score"]), expected)
     for row in report.to_pylist():
@@ -68,7 +70,8 @@ def test_keywords_never_gate_out_a_match(priority, part, data):
 
 def test_priority_then_containment_then_order_decide():
     assert suppressions([(60, 0, 9), (80, 8, 10)]) == [True, False]
-    assert suppressions([(60, 1, 3), (60, 0, 4), (60, 0, 4), (60, 3, 6)]) == [True, False, True, False]
+    equals = [(60, 1, 3), (60, 0, 4), (60, 0, 4), (60, 3, 6)]
+    assert suppressions(equals) == [True, False, True, False]
     assert suppressions([(30, 0, 2), (60, 1, 4), (80, 3, 6)]) == [False, True, False]
 
 

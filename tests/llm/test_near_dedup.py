@@ -22,7 +22,9 @@ from tests.support import assert_rows, assert_same_table, session_options
 
 def by_brute_force(rows) -> list[tuple]:
     sets = {doc_id: shingles(text) for doc_id, text in by_id(rows).items()}
-    return [(i, len(sets[i]), first, i == first) for i, first in components_by_brute_force(sets).items()]
+    return [
+        (i, len(sets[i]), first, i == first) for i, first in components_by_brute_force(sets).items()
+    ]
 
 
 def test_report_matches_its_sql(spark, data_dir, sql):
@@ -42,8 +44,11 @@ def test_no_link_is_lost_in_buckets_of_many_tiles(spark):
     for _ in range(25):
         chain.append(mutated(chance, chain[-1], 3))
     boilerplate = [f"{stock} {prose(chance, chance.randrange(2, 16))}" for _ in range(80)]
-    at_the_threshold = ["a b c d e f g", "A b c d e f g h", "p q r s t u", "p q r s t u v", "a", "A"]
-    texts = family + chain + boilerplate + at_the_threshold + [mutated(chance, t, 2) for t in family[:40]]
+    at_the_threshold = [
+        "a b c d e f g", "A b c d e f g h", "p q r s t u", "p q r s t u v", "a", "A"
+    ]
+    family += [mutated(chance, text, 2) for text in family[:40]]
+    texts = family + chain + boilerplate + at_the_threshold
     chance.shuffle(texts)
     rows = list(enumerate(texts))
     assert_rows(near_duplicates(corpus(spark, rows), block_sets=16), by_brute_force(rows))

@@ -49,7 +49,8 @@ def test_exact_and_near_copies_cluster_under_the_first(spark):
     chance = Random(7)
     passage, own, stock = prose(chance, 80), prose(chance, 40), "É stock phrase stays\n"
     near, far = mutated(chance, passage, 1), mutated(chance, passage, 12)
-    rows = [(3, f"{passage}\n{passage.upper()}"), (1, stock + passage), (2, f"{stock}{near}\n{own}"), (4, far)]
+    rows = [(3, f"{passage}\n{passage.upper()}"), (1, stock + passage)]
+    rows += [(2, f"{stock}{near}\n{own}"), (4, far)]
     size, indent = len(passage), len(stock.encode())
     assert_rows(
         paragraph_clusters(corpus(spark, rows)),

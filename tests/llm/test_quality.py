@@ -32,7 +32,9 @@ def test_held_out_documents_are_classified_without_their_labels(spark, data_dir,
 
 def test_the_lasso_keeps_few_rules_and_they_score_odd_rows(spark):
     chance = Random(12)
-    rows = [(i, prose(chance, chance.randrange(30, 90)) + " ###" * (i % 2) * 20) for i in range(300)]
+    rows = [
+        (i, prose(chance, chance.randrange(30, 90)) + " ###" * (i % 2) * 20) for i in range(300)
+    ]
     noisy = [(i, int(i % 2 == (chance.random() < 0.05))) for i in range(300)]
     model = fit_rule_ensemble(corpus(spark, rows), labels_of(spark, noisy), lasso=0.05)
     assert 0 < len(model.weighted_rules) < 40
@@ -56,7 +58,9 @@ def test_without_anything_to_learn_all_rows_get_the_same_score(spark, rows, labe
 
 def test_the_sample_is_bounded_and_skips_doubtful_labels(spark):
     docs = corpus(spark, [(i, "text") for i in range(400)] * 2)
-    labels = labels_of(spark, [(i, 1) for i in range(900)] + [(i, 0) for i in range(100)] + [(None, 1)])
+    labels = labels_of(
+        spark, [(i, 1) for i in range(900)] + [(i, 0) for i in range(100)] + [(None, 1)]
+    )
     ids = [doc_id for (doc_id,) in rows_of(training_sample(docs, labels, 25), "doc_id")]
     assert len(ids) == len(set(ids)) == 25 and set(ids) <= set(range(100, 400))
 

@@ -36,7 +36,9 @@ def summary(cut):
 
 
 def test_report_matches_brute_force(spark, data_dir):
-    expected = [(*row[:-1], sha256(row[-1]).hexdigest()) for row in by_brute_force(stored_rows(data_dir))]
+    expected = [
+        (*row[:-1], sha256(row[-1]).hexdigest()) for row in by_brute_force(stored_rows(data_dir))
+    ]
     assert_rows(jobs.repeated_substring_report(spark, data_dir), expected)
 
 
@@ -47,7 +49,9 @@ def test_odd_tables(spark, rows):
 
 def test_crowded_prefixes_are_split_without_loss(spark):
     chance = Random(8)
-    rows = [(i, "".join(chance.choices("ab\0", (6, 3, 1), k=chance.randrange(90)))) for i in range(150)]
+    rows = [
+        (i, "".join(chance.choices("ab\0", (6, 3, 1), k=chance.randrange(90)))) for i in range(150)
+    ]
     cut = remove_repeated_substrings(corpus(spark, rows), Sampling(14, 3), 4, cell_suffixes=40)
     assert_rows(summary(cut), by_brute_force(rows, 14))
 
@@ -85,4 +89,6 @@ def test_each_window_has_one_anchor_that_its_content_decides(texts, prefix_bytes
             for lead in range(min_lead, max_lead + 1):
                 windows.append((row, anchor - lead))
                 assert leads.setdefault(texts[row][anchor - lead :][:9], lead) == lead
-    assert sorted(windows) == [(row, i) for row, text in enumerate(texts) for i in range(len(text) - 8)]
+    assert sorted(windows) == [
+        (row, i) for row, text in enumerate(texts) for i in range(len(text) - 8)
+    ]

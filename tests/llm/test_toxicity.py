@@ -50,7 +50,9 @@ terms = st.builds(Term, spellings, st.integers(0, 2), st.just(False)) | st.build
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(terms, max_size=8), st.lists(st.text("abcéz🙂", min_size=1, max_size=10), max_size=30))
+@given(
+    st.lists(terms, max_size=8), st.lists(st.text("abcéz🙂", min_size=1, max_size=10), max_size=30)
+)
 def test_the_automaton_finds_the_nearest_term(lexicon, words):
     def nearest(word: str) -> tuple[int, int]:
         near = [
@@ -101,7 +103,9 @@ def test_training_learns_new_terms_and_harmless_look_alikes(spark):
     assert set(model.terms) - set(ToxicityModel().terms) == {"grubni*"}
     assert model.harmless == ("loses",)
 
-    texts = ("You grubnikest of grubniks", *ABUSE, "You see who loses, loses and loses.", *NO_ABUSE[2:])
+    texts = (
+        "You grubnikest of grubniks", *ABUSE, "You see who loses, loses and loses.", *NO_ABUSE[2:]
+    )
     scores = rows_of(score_toxicity(corpus(spark, enumerate(texts)), model), "doc_id", "score")
     assert [doc_id for doc_id, score in scores if score >= 0.7] == list(range(len(ABUSE) + 1))
 
@@ -109,7 +113,9 @@ def test_training_learns_new_terms_and_harmless_look_alikes(spark):
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_odd_tables_without_usable_labels(spark, rows):
     docs = corpus(spark, rows)
-    model = fit_toxicity(docs, small_frame(spark, [(1001, None), (None, 1)], "doc_id long, label int"))
+    model = fit_toxicity(
+        docs, small_frame(spark, [(1001, None), (None, 1)], "doc_id long, label int")
+    )
     assert model == ToxicityModel()
     scored = rows_of(score_toxicity(docs, model), "score", "hits")
     assert len(scored) == len(rows) and all(0 < score < 0.05 and not hits for score, hits in scored)
