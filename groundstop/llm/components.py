@@ -22,7 +22,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     node's other parents are hooked to its smallest, and paths are halved.
     """
     while True:
-        united = links.mapInArrow(_unite_batches, LINKS).groupBy("id")
+        # Sorted, so that a task which is run again forms the same batches and gives the same links.
+        ordered = links.sortWithinPartitions("id", "other")
+        united = ordered.mapInArrow(_unite_batches, LINKS).groupBy("id")
         forest = materialize(
             united.agg(F.min("other").alias("parent"), F.collect_set("other").alias("parents"))
         )

@@ -65,7 +65,9 @@ class SuffixIndex:
         if name in self._state["batches"]:
             return
         levels = list(self._state["levels"])
-        runs = documents_of(docs).mapInArrow(self._tasks.sorted_runs, _PAGES)
+        # Sorted, so that a task which is run again sets the same suffixes aside.
+        ordered = documents_of(docs).sortWithinPartitions("doc_id")
+        runs = ordered.mapInArrow(self._tasks.sorted_runs, _PAGES)
         stored = [
             self._read([part], _SORTED).withColumn("source", F.lit(number))
             for number, (_, part) in enumerate(levels, 1)
