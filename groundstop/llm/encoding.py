@@ -1,9 +1,10 @@
-"""Tokenizing many texts at once, with each distinct word encoded only once."""
+"""Tokenizing many texts at once, with each distinct word of a batch encoded only once."""
 
 from __future__ import annotations
 
 import os
 import re
+import string
 from array import array
 from collections.abc import Sequence
 from itertools import batched
@@ -18,17 +19,17 @@ from tokenizers import Tokenizer
 
 from groundstop.errors import MissingInputError, SizeLimitError
 from groundstop.llm import arrays
+from groundstop.llm.plain_words import LETTERS, PlainWords
 
 MAX_TOKENIZER_BYTES = 64 << 20
 
-_CACHE_SEGMENTS = 600_000
-_CACHED_CHARS = 64
-_BLANK = bytes(byte in b" \t\n\x0b\x0c\r" for byte in range(256))
+_BLANK, _LETTER, _MARK, _WIDE = range(1, 5)
+_WIDE_LETTERS = [int.from_bytes(letter.encode()) for letter in LETTERS if not letter.isascii()]
 # The white space of Unicode beyond ASCII, which pre-tokenizers join with the blanks around it.
-_WIDE_SPACES = tuple(
-    chr(code).encode()
+_WIDE_SPACES = [
+    int.from_bytes(chr(code).encode())
     for code in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
-)
+]
 _PROBE = "It's  a probe, isn't it?\n\n  Yes.  Café 12,345.6... (end), of the\ttext. "
 
 
@@ -61,8 +62,8 @@ class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, without special tokens added.
 
     A text is cut into segments where a pre-token is sure to end: before the blanks that follow a
-    word, and between a letter and a full stop or comma. Whether there is a cut thus depends only on
-    the two characters beside it, and each segment can be encoded on its own.
+    word, and between a letter and punctuation. Whether there is a cut thus depends only on the two
+    characters beside it, and each segment can be encoded on its own.
     """
 
     def __init__(self, definition: str) -> None:
@@ -71,13 +72,19 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        self._known: dict[str, bytes] = {}
+        self._plain_words = PlainWords(self.tokenizer, definition)
+
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        marks = set(string.punctuation) - set("".join(added))
+        kinds = {_BLANK: string.whitespace, _LETTER: string.ascii_letters, _MARK: marks}
+        kind_of = {ord(character): kind for kind, some in kinds.items() for character in some}
+        self._kinds = bytes(kind_of.get(byte, _WIDE * (byte >= 0x80)) for byte in range(256))
 
     def encode(self, texts: pa.Array) -> Encoded:
         data, offsets = arrays.flat_bytes(texts)
-        byte_bounds = _segment_bounds(data, offsets)
+        byte_bounds = self._segment_bounds(data, offsets)
         segments = arrays.binary_array(data, byte_bounds).dictionary_encode()
-        distinct = self._packed_ids(segments.dictionary.cast(pa.string()).to_numpy(False))
+        distinct = self._packed_ids(segments.dictionary.cast(pa.string()))
         packed, bounds = arrays.flat_bytes(distinct.take(segments.indices))
         first_segments = np.searchsorted(byte_bounds, offsets)
         return Encoded(data, packed.view(np.uint32), byte_bounds, bounds // 4, first_segments)
@@ -90,28 +97,29 @@ class Encoder:
         enders[[number for token, number in vocabulary.items() if ending.search(token)]] = True
         return enders
 
-    def _packed_ids(self, segments: Sequence[str]) -> pa.Array:
-        if len(self._known) > _CACHE_SEGMENTS:
-            self._known.clear()
-        packed = list(map(self._known.get, segments))
-        for places in batched((place for place, ids in enumerate(packed) if ids is None), 1024):
-            new = [segments[place] for place in places]
-            encodings = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            for place, segment, encoding in zip(places, new, encodings):
-                packed[place] = array("I", encoding.ids).tobytes()
-                if len(segment) <= _CACHED_CHARS:
-                    self._known[segment] = packed[place]
-        return pa.array(packed, pa.large_binary())
-
-
-def _segment_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    raw = data.tobytes()
-    blank = np.frombuffer(raw.translate(_BLANK), bool)
-    letter = (data | 0x20) - np.uint8(ord("a")) < 26
-    stop = (data == ord(".")) | (data == ord(","))
-    cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = (blank[1:] & ~blank[:-1]) | (stop[1:] & letter[:-1])
-    doubtful = (np.flatnonzero(cut[1:] & (data >= 0x80)) + 1).tolist()
-    cut[[place for place in doubtful if raw.endswith(_WIDE_SPACES, 0, place)]] = False
-    cut[offsets] = True
-    return np.flatnonzero(cut)
+    def _segment_bounds(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        kinds = np.frombuffer(data.tobytes().translate(self._kinds), np.uint8)
+        before, after = kinds[:-1], kinds[1:]
+        cut = np.zeros(len(data) + 1, bool)
+        cut[1:-1] = (after == _BLANK) & (before != _BLANK) | (after == _MARK) & (before == _LETTER)
+        ends = np.flatnonzero((before == _WIDE) & ((after == _BLANK) | (after == _MARK)))
+        three = sum(data.take(ends - n, mode="clip").astype(np.int32) << 8 * n for n in range(3))
+        is_space = np.isin(three, _WIDE_SPACES) | np.isin(three & 0xFFFF, _WIDE_SPACES)
+        cut[ends + 1] = (after[ends] == _BLANK) & ~is_space | np.isin(three & 0xFFFF, _WIDE_LETTERS)
+        cut[offsets] = True
+        return np.flatnonzero(cut)
+
+    def _packed_ids(self, segments: pa.Array) -> pa.Array:
+        is_plain = self._plain_words.accepts(segments).to_numpy(False)
+        others = self._by_tokenizer(segments.filter(~is_plain).to_pylist())
+        packed = pa.concat_arrays([others, self._plain_words.encode(segments.filter(is_plain))])
+        places = np.where(is_plain, np.cumsum(is_plain) + len(others), np.cumsum(~is_plain)) - 1
+        return packed.take(places).cast(pa.large_binary())
+
+    def _by_tokenizer(self, segments: Sequence[str]) -> pa.Array:
+        packed = [
+            array("I", encoding.ids).tobytes()
+            for some in batched(segments, 1024)
+            for encoding in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+        ]
+        return pa.array(packed, pa.binary())

@@ -2,7 +2,7 @@
 
 Each document keeps a segment tree beside its text. The leaves are runs of whole pre-tokens, and
 every node holds the characters and tokens below it. An edit is located by the character sums; only
-the leaves that hold it or a character next to it are encoded again, and the sums above them updated.
+the leaves that hold it or a character next to it are encoded again, and the sums above are updated.
 """
 
 from __future__ import annotations
@@ -85,12 +85,12 @@ def _with_sums(leaves: list[int]) -> list[int]:
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Each row's `doc_id`, `text`, `n_tokens` and `tree`. A null text is empty and has no tokens."""
+    """Each row's `doc_id`, `text`, `n_tokens` and `tree`. A null text counts as empty."""
     definition = share_tokenizer(docs.sparkSession, tokenizer_file)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in arrays.text_slices(batches, 4 * arrays.SLICE_BYTES):
+        for batch in arrays.text_slices(batches, 8 * arrays.SLICE_BYTES):
             encoder = encoder or Encoder(definition.value)
             trees = list(map(TokenTree.over, _leaves(encoder, batch["text"], LEAF_SEGMENTS)))
             yield _counted(batch["doc_id"], batch["text"], trees)

@@ -47,7 +47,11 @@ def test_the_lasso_keeps_few_rules_and_they_score_odd_rows(spark):
 
 @pytest.mark.parametrize(
     ("rows", "labels", "score"),
-    [([], [], None), (ODD_ROWS, [(1006, 1), (1007, None)], 2 / 3), (ODD_ROWS, [(-1, 0), (1001, 1)], 0.5)],
+    [
+        ([], [], None),
+        (ODD_ROWS, [(1006, 1), (1007, None)], 2 / 3),
+        (ODD_ROWS, [(-1, 0), (1001, 1)], 0.5),
+    ],
     ids=["empty", "one class", "no difference"],
 )
 def test_without_anything_to_learn_all_rows_get_the_same_score(spark, rows, labels, score):

@@ -81,7 +81,8 @@ def test_levels_merge_like_a_binary_counter_and_survive_a_stop(spark, tmp_path):
 @settings(deadline=None)
 @given(st.lists(st.text("ab", max_size=40).map(str.encode), max_size=5), st.integers(1, 9))
 def test_each_window_has_one_anchor_that_its_content_decides(texts, prefix_bytes):
-    data, offsets = np.frombuffer(b"".join(texts), np.uint8), arrays.bounds_of(list(map(len, texts)))
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    offsets = arrays.bounds_of(list(map(len, texts)))
     windows, leads = [], {}
     for entries in Sampling(9, prefix_bytes).suffixes(np.arange(len(texts)), data, offsets):
         for prefix, row, anchor, min_lead, max_lead in entries.tolist():

@@ -20,6 +20,7 @@ from groundstop.llm import jobs
 from groundstop.llm.encoding import Encoder, share_tokenizer
 from groundstop.llm.jobs import COUNTING_TOKENIZER, PACKING_TOKENIZER
 from groundstop.llm.packing import Packing, assemble_sequences, choose_cuts, pack_documents
+from groundstop.llm.plain_words import LETTERS, PlainWords
 from groundstop.llm.token_counts import EDITS, TokenTree, apply_edits, count_tokens
 from groundstop.session import small_frame, stage
 from tests.llm.corpora import ODD_ROWS, by_id, corpus, prose, stored_rows
@@ -40,13 +41,30 @@ def whole(name: str, text: str | None) -> list[int]:
 
 @pytest.mark.parametrize("name", TOKENIZERS)
 @settings(deadline=None, max_examples=400)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join), max_size=4))
+@given(
+    st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join), max_size=4)
+)
 def test_segments_encode_like_whole_texts(name, texts):
     encoded = encoder_for(name).encode(pa.array(texts, pa.string()))
     bounds = pairwise(encoded.id_bounds[encoded.first_segments])
     assert [encoded.ids[a:b].tolist() for a, b in bounds] == [whole(name, text) for text in texts]
 
 
+@pytest.mark.parametrize("name", TOKENIZERS)
+def test_plain_words_merge_as_in_the_tokenizer(name):
+    chance, tokenizer = Random(17), encoder_for(name).tokenizer
+    words = [
+        chance.choice(("", " ", "\n")) + "".join(chance.choices(letters, k=chance.randint(1, 32)))
+        for letters in (LETTERS, "aeinrst", "a", "abé") * 1000
+    ]
+    plain = PlainWords(tokenizer, tokenizer.to_str())
+    assert all(plain.accepts(pa.array(words)).to_pylist())
+    found = [
+        np.frombuffer(ids, "<u4").tolist() for ids in plain.encode(pa.array(words)).to_pylist()
+    ]
+    assert found == [whole(name, word) for word in words]
+
+
 def test_missing_and_unsuitable_tokenizers_are_refused(spark, tmp_path):
     with pytest.raises(MissingInputError, match="no tokenizer"):
         share_tokenizer(spark, "absent.json")
@@ -95,21 +113,26 @@ def test_counts_stay_exact_through_rounds_of_edits(spark, name):
     for text, stored in rows_of(counted, "text", "tree"):
         tree = TokenTree.from_bytes(stored)
         assert tree.chars[1] == len(text)
-        assert all(tree.tokens[i] == sum(tree.tokens[2 * i :][:2]) for i in range(1, len(tree.tokens) // 2))
+        assert all(
+            tree.tokens[i] == sum(tree.tokens[2 * i :][:2]) for i in range(1, len(tree.tokens) // 2)
+        )
 
 
 def test_an_edit_costs_its_neighbourhood_and_odd_edits_are_clipped(spark):
     long = prose(Random(15), 50_000)
     rows = [(1, long), (2, "one two three"), (3, "gone"), (4, None)]
+    overlapping = [(-2, 7, "1 "), (3, 4, "2")]
     edits = {
         1: [(100_000, 3, "new")],
-        2: [(99, 1, "!"), None, (None, 2, "?"), (-2, 7, "1 "), (3, 4, "2"), (8, None, "+"), (9, 1, None)],
+        2: [(99, 1, "!"), None, (None, 2, "?"), *overlapping, (8, None, "+"), (9, 1, None)],
         3: [(0, 4, "")],
         4: [(5, -1, "here")],
     }
     counted = edited(spark, count_tokens(corpus(spark, rows), COUNTING_TOKENIZER), edits)
     texts = [f"{long[:100_000]}new{long[100_003:]}", "1 2 +tree!", "", "here"]
-    assert_rows(counted.select("text", "n_tokens"), [(t, len(whole(COUNTING_TOKENIZER, t))) for t in texts])
+    assert_rows(
+        counted.select("text", "n_tokens"), [(t, len(whole(COUNTING_TOKENIZER, t))) for t in texts]
+    )
     assert max(rows_of(counted, "n_encoded_chars")) < (400,)
 
 
@@ -159,4 +182,5 @@ def test_odd_tables_pack_alike_in_any_partitioning(spark, rows):
 def test_cuts_prefer_document_ends_and_then_sentence_ends(spark):
     rows = [(1, "a b . c d ."), (2, "e f . g h i j . k l m n .")]
     pieces = pack_documents(corpus(spark, rows), PACKING_TOKENIZER, Packing(sequence_tokens=10))
-    assert_rows(pieces.select("doc_id", "start", "length", "sequence_id"), [(1, 0, 7, 0), (2, 0, 8, 1), (2, 8, 6, 2)])
+    expected = [(1, 0, 7, 0), (2, 0, 8, 1), (2, 8, 6, 2)]
+    assert_rows(pieces.select("doc_id", "start", "length", "sequence_id"), expected)
