@@ -70,7 +70,8 @@ class SavedModel(Model):
         self._low = np.where(is_feature, -np.inf, airport)
         self._high = np.where(is_feature, threshold, airport + 1)
         if_set, if_unset = (
-            np.where(value < threshold, children[:, _BELOW], children[:, _OTHER]) for value in (1, 0)
+            np.where(value < threshold, children[:, _BELOW], children[:, _OTHER])
+            for value in (1, 0)
         )
         by_airport = np.column_stack((if_set, if_unset, if_unset))
         self._children = np.where(is_feature[:, None], children, by_airport).ravel()

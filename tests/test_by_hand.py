@@ -211,7 +211,10 @@ def test_the_hour_profile_averages_rows_and_not_means(spark, tmp_path):
     scores += [
         ("08", "aaa", 50.0), ("24", "AAA", 1.0), ("08", None, 1.0), ("08", "AAA", float("nan"))
     ]
-    rows = [(n, f"2020-01-01 {hour}:00:00", code, 0.0, score) for n, (hour, code, score) in enumerate(scores)]
+    rows = [
+        (line_no, f"2020-01-01 {hour}:00:00", code, 0.0, score)
+        for line_no, (hour, code, score) in enumerate(scores)
+    ]
     folder = write_input(tmp_path, *named(schemas.SCORE_HISTORY, *rows))
     assert rows_of(history.airport_hour_profile(spark, folder)) == [
         ("AAA", 7, 1, 20.0, 30.0, 20.0, 2),
