@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 19
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+LOW_HALF = np.uint64(2**32 - 1)
 BYTE_MASKS = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 _ROW_BYTES = 64
@@ -83,6 +84,17 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
+    """For every `width` consecutive hashes, the place of the first with the least high half."""
+    keys = hashes & ~LOW_HALF | np.arange(len(hashes), dtype=np.uint64)
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        keys = np.minimum(keys[:-step], keys[step:])
+        covered += step
+    return (keys & LOW_HALF).view(np.int64)
+
+
 def eight_bytes(data: np.ndarray | bytes) -> np.ndarray:
     """A view whose item `i` is the little-endian number in `data[i:i + 8]`."""
     return np.ndarray(len(data) - 7, "<u8", data, strides=(1,))

@@ -13,7 +13,6 @@ from groundstop.llm import arrays
 SKETCH = "fingerprint binary, buckets array<long>"
 
 _EMPTY_SLOT = np.uint64(2**64 - 1)
-_LOW_HALF = np.uint64(2**32 - 1)
 
 
 @dataclass(frozen=True)
@@ -87,7 +86,8 @@ def superminhash(shingles: np.ndarray, bounds: np.ndarray, size: int) -> np.ndar
             picked = shuffle + slots
             slots = orders[picked]
             orders[picked] = orders[shuffle + rank]
-        np.minimum.at(signatures.ravel(), owner * size + slots, draws & _LOW_HALF | rank << 32)
+        offers = draws & arrays.LOW_HALF | rank << 32
+        np.minimum.at(signatures.ravel(), owner * size + slots, offers)
 
         unfinished[unfinished] = signatures[unfinished].max(axis=1) == _EMPTY_SLOT
         going_on = np.flatnonzero(unfinished[owner])

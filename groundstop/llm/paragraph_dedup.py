@@ -16,6 +16,8 @@ from groundstop.llm.minhash import SKETCH, Banding, fingerprints, minhash
 from groundstop.llm.spans import remove_spans
 from groundstop.llm.words import NON_BLANK, Words, shingle_sets
 
+_PLACE = "doc_id long, start long, end long"
+
 
 def paragraph_clusters(
     docs: DataFrame,
@@ -38,7 +40,7 @@ def paragraph_clusters(
     documents = documents_of(docs)
     banding = Banding.tuned(threshold, max_miss, max_hashes)
     sketch = partial(_sketch, banding=banding, shingle_words=shingle_words, min_words=min_words)
-    sketched = documents.mapInArrow(sketch, f"doc_id long, start long, end long, {SKETCH}")
+    sketched = documents.mapInArrow(sketch, f"{_PLACE}, {SKETCH}")
     paragraphs = materialize(sketched.withColumn("id", F.monotonically_increasing_id()))
     places = paragraphs.select("id", "doc_id", "start", "end")
 
@@ -51,31 +53,78 @@ def paragraph_clusters(
     labelled = places.join(components, "id", "left").withColumn(
         "cluster", F.coalesce("component", "id")
     )
-    place = F.struct("doc_id", "start")
-    return sharing_a_key(labelled, "cluster", first=F.min(place)).select(
-        "doc_id",
-        "start",
-        "end",
-        F.col("first.doc_id").alias("first_doc_id"),
-        F.col("first.start").alias("first_start"),
-        (place == F.col("first")).alias("kept"),
-    )
+    return _under_the_first(labelled)
+
+
+def excerpt_clusters(
+    docs: DataFrame, passage_words: int = 50, excerpt_words: int = 30
+) -> DataFrame:
+    """Like `paragraph_clusters`, for verbatim passages that do not keep to paragraph breaks.
+
+    A passage pasted into a long paragraph hardly changes that paragraph's similarity to any other.
+    So texts are also covered with overlapping excerpts, placed by their content (winnowing) in such
+    a way that every run of `passage_words` holds one whole. Equal excerpts form a cluster.
+    """
+    if not 0 < excerpt_words <= passage_words:
+        raise ValueError("An excerpt must fit in a passage.")
+    excerpt = partial(_excerpts, passage_words=passage_words, excerpt_words=excerpt_words)
+    excerpts = materialize(documents_of(docs).mapInArrow(excerpt, f"{_PLACE}, key long, rest long"))
+    # Half of the 128-bit hash is enough to pass over nearly all excerpts cheaply.
+    colliding = materialize(sharing_a_key(excerpts, "key").drop("group_size"))
+    return _under_the_first(colliding.withColumn("cluster", F.struct("key", "rest")))
 
 
 def remove_repeated_paragraphs(docs: DataFrame, **clustering) -> DataFrame:
-    """Cut out every paragraph of `paragraph_clusters` but the first of its cluster.
+    """Cut out all but the first member of each of the `paragraph_clusters` and `excerpt_clusters`.
 
     Gives per document `n_bytes`, `n_removed` bytes, the removed `spans` and the remaining `text`.
     A null text comes back empty. Rows without an id are left out, and rows that share one are one
     document.
     """
     documents = documents_of(docs)
-    repeats = paragraph_clusters(documents, **clustering).where("NOT kept")
+    clusters = paragraph_clusters(docs, **clustering).union(excerpt_clusters(docs))
+    repeats = clusters.where("NOT kept")
     return remove_spans(documents, repeats).select(
         "doc_id", "n_bytes", "n_removed", "spans", F.col("kept").cast("string").alias("text")
     )
 
 
+def _under_the_first(members: DataFrame) -> DataFrame:
+    place = F.struct("doc_id", "start")
+    return sharing_a_key(members, "cluster", first=F.min(place)).select(
+        "doc_id",
+        "start",
+        "end",
+        F.col("first.doc_id").alias("first_doc_id"),
+        F.col("first.start").alias("first_start"),
+        (place == F.col("first")).alias("kept"),
+    )
+
+
+def _excerpts(
+    batches: Iterator[pa.RecordBatch], passage_words: int, excerpt_words: int
+) -> Iterator[pa.RecordBatch]:
+    weights = arrays.mix(np.arange(1, 2 * excerpt_words + 1, dtype=np.uint64)).reshape(-1, 2) | 1
+    for batch in arrays.text_slices(batches):
+        words = Words(arrays.as_bytes(batch["text"]), NON_BLANK)
+        hashes = words.hashes()
+        first_and_last = arrays.mix(hashes * arrays.GOLDEN + np.roll(hashes, 1 - excerpt_words))
+        chosen = arrays.sliding_argmin(first_and_last, passage_words - excerpt_words + 1)
+        n_passages = np.maximum(np.diff(words.bounds) - passage_words + 1, 0)
+        firsts = chosen[arrays.ranges(words.bounds[:-1], n_passages)]
+        firsts = firsts[arrays.run_starts(firsts)]
+
+        key, rest = (hashes[firsts[:, None] + np.arange(excerpt_words)] @ weights).view(np.int64).T
+        row = np.searchsorted(words.bounds, firsts, "right") - 1
+        yield pa.record_batch({
+            "doc_id": batch["doc_id"].take(row),
+            "start": words.starts[firsts] - words.offsets[row],
+            "end": words.ends[firsts + excerpt_words - 1] - words.offsets[row],
+            "key": key,
+            "rest": rest,
+        })
+
+
 def _sketch(
     batches: Iterator[pa.RecordBatch], banding: Banding, shingle_words: int, min_words: int
 ) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,6 @@ from numpy.lib.stride_tricks import sliding_window_view
 from groundstop.llm import arrays
 
 _STEP_WINDOWS = 1 << 16
-_HIGH_HALF = np.uint64(2**64 - 2**32)
 
 
 @dataclass(frozen=True)
@@ -60,7 +59,7 @@ class Sampling:
             row = np.searchsorted(offsets, first, "right") - 1
             whole = first < past_last[row]
             first, last, row = first[whole], last[whole], row[whole]
-            anchor = (least[first - base] & ~_HIGH_HALF).view(np.int64) + base
+            anchor = least[first - base] + base
 
             entries = np.empty(len(anchor), self.entry)
             entries["prefix"] = _strings(sliding_window_view(data, self.prefix_bytes)[anchor])
@@ -101,21 +100,14 @@ class Sampling:
         return [(start, arrays.BYTE_MASKS[min(self.prefix_bytes - start, 8)]) for start in starts]
 
     def _least_prefixes(self, data: np.ndarray, n_windows: int) -> np.ndarray:
-        """Per window, its least prefix hash (high half) and the first place of it (low half)."""
+        """Per window, the first place of the prefix with the least hash."""
         n_places = n_windows + self.max_lead
         blocks = arrays.eight_bytes(data)[: n_places + self.prefix_bytes].copy()
         keys = np.zeros(n_places, np.uint64)
         for start, mask in self._blocks():
             keys ^= blocks[start : start + n_places] & mask
             keys *= arrays.GOLDEN
-        keys &= _HIGH_HALF
-        keys |= np.arange(n_places, dtype=np.uint64)
-        covered = 1
-        while covered <= self.max_lead:
-            step = min(covered, self.max_lead + 1 - covered)
-            keys = np.minimum(keys[:-step], keys[step:])
-            covered += step
-        return keys
+        return arrays.sliding_argmin(keys, self.max_lead + 1)
 
 
 def sort_suffixes(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

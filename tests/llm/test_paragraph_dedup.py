@@ -4,7 +4,11 @@ from random import Random
 import pytest
 
 from groundstop.llm import jobs
-from groundstop.llm.paragraph_dedup import paragraph_clusters, remove_repeated_paragraphs
+from groundstop.llm.paragraph_dedup import (
+    excerpt_clusters,
+    paragraph_clusters,
+    remove_repeated_paragraphs,
+)
 from tests.llm.corpora import (
     ODD_ROWS,
     by_id,
@@ -15,34 +19,57 @@ from tests.llm.corpora import (
     shingles,
     stored_rows,
 )
-from tests.support import assert_rows
+from tests.support import assert_rows, rows_of
 
 
-def by_brute_force(rows) -> list[tuple]:
-    lines = {doc_id: re.findall(r"[^\n]*\n?", text) for doc_id, text in by_id(rows).items()}
+def repeats_by_brute_force(rows) -> list[tuple]:
     first = components_by_brute_force({
-        (doc_id, number): shingles(line)
-        for doc_id, own in lines.items()
-        for number, line in enumerate(own)
-        if len(line.encode().split()) >= 20
+        (doc_id, *line.span()): shingles(line[0].decode())
+        for doc_id, text in by_id(rows).items()
+        for line in re.finditer(rb"[^\n]*\n?", text.encode())
+        if len(line[0].split()) >= 20
     })
-    repeats = {place for place in first if first[place] != place}
-    return [
-        (doc_id, "".join(line for n, line in enumerate(own) if (doc_id, n) not in repeats))
-        for doc_id, own in lines.items()
-    ]
+    return [(*place, *first[place][:2], False) for place in first if first[place] != place]
+
+
+def holding_a_repeat(texts: dict[int, str], n_words: int) -> set[int]:
+    seen, found = set(), set()
+    for doc_id, text in sorted(texts.items()):
+        words = text.encode().lower().split()
+        for start in range(len(words) - n_words + 1):
+            if (passage := hash(tuple(words[start : start + n_words]))) in seen:
+                found.add(doc_id)
+            seen.add(passage)
+    return found
+
 
+def test_clusters_match_brute_force(spark, small_dir):
+    rows = stored_rows(small_dir) + ODD_ROWS
+    repeats = paragraph_clusters(corpus(spark, rows)).where("NOT kept")
+    assert_rows(repeats, repeats_by_brute_force(rows))
 
-def test_job_matches_brute_force(spark, small_dir):
-    cleaned = jobs.deduplicated_paragraphs(spark, small_dir)
-    assert_rows(cleaned.select("doc_id", "text"), by_brute_force(stored_rows(small_dir)))
-    assert not cleaned.where("n_removed > 0").isEmpty()
+
+def test_the_job_cuts_every_long_repeat_and_leaves_other_documents_alone(spark, small_dir):
+    texts = by_id(stored_rows(small_dir))
+    cleaned = dict(rows_of(jobs.deduplicated_paragraphs(spark, small_dir), "doc_id", "text"))
+    changed = {doc_id for doc_id in texts if cleaned[doc_id] != texts[doc_id]}
+    similar = {doc_id for doc_id, *_ in repeats_by_brute_force(texts.items())}
+    assert similar | holding_a_repeat(texts, 50) <= changed <= similar | holding_a_repeat(texts, 30)
 
 
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_odd_tables(spark, rows):
-    cleaned = remove_repeated_paragraphs(corpus(spark, rows))
-    assert_rows(cleaned.select("doc_id", "text"), by_brute_force(rows))
+    expected = [(i, "" if i == 2**63 - 1 else text) for i, text in by_id(rows).items()]
+    assert_rows(remove_repeated_paragraphs(corpus(spark, rows)).select("doc_id", "text"), expected)
+
+
+def test_a_passage_is_found_inside_and_across_paragraphs(spark):
+    chance = Random(18)
+    passages = [prose(chance, 50) for _ in range(40)]
+    pasted = passages + [passage.replace(" ", "\n", 25) for passage in passages]
+    rows = enumerate(f"{prose(chance, 200)} {passage} {prose(chance, 9)}" for passage in pasted)
+    repeats = excerpt_clusters(corpus(spark, rows)).where("NOT kept")
+    assert set(rows_of(repeats, "doc_id", "first_doc_id")) == {(i + 40, i) for i in range(40)}
 
 
 def test_exact_and_near_copies_cluster_under_the_first(spark):
