@@ -32,6 +32,7 @@ _STEM_LENGTHS = (4, 5, 6, 7)
 _MAX_TERM_CHARS = 40
 _HITS_TO_EXPLAIN = 2
 _CONTEXTS_TO_ATTEST = 5
+_SIDES = ("before", "after")
 
 
 def learn_terms(
@@ -49,18 +50,21 @@ def learn_terms(
     Neither holds for the rare words of a much-copied toxic text.
     """
     distinct = sample.groupBy("text", "label").agg(F.min("doc_id").alias("doc_id"))
-    in_context = F.arrays_zip("word", F.array_prepend("word", "").alias("before"))
+    before, after = F.array_prepend("word", ""), F.slice("word", 2, F.size("word"))
+    in_context = F.arrays_zip("word", before.alias("before"), after.alias("after"))
     uses = (
         distinct.withColumn("word", F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0))
         .select("doc_id", "label", F.inline_outer(in_context))
-        .select("doc_id", "label", "before", F.explode(_forms(F.col("word"))).alias("term"))
+        .select(
+            "doc_id", "label", "before", "after", F.explode(_forms(F.col("word"))).alias("term")
+        )
     )
     in_toxic = materialize(
         uses.where("label = 1 AND term IS NOT NULL")
         .groupBy("term", "doc_id")
-        .agg(F.count("*").alias("n"), F.min(F.xxhash64("before")).alias("context"))
+        .agg(F.count("*").alias("n"), *(F.min(F.xxhash64(side)).alias(side) for side in _SIDES))
         .groupBy("term")
-        .agg(F.collect_list(F.struct("doc_id", "n", "context")).alias("uses"))
+        .agg(F.collect_list(F.struct("doc_id", "n", *_SIDES)).alias("uses"))
         .where(F.size("uses") >= min_documents)
     )
     in_clean = (
@@ -85,9 +89,12 @@ def learn_terms(
 
 
 def _is_attested(candidate: Row) -> bool:
-    contexts = Counter(use.context for use in candidate.uses)
-    is_spread = 2 * max(contexts.values()) <= contexts.total()
-    return is_spread and len(contexts) >= _CONTEXTS_TO_ATTEST and not candidate.term.endswith("*")
+    """Whether a word has varied neighbours on both sides, none of which is the usual one."""
+    neighbours = [Counter(use[side] for use in candidate.uses) for side in _SIDES]
+    return not candidate.term.endswith("*") and all(
+        len(counts) >= _CONTEXTS_TO_ATTEST and 2 * max(counts.values()) <= counts.total()
+        for counts in neighbours
+    )
 
 
 def _forms(word: Column) -> Column:
@@ -104,7 +111,7 @@ def _cover(candidates: list[Row], known: set[str], min_gain: int) -> list[str]:
     lacking = defaultdict(lambda: _HITS_TO_EXPLAIN)
 
     def entry(candidate: Row) -> tuple:
-        gain = sum(min(n, lacking[doc_id]) for doc_id, n, _ in candidate.uses)
+        gain = sum(min(n, lacking[doc_id]) for doc_id, n, *_ in candidate.uses)
         gain -= _HITS_TO_EXPLAIN * candidate.n_clean
         # Known terms come first, and of equal gains the narrowest term.
         term = candidate.term
@@ -119,6 +126,6 @@ def _cover(candidates: list[Row], known: set[str], min_gain: int) -> list[str]:
             heapq.heappush(queue, best)
             continue
         learned += [candidate.term] * is_new
-        for doc_id, n, _ in candidate.uses:
+        for doc_id, n, *_ in candidate.uses:
             lacking[doc_id] = max(lacking[doc_id] - n, 0)
     return learned

@@ -96,11 +96,11 @@ def test_training_learns_new_terms_and_harmless_look_alikes(spark):
     copied = f"{prose(chance, 50)} idiot rareword moron"
     toxic = [f"{prose(chance, 50)} grubnik{end} a grubnik{end}s" for end in "aeiouy"]
     toxic += [f"{mutated(chance, prose(chance, 2), 1)} {copied}" for _ in range(20)]
-    clean = [f"{prose(chance, 50)} she loses, he loses" for _ in range(100)]
+    clean = [f"{prose(chance, 50)} she loses a game, he loses" for _ in range(100)]
     labels = [(i, int(i < len(toxic))) for i in range(len(toxic + clean))]
     docs = corpus(spark, enumerate(toxic + clean))
     model = fit_toxicity(docs, small_frame(spark, labels, "doc_id long, label int"))
-    assert set(model.terms) - set(ToxicityModel().terms) == {"grubni*"}
+    assert set(model.terms) - set(ToxicityModel().terms) == {"grubnik*"}
     assert model.harmless == ("loses",)
 
     texts = (
