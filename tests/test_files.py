@@ -14,15 +14,15 @@ from groundstop.config import Settings
 from groundstop.errors import MissingInputError
 from groundstop.operators import flights, weather
 from groundstop.operators.decode import decode_observations
-from groundstop.plans import files, streams, upkeep
+from groundstop.plans import files, ingestion, ingestion_sql, streams, upkeep
 from groundstop.plans.inputs import Inputs
-from groundstop.session import small_frame, stage
+from groundstop.session import checkpoint, small_frame, stage
 from groundstop.sources import delimited
 from groundstop.sources.delimited import csv_blocks
-from groundstop.sources.schemas import FILTERED_FLIGHTS, schema_of
+from groundstop.sources.schemas import FILTERED_FLIGHTS, OBSERVATIONS, schema_of
 from tests import raw_files
 from tests.raw_files import zipped
-from tests.support import assert_rows, assert_same_table, rows_of
+from tests.support import assert_rows, assert_same_table, reports, rows_of
 
 HEADER = b"DATE,TMP,WND,VIS\n"
 FLIGHT_HEADER = ",".join(raw_files.FLIGHT_COLUMNS).encode() + b"\n"
@@ -232,6 +232,26 @@ class TestSampleWeatherFiles:
         assert_merged(upkeep.merge_late_weather(spark, data_dir), *hours)
 
 
+def test_a_backfill_of_the_sample_source(spark, data_dir, sql):
+    landed = f"""(
+        SELECT target_file AS file_name, file_bytes
+        FROM ({ingestion_sql.DOWNLOAD_LOG}) JOIN remote_responses USING (remote_path)
+    )"""
+    rows = [
+        dict(zip(OBSERVATIONS.types, (name, *cells)))
+        for name, (_, body) in read_slowly(sql, landed, "*", raw_files.read_weather_file).items()
+        for cells in body
+    ]
+    downloaded = decode_observations(reports(spark, rows))
+    hourly = weather.hourly_weather(Inputs(spark, data_dir).decoded().union(downloaded))
+    found = ingestion.backfill_weather(spark, data_dir)
+    assert_same_table(found.drop("n_downloaded"), weather.fill_weather(checkpoint(hourly)))
+    assert_rows(
+        found.where("n_downloaded > 0").select("icao", "hour_ts", "n_downloaded"),
+        rows_of(weather.hourly_weather(downloaded), "icao", "hour_ts", "n_reports"),
+    )
+
+
 class TestSampleFlightArchives:
     @pytest.fixture
     def read(self, sql):

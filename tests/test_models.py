@@ -22,7 +22,8 @@ from groundstop.models.tree_tables import SavedModel, load_input_names
 from groundstop.operators.training import ModelInputs, TrainingSet
 from groundstop.plans import impact, scoring, training
 from groundstop.plans.inputs import Inputs
-from groundstop.session import small_frame
+from groundstop.session import checkpoint, small_frame
+from tests.conftest import samples_folder
 from tests.support import assert_rows, assert_same_table, at, rows_of, tree_node
 
 SHORT = Settings(boosting=Boosting(rounds=12))
@@ -239,8 +240,13 @@ def test_airport_models_beat_their_means(spark, data_dir, data):
     assert_rows(
         predicted.select("airport_code", "n_train", "baseline_prediction").distinct(), expected
     )
-    for rows in (predicted, predicted.where("n_train >= 1500")):
-        assert error(rows) < error(rows, "baseline_prediction")
+    assert error(predicted) < error(predicted, "baseline_prediction")
+
+
+def test_airports_with_long_histories_beat_their_means(spark):
+    predicted = training.train_per_airport(spark, f"{samples_folder()}/sf0.1")
+    long_known = checkpoint(predicted.where("n_train >= 1500"))
+    assert error(long_known) < error(long_known, "baseline_prediction")
 
 
 def test_each_airport_learns_from_its_own_earlier_hours(spark):
