@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakSet
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from groundstop.session import broadcast_if_small, stage
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_INPUT_BYTES_PER_FILE = 4 << 20
+
+_checked: WeakSet[DataFrame] = WeakSet()
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,8 +48,14 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
 
 
 def documents_of(docs: DataFrame) -> DataFrame:
-    """`doc_id` and `text` with one row per id, and neither of them null."""
-    return one_row_per_id(texts_of(docs))
+    """`doc_id` and `text` with one row per id, and neither of them null.
+
+    Operators may hand the result on to each other without it being checked again.
+    """
+    if docs not in _checked:
+        docs = one_row_per_id(texts_of(docs))
+        _checked.add(docs)
+    return docs
 
 
 @contextmanager
@@ -60,9 +70,21 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Store a step's result in the shared folder, where it outlives any executor."""
-    with releasing_shuffles(df.sparkSession):
-        return stage(df)
+    """Store a step's result in the shared folder, where it outlives any executor.
+
+    Many steps work on a small remainder of the corpus. However many shuffle partitions the session
+    has for the corpus itself, a step writes at most one file per core or per 4 MB of its inputs.
+    """
+    spark = df.sparkSession
+    n_files = max(spark.sparkContext.defaultParallelism, _input_bytes(df) // _INPUT_BYTES_PER_FILE)
+    with releasing_shuffles(spark):
+        return stage(df.coalesce(min(n_files, 2**31 - 1)))
+
+
+def _input_bytes(df: DataFrame) -> int:
+    """The size of the tables that a plan reads. Spark takes an unknown size to be huge."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
 
 
 def sharing_a_key(rows: DataFrame, key: str, **summaries: Column) -> DataFrame:
