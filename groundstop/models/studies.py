@@ -16,7 +16,7 @@ from groundstop.columns import AIRPORT_HOUR, CALENDAR, LABEL, WEATHER
 from groundstop.config import Boosting
 from groundstop.models.boosting import DisruptionModel, fit_model
 from groundstop.models.evaluation import error_summary
-from groundstop.operators.training import MAX_AIRPORTS, ModelInputs, TrainingSet
+from groundstop.operators.training import ModelInputs, TrainingSet
 from groundstop.session import concurrently, small_frame
 
 TUNED_DEPTHS = (3, 6)
@@ -118,7 +118,7 @@ def feature_importance(training: TrainingSet, boosting: Boosting) -> DataFrame:
     MLlib's own importances ignore the learning rate, which overrates the noise that late trees
     chase. Here each tree counts by how much it really lowers the error.
     """
-    model = fit_model(training.train, training.inputs, boosting, max_indicators=MAX_AIRPORTS)
+    model = fit_model(training.train, training.inputs, boosting)
     names, credit = model.inputs.names, np.zeros(len(model.inputs.names))
     if model.trees is not None:
         (start,) = training.train.agg(F.stddev_pop(LABEL)).first()

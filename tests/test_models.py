@@ -264,7 +264,7 @@ def test_each_airport_learns_from_its_own_earlier_hours(spark):
 def test_airport_trees_learn_an_interaction():
     values = np.random.default_rng(1).integers(0, 4, (1200, 3)).astype(float)
     labels = 5.0 * (values[:, 0] > 1) * (values[:, 1] == 0) + values[:, 2]
-    predicted = boosted_predictions(values, labels[:1000], Boosting(rounds=200))
+    predicted = boosted_predictions(values, labels[:1000], Boosting(rounds=200, min_leaf_rows=20))
     assert predicted == pytest.approx(labels[1000:], abs=0.01)
 
 
