@@ -26,9 +26,13 @@ def text_slices(
     """Cut batches into whole rows with about `max_bytes` of `text`, to bound a task's arrays."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + _ROW_BYTES
-        starts = np.flatnonzero(run_starts(np.cumsum(sizes) // max_bytes))
+        n_slices = max(round(sizes.sum() / max_bytes), 1)
+        starts = np.flatnonzero(run_starts(bounds_of(sizes)[:-1] * n_slices // sizes.sum()))
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)
+    # Workers outlive their tasks, and would otherwise keep the memory of the largest one.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def as_bytes(texts: pa.Array) -> list[bytes]:

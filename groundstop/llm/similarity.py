@@ -70,7 +70,8 @@ def similar_components(
 
     trials = materialize(_compare_with_pivots(candidates, sets, least))
     contenders = materialize(_contenders(trials, sets, least))
-    further = _compare_in_tiles(contenders, sets, least, block_sets)
+    # Stored, or each task would need one Python worker for tiles and another for components.
+    further = materialize(_compare_in_tiles(contenders, sets, least, block_sets))
     linked = trials.where("NOT stray").select("id", "other")
     return connected_components(copies.union(linked).union(further))
 
