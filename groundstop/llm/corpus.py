@@ -6,9 +6,11 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from weakref import WeakSet
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from groundstop.errors import MissingInputError
 from groundstop.session import broadcast_if_small, stage
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -20,7 +22,12 @@ _checked: WeakSet[DataFrame] = WeakSet()
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """`documents`, `labels` or `benchmark` from an input folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    try:
+        return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise MissingInputError(f"The input {name!r} is missing from {data_dir}.") from error
 
 
 def texts_of(docs: DataFrame, *others: str) -> DataFrame:
@@ -38,13 +45,17 @@ def texts_of(docs: DataFrame, *others: str) -> DataFrame:
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """Leave out rows without a `doc_id`; of rows that share one, keep that with the greatest text.
 
-    Only the ids are read to find out whether any is shared, so a clean table is not shuffled.
+    Only the ids are read to find the shared ones. Texts are not shuffled, apart from the texts of
+    those ids, unless there are too many of these to broadcast.
     """
     named = docs.where(F.col("doc_id").isNotNull())
-    if named.groupBy("doc_id").count().where("count > 1").isEmpty():
+    shared = named.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if shared.isEmpty():
         return named
-    row = F.max_by(F.struct("*"), F.coalesce("text", F.lit("")))
-    return named.groupBy("doc_id").agg(row.alias("row")).select("row.*")
+    shared = broadcast_if_small(materialize(shared))
+    row = F.max_by(F.struct("*"), F.coalesce("text", F.lit(""))).alias("row")
+    chosen = named.join(shared, "doc_id", "left_semi").groupBy("doc_id").agg(row).select("row.*")
+    return named.join(shared, named["doc_id"] == shared["doc_id"], "left_anti").unionByName(chosen)
 
 
 def documents_of(docs: DataFrame) -> DataFrame:

@@ -82,7 +82,7 @@ def remove_repeated_paragraphs(docs: DataFrame, **clustering) -> DataFrame:
     document.
     """
     documents = documents_of(docs)
-    clusters = paragraph_clusters(docs, **clustering).union(excerpt_clusters(docs))
+    clusters = paragraph_clusters(documents, **clustering).union(excerpt_clusters(documents))
     repeats = clusters.where("NOT kept")
     return remove_spans(documents, repeats).select(
         "doc_id", "n_bytes", "n_removed", "spans", F.col("kept").cast("string").alias("text")
