@@ -8,11 +8,13 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundstop.llm import arrays
 from groundstop.llm.corpus import documents_of, materialize
+from groundstop.llm.window_sieve import WindowSieve
 from groundstop.llm.words import ALPHANUMERIC, Words
 from groundstop.llm.wu_manber import WuManber
 
@@ -37,40 +39,70 @@ def find_contamination(
     not listed. Documents without an id are left out, and rows that share one are one document.
 
     Texts are never shuffled. At most `max_pass_bytes` of items (or one larger item) are broadcast
-    at a time, so a larger benchmark takes several passes over the corpus.
+    at a time. A larger benchmark takes several passes, but the corpus is still read only once: the
+    passes go over the documents that a `WindowSieve` of all items lets through.
     """
     documents = documents_of(docs)
     items = benchmark.where(F.col("text").isNotNull()).select(
         F.col("item_id").cast("string"), F.make_valid_utf8("text").alias("text")
     )
-    passes = [
-        _search(documents, _Windows(part, window_words))
-        for part in _bounded_parts(items.distinct(), max_pass_bytes)
-    ]
+    parts = list(_bounded_parts(materialize(items.distinct()), max_pass_bytes))
+    if len(parts) == 1:
+        return _search(documents, parts[0], window_words)
+
+    sieve = WindowSieve(window_words, len(parts) * max_pass_bytes)
+    for part in parts:
+        sieve.add(_words_of(part.collect()))
+    sifted = materialize(_sift(documents, sieve))
+    suspects = sifted.where(F.col("text").isNotNull())
+    passes = [materialize(_search(suspects, part, window_words)) for part in parts]
     united = [
         F.array_sort(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name)
         for name in ("hit_words", "item_ids")
     ]
-    return reduce(DataFrame.union, passes).groupBy("doc_id", "n_words").agg(*united)
+    clean = sifted.where(F.col("text").isNull()).select("doc_id", "n_words", F.array(), F.array())
+    return reduce(DataFrame.union, passes).groupBy("doc_id", "n_words").agg(*united).union(clean)
 
 
-def _bounded_parts(items: DataFrame, max_bytes: int, depth: int = 0) -> Iterator[list]:
-    """Halve the items until each part is measured to be small enough, and only then fetch it."""
+def _bounded_parts(items: DataFrame, max_bytes: int, depth: int = 0) -> Iterator[DataFrame]:
+    """Halve the items until each part is measured to be small enough to fetch."""
     size = F.octet_length(F.concat_ws(" ", "item_id", "text")) + 1
     n_items, n_bytes = items.agg(F.count("*"), F.sum(size)).first()
     if n_items <= 1 or n_bytes <= max_bytes:
-        yield items.collect()
+        yield items
         return
     in_first_half = F.xxhash64(F.lit(depth), F.to_json(F.struct("item_id", "text"))) < 0
     for half in (in_first_half, ~in_first_half):
         yield from _bounded_parts(items.where(half), max_bytes, depth + 1)
 
 
-def _search(documents: DataFrame, windows: _Windows) -> DataFrame:
+def _words_of(items: Sequence[tuple[str | None, str]]) -> Words:
+    return Words([text.encode() for _, text in items], ALPHANUMERIC)
+
+
+def _sift(documents: DataFrame, sieve: WindowSieve) -> DataFrame:
+    """Each document's `n_words`, and its `text` only if that may hold a window."""
+    shared = documents.sparkSession.sparkContext.broadcast(sieve)
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.text_slices(batches):
+            words = Words(arrays.as_bytes(batch["text"]), ALPHANUMERIC)
+            yield pa.record_batch({
+                "doc_id": batch["doc_id"],
+                "n_words": np.diff(words.bounds),
+                "text": pc.if_else(shared.value.lets_through(words), batch["text"], None),
+            })
+
+    return documents.mapInArrow(sift, "doc_id long, n_words long, text string")
+
+
+def _search(documents: DataFrame, part: DataFrame, window_words: int) -> DataFrame:
+    windows = _Windows(part.collect(), window_words)
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from map(windows.find, arrays.text_slices(batches, 4 * arrays.SLICE_BYTES))
 
-    return materialize(documents.mapInArrow(search, _FINDINGS))
+    return documents.mapInArrow(search, _FINDINGS)
 
 
 class _Windows:
@@ -80,7 +112,7 @@ class _Windows:
     """
 
     def __init__(self, items: Sequence[tuple[str | None, str]], window_words: int) -> None:
-        words = Words([text.encode() for _, text in items], ALPHANUMERIC)
+        words = _words_of(items)
         by_length: dict[int, dict[bytes, tuple[int, list]]] = defaultdict(dict)
         for (item_id, _), first, end in zip(items, words.bounds, words.bounds[1:]):
             spelled = words.spelled(first, end)
@@ -105,7 +137,7 @@ class _Windows:
         places = np.flatnonzero(hit)
         bounds = np.searchsorted(places, words.bounds)
         places -= words.bounds[arrays.owners(bounds)]
-        listed = [list(found[row] - {None}) for row in range(len(batch))]
+        listed = [sorted(found[row] - {None}) for row in range(len(batch))]
         return pa.record_batch({
             "doc_id": batch["doc_id"],
             "n_words": np.diff(words.bounds),

@@ -3,8 +3,9 @@ from random import Random
 import numpy as np
 import pytest
 
-from groundstop.llm import jobs, jobs_sql
+from groundstop.llm import decontamination, jobs, jobs_sql
 from groundstop.llm.decontamination import find_contamination
+from groundstop.llm.window_sieve import WindowSieve
 from groundstop.llm.words import ALPHANUMERIC, Words
 from groundstop.llm.wu_manber import WuManber
 from groundstop.session import small_frame
@@ -59,6 +60,38 @@ def test_overlapping_windows_of_every_length_in_one_pass_or_several(spark, max_p
     assert_matches_brute_force(spark, rows, items, 6, max_pass_bytes=max_pass_bytes)
 
 
+@pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "no documents"])
+def test_odd_tables_in_several_passes(spark, rows):
+    assert_matches_brute_force(spark, rows, ODD_ITEMS, max_pass_bytes=100)
+
+
+def test_the_passes_of_a_large_benchmark_leave_clean_documents_out(spark, monkeypatch):
+    chance, searched, search = Random(18), [], decontamination._search
+    items = [(i, prose(chance, chance.randrange(4, 40))) for i in range(100)]
+    rows = [(i, f"{prose(chance, 200)} {items[i][1] if i < 5 else ''}") for i in range(300)]
+
+    def counting(documents, *others):
+        searched.append(documents.count())
+        return search(documents, *others)
+
+    monkeypatch.setattr(decontamination, "_search", counting)
+    assert_matches_brute_force(spark, rows, items, max_pass_bytes=5000)
+    assert len(searched) > 2 and max(searched) < 10
+
+
+@pytest.mark.parametrize("n_bytes", [1, 50, 100_000])
+def test_a_sieve_of_any_size_lets_every_window_through(n_bytes):
+    chance, sieve = Random(19), WindowSieve(4, n_bytes)
+    items = [prose(chance, n).encode() for n in (0, 1, 2, 3, 4, 5, 30)]
+    sieve.add(Words(items, ALPHANUMERIC))
+    windows = [
+        b" ".join(words[start : start + 4])
+        for words in map(bytes.split, items[1:])
+        for start in range(max(len(words) - 3, 1))
+    ]
+    assert sieve.lets_through(Words([b"", *windows], ALPHANUMERIC))[1:].all()
+
+
 def test_most_words_of_a_clean_text_are_skipped(monkeypatch):
     chance = Random(11)
     items, text = (Words([prose(chance, n).encode()], ALPHANUMERIC) for n in (500, 50_000))
