@@ -1,12 +1,14 @@
-"""The labelled rows that classifiers learn from."""
+"""The labelled rows that classifiers learn from, and the files that they are saved in."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from groundstop.errors import MissingInputError
 from groundstop.llm.corpus import materialize, one_row_per_id, texts_of
 from groundstop.session import broadcast_if_small
+from groundstop.sources import storage
 
 MAX_TRAINING_ROWS = 20_000
 
@@ -34,3 +36,11 @@ def training_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     thinned = known.where(draw * known.count() < 2 * max_rows + 100)
     chosen = broadcast_if_small(materialize(thinned.orderBy(draw, "doc_id").limit(max_rows)))
     return one_row_per_id(materialize(texts_of(docs).join(chosen, "doc_id")))
+
+
+def read_classifier(spark: SparkSession, path: str) -> dict:
+    """The fields of the classifier that was saved, whole, in a JSON file."""
+    fields = storage.read_json(spark, path)
+    if fields is None:
+        raise MissingInputError(f"There is no saved classifier in {path}.")
+    return fields

@@ -9,17 +9,18 @@ from __future__ import annotations
 import math
 import operator
 import re
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundstop.llm.corpus import materialize
-from groundstop.llm.labelled import MAX_TRAINING_ROWS, training_sample
+from groundstop.llm.labelled import MAX_TRAINING_ROWS, read_classifier, training_sample
 from groundstop.llm.text_statistics import STATISTICS, text_statistics
+from groundstop.sources import storage
 
 _BRANCH = re.compile(r"^( *)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)$", re.MULTILINE)
 _COMPARISONS = {"<=": operator.le, ">": operator.gt}
@@ -51,6 +52,19 @@ class RuleEnsemble:
         terms = (rule.holds().cast("double") * weight for rule, weight in self.weighted_rules)
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the rules as JSON, so that later batches of a corpus are scored alike."""
+        storage.write_json(spark, path, asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> RuleEnsemble:
+        fields = read_classifier(spark, path)
+        weighted = (
+            (Rule(tuple(map(tuple, rule["conditions"]))), weight)
+            for rule, weight in fields["weighted_rules"]
+        )
+        return cls(fields["intercept"], tuple(weighted))
+
 
 def fit_rule_ensemble(
     docs: DataFrame,

@@ -4,19 +4,20 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundstop.llm import arrays
 from groundstop.llm.abuse_lexicon import INSULTS, learn_terms
 from groundstop.llm.corpus import materialize, texts_of
-from groundstop.llm.labelled import MAX_TRAINING_ROWS, training_sample
+from groundstop.llm.labelled import MAX_TRAINING_ROWS, read_classifier, training_sample
 from groundstop.llm.levenshtein import NO_TERM, FuzzyLexicon, Term
 from groundstop.session import collect_bounded
+from groundstop.sources import storage
 
 CONTEXT_WORDS = 4
 QUOTATION_CHARS = 200
@@ -52,6 +53,14 @@ class ToxicityModel:
     harmless: tuple[str, ...] = ()
     weights: tuple[float, ...] = (-4.5, 6.5, 0.0, -0.5)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as JSON, in which its lexicon can be reviewed and edited."""
+        storage.write_json(spark, path, asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        return cls(**{name: tuple(values) for name, values in read_classifier(spark, path).items()})
+
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> DataFrame:
     """Each row's `doc_id`, `n_words`, `hits` and a `score` from 0 to 1.
