@@ -8,16 +8,23 @@ each id has one row.
 
 from __future__ import annotations
 
+import sys
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groundstop.llm.corpus import one_row_per_id, read_corpus_table, releasing_shuffles, without
+from groundstop import cli
+from groundstop.llm.corpus import one_row_per_id, read_corpus_table, without
 from groundstop.llm.decontamination import find_contamination
 from groundstop.llm.exact_dedup import exact_duplicates
 from groundstop.llm.jobs import PACKING_TOKENIZER, toxicity_report
 from groundstop.llm.near_dedup import near_duplicates
-from groundstop.llm.packing import pack_documents
-from groundstop.session import new_folder, temporary_stages
+from groundstop.llm.packing import assemble_sequences, pack_documents
+from groundstop.llm.stage_store import StageStore
+from groundstop.session import output_folder
+
+INPUT_TABLES = ("documents", "labels", "benchmark")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,12 +62,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each reads, as Parquet, what the one before it kept."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply all stages to `documents`. Each reads, as Parquet, what the one before it kept.
+
+    A second run with the same `out_dir` goes on after the last finished stage, or starts over if
+    an input table has changed.
+    """
+    inputs = [read_corpus_table(spark, sf_dir, name) for name in INPUT_TABLES]
+    store, docs = StageStore(spark, output_folder(spark, out_dir), inputs), inputs[0]
     for name, step in STAGES:
-        folder = new_folder(spark, name)
-        with temporary_stages(spark), releasing_shuffles(spark):
-            step(spark, docs, sf_dir).write.parquet(folder)
-        docs = spark.read.parquet(folder)
+        docs = store.result(name, partial(step, spark, docs, sf_dir))
     return docs
+
+
+def prepare_corpus(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Filter, deduplicate and pack a folder's documents, and give the whole sequences."""
+    return assemble_sequences(run(spark, data_dir, out_dir))
+
+
+if __name__ == "__main__":
+    sys.exit(cli.main(jobs={"prepare_corpus": prepare_corpus}, program="corpus_pipeline.py"))
