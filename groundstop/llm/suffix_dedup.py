@@ -62,6 +62,20 @@ def remove_repeated_substrings(
     return remove_spans(documents, repeated_spans(documents, matches, sampling, cell_suffixes))
 
 
+def remove_repeats_from_batch(
+    index: SuffixIndex, name: str, batch: DataFrame, corpus: DataFrame
+) -> DataFrame:
+    """Add a batch to a stored index, and give `remove_repeated_substrings` for that batch alone.
+
+    Its ids must be above those of the earlier batches. `corpus` holds the original texts of all
+    batches, this one too; only the stretches that tie with one of this batch are compared.
+    """
+    documents = documents_of(batch)
+    index.add(name, documents)
+    spans = repeated_spans(corpus, materialize(index.matches(name)), index.sampling)
+    return remove_spans(documents, spans)
+
+
 def repeated_spans(
     docs: DataFrame, matches: DataFrame, sampling: Sampling, cell_suffixes: int = CELL_SUFFIXES
 ) -> DataFrame:

@@ -8,10 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from groundstop.llm import arrays, jobs
-from groundstop.llm.corpus import documents_of
-from groundstop.llm.spans import remove_spans
 from groundstop.llm.suffix_arrays import Sampling
-from groundstop.llm.suffix_dedup import remove_repeated_substrings, repeated_spans
+from groundstop.llm.suffix_dedup import remove_repeated_substrings, remove_repeats_from_batch
 from groundstop.llm.suffix_index import SuffixIndex
 from tests.llm.corpora import ODD_ROWS, by_id, corpus, prose, stored_rows
 from tests.support import assert_rows, stopped_before_writing
@@ -73,8 +71,7 @@ def test_levels_merge_like_a_binary_counter_and_survive_a_stop(spark, tmp_path):
         sizes.append(add(number).level_sizes)
     assert sizes == [[1], [2], [2], [2, 1], [4], [4, 1]]
 
-    spans = repeated_spans(docs, add(4).matches("day 4"), sampling)
-    latest = remove_spans(documents_of(docs).where("doc_id >= 40"), spans)
+    latest = remove_repeats_from_batch(add(4), "day 4", docs.where("doc_id >= 40"), docs)
     assert_rows(summary(latest), by_brute_force(rows, 20)[40:])
 
 
