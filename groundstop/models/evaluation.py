@@ -17,6 +17,10 @@ from groundstop.operators.training import TrainingSet
 log = logging.getLogger(__name__)
 
 ALL_AIRPORTS = "*"
+ALERT_SCORES = range(0, 101, 5)
+
+# A rolling mean of equal values can lie this far beyond them.
+_ROUNDING = 1e-9
 
 
 def fit_quality(prediction: Column | None = None) -> list[Column]:
@@ -105,3 +109,48 @@ def band_confusion(scored: DataFrame, scale: ScoreScale = DEFAULTS.scale) -> Dat
         .withColumn("share_of_actual", F.try_divide("n_hours", "n_actual"))
         .drop("n_actual")
     )
+
+
+def alert_thresholds(scored: DataFrame, scale: ScoreScale = DEFAULTS.scale) -> DataFrame:
+    """How alerts from each of the `ALERT_SCORES` on would catch the hours that were not smooth."""
+    disrupted = clipped_score(F.col(LABEL), scale) >= scale.moderate_from
+    outcomes = [
+        F.struct(
+            F.lit(least).alias("alert_from"),
+            F.count_if(F.col("score") >= least).alias("n_alerts"),
+            F.count_if(disrupted).alias("n_disrupted"),
+            F.count_if(disrupted & (F.col("score") >= least)).alias("n_caught"),
+        )
+        for least in ALERT_SCORES
+    ]
+    return (
+        scored.agg(F.array(*outcomes).alias("outcomes"))
+        .select(F.inline("outcomes"))
+        .withColumn("precision", F.try_divide("n_caught", "n_alerts"))
+        .withColumn("recall", F.try_divide("n_caught", "n_disrupted"))
+    )
+
+
+def feature_drift(training: TrainingSet) -> DataFrame:
+    """How each feature's test values differ from its train values.
+
+    `mean_shift` is in train deviations, and null for a constant. `n_outside` counts the test rows
+    beyond the train range, where trees can only repeat what they predict at its edge.
+    """
+    names = training.inputs.features
+    summaries = (F.array(F.avg(n), deviation(n), F.min(n), F.max(n)) for n in names)
+    drifts = []
+    for name, summary in zip(names, training.train.agg(*summaries).first()):
+        mean, spread, low, high = (F.lit(value).cast("double") for value in summary)
+        is_outside = ~F.col(name).between(low - _ROUNDING, high + _ROUNDING)
+        drifts.append(
+            F.struct(
+                F.lit(name).alias("feature_name"),
+                mean.alias("train_mean"),
+                F.avg(name).alias("test_mean"),
+                F.try_divide(F.avg(name) - mean, spread).alias("mean_shift"),
+                F.count("*").alias("n_test"),
+                F.count_if(is_outside).alias("n_outside"),
+            )
+        )
+    return training.test.agg(F.array(*drifts).alias("drifts")).select(F.inline("drifts"))

@@ -132,3 +132,11 @@ def band_confusion(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     """Count how often the saved model's band agrees with the band of the observed index."""
     inputs = Inputs(spark, data_dir, settings)
     return evaluation.band_confusion(_scored_training_rows(inputs), inputs.settings.scale)
+
+
+def alert_thresholds(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Weigh false alarms against missed disruptions for each score at which alerts could begin."""
+    inputs = Inputs(spark, data_dir, settings)
+    return evaluation.alert_thresholds(_scored_training_rows(inputs), inputs.settings.scale)

@@ -185,7 +185,7 @@ FROM departures d ASOF LEFT JOIN ({WEATHER_HOUR_SCORES}) w
 """
 
 _SCORED_TRAINING_ROWS = f"""
-SELECT airport_code, hour_ts, split, disruption_index, raw_prediction AS prediction, band
+SELECT airport_code, hour_ts, split, disruption_index, raw_prediction AS prediction, score, band
 FROM ({TRAINING_TABLE}) JOIN ({WEATHER_HOUR_SCORES}) USING (airport_code, hour_ts)
 """
 
@@ -224,3 +224,14 @@ FROM (
     FROM pairs LEFT JOIN hours USING (actual_band, predicted_band) GROUP BY ALL
 )
 """
+
+ALERT_THRESHOLDS = f"""
+SELECT *, n_caught / nullif(n_alerts, 0) AS "precision", n_caught / nullif(n_disrupted, 0) AS recall
+FROM (
+    SELECT alert_from::INT AS alert_from, count(*) FILTER (score >= alert_from) AS n_alerts,
+           count(*) FILTER (disruption_index >= 1) AS n_disrupted,
+           count(*) FILTER (disruption_index >= 1 AND score >= alert_from) AS n_caught
+    FROM range(0, 101, 5) thresholds(alert_from) LEFT JOIN ({_SCORED_TRAINING_ROWS}) ON true
+    GROUP BY ALL
+)
+"""

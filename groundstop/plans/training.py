@@ -72,6 +72,11 @@ def baseline_metrics(
     return evaluation.baseline_metrics(Inputs(spark, data_dir, settings).training_set())
 
 
+def feature_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Compare each feature in the latest hours with the earlier ones, to tell when to retrain."""
+    return evaluation.feature_drift(Inputs(spark, data_dir, settings).training_set("time"))
+
+
 def train_and_score(
     spark: SparkSession,
     data_dir: str,

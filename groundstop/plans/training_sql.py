@@ -34,6 +34,24 @@ SELECT airport_code, hour_ts, disruption_index,
 FROM ({TRAINING_TABLE})
 """
 
+FEATURE_DRIFT = f"""
+WITH readings AS (
+    SELECT by_time.split, unnest({list(FEATURES)}) AS feature_name,
+           unnest([{each("@::DOUBLE", FEATURES)}]) AS reading
+    FROM ({TRAINING_TABLE}) JOIN ({TIME_SPLIT}) by_time USING (airport_code, hour_ts)
+),
+train AS (
+    SELECT feature_name, avg(reading) AS train_mean, stddev_pop(reading) AS spread,
+           min(reading) AS low, max(reading) AS high
+    FROM readings WHERE split = 'train' GROUP BY ALL
+)
+SELECT feature_name, train_mean, avg(reading) AS test_mean,
+       if(low < high, (avg(reading) - train_mean) / spread, NULL) AS mean_shift, count(*) AS n_test,
+       count(*) FILTER (reading < low - 1e-9 OR reading > high + 1e-9) AS n_outside
+FROM readings JOIN train USING (feature_name) WHERE split = 'test'
+GROUP BY feature_name, train_mean, spread, low, high
+"""
+
 FIT_QUALITY = """
 sqrt(avg(pow(prediction - disruption_index, 2))) AS rmse,
 CASE WHEN min(disruption_index) < max(disruption_index)

@@ -237,6 +237,25 @@ def test_bands_begin_at_their_bounds(spark):
     ]
 
 
+def test_alerts_begin_at_their_thresholds(spark):
+    rows = [(0.99, 50.0), (1.0, 50.0), (6.0, 49.9), (-3.0, 0.0)]
+    alerts = evaluation.alert_thresholds(small_frame(spark, rows, f"{LABEL} double, score double"))
+    assert rows_of(alerts.where("alert_from IN (0, 45, 50, 55)")) == [
+        (0, 4, 2, 2, 0.5, 1.0),
+        (45, 3, 2, 2, 2 / 3, 1.0),
+        (50, 2, 2, 1, 0.5, 0.5),
+        (55, 0, 2, 0, None, 0.0),
+    ]
+
+
+def test_drift_is_measured_against_the_train_rows(spark):
+    rows = [(0.0, 1, "train"), (4.0, 1, "train"), (4.0, 1, "test"), (6.0, 0, "test")]
+    schema = "temp_c double, month int, split string"
+    data = TrainingSet(small_frame(spark, rows, schema), ModelInputs(["temp_c", "month"], []))
+    expected = [("month", 1.0, 0.5, None, 2, 1), ("temp_c", 2.0, 5.0, 1.5, 2, 1)]
+    assert_rows(evaluation.feature_drift(data), expected)
+
+
 def test_baselines_fall_back_to_the_train_mean(spark):
     train = [("A", at(0), 0, 1.0, "train"), ("A", at(1), 1, 3.0, "train")]
     test = [("A", at(24), 0, 5.0, "test"), ("B", at(2), 2, 1.0, "test")]
