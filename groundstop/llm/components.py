@@ -39,6 +39,15 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
 
 
+def merge_components(components: DataFrame, links: DataFrame) -> DataFrame:
+    """Update the result of `connected_components` with stored `links` between its components."""
+    if links.isEmpty():
+        return components
+    merges = connected_components(links)
+    moved = components.join(merges.toDF("component", "merged"), "component", "left")
+    return moved.select("id", F.coalesce("merged", "component").alias("component")).union(merges)
+
+
 def unite(ids: np.ndarray, others: np.ndarray) -> pa.RecordBatch:
     """The fewest links that connect the same nodes: from each to the smallest that it reaches."""
     nodes, ends = np.unique(np.concatenate((ids, others)), return_inverse=True)

@@ -3,11 +3,12 @@
 A bucket may hold a third of the corpus, so its pairs are never listed. Instead:
 
 1. Equal sets are reduced to one.
-2. Every member of a bucket is compared with the bucket's most central member, its pivot. That
-   connects a family of near copies in linear time.
-3. The strays, which are not similar to their pivot, may still be similar to another member. Those
-   with too few shingles in common with any other set are ruled out by counting, and the rest are
-   compared with all their bucket's members, in tiles of bounded size.
+2. Every member of a bucket is compared with the bucket's most central member, its pivot. In linear
+   time, these links connect near copies into families.
+3. Only links between different families can still matter, and they rest on shingles that several
+   families have. Sets with too few of those are ruled out by counting.
+4. Of the members that are left in a bucket, the strays, which are outside its largest family, are
+   compared with the others in tiles of bounded size.
 
 So two sets that share a bucket and reach the threshold always end in one component.
 """
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundstop.llm import arrays
-from groundstop.llm.components import LINKS, connected_components, unite
+from groundstop.llm.components import LINKS, connected_components, merge_components, unite
 from groundstop.llm.corpus import materialize, sharing_a_key
 from groundstop.llm.words import NON_BLANK, Words, shingle_sets
 
@@ -69,11 +70,13 @@ def similar_components(
     sets = materialize(sets_of(candidates.select("id")))
 
     trials = materialize(_compare_with_pivots(candidates, sets, least))
-    contenders = materialize(_contenders(trials, sets, least))
+    families = connected_components(copies.union(trials.where("linked").select("id", "other")))
+
+    unsettled = materialize(_in_mixed_buckets(trials, families))
+    contenders = materialize(_contenders(unsettled, sets, least))
     # Stored, or each task would need one Python worker for tiles and another for components.
     further = materialize(_compare_in_tiles(contenders, sets, least, block_sets))
-    linked = trials.where("NOT stray").select("id", "other")
-    return connected_components(copies.union(linked).union(further))
+    return merge_components(families, further)
 
 
 def _each_bucket() -> Column:
@@ -84,13 +87,17 @@ def _all_buckets() -> Column:
     return F.collect_list("bucket").alias("buckets")
 
 
+def _several_families() -> Column:
+    return F.min("family") != F.max("family")
+
+
 def _similar(common, sizes, least: Fraction):
     """Whether two sets, with `sizes` elements in all and `common` in both, reach the threshold."""
     return common * least.denominator >= (sizes - common) * least.numerator
 
 
 def _compare_with_pivots(candidates: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
-    """One row per member and pivot (`other`), with their buckets and whether it is a `stray`."""
+    """One row per member and pivot (`other`), with their buckets and whether they are `linked`."""
     members = candidates.select("id", "weight", _each_bucket())
     pairs = (
         sharing_a_key(members, "bucket", other=F.max_by("id", F.struct("weight", "id")))
@@ -99,44 +106,64 @@ def _compare_with_pivots(candidates: DataFrame, sets: DataFrame, least: Fraction
         .agg(_all_buckets())
     )
     common = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
-    stray = ~_similar(common, F.col("n") + F.col("other_n"), least)
+    linked = _similar(common, F.col("n") + F.col("other_n"), least)
     return (
         pairs.join(sets, "id")
         .join(sets.toDF("other", "other_n", "other_shingles"), "other")
-        .select("id", "n", "other", "buckets", stray.alias("stray"))
+        .select("id", "n", "other", "buckets", linked.alias("linked"))
     )
 
 
-def _contenders(trials: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
-    """The members of each bucket, but for its pivot, that could be similar to another of them.
+def _in_mixed_buckets(trials: DataFrame, families: DataFrame) -> DataFrame:
+    """Each set with its `family` and the `buckets` where it has yet to meet another family.
 
-    Shingles that no other set has cannot be in an intersection. That leaves a set with a `reach`:
-    the size of the largest partner with which it can still meet the threshold.
+    A pivot has met all of its bucket's members, so it no longer counts as one.
     """
-    holders = sets.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle")
-    unshared = holders.agg(F.min("id").alias("id"), F.count("*").alias("n")).where("n = 1")
-    shared = F.col("n") - F.coalesce("count", F.lit(0))
+    members = trials.join(families, "id", "left").select(
+        "id", "n", F.coalesce("component", "id").alias("family"), _each_bucket()
+    )
+    mixed = sharing_a_key(members, "bucket", mixed=_several_families()).where("mixed")
+    return mixed.groupBy("id", "n", "family").agg(_all_buckets())
+
+
+def _contenders(unsettled: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
+    """The members of each bucket that could be similar to a member from another family.
+
+    Shingles that no other family has cannot be in such an intersection. That leaves a set with a
+    `reach`: the size of the largest partner with which it can still meet the threshold.
+    """
+    held = sets.join(unsettled.select("id", "family"), "id").select(
+        "id", "family", F.explode("shingles").alias("shingle")
+    )
+    crossing = held.groupBy("shingle").agg(_several_families().alias("crosses")).where("crosses")
+    counts = held.join(materialize(crossing), "shingle", "left_semi").groupBy("id").count()
+
+    shared = F.col("count")
     reach = F.floor(shared * (least.numerator + least.denominator) / least.numerator) - F.col("n")
     members = materialize(
-        trials.join(unshared.groupBy("id").count(), "id", "left")
+        unsettled.join(counts, "id")
         .where(_similar(shared, F.col("n") + shared, least))
-        .select("id", "n", "stray", reach.alias("reach"), _each_bucket())
+        .select("id", "n", "family", reach.alias("reach"), _each_bucket())
     )
     bounded = sharing_a_key(members, "bucket", smallest=F.min("n"), farthest=F.max("reach"))
-    return bounded.where("reach >= smallest AND n <= farthest").select("bucket", "id", "n", "stray")
+    in_reach = bounded.where("reach >= smallest AND n <= farthest")
+    return in_reach.select("bucket", "id", "n", "family")
 
 
 def _compare_in_tiles(
     contenders: DataFrame, sets: DataFrame, least: Fraction, block_sets: int
 ) -> DataFrame:
-    """Links that span all similar pairs of a stray and another member of its bucket."""
+    """Links between families that span all similar pairs of a stray and another contender."""
     share = F.least(F.greatest(F.col("n") / _SHINGLES_PER_SET, F.lit(1)) / block_sets, F.lit(1))
-    grids = contenders.groupBy("bucket").agg(
-        F.ceil(F.sum(F.when(F.col("stray"), share))).alias("n_rows"),
-        F.ceil(F.sum(share)).alias("n_columns"),
-        F.count("*").alias("n_members"),
+    families = contenders.groupBy("bucket", "family").agg(F.sum(share).alias("blocks"))
+    grids = families.groupBy("bucket").agg(
+        F.max_by("family", F.struct("blocks", "family")).alias("largest"),
+        F.ceil(F.sum("blocks") - F.max("blocks")).alias("n_rows"),
+        F.ceil(F.sum("blocks")).alias("n_columns"),
+    )
+    placed = contenders.join(materialize(grids.where("n_rows > 0")), "bucket").withColumn(
+        "stray", F.col("family") != F.col("largest")
     )
-    placed = contenders.join(materialize(grids.where("n_rows > 0 AND n_members > 1")), "bucket")
 
     def own(blocks: str) -> Column:
         return F.pmod(F.xxhash64("id"), F.col(blocks))
@@ -149,7 +176,7 @@ def _compare_in_tiles(
     row = F.transform(every("n_columns"), lambda column: own("n_rows") * width + column)
     tiles = F.when(F.col("stray"), F.array_union(row, column)).otherwise(column)
     return (
-        placed.select("bucket", "id", "stray", F.explode(tiles).alias("tile"))
+        placed.select("bucket", "id", "family", "stray", F.explode(tiles).alias("tile"))
         .join(sets, "id")
         .groupBy("bucket", "tile")
         .applyInArrow(lambda tile: _link_tile(tile, least), LINKS)
@@ -158,7 +185,7 @@ def _compare_in_tiles(
 
 def _link_tile(tile: pa.Table, least: Fraction) -> pa.Table:
     """Count intersections as a product of incidence matrices, and keep a spanning forest."""
-    ids, sizes = tile["id"].to_numpy(), tile["n"].to_numpy()
+    family, sizes = tile["family"].to_numpy(), tile["n"].to_numpy()
     strays = np.flatnonzero(tile["stray"].to_numpy())
     shingles = tile["shingles"].combine_chunks().flatten().to_numpy()
     order = np.argsort(shingles)
@@ -167,11 +194,11 @@ def _link_tile(tile: pa.Table, least: Fraction) -> pa.Table:
     holder = arrays.owners(arrays.bounds_of(sizes))[order[shared]]
     column = np.cumsum(first[shared]) - 1
 
-    common = np.zeros((len(strays), len(ids)), np.int64)
+    common = np.zeros((len(strays), len(tile)), np.int64)
     for start in range(0, column.max(initial=-1) + 1, _PRODUCT_COLUMNS):
         low, high = np.searchsorted(column, [start, start + _PRODUCT_COLUMNS])
-        incidence = np.zeros((len(ids), column[high - 1] + 1 - start), np.float32)
+        incidence = np.zeros((len(tile), column[high - 1] + 1 - start), np.float32)
         incidence[holder[low:high], column[low:high] - start] = 1
         common += (incidence[strays] @ incidence.T).astype(np.int64)
     stray, member = np.nonzero(_similar(common, sizes[strays, None] + sizes, least))
-    return pa.Table.from_batches([unite(ids[strays[stray]], ids[member])])
+    return pa.Table.from_batches([unite(family[strays[stray]], family[member])])

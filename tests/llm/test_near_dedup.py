@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from groundstop.llm import arrays, jobs, jobs_sql, similarity
-from groundstop.llm.components import LINKS, connected_components
+from groundstop.llm.components import LINKS, connected_components, merge_components
 from groundstop.llm.minhash import Banding, minhash, superminhash
 from groundstop.llm.near_dedup import near_duplicates
 from groundstop.session import small_frame
@@ -54,10 +54,9 @@ def test_no_link_is_lost_in_buckets_of_many_tiles(spark):
     assert_rows(near_duplicates(corpus(spark, rows), block_sets=16), by_brute_force(rows))
 
 
-def test_a_large_family_takes_linear_work(spark, monkeypatch):
-    chance, sizes, materialize = Random(5), [], similarity.materialize
-    original = prose(chance, 100)
-    texts = [original, *(mutated(chance, original, chance.choice((1, 2, 8))) for _ in range(1500))]
+def checked_work(spark, monkeypatch, texts: list[str]) -> tuple[int, int]:
+    """Compare the groups with brute force, and count the trials and the members left for tiles."""
+    sizes, materialize = [], similarity.materialize
 
     def counting(df):
         stored = materialize(df)
@@ -67,10 +66,26 @@ def test_a_large_family_takes_linear_work(spark, monkeypatch):
     monkeypatch.setattr(similarity, "materialize", counting)
     rows = list(enumerate(texts))
     assert_rows(near_duplicates(corpus(spark, rows)), by_brute_force(rows))
-    (n_trials,) = (n for columns, n in sizes if {"other", "stray"} <= set(columns))
-    (n_contenders,) = (n for columns, n in sizes if columns == ["bucket", "id", "n", "stray"])
+    (n_trials,) = (n for columns, n in sizes if {"other", "linked"} <= set(columns))
+    (n_contenders,) = (n for columns, n in sizes if columns == ["bucket", "id", "n", "family"])
+    return n_trials, n_contenders
+
+
+def test_a_large_family_takes_linear_work(spark, monkeypatch):
+    chance = Random(5)
+    original = prose(chance, 100)
+    texts = [original, *(mutated(chance, original, chance.choice((1, 2, 8))) for _ in range(1500))]
     # Each text meets one pivot per band at most, of over a million pairs.
-    assert n_trials + n_contenders < 37 * len(texts)
+    assert sum(checked_work(spark, monkeypatch, texts)) < 37 * len(texts)
+
+
+def test_two_large_families_that_share_buckets_are_not_compared(spark, monkeypatch):
+    chance = Random(17)
+    template = prose(chance, 160)
+    versions = [f"{template} {prose(chance, 40)}" for _ in range(2)]
+    texts = [mutated(chance, version, 1) for version in versions for _ in range(400)]
+    n_trials, n_contenders = checked_work(spark, monkeypatch, texts)
+    assert n_trials < 37 * len(texts) and n_contenders == 0
 
 
 def test_components_of_long_paths_and_large_stars(spark):
@@ -81,6 +96,12 @@ def test_components_of_long_paths_and_large_stars(spark):
     assert_rows(found, [(i, 0) for i in range(1, 60)] + [(i, 100) for i in (*range(101, 300), 999)])
 
 
+def test_merging_components_moves_their_members_too(spark):
+    components = connected_components(small_frame(spark, [(2, 1), (4, 3), (8, 7)], LINKS))
+    merged = merge_components(components, small_frame(spark, [(3, 5), (5, 1)], LINKS))
+    assert_rows(merged, [(2, 1), (3, 1), (4, 1), (5, 1), (8, 7)])
+
+
 def superminhash_without_stopping(elements: np.ndarray, size: int) -> list[int]:
     signature = [2**64] * size
     for element in elements:
