@@ -27,6 +27,7 @@ _CONTEXTS = (
 )
 _FINDINGS = "doc_id long, start long, end long, undecided binary"
 _CONTEXT_ROWS = 8192
+_SHARDS_PER_CORE = 4
 
 
 def remove_repeated_substrings(
@@ -51,8 +52,10 @@ def remove_repeated_substrings(
         F.sum(F.octet_length("text")), F.min("doc_id"), F.percentile_approx("doc_id", shares)
     ).first()
     first_ids = sorted({lowest, *quantiles[1:]}) if quantiles else []
+    fewest_shards = _SHARDS_PER_CORE * spark.sparkContext.defaultParallelism
+    shards = max((n_bytes or 0) // SHARD_TEXT_BYTES + 1, fewest_shards)
     with scratch_folder(spark) as folder:
-        index = SuffixIndex(spark, folder, (n_bytes or 0) // SHARD_TEXT_BYTES + 1, sampling)
+        index = SuffixIndex(spark, folder, shards, sampling)
         for first_id, next_id in pairwise([*first_ids, None]):
             batch = documents.where(F.col("doc_id") >= first_id)
             if next_id is not None:
