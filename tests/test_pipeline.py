@@ -121,3 +121,14 @@ def test_command_line_explains_what_is_wrong(tmp_path, command, capsys):
     with pytest.raises(SystemExit):
         command("clean_weather", "--input", tmp_path, "--settings", tmp_path / "settings.toml")
     assert "fill_scope must be one of" in capsys.readouterr().err
+
+
+def test_help_lists_every_job_whatever_its_summary_holds(capsys):
+    def halve(spark):
+        """Keep 50% of the rows."""
+
+    jobs = cli.all_jobs() | {"halve": halve}
+    with pytest.raises(SystemExit):
+        cli.main(["--help"], jobs)
+    listing = capsys.readouterr().out
+    assert "50% of" in listing and all(name in listing for name in jobs)
