@@ -6,14 +6,14 @@ A term that ends in `*` is a stem, and stands for every word that begins with it
 from __future__ import annotations
 
 import heapq
-from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from groundstop.llm.corpus import materialize
-from groundstop.session import broadcast_if_small
+from groundstop.session import broadcast_if_small, small_frame
 
 # Common insults and profanity in English, German, French and Spanish.
 INSULTS = tuple(
@@ -33,6 +33,7 @@ _MAX_TERM_CHARS = 40
 _HITS_TO_EXPLAIN = 2
 _CONTEXTS_TO_ATTEST = 5
 _SIDES = ("before", "after")
+_PAGE_TERMS = 256
 
 
 def learn_terms(
@@ -40,7 +41,6 @@ def learn_terms(
     known: Sequence[str] = INSULTS,
     min_documents: int = 3,
     min_precision: float = 0.9,
-    max_candidates: int = 5000,
 ) -> list[str]:
     """Words and stems, beyond the `known`, that account for a bounded sample's toxic documents.
 
@@ -75,26 +75,27 @@ def learn_terms(
     )
     n_toxic = F.size("uses")
     is_precise = n_toxic >= min_precision * (n_toxic + F.col("n_clean"))
-    candidates = (
+    candidates = materialize(
         in_toxic.join(in_clean, "term", "left")
         .fillna({"n_clean": 0})
-        .where(is_precise | F.col("term").isin(*known))
-        .orderBy(n_toxic.desc(), "term")
-        .limit(max_candidates)
-        .collect()
+        .withColumn("is_new", ~F.col("term").isin(*known))
+        .where(is_precise | ~F.col("is_new"))
     )
-    covering = _cover(candidates, set(known), min_gain=min_documents + 1)
-    attested = [candidate.term for candidate in candidates if _is_attested(candidate)]
+    covering = _cover(materialize(_fold(candidates)), min_gain=min_documents + 1)
+    attested = [term for (term,) in candidates.where(_is_attested()).select("term").collect()]
     return sorted({*covering, *attested} - set(known))
 
 
-def _is_attested(candidate: Row) -> bool:
+def _is_attested() -> Column:
     """Whether a word has varied neighbours on both sides, none of which is the usual one."""
-    neighbours = [Counter(use[side] for use in candidate.uses) for side in _SIDES]
-    return not candidate.term.endswith("*") and all(
-        len(counts) >= _CONTEXTS_TO_ATTEST and 2 * max(counts.values()) <= counts.total()
-        for counts in neighbours
-    )
+    is_attested = ~F.col("term").endswith("*")
+    for side in _SIDES:
+        neighbours = F.col("uses")[side]
+        # A neighbour that makes up more than half of a sorted list stands in its middle.
+        middle = F.get(F.sort_array(neighbours), (F.size(neighbours) / 2).cast("int"))
+        is_attested &= F.size(F.array_distinct(neighbours)) >= _CONTEXTS_TO_ATTEST
+        is_attested &= 2 * F.size(F.array_remove(neighbours, middle)) >= F.size(neighbours)
+    return is_attested
 
 
 def _forms(word: Column) -> Column:
@@ -106,26 +107,79 @@ def _forms(word: Column) -> Column:
     return F.array(F.when(length <= _MAX_TERM_CHARS, word), *stems)
 
 
-def _cover(candidates: list[Row], known: set[str], min_gain: int) -> list[str]:
-    """Greedy set cover. Gains only fall, so one is computed again only when it comes to the top."""
+def _narrowest_first() -> list[Column]:
+    return [F.col("term").endswith("*"), F.length("term").desc(), F.col("term")]
+
+
+def _fold(candidates: DataFrame) -> DataFrame:
+    """Of terms with the same `hits` in the same documents, those that a cover could take.
+
+    Each gives all these documents a hit, so the best `_HITS_TO_EXPLAIN` leave the rest no gain.
+    """
+
+    def hit(use: Column) -> Column:
+        n = F.least(use.n, F.lit(_HITS_TO_EXPLAIN))
+        return F.struct(use.doc_id.alias("doc_id"), n.alias("n"))
+
+    hits = F.sort_array(F.transform("uses", hit))
+    alike = Window.partitionBy("hits").orderBy("is_new", "n_clean", *_narrowest_first())
+    return (
+        candidates.select("term", "is_new", "n_clean", hits.alias("hits"))
+        .withColumn("rank", F.row_number().over(alike))
+        .where(F.col("rank") <= _HITS_TO_EXPLAIN)
+        .drop("rank")
+    )
+
+
+def _cover(candidates: DataFrame, min_gain: int) -> list[str]:
+    """Greedy set cover over all candidates, which are fetched in pages until none has gain.
+
+    Gains only fall, so within a page one is computed again only when it comes to the top. A term
+    that falls behind the end of its page waits for a later one, as others may now be better.
+    """
     lacking = defaultdict(lambda: _HITS_TO_EXPLAIN)
 
     def entry(candidate: Row) -> tuple:
-        gain = sum(min(n, lacking[doc_id]) for doc_id, n, *_ in candidate.uses)
+        gain = sum(min(n, lacking[doc_id]) for doc_id, n in zip(candidate.doc_id, candidate.n))
         gain -= _HITS_TO_EXPLAIN * candidate.n_clean
         # Known terms come first, and of equal gains the narrowest term.
         term = candidate.term
-        return term not in known, -gain, term.endswith("*"), -len(term), candidate
-
-    learned, queue = [], sorted(map(entry, candidates))
-    while queue:
-        is_new, loss, *_, candidate = best = entry(heapq.heappop(queue)[-1])
-        if is_new and -loss < min_gain:
-            continue
-        if queue and best > queue[0]:
-            heapq.heappush(queue, best)
-            continue
-        learned += [candidate.term] * is_new
-        for doc_id, n, *_ in candidate.uses:
-            lacking[doc_id] = max(lacking[doc_id] - n, 0)
-    return learned
+        return candidate.is_new, -gain, term.endswith("*"), -len(term), candidate
+
+    taken, is_last_page = [], False
+    while not is_last_page:
+        page = sorted(map(entry, _next_page(candidates, taken, lacking, min_gain)))
+        queue, is_last_page = page.copy(), len(page) < _PAGE_TERMS
+        while queue:
+            is_new, loss, *_, candidate = best = entry(heapq.heappop(queue)[-1])
+            if (is_new and -loss < min_gain) or (not is_last_page and best > page[-1]):
+                continue
+            if queue and best > queue[0]:
+                heapq.heappush(queue, best)
+                continue
+            taken.append(candidate.term)
+            for doc_id, n in zip(candidate.doc_id, candidate.n):
+                lacking[doc_id] = max(lacking[doc_id] - n, 0)
+    return taken
+
+
+def _next_page(
+    candidates: DataFrame, taken: Sequence[str], lacking: Mapping[int, int], min_gain: int
+) -> list[Row]:
+    """The best candidates not yet `taken`, given the hits that documents are still `lacking`."""
+    spark = candidates.sparkSession
+    used = F.broadcast(small_frame(spark, zip(taken), "term string"))
+    needs = F.broadcast(small_frame(spark, lacking.items(), "doc_id long, lacking long"))
+    gain = F.sum(F.least("n", "lacking")) - _HITS_TO_EXPLAIN * F.col("n_clean")
+    best = (
+        candidates.join(used, "term", "left_anti")
+        .select("term", "is_new", "n_clean", F.inline("hits"))
+        .join(needs, "doc_id", "left")
+        .groupBy("term", "is_new", "n_clean")
+        .agg(gain.alias("gain"))
+        .where(~F.col("is_new") | (F.col("gain") >= min_gain))
+        .orderBy("is_new", F.desc("gain"), *_narrowest_first())
+        .limit(_PAGE_TERMS)
+    )
+    page = candidates.join(F.broadcast(best.select("term")), "term", "left_semi")
+    return page.select("term", "is_new", "n_clean", "hits.doc_id", "hits.n").collect()

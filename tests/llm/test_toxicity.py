@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from groundstop.llm import arrays, jobs
+from groundstop.llm import abuse_lexicon, arrays, jobs
 from groundstop.llm.levenshtein import NO_TERM, FuzzyLexicon, Term
 from groundstop.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from groundstop.session import small_frame
@@ -110,6 +110,37 @@ def test_training_learns_new_terms_and_harmless_look_alikes(spark):
     assert [doc_id for doc_id, score in scores if score >= 0.7] == list(range(len(ABUSE) + 1))
 
 
+def learned_from(spark, toxic: list[str], clean: list[str]) -> list[str]:
+    rows = [(i, text, int(i < len(toxic))) for i, text in enumerate(toxic + clean)]
+    sample = small_frame(spark, rows, "doc_id long, text string, label int")
+    return abuse_lexicon.learn_terms(sample)
+
+
+def test_near_copies_of_a_long_text_do_not_crowd_out_abusive_terms(spark):
+    chance = Random(17)
+    copied = prose(chance, 5000, vocabulary=10**6)
+    toxic = [f"{mutated(chance, copied, 3)} idiot moron" for _ in range(200)]
+    # Made-up insults: one explains its texts, the other is only attested by its contexts.
+    toxic += [f"{prose(chance, 20)} grubnik{end} a grubnik{end}s" for end in "aeiouy"]
+    toxic += [f"idiot {prose(chance, 9)} snarfle {prose(chance, 9)} moron" for _ in range(6)]
+    clean = [f"{prose(chance, 50)} a game" for _ in range(100)]
+    assert learned_from(spark, toxic, clean) == ["grubnik*", "snarfle"]
+
+
+@pytest.mark.parametrize("page_terms", [2, 100])
+def test_the_cover_is_the_same_for_any_page_size(spark, monkeypatch, page_terms):
+    monkeypatch.setattr(abuse_lexicon, "_PAGE_TERMS", page_terms)
+    # Once aa is taken, bb falls behind cc of the next page. The last texts need two of three terms.
+    texts_with = {
+        "aa aa": range(10), "bb bb": range(3, 12), "cc cc": range(10, 16), "dd ee ff": range(16, 21)
+    }
+    toxic = [
+        " ".join([*(words for words, texts in texts_with.items() if i in texts), "the", str(i)])
+        for i in range(21)
+    ]
+    assert learned_from(spark, toxic, ["the " * 20]) == ["aa", "cc", "dd", "ee"]
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_odd_tables_without_usable_labels(spark, rows):
     docs = corpus(spark, rows)
