@@ -8,16 +8,23 @@ from typing import NamedTuple
 import numpy as np
 
 NO_TERM = -1
+MASK_SIGNS = "*@$"
 
 _DEAD, _START, _UNKNOWN = 0, 1, -1
+_ROOT, _STRICT_ROOT = 0, 1
+_STAND_INS = "0123456789" + MASK_SIGNS
 
 
 class Term(NamedTuple):
-    """A word that may be `max_edits` off, or with `is_stem` the exact beginning of words."""
+    """A word, or with `is_stem` the beginning of words, that may be `max_edits` off.
+
+    With `is_strict`, the only edit is a stand-in (a digit or mask sign) in place of a letter.
+    """
 
     text: str
     max_edits: int = 0
     is_stem: bool = False
+    is_strict: bool = False
 
 
 class FuzzyLexicon:
@@ -26,17 +33,18 @@ class FuzzyLexicon:
     A state of the product automaton is the set of trie nodes that the characters so far can lead
     to, each with the fewest edits that it takes. States and transitions are made when first needed
     and kept in a table, so a word costs one lookup per character until it reaches the dead state.
-    The first character must be right: misspellings keep it, and chance neighbours mostly do not.
+    The first character must be right or a stand-in: another letter mostly makes another word.
     """
 
     def __init__(self, terms: Sequence[Term]) -> None:
         self._terms = terms
-        alphabet = sorted({ord(letter) for term in terms for letter in term.text})
-        self._symbols = np.zeros(max(alphabet, default=0) + 2, np.int32)
+        alphabet = sorted(map(ord, set(_STAND_INS).union(*(term.text for term in terms))))
+        self._symbols = np.zeros(max(alphabet) + 2, np.int32)
         self._symbols[alphabet] = np.arange(1, len(alphabet) + 1)
+        self._stand_ins = set(self._symbols[list(map(ord, _STAND_INS))].tolist())
 
-        self._children: list[dict[int, int]] = [{}]
-        self._allowed, self._ending = [0], [[]]
+        self._children: list[dict[int, int]] = [{}, {}]
+        self._allowed, self._ending, self._takes_any_edit = [0, 0], [[], []], [False, False]
         for number, term in enumerate(terms):
             self._insert(number, term)
 
@@ -45,7 +53,7 @@ class FuzzyLexicon:
         self._moves = np.full((64, len(alphabet) + 1), _UNKNOWN, np.int32)
         self._outcomes = np.zeros((64, 2), np.int32)
         self._state({}, ())
-        self._state({0: 0}, ())
+        self._state({_ROOT: 0, _STRICT_ROOT: 0}, ())
 
     def match(
         self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray
@@ -65,13 +73,15 @@ class FuzzyLexicon:
         return self._outcomes[final, 1], self._outcomes[final, 0]
 
     def _insert(self, number: int, term: Term) -> None:
-        node = 0
+        node = _STRICT_ROOT if term.is_strict else _ROOT
+        self._allowed[node] = max(self._allowed[node], term.max_edits)
         for letter in term.text:
             node = self._children[node].setdefault(self._symbols[ord(letter)], len(self._children))
             if node == len(self._children):
                 self._children.append({})
                 self._allowed.append(0)
                 self._ending.append([])
+                self._takes_any_edit.append(not term.is_strict)
             self._allowed[node] = max(self._allowed[node], term.max_edits)
         self._ending[node].append(number)
 
@@ -85,30 +95,36 @@ class FuzzyLexicon:
         following[unknown] = self._moves[states, symbols]
         return following
 
-    def _follow(self, nodes: Iterable[tuple[int, int]], stems: Iterable[int], symbol: int) -> int:
+    def _follow(
+        self, nodes: Iterable[tuple[int, int]], stems: Iterable[tuple[int, int]], symbol: int
+    ) -> int:
         reached: dict[int, int] = {}
+        is_stand_in = symbol in self._stand_ins
 
         def reach(node: int, edits: int) -> None:
             if edits < reached.get(node, self._allowed[node] + 1):
                 reached[node] = edits
-                for left_out in self._children[node].values():
-                    reach(left_out, edits + 1)
+                if self._takes_any_edit[node]:
+                    for left_out in self._children[node].values():
+                        reach(left_out, edits + 1)
 
         for node, edits in nodes:
-            reach(node, edits + 1)
+            if self._takes_any_edit[node] or (node == _ROOT and (is_stand_in or edits)):
+                reach(node, edits + 1)
             for expected, child in self._children[node].items():
-                if node or expected == symbol:
+                hides_letter = is_stand_in and expected not in self._stand_ins
+                if self._takes_any_edit[node] or hides_letter or expected == symbol:
                     reach(child, edits + int(expected != symbol))
         return self._state(reached, stems)
 
-    def _state(self, nodes: dict[int, int], stems: Iterable[int]) -> int:
+    def _state(self, nodes: dict[int, int], stems: Iterable[tuple[int, int]]) -> int:
         matches = [
             (edits, number)
             for node, edits in nodes.items()
             for number in self._ending[node]
             if edits <= self._terms[number].max_edits
         ]
-        stems = {*stems, *(n for edits, n in matches if not edits and self._terms[n].is_stem)}
+        stems = {*stems, *((edits, n) for edits, n in matches if self._terms[n].is_stem)}
         key = (frozenset(nodes.items()), frozenset(stems))
         if key not in self._numbers:
             state = self._numbers[key] = len(self._states)
@@ -116,5 +132,5 @@ class FuzzyLexicon:
             if state == len(self._moves):
                 self._moves = np.vstack((self._moves, np.full_like(self._moves, _UNKNOWN)))
                 self._outcomes = np.vstack((self._outcomes, self._outcomes))
-            self._outcomes[state] = min(matches + [(0, n) for n in stems], default=(0, NO_TERM))
+            self._outcomes[state] = min([*matches, *stems], default=(0, NO_TERM))
         return self._numbers[key]

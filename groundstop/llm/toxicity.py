@@ -15,7 +15,7 @@ from groundstop.llm import arrays
 from groundstop.llm.abuse_lexicon import INSULTS, learn_terms
 from groundstop.llm.corpus import materialize, texts_of
 from groundstop.llm.labelled import MAX_TRAINING_ROWS, read_classifier, training_sample
-from groundstop.llm.levenshtein import NO_TERM, FuzzyLexicon, Term
+from groundstop.llm.levenshtein import MASK_SIGNS, NO_TERM, FuzzyLexicon, Term
 from groundstop.session import collect_bounded
 from groundstop.sources import storage
 
@@ -65,9 +65,12 @@ class ToxicityModel:
 def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> DataFrame:
     """Each row's `doc_id`, `n_words`, `hits` and a `score` from 0 to 1.
 
-    A hit is a word within one edit of a term of five letters or more, or two edits from nine. Its
-    `weight` is lower if it is misspelled, quoted, reported or denied, and higher if it is aimed at
-    someone. A null or empty text has no hits, and the low score of any short harmless text.
+    A hit is a word within one edit of a term of five letters or more, or two edits from nine, that
+    begins with the term's first letter, a digit or a mask sign (`*`, `@`, `$`). In a stem, or a
+    term of three or four letters, one digit or mask sign may stand for a letter; shorter terms must
+    be exact. A hit's `weight` is lower if it is misspelled, quoted, reported or denied, and higher
+    if it is aimed at someone. A null or empty text has no hits, and the low score of any short
+    harmless text.
     """
     log_odds = sum(weight * feature for weight, feature in zip(model.weights, _features()))
     return _scan(docs, model).withColumn("score", 1 / (1 + F.exp(-log_odds)))
@@ -140,16 +143,17 @@ def _scan(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def _character_kinds() -> np.ndarray:
     """The kind of each character of Unicode's basic plane; those beyond it separate words."""
     kinds = np.array([unicodedata.category(chr(c))[0] in "LMN" for c in range(1 << 16)], np.uint8)
-    marks = {_MASK: "*@$", _SENTENCE_END: ".!?;", _QUOTE: '"“”„«»', _LINE_END: "\n"}
+    marks = {_MASK: MASK_SIGNS, _SENTENCE_END: ".!?;", _QUOTE: '"“”„«»', _LINE_END: "\n"}
     for kind, characters in marks.items():
         kinds[list(map(ord, characters))] = kind
     return kinds
 
 
 def _term(text: str) -> Term:
-    if text.endswith("*"):
-        return Term(text[:-1], is_stem=True)
-    return Term(text, max_edits=(len(text) >= 5) + (len(text) >= 9))
+    letters, is_stem = text.removesuffix("*"), text.endswith("*")
+    if is_stem or len(letters) < 5:
+        return Term(letters, max_edits=int(len(letters) >= 3), is_stem=is_stem, is_strict=True)
+    return Term(text, max_edits=1 + (len(text) >= 9))
 
 
 class _Scanner:
@@ -173,7 +177,7 @@ class _Scanner:
         starts, ends = (np.flatnonzero(inside[1:] != inside[:-1]) + 1).reshape(-1, 2).T
         bounds = np.searchsorted(starts, arrays.bounds_of([len(text) + 1 for text in texts]))
 
-        terms, edits = self._lexicon.match(codes, starts, ends)
+        terms, edits = self._match(codes, kinds, starts, ends)
         hit = np.flatnonzero((terms != NO_TERM) & (terms < len(self._terms)))
         marks = np.flatnonzero(kinds >= _SENTENCE_END)
         weights = MISSPELLED_WEIGHT ** np.minimum(edits[hit], 1)
@@ -194,6 +198,27 @@ class _Scanner:
             "hits": arrays.list_array(hits.to_struct_array(), hit_bounds),
         })
 
+    def _match(
+        self, codes: np.ndarray, kinds: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's term and edits. Widens `starts` and `ends` over signs that hide a letter.
+
+        A mask sign at a word's edge belongs to it only if that brings it nearer to a term. The same
+        sign on both sides is emphasis.
+        """
+        terms, edits = self._lexicon.match(codes, starts, ends)
+        leading, trailing = (np.flatnonzero(kinds[edge] == _MASK) for edge in (starts - 1, ends))
+        readings = []
+        for words, before, after in ((leading, 1, 0), (trailing, 0, 1)):
+            words = words[codes[starts[words] - 1] != codes[ends[words]]]
+            readings.append((words, starts[words] - before, ends[words] + after))
+        for words, *span in readings:
+            found, cost = self._lexicon.match(codes, *span)
+            is_nearer = (found != NO_TERM) & ((terms[words] == NO_TERM) | (cost < edits[words]))
+            for kept, wider in zip((terms, edits, starts, ends), (found, cost, *span)):
+                kept[words[is_nearer]] = wider[is_nearer]
+        return terms, edits
+
     def _cue_factors(
         self, hit: np.ndarray, terms: np.ndarray, starts: np.ndarray, sentence_ends: np.ndarray
     ) -> np.ndarray:

@@ -43,31 +43,53 @@ def distance(one: str, other: str) -> int:
     return row[-1]
 
 
+def edits_to(word: str, term: Term) -> float:
+    word = word[: len(term.text)] if term.is_stem else word
+    if term.is_strict:
+        odd = [letter for letter, wanted in zip(word, term.text) if letter != wanted]
+        return len(odd) if len(word) == len(term.text) and set(odd) <= set("1*") else np.inf
+    return distance(word, term.text) if word[0] in (term.text[0], "1", "*") else np.inf
+
+
 spellings = st.text("abcé", min_size=1, max_size=6)
 terms = st.builds(Term, spellings, st.integers(0, 2), st.just(False)) | st.builds(
     Term, spellings, st.just(0), st.just(True)
 )
+terms |= st.builds(Term, spellings, st.integers(0, 2), st.booleans(), st.just(True))
 
 
 @settings(deadline=None, max_examples=200)
 @given(
-    st.lists(terms, max_size=8), st.lists(st.text("abcéz🙂", min_size=1, max_size=10), max_size=30)
+    st.lists(terms, max_size=8),
+    st.lists(st.text("abcéz🙂", min_size=1, max_size=10), max_size=30),
+    st.lists(st.text("abcé1*", min_size=1, max_size=7), max_size=30),
 )
-def test_the_automaton_finds_the_nearest_term(lexicon, words):
+def test_the_automaton_finds_the_nearest_term(lexicon, plain, masked):
     def nearest(word: str) -> tuple[int, int]:
-        near = [
-            (distance(word[: len(term.text)] if term.is_stem else word, term.text), number)
-            for number, term in enumerate(lexicon)
-            if word[0] == term.text[0]
-        ]
+        near = [(edits_to(word, term), number) for number, term in enumerate(lexicon)]
         return min((n for n in near if n[0] <= lexicon[n[1]].max_edits), default=(0, NO_TERM))
 
+    words = plain + masked
     codes = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
     bounds = arrays.bounds_of(list(map(len, words)))
     numbers, edits = FuzzyLexicon(lexicon).match(codes, bounds[:-1], bounds[1:])
     assert list(zip(edits, numbers)) == list(map(nearest, words))
 
 
+def test_a_digit_or_mask_sign_may_stand_for_any_letter(spark):
+    # The disguised spellings are made up for the test.
+    disguised = {
+        "1diot": "idiot", "$tupid": "stupid", "@sshole": "asshole", "1idiot": "idiot",
+        "f*ck": "fuck*", "f4cking": "fuck*", "c*nt": "cunt", "$cum": "scum", "slu*": "slut",
+    }
+    expected = {f"{word} again": [(word, term, 1)] for word, term in disguised.items()}
+    expected |= dict.fromkeys(("*idiot*", "@idiot", "idiot*"), [("idiot", "idiot", 0)])
+    expected |= dict.fromkeys(("duck cant slot crash", "a *rash* move", "$5 1234 c4n7 @"), [])
+    scored = score_toxicity(corpus(spark, enumerate(expected))).orderBy("doc_id").collect()
+    found = [[(hit.word, hit.term, hit.edits) for hit in row.hits] for row in scored]
+    assert dict(zip(expected, found)) == expected
+
+
 def test_context_tells_abuse_from_quotation(spark):
     texts = ABUSE + NO_ABUSE
     scores = rows_of(score_toxicity(corpus(spark, enumerate(texts))), "doc_id", "score")
