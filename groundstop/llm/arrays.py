@@ -5,7 +5,7 @@ Lists of lists are held flat, with `bounds`: list `i` is `values[bounds[i]:bound
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sized
 from itertools import pairwise
 
 import numpy as np
@@ -35,6 +35,35 @@ def text_slices(
     pa.system_memory_pool().release_unused()
 
 
+def gathered[T: Sized](parts: Iterable[T], size: int) -> Iterator[list[T]]:
+    """Consecutive parts in lists of about `size` items in all, and never of none."""
+    run, n_items = [], 0
+    for part in parts:
+        run.append(part)
+        n_items += len(part)
+        if n_items >= size:
+            yield run
+            run, n_items = [], 0
+    if n_items:
+        yield run
+
+
+def pages_by_cell(**columns: tuple[np.ndarray | pa.Array, np.ndarray]) -> pa.RecordBatch:
+    """One row per `cell`. A column is given as records or binaries, and the cell of each."""
+    cells = np.flatnonzero(np.bincount(np.concatenate([cell for _, cell in columns.values()])))
+    pages = {"cell": cells.astype(np.int32)}
+    for name, (items, cell) in columns.items():
+        order = pc.sort_indices(pa.array(cell)).to_numpy()
+        bounds = np.append(np.searchsorted(cell[order], cells), len(cell))
+        if isinstance(items, np.ndarray):
+            width = int(np.prod(items.shape[1:]))
+            pages[name] = binary_array(items[order].ravel(), bounds * width)
+        else:
+            data, offsets = flat_bytes(items.take(order))
+            pages[name] = binary_array(data, offsets[bounds])
+    return pa.record_batch(pages)
+
+
 def as_bytes(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).to_pylist()
 

@@ -26,16 +26,23 @@ def remove_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
     return cut.withColumn("n_removed", F.col("n_bytes") - F.length("kept"))
 
 
+def joined_ranges(
+    row: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Join the ranges of each row that overlap or touch. Rows ascend, and so do their places."""
+    order = np.argsort(starts)
+    starts, ends = starts[order], np.maximum.accumulate(ends[order])
+    opens = arrays.run_starts(row) | (starts > np.roll(ends, 1))
+    return row[opens], starts[opens], ends[np.roll(opens, -1)]
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.text_slices(batches):
         data, offsets = arrays.flat_bytes(batch["text"])
         counts = batch["spans"].value_lengths().fill_null(0).to_numpy()
         row = np.repeat(np.arange(len(batch)), counts)
         starts, ends = (f.to_numpy() + offsets[row] for f in batch["spans"].flatten().flatten())
-        order = np.argsort(starts)
-        starts, ends = starts[order], np.maximum.accumulate(ends[order])
-        opens = arrays.run_starts(row) | (starts > np.roll(ends, 1))
-        row, starts, ends = row[opens], starts[opens], ends[np.roll(opens, -1)]
+        row, starts, ends = joined_ranges(row, starts, ends)
 
         bounds = np.searchsorted(row, np.arange(len(batch) + 1))
         gaps = pairwise([(0, 0), *zip(starts.tolist(), ends.tolist()), (len(data), None)])

@@ -1,8 +1,8 @@
 """A logarithmic family of sparse suffix arrays, which takes a corpus batch by batch.
 
 Each batch gets a suffix array. It is merge-scanned against the existing levels and becomes a level
-itself; then levels of equally many batches are merged, like the digits of a binary counter. So
-there are at most log2(batches) + 1 levels, and a suffix is rewritten at most that often.
+itself; in the same pass, levels of equally many batches are merged, like the digits of a binary
+counter. So there are at most log2(batches) + 1 levels, and no suffix is written more often.
 
 Every level is cut into the same shards by prefix, and stored in pages of sorted entries. The family
 holds each prefix once. Suffixes that tie on their prefix are set aside as matches as soon as they
@@ -72,11 +72,11 @@ class SuffixIndex:
             self._read([part], _SORTED).withColumn("source", F.lit(number))
             for number, (_, part) in enumerate(levels, 1)
         ]
-        scanned = self._scan(reduce(DataFrame.unionByName, stored, runs))
-        levels.append((1, scanned))
-        while len(levels) > 1 and levels[-1][0] == levels[-2][0]:
-            (size, newer), (_, older) = levels.pop(), levels.pop()
-            levels.append((2 * size, self._scan(self._read([older, newer], _SORTED))))
+        size = 1
+        while levels and levels[-1][0] == size:
+            size += levels.pop()[0]
+        scanned = self._scan(reduce(DataFrame.unionByName, stored, runs), len(levels))
+        levels.append((size, scanned))
 
         batches = {**self._state["batches"], name: scanned}
         state = {**self._state, "batches": batches, "levels": levels}
@@ -101,9 +101,9 @@ class SuffixIndex:
     def _manifest(self, n_batches: int) -> str:
         return f"{self._folder}/manifest-{n_batches}.json"
 
-    def _scan(self, pages: DataFrame) -> str:
+    def _scan(self, pages: DataFrame, n_kept: int) -> str:
         part, tasks = uuid.uuid4().hex, self._tasks
-        scanned = pages.groupBy("shard").applyInArrow(lambda shard: tasks.scan(shard), _PAGES)
+        scanned = pages.groupBy("shard").applyInArrow(lambda one: tasks.scan(one, n_kept), _PAGES)
         with releasing_shuffles(self._spark):
             writer = scanned.write.partitionBy("source")
             writer.parquet(f"{self._folder}/{part}", compression="zstd")
@@ -135,17 +135,23 @@ class _PageTasks:
             page = np.arange(len(tied)) // _PAGE_ENTRIES
             yield _pages(tied, (tied["doc_id"][:1] % self.shards + page) % self.shards, _TIED)
 
-    def scan(self, pages: pa.Table) -> pa.Table:
-        """Merge one shard's runs into a suffix array, and scan it against each level."""
+    def scan(self, pages: pa.Table, n_kept: int) -> pa.Table:
+        """Merge one shard's runs into a suffix array, and scan it against each level.
+
+        The levels after the first `n_kept` are merged into it.
+        """
         by_source = {
             source: self._entries(pages.filter(pc.equal(pages["source"], source))["entries"])
             for source in {_TIED, _SORTED, *pc.unique(pages["source"]).to_pylist()}
         }
         new, tied = sort_suffixes(by_source.pop(_SORTED))
         ties = [tied, by_source.pop(_TIED)]
-        for level in by_source.values():
-            new, met = merge_scan(new, sort_suffixes(level)[0])
+        levels = {number: sort_suffixes(level)[0] for number, level in by_source.items()}
+        for level in levels.values():
+            new, met = merge_scan(new, level)
             ties += met
+        if merged := [level for number, level in levels.items() if number > n_kept]:
+            new = sort_suffixes(np.concatenate((*merged, new)))[0]
         shard = pages["shard"][0].as_py()
         parts = [(new, _SORTED), *((entries, _TIED) for entries in ties)]
         return pa.Table.from_batches(

@@ -12,7 +12,7 @@ from groundstop.llm.suffix_arrays import Sampling
 from groundstop.llm.suffix_dedup import remove_repeated_substrings, remove_repeats_from_batch
 from groundstop.llm.suffix_index import SuffixIndex
 from tests.llm.corpora import ODD_ROWS, by_id, corpus, prose, stored_rows
-from tests.support import assert_rows, stopped_before_writing
+from tests.support import assert_rows, session_options, stopped_before_writing
 
 
 def by_brute_force(rows, window: int = 100) -> list[tuple]:
@@ -75,6 +75,24 @@ def test_levels_merge_like_a_binary_counter_and_survive_a_stop(spark, tmp_path):
     assert_rows(summary(latest), by_brute_force(rows, 20)[40:])
 
 
+def test_a_batch_that_merges_levels_writes_them_once(spark, tmp_path):
+    index, chance = SuffixIndex(spark, str(tmp_path), 2), Random(10)
+    for number in range(2):
+        index.add(f"day {number}", corpus(spark, [(number, prose(chance, 80))]))
+    assert index.level_sizes == [2]
+    assert sum(path.is_dir() for path in tmp_path.iterdir()) == 2
+
+
+def test_texts_are_shuffled_once_for_comparing_and_cutting(spark, tmp_path):
+    rows = list(enumerate([prose(Random(11), 80)] * 20))
+    corpus(spark, rows).write.parquet(f"{tmp_path}/documents")
+    with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        cut = summary(remove_repeated_substrings(spark.read.parquet(f"{tmp_path}/documents")))
+        assert_rows(cut, by_brute_force(rows))
+    plan = cut._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"ReusedExchange \[doc_id#\w+, text#", plan)
+
+
 @settings(deadline=None)
 @given(st.lists(st.text("ab", max_size=40).map(str.encode), max_size=5), st.integers(1, 9))
 def test_each_window_has_one_anchor_that_its_content_decides(texts, prefix_bytes):
