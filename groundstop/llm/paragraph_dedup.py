@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundstop.llm import arrays, similarity
+from groundstop.llm.collisions import colliding_records
 from groundstop.llm.corpus import documents_of, materialize, sharing_a_key
 from groundstop.llm.minhash import SKETCH, Banding, fingerprints, minhash
 from groundstop.llm.spans import remove_spans
@@ -68,10 +69,16 @@ def excerpt_clusters(
     if not 0 < excerpt_words <= passage_words:
         raise ValueError("An excerpt must fit in a passage.")
     excerpt = partial(_excerpts, passage_words=passage_words, excerpt_words=excerpt_words)
-    excerpts = materialize(documents_of(docs).mapInArrow(excerpt, f"{_PLACE}, key long, rest long"))
-    # Half of the 128-bit hash is enough to pass over nearly all excerpts cheaply.
-    colliding = materialize(sharing_a_key(excerpts, "key").drop("group_size"))
-    return _under_the_first(colliding.withColumn("cluster", F.struct("key", "rest")))
+    place, leader = ["doc_id", "start", "end"], ["leader_doc_id", "leader_start"]
+    colliding = colliding_records(documents_of(docs), excerpt, ["key", "rest"], place)
+    members = materialize(colliding.select(*place, *leader))
+    firsts = members.groupBy("doc_id", "start").agg(*map(F.min, leader))
+    return members.join(firsts.toDF(*leader, "first_doc_id", "first_start"), leader, "left").select(
+        *place,
+        "first_doc_id",
+        "first_start",
+        F.expr("doc_id = leader_doc_id AND start = leader_start").alias("kept"),
+    )
 
 
 def remove_repeated_paragraphs(docs: DataFrame, **clustering) -> DataFrame:
@@ -103,7 +110,8 @@ def _under_the_first(members: DataFrame) -> DataFrame:
 
 def _excerpts(
     batches: Iterator[pa.RecordBatch], passage_words: int, excerpt_words: int
-) -> Iterator[pa.RecordBatch]:
+) -> Iterator[np.ndarray]:
+    """Per excerpt, the halves of its 128-bit hash, its document and its byte range."""
     weights = arrays.mix(np.arange(1, 2 * excerpt_words + 1, dtype=np.uint64)).reshape(-1, 2) | 1
     for batch in arrays.text_slices(batches):
         words = Words(arrays.as_bytes(batch["text"]), NON_BLANK)
@@ -116,13 +124,9 @@ def _excerpts(
 
         key, rest = (hashes[firsts[:, None] + np.arange(excerpt_words)] @ weights).view(np.int64).T
         row = np.searchsorted(words.bounds, firsts, "right") - 1
-        yield pa.record_batch({
-            "doc_id": batch["doc_id"].take(row),
-            "start": words.starts[firsts] - words.offsets[row],
-            "end": words.ends[firsts + excerpt_words - 1] - words.offsets[row],
-            "key": key,
-            "rest": rest,
-        })
+        start = words.starts[firsts] - words.offsets[row]
+        end = words.ends[firsts + excerpt_words - 1] - words.offsets[row]
+        yield np.column_stack((key, rest, batch["doc_id"].to_numpy()[row], start, end))
 
 
 def _sketch(

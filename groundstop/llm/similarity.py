@@ -15,7 +15,7 @@ So two sets that share a bucket and reach the threshold always end in one compon
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundstop.llm import arrays
+from groundstop.llm.collisions import colliding_records
 from groundstop.llm.components import LINKS, connected_components, merge_components, unite
 from groundstop.llm.corpus import materialize, sharing_a_key
 from groundstop.llm.words import NON_BLANK, Words, shingle_sets
@@ -64,8 +65,9 @@ def similar_components(
     equal = sharing_a_key(sketches.select("id", "fingerprint"), "fingerprint", other=F.min("id"))
     copies = materialize(equal.where("id != other").select("id", "other"))
 
-    distinct = sketches.join(copies, "id", "left_anti")
-    colliding = sharing_a_key(distinct.select("id", _each_bucket()), "bucket").groupBy("id")
+    distinct = sketches.select("id", "buckets").join(copies, "id", "left_anti")
+    members = colliding_records(distinct, _memberships, ["bucket"], ["id"]).select("id", "bucket")
+    colliding = sharing_a_key(materialize(members), "bucket").groupBy("id")
     candidates = materialize(colliding.agg(F.sum("group_size").alias("weight"), _all_buckets()))
     sets = materialize(sets_of(candidates.select("id")))
 
@@ -79,6 +81,12 @@ def similar_components(
     return merge_components(families, further)
 
 
+def _memberships(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for batch in batches:
+        ids = np.repeat(batch["id"].to_numpy(), batch["buckets"].value_lengths().to_numpy())
+        yield np.column_stack((batch["buckets"].flatten().to_numpy(), ids))
+
+
 def _each_bucket() -> Column:
     return F.explode("buckets").alias("bucket")
 
