@@ -11,13 +11,17 @@ from groundstop.operators.flights import flight_month
 from groundstop.session import broadcast_if_small, checkpoint
 from groundstop.sources.schemas import FILTERED_FLIGHTS, schema_of
 
+# Flights compress so well that their shuffled size says little about the memory to sort them.
+TASK_FLIGHTS = 500_000
+
 
 class MonthlyFlights:
     """A flight table with one folder per month, in which an archive's rows can be replaced."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, task_rows: int = TASK_FLIGHTS):
+        schema = schema_of(FILTERED_FLIGHTS.types)
         self._table = PartitionedTable(
-            spark, folder, schema_of(FILTERED_FLIGHTS.types), "flight_month", flight_month()
+            spark, folder, schema, "flight_month", flight_month(), task_rows
         )
 
     def start_from(self, filtered: DataFrame) -> None:

@@ -184,6 +184,15 @@ def test_a_reloaded_archive_replaces_its_rows_and_nothing_else(spark, tmp_path):
     assert files_in(tmp_path / "data" / "shelf=2022-03") == march
 
 
+def test_a_large_month_is_written_by_several_bounded_tasks(spark, tmp_path):
+    flight = {"source_file": "a", "fl_date": "2022-01-01", "crs_dep_time": 900}
+    rows = [{**flight, "arr_delay": float(delay)} for delay in range(3000)]
+    table = MonthlyFlights(spark, str(tmp_path), task_rows=500)
+    table.start_from(frame(spark, FILTERED_FLIGHTS, rows))
+    sizes = [pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")]
+    assert sum(sizes) == table.read().count() == 3000 and max(sizes) < 1000
+
+
 def test_reloading_works_without_adaptive_execution(spark, small_dir):
     with session_options(spark, {"spark.sql.adaptive.enabled": "false"}):
         months = upkeep.store_flights_by_month(spark, small_dir)
