@@ -1,9 +1,11 @@
 """Trees grown from histograms equal MLlib's, at a cost per row that no airport adds to."""
 
 import pickle
+from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.regression import GBTRegressor
 
 from groundstop.columns import LABEL
@@ -28,6 +30,14 @@ def table(spark):
     return small_frame(spark, rows, f"{columns}, {LABEL} double")
 
 
+def counting(function, calls: Counter):
+    def counted(*args, **kwargs):
+        calls[function.__name__] += 1
+        return function(*args, **kwargs)
+
+    return counted
+
+
 def test_the_trees_are_those_that_mllib_grows(table):
     fitted = fit_model(table, ModelInputs(FEATURES, AIRPORTS), Boosting(rounds=3))
     rows = fitted.with_vectors(fitted.predict(table))
@@ -52,3 +62,25 @@ def test_rows_take_no_more_room_among_thousands_of_airports(table):
         return len(pickle.dumps(blocks))
 
     assert room([*AIRPORTS, *map(str, range(4000))]) == room(AIRPORTS) < 16 * N_ROWS
+
+
+def test_a_tree_takes_fewer_jobs_than_it_has_levels(spark, table, monkeypatch):
+    calls, cached_before = Counter(), len(spark.sparkContext._jsc.getPersistentRDDs())
+    for name in ("reduce", "persist"):
+        monkeypatch.setattr(RDD, name, counting(getattr(RDD, name), calls))
+    fitted = fit_model(table, ModelInputs(FEATURES, AIRPORTS), Boosting(rounds=12, max_depth=3))
+    assert [tree.depth for tree in fitted.trees.trees] == [3] * 12
+    assert calls["reduce"] < 3 * 12 and calls["persist"] == 3
+    assert len(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+
+
+@pytest.mark.parametrize("depth, leaf_rows", [(1, 30), (3, 30), (6, 700)])
+def test_sums_that_follow_from_earlier_trees_give_the_trees_of_mllib(table, depth, leaf_rows):
+    boosting = Boosting(rounds=7, learning_rate=0.5, max_depth=depth, min_leaf_rows=leaf_rows)
+    fitted = fit_model(table, ModelInputs(FEATURES, AIRPORTS), boosting)
+    rows = fitted.with_vectors(fitted.predict(table))
+    other = GBTRegressor(
+        labelCol=LABEL, maxIter=7, stepSize=0.25, maxDepth=depth, minInstancesPerNode=leaf_rows
+    ).fit(rows)
+    own, expected = zip(*rows_of(other.transform(rows), "raw_prediction", "prediction"))
+    assert own == pytest.approx(expected, abs=1e-9)
