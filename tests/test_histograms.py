@@ -7,12 +7,13 @@ import numpy as np
 import pytest
 from pyspark import RDD
 from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import functions as F
 
 from groundstop.columns import LABEL
 from groundstop.config import Boosting
-from groundstop.models import histograms
+from groundstop.models import histograms, studies
 from groundstop.models.boosting import fit_model
-from groundstop.operators.training import ModelInputs
+from groundstop.operators.training import ModelInputs, TrainingSet
 from groundstop.session import small_frame
 from tests.support import at, rows_of
 
@@ -84,3 +85,17 @@ def test_sums_that_follow_from_earlier_trees_give_the_trees_of_mllib(table, dept
     ).fit(rows)
     own, expected = zip(*rows_of(other.transform(rows), "raw_prediction", "prediction"))
     assert own == pytest.approx(expected, abs=1e-9)
+
+
+def test_tuning_bins_the_rows_once_and_finds_the_errors_of_separate_fits(table, monkeypatch):
+    split = F.when(F.hour("hour_ts") < 18, "train").otherwise("test")
+    data = TrainingSet(table.withColumn("split", split), ModelInputs(FEATURES, AIRPORTS))
+    calls = Counter()
+    for name in ("bin_edges", "binned_blocks"):
+        monkeypatch.setattr(histograms, name, counting(getattr(histograms, name), calls))
+    grid = studies.tune(data, Boosting(rounds=7), depths=(1, 2), rate_percents=(10,)).collect()
+    assert calls == {"bin_edges": 1, "binned_blocks": 1} and len(grid) == 2
+    for row in grid:
+        alone = fit_model(data.train, data.inputs, Boosting(7, 0.1, row.max_depth))
+        predicted, labels = np.array(rows_of(alone.predict(data.test), "raw_prediction", LABEL)).T
+        assert row.rmse == pytest.approx(np.sqrt(np.mean((predicted - labels) ** 2)), abs=1e-12)
