@@ -1,11 +1,13 @@
 """Trees grown from histograms equal MLlib's, at a cost per row that no airport adds to."""
 
+import io
 import pickle
+import socket
 from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark import RDD
+from pyspark import RDD, cloudpickle
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from groundstop.columns import LABEL
 from groundstop.config import Boosting
 from groundstop.models import histograms, studies
 from groundstop.models.boosting import fit_model
+from groundstop.models.counting import BINS, count
 from groundstop.operators.training import ModelInputs, TrainingSet
 from groundstop.session import small_frame
 from tests.support import at, rows_of
@@ -99,3 +102,33 @@ def test_tuning_bins_the_rows_once_and_finds_the_errors_of_separate_fits(table,
         alone = fit_model(data.train, data.inputs, Boosting(7, 0.1, row.max_depth))
         predicted, labels = np.array(rows_of(alone.predict(data.test), "raw_prediction", LABEL)).T
         assert row.rmse == pytest.approx(np.sqrt(np.mean((predicted - labels) ** 2)), abs=1e-12)
+
+
+def test_jobs_carry_neither_classes_nor_imports_of_this_package(table, monkeypatch):
+    needed, reduce = set(), RDD.reduce
+
+    class Watchful(pickle.Unpickler):
+        def find_class(self, module, name):
+            needed.update((module.partition(".")[0], name))
+            return super().find_class(module, name)
+
+    def watched(rdd, function):
+        Watchful(io.BytesIO(cloudpickle.dumps(rdd.func))).load()
+        return reduce(rdd, function)
+
+    monkeypatch.setattr(RDD, "reduce", watched)
+    fit_model(table, ModelInputs(FEATURES, AIRPORTS), Boosting(rounds=2, max_depth=2))
+    Watchful(io.BytesIO(cloudpickle.dumps(count))).load()
+    assert needed and not needed & {"groundstop", "_make_skeleton_class"}
+
+
+def test_a_task_that_counts_sends_its_sums_without_delay(spark):
+    routes = (histograms.Tree(1.0).route(1),)
+
+    def sends_at_once(_):
+        with socket.socket() as unconnected:
+            next(count(iter(()), routes, (), n_features=1, n_cells=BINS + 1))
+            return bool(unconnected.getsockopt(socket.IPPROTO_TCP, socket.TCP_NODELAY))
+
+    answers = spark.sparkContext.parallelize([0], 1).map(sends_at_once).collect()
+    assert answers == [hasattr(socket, "TCP_QUICKACK")]
