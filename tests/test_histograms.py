@@ -132,3 +132,15 @@ def test_a_task_that_counts_sends_its_sums_without_delay(spark):
 
     answers = spark.sparkContext.parallelize([0], 1).map(sends_at_once).collect()
     assert answers == [hasattr(socket, "TCP_QUICKACK")]
+
+
+def test_the_counting_code_is_pickled_once_per_fit(table, monkeypatch):
+    pickled, override = [], cloudpickle.Pickler.reducer_override
+
+    def watched(pickler, value):
+        pickled.append(value is count)
+        return override(pickler, value)
+
+    monkeypatch.setattr(cloudpickle.Pickler, "reducer_override", watched)
+    fit_model(table, ModelInputs(FEATURES, AIRPORTS), Boosting(rounds=2, max_depth=2))
+    assert sum(pickled) == 1
