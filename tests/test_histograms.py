@@ -4,6 +4,7 @@ import io
 import pickle
 import socket
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -15,7 +16,7 @@ from groundstop.columns import LABEL
 from groundstop.config import Boosting
 from groundstop.models import histograms, studies
 from groundstop.models.boosting import fit_model
-from groundstop.models.counting import BINS, count
+from groundstop.models.counting import BINS, Block, count, words_of
 from groundstop.operators.training import ModelInputs, TrainingSet
 from groundstop.session import small_frame
 from tests.support import at, rows_of
@@ -144,3 +145,21 @@ def test_the_counting_code_is_pickled_once_per_fit(table, monkeypatch):
     monkeypatch.setattr(cloudpickle.Pickler, "reducer_override", watched)
     fit_model(table, ModelInputs(FEATURES, AIRPORTS), Boosting(rounds=2, max_depth=2))
     assert sum(pickled) == 1
+
+
+@pytest.mark.parametrize("n_rows, n_passes", [(200, 6), (20_000, 4)])
+def test_many_rows_are_counted_two_features_at_a_time(n_rows, n_passes, monkeypatch):
+    chance, calls = np.random.default_rng(5), Counter()
+    *bins, airports, residuals = chance.integers(0, BINS, (7, n_rows))
+    block = Block(words=words_of(bins, airports, np.uint16), residuals=residuals / 4)
+    sizes = {1: 8, 2: 6, 3: 2, 4: 2, 5: 4}
+    tree = histograms.Tree(1.0, {1: (4, 23), 2: (0, 9)}, sizes=sizes, newest=(3, 4))
+    expected = np.zeros((2, 6, BINS), complex)
+    for sums, rows in zip(expected, (bins[4] > 23, (bins[4] <= 23) & (bins[0] <= 9))):
+        for cells, places in zip(sums, (*bins, airports)):
+            np.add.at(cells, places[rows], 1 + 1j * block.residuals[rows])
+
+    monkeypatch.setattr("groundstop.models.counting._ready_worker", lambda: None)
+    monkeypatch.setattr(np, "add", SimpleNamespace(at=counting(np.add.at, calls)))
+    (found,) = count(iter([block]), (tree.route(5),), (), n_features=5, n_cells=6 * BINS)
+    assert found.tolist() == expected.reshape(2, -1).tolist() and calls["at"] == n_passes
