@@ -163,3 +163,15 @@ def test_many_rows_are_counted_two_features_at_a_time(n_rows, n_passes, monkeypa
     monkeypatch.setattr(np, "add", SimpleNamespace(at=counting(np.add.at, calls)))
     (found,) = count(iter([block]), (tree.route(5),), (), n_features=5, n_cells=6 * BINS)
     assert found.tolist() == expected.reshape(2, -1).tolist() and calls["at"] == n_passes
+
+
+def test_rows_are_binned_before_they_are_shuffled(table, monkeypatch):
+    shuffled, repartition = [], type(table).repartition
+
+    def watched(rows, *how):
+        shuffled.append(rows.toArrow().nbytes)
+        return repartition(rows, *how)
+
+    monkeypatch.setattr(type(table), "repartition", watched)
+    fit_model(table, ModelInputs(FEATURES, AIRPORTS), Boosting(rounds=1, max_depth=1))
+    assert 0 < sum(shuffled) < 16 * N_ROWS
