@@ -73,6 +73,12 @@ def test_the_split_does_not_sort_the_training_rows(spark, small_dir, explain):
     assert shuffles(plan) == 0 and "Window" not in plan
 
 
+def test_a_pass_over_the_train_labels_reads_no_feature(spark, small_dir, explain):
+    plan = explain(Inputs(spark, small_dir).training_set().train.select("disruption_index"))
+    (read,) = re.findall("ReadSchema: (.*)", plan)
+    assert "disruption_index" in read and read.count(":double") == 1
+
+
 def test_top_rows_are_trimmed_in_every_task(spark, small_dir, explain):
     assert "TakeOrderedAndProject" in explain(history.history_preview(spark, small_dir))
     worst_hours = explain(impact.worst_hours_weather(spark, small_dir))
