@@ -51,3 +51,9 @@ def test_trees_without_a_test_predict_the_mean_unless_a_feature_is_null(table):
     model = fit_model(table.withColumn(LABEL, F.lit(2.5)), INPUTS, Boosting(rounds=7))
     rows = table.withColumn("x", F.when(F.col("x") > 0, 1.0))
     assert set(rows_of(model.predict(rows), "x", "raw_prediction")) == {(1.0, 2.5), (None, None)}
+
+
+def test_missing_features_are_found_by_compiled_code(table, capsys):
+    fit_model(table, INPUTS, Boosting(rounds=1, max_depth=1)).predict(table).explain()
+    plan = capsys.readouterr().out
+    assert "ArrowEvalPython" in plan and "lambdafunction" not in plan
