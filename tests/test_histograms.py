@@ -9,7 +9,7 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 from pyspark import RDD, cloudpickle
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import functions as F
 
 from groundstop.columns import LABEL
@@ -175,3 +175,17 @@ def test_rows_are_binned_before_they_are_shuffled(table, monkeypatch):
     monkeypatch.setattr(type(table), "repartition", watched)
     fit_model(table, ModelInputs(FEATURES, AIRPORTS), Boosting(rounds=1, max_depth=1))
     assert 0 < sum(shuffled) < 16 * N_ROWS
+
+
+def test_importances_follow_from_the_fit_without_scoring_the_train_rows(table, monkeypatch):
+    data = TrainingSet(table.withColumn("split", F.lit("train")), ModelInputs(FEATURES, AIRPORTS))
+    boosting = Boosting(rounds=4, learning_rate=0.3, max_depth=2)
+    fitted = fit_model(data.train, data.inputs, boosting)
+    (variance,) = table.agg(F.var_pop(LABEL)).first()
+    errors = fitted.trees.evaluateEachIteration(fitted.with_vectors(table), "squared")
+    by_tree = [tree.featureImportances.toArray() for tree in fitted.trees.trees]
+    credit = -np.diff([variance, *errors]) @ by_tree
+
+    monkeypatch.setattr(GBTRegressionModel, "evaluateEachIteration", None)
+    ranked = rows_of(studies.feature_importance(data, boosting), "feature_pos", "importance")
+    assert [share for _, share in ranked] == pytest.approx(credit / credit.sum(), abs=1e-9)
